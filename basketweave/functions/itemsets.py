@@ -1,5 +1,6 @@
 """Expressions on sets of ids, held as ascending arrays without repeats."""
 
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -8,9 +9,14 @@ from pyspark.sql import functions as F
 ID_SEPARATOR = "-"
 
 
+def id_set(ids: Iterable[int]) -> Column:
+    """A literal set."""
+    return F.lit(sorted(ids)).cast("array<bigint>")
+
+
 def no_ids() -> Column:
     """The empty set."""
-    return F.array().cast("array<bigint>")
+    return id_set([])
 
 
 def parse_ids(text: Column | str) -> Column:
@@ -29,9 +35,22 @@ def union_of(sets: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(sets))))
 
 
-def holds_all(container: Column | str, wanted: Column | str) -> Column:
-    """Whether ``container`` has every id in ``wanted``."""
-    return F.forall(wanted, lambda item: F.array_contains(container, item))
+def holds_all(container: str, wanted: str) -> Column:
+    """Whether the set ``container`` has every id in ``wanted``; both are SQL expressions.
+
+    This runs several times per basket. Probing the first ids one by one stays in generated code
+    and settles nearly every case before a hash set has to be built.
+    """
+    probes = [f"array_contains({container}, get({wanted}, {at})) IS NOT FALSE" for at in range(3)]
+    rest = f"(size({wanted}) <= 3 OR size(array_except({wanted}, {container})) = 0)"
+    return F.expr(" AND ".join([*probes, rest]))
+
+
+def holds_at_least(container: str, wanted: str, count: int) -> Column:
+    """Whether the set ``container`` has ``count`` or more ids of ``wanted``, a much larger set."""
+    probes = [f"array_contains({wanted}, get({container}, {at})) IS TRUE" for at in range(count)]
+    shared = f"size(array_intersect({wanted}, {container})) >= {count}"
+    return F.expr(f"{' AND '.join(['true', *probes])} OR {shared}")
 
 
 def each_id_and_total(ids: Column | str) -> Column:

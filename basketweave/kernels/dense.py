@@ -83,6 +83,26 @@ def as_matrix(block: pa.Table, key: str) -> Matrix:
     return Matrix(rows[key].to_numpy().astype(np.int64), categories, weights)
 
 
+def seal_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into one binary value, which Spark can hand back without converting rows."""
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"sealed": [sink.getvalue().to_pybytes()]})
+
+
+def unseal_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo ``seal_batches``. Ordinary batches pass through."""
+    for batch in batches:
+        if batch.schema.names != ["sealed"]:
+            yield batch
+            continue
+        for sealed in batch["sealed"]:
+            yield from pa.ipc.open_stream(sealed.as_buffer())
+
+
 def best_columns(scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, column and rank of each row's ``top`` highest finite scores; lower columns win ties."""
     scores = scores.copy()

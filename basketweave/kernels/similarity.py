@@ -5,7 +5,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from basketweave.kernels.dense import DenseBatch, Matrix, best_columns, dense_batches, with_columns
+from basketweave.kernels.dense import (
+    DenseBatch,
+    Matrix,
+    best_columns,
+    dense_batches,
+    unseal_batches,
+    with_columns,
+)
 
 Score = Callable[[DenseBatch, Matrix], np.ndarray]
 
@@ -145,7 +152,7 @@ def segment_totals(
     without a category holds its summed scores, its members and how many of them have just joined.
     """
     totals: list[pa.Table] = []
-    for vectors in dense_batches(batches):
+    for vectors in dense_batches(unseal_batches(batches)):
         added = [_batch_totals(vectors, number, *run) for number, run in enumerate(runs)]
         totals = [add_up(pa.concat_tables(totals + added))] if totals else added
     for table in totals:

@@ -138,7 +138,9 @@ def customer_profiles(baskets: DataFrame, keys: Sequence[str] = ("customer_id",)
     For each of a customer's ``items``, ``counts`` has the baskets that hold it and ``weights``
     their share of ``basket_count``.
     """
-    tallies = baskets.select(
+    # With one basket per day at most, no customer is a hot key here. Moving whole baskets once
+    # serves both groupings, and shuffles a fraction of what exploded rows would.
+    tallies = baskets.repartition(*keys).select(
         *keys, each_id_and_total("items").alias("category_id"), F.lit(1).alias("baskets")
     )
     return profiles_from_tallies(tallies, keys)

@@ -1,9 +1,11 @@
 """Bundles: each segment's sets of categories that are most firmly bought together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.functions.itemsets import holds_all, no_ids, reaches_share
+from basketweave.functions.itemsets import holds_all, holds_at_least, id_set, no_ids, reaches_share
 from basketweave.functions.ratios import ratio_key
 from basketweave.operators import counting
 from basketweave.operators.joins import lookup_join
@@ -58,8 +60,8 @@ def _confidence_population(baskets: DataFrame, by: str, settings: BundleSettings
     if settings.population == "segment":
         return baskets
     frequent = counting.frequent_items(baskets, by, settings.min_support)
-    kept = F.when(F.size("overlap") >= 2, F.col("items")).otherwise(no_ids())
-    return counting.overlap_filter(baskets, frequent, by, min_overlap=0).withColumn("items", kept)
+    kept = F.when(holds_at_least("items", "wanted", 2), F.col("items")).otherwise(no_ids())
+    return counting.with_wanted(baskets, frequent, by).withColumn("items", kept)
 
 
 def _grown_candidates(ranked: DataFrame, by: str, size: int) -> DataFrame:
@@ -124,17 +126,33 @@ def promoted_categories(bundles: DataFrame, by: str) -> DataFrame:
     )
 
 
-def qualifying_baskets(baskets: DataFrame, promoted: DataFrame) -> DataFrame:
-    """Add to each promoted category the baskets that hold it and another promoted one."""
-    ids = [row[0] for row in collect_model(promoted.select("category_id"), "the promoted set")]
-    counts = (
-        baskets.select(F.array_intersect("items", F.lit(ids).cast("array<bigint>")).alias("held"))
-        .where(F.size("held") >= 2)
-        .select(F.explode("held").alias("category_id"))
+def pool_baskets(
+    baskets: DataFrame, bundles: DataFrame, apart: Sequence[str] = (), amounts: Sequence[str] = ()
+) -> DataFrame:
+    """Merge the baskets that no bundle can tell apart: those with the same promoted categories.
+
+    Baskets with fewer than two of them hold no bundle and are left out.
+
+    Returns:
+        The ``apart`` columns with ``items``, the number of ``baskets`` and the summed ``amounts``.
+    """
+    sets = collect_model(bundles.select("items"), "the bundle table")
+    promoted = id_set({item for (items,) in sets for item in items})
+    return (
+        baskets.groupBy(*apart, F.array_intersect(promoted, "items").alias("items"))
+        .agg(F.count("*").alias("baskets"), *[F.sum(name).alias(name) for name in amounts])
+        .where(F.size("items") >= 2)
+    )
+
+
+def qualifying_baskets(baskets: DataFrame, bundles: DataFrame) -> DataFrame:
+    """For each promoted category, the baskets that hold it and at least one other."""
+    return (
+        pool_baskets(baskets, bundles)
+        .select(F.explode("items").alias("category_id"), "baskets")
         .groupBy("category_id")
-        .agg(F.count("*").alias("qualifying_baskets"))
+        .agg(F.sum("baskets").alias("qualifying_baskets"))
     )
-    return promoted.join(counts, "category_id", "left").fillna({"qualifying_baskets": 0})
 
 
 def holdout_check(bundles: DataFrame, test_baskets: DataFrame, by: str) -> DataFrame:

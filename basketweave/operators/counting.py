@@ -8,7 +8,7 @@ segment afterwards is as large as the category dictionary or its square.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.functions.itemsets import each_id_and_total, reaches_share
+from basketweave.functions.itemsets import each_id_and_total, holds_at_least, reaches_share
 from basketweave.kernels import counting as kernel
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.vectors import schema_with
@@ -45,18 +45,23 @@ def frequent_items(baskets: DataFrame, by: str, min_support: float = 0.02) -> Da
     )
 
 
+def with_wanted(baskets: DataFrame, categories: DataFrame, by: str) -> DataFrame:
+    """The baskets whose segment has rows in ``categories``, with those as the set ``wanted``."""
+    wanted = categories.groupBy(by).agg(F.collect_set("category_id").alias("wanted"))
+    return lookup_join(baskets, materialize(wanted, "categories"), by)
+
+
 def overlap_filter(
     baskets: DataFrame, categories: DataFrame, by: str, min_overlap: int = 2
 ) -> DataFrame:
     """Keep, whole, the baskets with at least ``min_overlap`` of their segment's ``categories``.
 
-    The added column ``overlap`` holds just those categories.
+    The added column ``overlap`` is how many they have.
     """
-    wanted = categories.groupBy(by).agg(F.collect_set("category_id").alias("wanted"))
     return (
-        lookup_join(baskets, materialize(wanted, "categories"), by)
-        .withColumn("overlap", F.filter("items", lambda item: F.array_contains("wanted", item)))
-        .where(F.size("overlap") >= min_overlap)
+        with_wanted(baskets, categories, by)
+        .where(holds_at_least("items", "wanted", min_overlap))
+        .withColumn("overlap", F.size(F.array_intersect("wanted", "items")))
         .drop("wanted")
     )
 
@@ -89,25 +94,28 @@ def pair_counts(baskets: DataFrame, by: str, tolerance: float = 0.0) -> DataFram
     return partial.groupBy(by, "item_a", "item_b").agg(F.sum("freq").alias("freq"))
 
 
-def pair_statistics(counts: DataFrame, by: str) -> DataFrame:
-    """The true pairs of ``pair_counts``, with their items, freq_a, freq_b and basket_count."""
+def pair_statistics(counts: DataFrame, by: str, min_support: float = 0.0) -> DataFrame:
+    """The true pairs of ``pair_counts`` that reach ``min_support`` in their segment.
+
+    Each comes with its items, their own counts freq_a and freq_b, and the basket_count.
+    """
 
     def largest(*keys: str) -> Column:
         return F.max("freq").over(Window.partitionBy(by, *keys))
 
-    totals = {"freq_a": largest("item_a"), "freq_b": largest("item_b"), "basket_count": largest()}
     return (
         counts.repartition(by)
-        .withColumns(totals)
+        .withColumn("basket_count", largest())
+        .where(reaches_share("freq", "basket_count", min_support))
+        .withColumns({"freq_a": largest("item_a"), "freq_b": largest("item_b")})
         .where(F.col("item_a") < F.col("item_b"))
         .withColumn("items", F.array("item_a", "item_b"))
     )
 
 
 def frequent_pairs(baskets: DataFrame, by: str, min_support: float = 0.02) -> DataFrame:
-    """The rows of ``pair_statistics`` that reach ``min_support`` in their segment."""
-    pairs = pair_statistics(pair_counts(baskets, by), by)
-    return pairs.where(reaches_share("freq", "basket_count", min_support))
+    """The ``pair_statistics`` of a basket table."""
+    return pair_statistics(pair_counts(baskets, by), by, min_support)
 
 
 def related_pairs(catalog: DataFrame) -> DataFrame:

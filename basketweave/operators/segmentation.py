@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.kernels import similarity as kernel
-from basketweave.kernels.dense import Matrix
+from basketweave.kernels.dense import Matrix, seal_batches
 from basketweave.operators.baskets import BASKET_KEY, customer_profiles
 from basketweave.operators.vectors import schema_with, sum_vectors, unpack_vectors, vector_columns
 from basketweave.runtime.scratch import cached, materialize
@@ -160,7 +160,7 @@ def update_centroids(assigned: DataFrame, by: str = "segment_id", normalize: str
     return group_sums(assigned, by).withColumn("weight", F.col("weight_sum") / F.col(divisor))
 
 
-def run_pass(vectors: DataFrame, fits: Sequence[Fit], merge_in_spark: bool = True) -> list[Fit]:
+def _run_pass(vectors: DataFrame, fits: Sequence[Fit], merge_in_spark: bool) -> list[Fit]:
     """Advance several runs by one pass, in a single scan.
 
     This is ``nearest_centroid`` and ``update_centroids`` fused, so that no assignment is stored.
@@ -218,9 +218,11 @@ def fit_centroids(
     fits = list(starts)
     vectors = vector_columns(vectors, [])
     merge_in_spark = vectors.rdd.getNumPartitions() > MAX_FETCHED_PARTITIONS
-    with cached(vectors) if passes > 1 else nullcontext():
+    # Converting rows to Arrow costs far more than scoring them, so repeated passes do it once.
+    sealed = vectors.mapInArrow(seal_batches, "sealed binary")
+    with cached(sealed) if passes > 1 else nullcontext(vectors) as source:
         while runs := [run for run, fit in enumerate(fits) if not fit.is_finished(passes)]:
-            advanced = run_pass(vectors, [fits[run] for run in runs], merge_in_spark)
+            advanced = _run_pass(source, [fits[run] for run in runs], merge_in_spark)
             for run, fit in zip(runs, advanced):
                 fits[run] = fit
                 after_pass(fit)

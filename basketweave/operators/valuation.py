@@ -6,55 +6,84 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions import money
-from basketweave.functions.itemsets import format_ids, holds_all
-from basketweave.operators.baskets import segment_baskets
-from basketweave.operators.bundles import match_bundles, top_bundles
+from basketweave.functions.itemsets import format_ids
+from basketweave.operators.baskets import BASKET_KEY, segment_baskets
+from basketweave.operators.bundles import match_bundles, pool_baskets, top_bundles
 from basketweave.operators.catalog import name_items
 from basketweave.runtime.scratch import materialize
 from basketweave.settings import BundleSettings
 
 
-def allocate_margin(baskets: DataFrame, bundles: DataFrame, by: str, scope: str = "all") -> DataFrame:
+def allocate_margin(
+    baskets: DataFrame,
+    bundles: DataFrame,
+    by: str,
+    scope: str = "all",
+    key: Sequence[str] = tuple(BASKET_KEY),
+) -> DataFrame:
     """The rows of ``match_bundles`` with each bundle's ``share`` and ``allocated_margin``.
 
-    Within a segment, a basket's whole margin is split among the bundles it holds, in proportion
-    to their freq. Every bundle carries its segment's short list, so the split needs no shuffle.
+    Within each segment, a basket's whole margin is split among the bundles that it holds, in
+    proportion to their freq.
+
+    Args:
+        key: The columns that identify a row of ``baskets``.
     """
-    rivals = F.collect_list(F.struct("items", "freq")).over(Window.partitionBy(by))
-    held_freq = F.aggregate(
-        "rivals",
-        F.lit(0).cast("bigint"),
-        lambda total, rival: total
-        + F.when(holds_all("basket_items", rival["items"]), rival["freq"]).otherwise(0),
-    )
+    held_freq = F.sum("freq").over(Window.partitionBy(*key, by))
+    # Shuffling before the match moves one row per basket instead of one per bundle it holds.
     return (
-        match_bundles(baskets, bundles.withColumn("rivals", rivals), by, scope)
+        match_bundles(baskets.repartition(*key), bundles, by, scope)
         .withColumn("share", F.col("freq") / held_freq)
         .withColumn("allocated_margin", F.col("share") * F.col("margin"))
-        .drop("rivals")
     )
 
 
+def pooled_allocations(
+    baskets: DataFrame,
+    bundles: DataFrame,
+    by: str,
+    scope: str = "all",
+    per: Sequence[str] = (),
+    amounts: Sequence[str] = (),
+) -> DataFrame:
+    """``allocate_margin`` on pools of baskets, which gives the same totals from far fewer rows.
+
+    Args:
+        per: Basket columns that pools mustn't mix, such as the month.
+        amounts: Basket columns to sum besides the margin.
+    """
+    apart = [*per, by] if scope == "own" else per
+    pools = pool_baskets(baskets, bundles, apart, ["margin", *amounts])
+    key = ["pool", *per]
+    return allocate_margin(pools.withColumn("pool", F.col("items")), bundles, by, scope, key)
+
+
 def allocated(amount: str) -> Column:
     """Aggregate a bundle's shares of one of its baskets' amounts."""
     return F.sum(F.col("share") * F.col(amount))
 
 
 def bundle_value(
-    allocations: DataFrame, bundles: DataFrame, by: str, amounts: Sequence[str] = ()
+    baskets: DataFrame, bundles: DataFrame, by: str, scope: str = "all", amounts: Sequence[str] = ()
 ) -> DataFrame:
     """Add each bundle's ``gross_margin`` and its shares of further amounts; 0 if nobody holds it."""
-    totals = allocations.groupBy(by, "rank").agg(
-        allocated("margin").alias("gross_margin"),
-        *[allocated(amount).alias(amount) for amount in amounts],
+    totals = (
+        pooled_allocations(baskets, bundles, by, scope, amounts=amounts)
+        .groupBy(by, "rank")
+        .agg(
+            allocated("margin").alias("gross_margin"),
+            *[allocated(amount).alias(amount) for amount in amounts],
+        )
     )
     return bundles.join(totals, [by, "rank"], "left").fillna(0.0, ["gross_margin", *amounts])
 
 
-def monthly_values(allocations: DataFrame, by: str) -> DataFrame:
-    """The baskets and gross margin of each bundle and month, from dated baskets' allocations."""
-    return allocations.groupBy(by, "rank", "month_start", "items").agg(
-        F.count("*").alias("basket_count"), allocated("margin").alias("gross_margin")
+def monthly_values(dated_baskets: DataFrame, bundles: DataFrame, by: str) -> DataFrame:
+    """The baskets and gross margin of each bundle in each month in which it sold."""
+    return (
+        pooled_allocations(dated_baskets, bundles, by, per=["month_start"])
+        .groupBy(by, "rank", "month_start", "items")
+        .agg(F.sum("baskets").alias("basket_count"), allocated("margin").alias("gross_margin"))
     )
 
 
@@ -76,7 +105,7 @@ def value_segments(
     segmented = segment_baskets(baskets, segments, by).select(by, "items", "margin")
     segmented = materialize(segmented, "segment-baskets")
     bundles = top_bundles(segmented, by, settings)
-    return bundle_value(allocate_margin(segmented, bundles, by, settings.scope), bundles, by)
+    return bundle_value(segmented, bundles, by, settings.scope)
 
 
 def promotion_split(baskets: DataFrame, bundles: DataFrame, by: str) -> DataFrame:

@@ -61,9 +61,10 @@ def promoted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in any tier's bundles, and the baskets that qualify through each."""
     retail = Retail(spark, data_dir)
     baskets = stored(retail.baskets(TIER), TIER)
-    promoted = bundles.promoted_categories(bundles.top_bundles(baskets, TIER), TIER)
+    ranked = bundles.top_bundles(baskets, TIER)
     return (
-        bundles.qualifying_baskets(baskets, promoted)
+        bundles.promoted_categories(ranked, TIER)
+        .join(bundles.qualifying_baskets(baskets, ranked), "category_id")
         .join(retail.table("category_list"), "category_id", "left")
         .withColumnRenamed("segment_count", "tier_count")
         .select("category_id", "category_name", "bundle_count", "tier_count", "qualifying_baskets")
@@ -106,9 +107,8 @@ def bundle_net_values(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     baskets = stored(Retail(spark, data_dir).baskets(TIER, **amounts), TIER, "margin", *amounts)
     ranked = bundles.top_bundles(baskets, TIER)
-    allocations = valuation.allocate_margin(baskets, ranked, TIER)
     net = (F.col("gross_margin") - F.col("holding_cost")).alias("net_margin")
-    return valuation.bundle_value(allocations, ranked, TIER, list(amounts)).select(
+    return valuation.bundle_value(baskets, ranked, TIER, amounts=list(amounts)).select(
         TIER, "rank", format_ids("items"), "gross_margin", "holding_cost", net, "till_margin"
     )
 
@@ -118,8 +118,7 @@ def bundle_monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     retail = Retail(spark, data_dir)
     baskets = stored(retail.baskets(TIER), TIER, "margin")
     ranked = bundles.top_bundles(baskets, TIER)
-    allocations = valuation.allocate_margin(retail.dated(baskets), ranked, TIER)
-    return with_text_items(valuation.monthly_values(allocations, TIER))
+    return with_text_items(valuation.monthly_values(retail.dated(baskets), ranked, TIER))
 
 
 def bundle_promotion_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def approx_pair_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets with at least two of their tier's frequent categories."""
     return counting.rule_baskets(Retail(spark, data_dir).tier_baskets(), TIER).select(
-        *BASKET_KEY, TIER, format_ids("items"), F.size("overlap").alias("frequent_count")
+        *BASKET_KEY, TIER, format_ids("items"), F.col("overlap").alias("frequent_count")
     )
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions import money
-from basketweave.functions.itemsets import reaches_share
 from basketweave.jobs.basket_table import add_sales, signed_baskets
 from basketweave.operators.baskets import with_dates
 from basketweave.operators.bundles import rank_pairs
 from basketweave.operators.counting import pair_counts, pair_statistics
-from basketweave.operators.valuation import allocate_margin, allocated
+from basketweave.operators.valuation import allocated, pooled_allocations
 from basketweave.settings import BundleSettings
 from basketweave.sources.table_store import Commit, Table, TableStore
 from basketweave.streaming.runner import Update
@@ -43,13 +42,11 @@ def bundle_value_update(catalog: DataFrame, bundles: DataFrame, by: str) -> Upda
 
     def update(commit: Commit, sales: DataFrame) -> None:
         baskets = signed_baskets(add_sales(commit, sales, catalog))
+        signed = baskets.withColumn("margin", F.col("sign") * F.col("margin"))
         corrections = (
-            allocate_margin(baskets, bundles, by)
+            pooled_allocations(signed, bundles, by, amounts=["sign"])
             .groupBy(*table.key)
-            .agg(
-                F.sum("sign").alias("baskets"),
-                money.total(F.col("sign") * F.col("margin")).alias("margin"),
-            )
+            .agg(F.sum("sign").alias("baskets"), money.total("margin").alias("margin"))
         )
         commit.accumulate(table, corrections)
 
@@ -85,9 +82,7 @@ def monthly_pair_update(
             .groupBy(*PAIR_COUNTS.key)
             .agg(F.sum("freq").alias("freq")),
         )
-        frequent = pair_statistics(counts, _MONTH).where(
-            reaches_share("freq", "basket_count", settings.min_support)
-        )
+        frequent = pair_statistics(counts, _MONTH, settings.min_support)
         pairs = F.collect_list(F.struct("rank", "items", "freq", "all_confidence")).alias("pairs")
         ranked = rank_pairs(frequent, _MONTH, settings.top_k).groupBy(_MONTH).agg(pairs)
         # Every month has one row without items. It lets a ranking be replaced by an empty one.

@@ -1,11 +1,19 @@
 """Helpers for comparing Spark results with expected rows or with DuckDB."""
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from basketweave.runtime.sizing import local_table
 from basketweave.sources.schemas import TABLES
 
 
@@ -14,6 +22,26 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, table.select(*columns or ["*"]).collect()))
 
 
+def basket_table(spark: SparkSession, segments: dict[str, list[set[int]]]) -> DataFrame:
+    """A basket table from each segment's sets of items. Every basket has a customer of its own."""
+    flat = [(name, sorted(items)) for name, baskets in segments.items() for items in baskets]
+    schema = "time_id bigint, customer_id bigint, segment string, items array<bigint>"
+    return local_table(spark, [(1, number, *row) for number, row in enumerate(flat)], schema)
+
+
+def packed_table(spark: SparkSession, vectors: dict[int, dict], key: str) -> DataFrame:
+    """A packed vector table from each key's weights by category."""
+    entries = [(at, sorted(v), [float(v[item]) for item in sorted(v)]) for at, v in vectors.items()]
+    return local_table(spark, entries, f"{key} bigint, items array<bigint>, weights array<double>")
+
+
+def dense_profiles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending customer ids of a profile table, and one row of weights for each."""
+    packed = sorted(rows(profiles, "customer_id", "items", "weights"))
+    weights = pd.DataFrame([dict(zip(items, shares)) for _, items, shares in packed])
+    return np.array([row[0] for row in packed]), weights.fillna(0).to_numpy()
+
+
 def _in_order(records: Iterable[tuple]) -> list[tuple]:
     def order(record: tuple) -> tuple:
         exact = [repr(value) for value in record if not isinstance(value, float)]
@@ -46,8 +74,39 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
-    """Assert that a table has the columns and rows of a DuckDB query."""
+def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> int:
+    """Assert that a table has the columns and rows of a DuckDB query, and count them."""
     columns, expected = run_sql(data_dir, sql)
     assert sorted(table.columns) == sorted(columns)
     assert_rows(table.select(columns), expected)
+    return len(expected)
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start a module's selected cases on a few threads, since tiny Spark jobs mostly wait.
+
+    ``check`` gets the session and a case's parameters, with ``warehouse`` resolved to its folder.
+    """
+    spark = request.getfixturevalue("spark")
+    pool = ThreadPoolExecutor(max_workers=5)
+    started = {}
+    for case in request.session.items:
+        if case.module is request.module and hasattr(case, "callspec"):
+            folder = request.getfixturevalue(case.callspec.params["warehouse"])
+            started[case.name] = pool.submit(check, spark, **case.callspec.params | {"warehouse": folder})
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def stopping(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped by a function that fails once it has run ``after`` times."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def failing(*args: object, **kwargs: object) -> object:
+        if next(calls) >= after:
+            raise InterruptedError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
