@@ -1,5 +1,6 @@
 """Jobs that end in a report of valued bundles per customer segment."""
 
+import functools
 import logging
 from typing import NamedTuple
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from basketweave.jobs.catalog import RawFiles, run_catalog_job
 from basketweave.jobs.progress import Progress
 from basketweave.jobs.segments import fit_segment_model
-from basketweave.operators.baskets import require_listed, sales_baskets, set_aside_lines
+from basketweave.operators.baskets import category_baskets, require_listed, screen_lines
 from basketweave.operators.valuation import bundle_report, value_segments
 from basketweave.runtime.scratch import materialize
+from basketweave.runtime.sizing import fits_broadcast
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
 from basketweave.sources import csv_files
 from basketweave.sources.tables import write_table
@@ -81,9 +83,21 @@ def run_promotion_job(
     if strict:
         require_listed(sales, catalog)
 
+    @functools.cache
+    def screened() -> DataFrame:
+        lines = screen_lines(sales, catalog)
+        # Two stages read these lines. A broadcast join is cheap to repeat, but a shuffle isn't.
+        return lines if fits_broadcast(catalog) else materialize(lines, "screened-lines")
+
     def stored(name: str) -> DataFrame:
         return spark.read.parquet(f"{output}/{name}")
 
+    def write_set_aside(path: str) -> None:
+        write_table(screened().select(*sales.columns, "reason").dropna(subset="reason"), path)
+
+    def write_baskets(path: str) -> None:
+        write_table(category_baskets(screened().where(F.isnull("reason"))), path)
+
     def write_segments(path: str) -> None:
         fitted = fit_segment_model(stored("baskets"), f"{output}/model", segment_settings)
         write_table(fitted.segments, path)
@@ -93,8 +107,8 @@ def run_promotion_job(
         run_valuation_job(baskets, segments, "segment_id", dictionary, path, bundle_settings)
 
     stages = {
-        "set_aside": lambda path: write_table(set_aside_lines(sales, catalog), path),
-        "baskets": lambda path: write_table(sales_baskets(sales, catalog), path),
+        "set_aside": write_set_aside,
+        "baskets": write_baskets,
         "segments": write_segments,
         "report": write_report,
     }

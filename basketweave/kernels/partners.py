@@ -1,66 +1,73 @@
 """Rows of the product-by-product overlap matrix, built one at a time and never kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 Denominator = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
 
-OVERLAP_COLUMNS = ("item", "partner", "listed_dot", "giant_dot", "norm", "partner_norm")
+# A member list is a flat array with these numbers for each member, followed by its signature.
+MEMBER_FIELDS = ("item", "weight", "norm", "tile", "offered")
+OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "listed_dot", "giant_dot")
 
 
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions in several ranges, one range after another."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+def _listed_dots(
+    list_of: np.ndarray, codes: np.ndarray, weights: np.ndarray, own: np.ndarray, offered: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each own item's code, the offered items that share a list with it, and their dot products.
 
+    The arguments have one value per list member: its list, item, weight and the two flags.
+    """
+    offered_codes, offered_weights = codes[offered], weights[offered]
+    lengths = np.bincount(list_of[offered], minlength=list_of[-1] + 1)
+    ends = np.cumsum(lengths)
+    sums, seen_at = np.zeros((2, codes.max() + 1), np.int64)
+    by_item = np.flatnonzero(own)[np.argsort(codes[own], kind="stable")]
+    for entries in np.split(by_item, np.flatnonzero(np.diff(codes[by_item])) + 1):
+        lists = list_of[entries]
+        sizes = lengths[lists]
+        order = np.arange(sizes.sum())
+        positions = (ends[lists] - sizes.cumsum()).repeat(sizes) + order
+        met = offered_codes[positions]
+        np.add.at(sums, met, offered_weights[positions] * weights[entries].repeat(sizes))
+        # Of an item's repeats only one keeps its mark, which finds the distinct ones unsorted.
+        seen_at[met] = order
+        partners = met.compress(seen_at[met] == order)
+        yield codes[entries[0]], partners, sums[partners]
+        sums[partners] = 0
 
-def tile_overlaps(tile: pa.Table, denominator: Denominator, top: int, min_dot: int) -> pa.Table:
+
+def tile_overlaps(
+    tile: pa.Table, giants: int, denominator: Denominator, top: int, min_dot: int
+) -> pa.Table:
     """The dot products of a tile's own items with the partners listed beside them.
 
-    Each input row is a member list, in parallel arrays. A tile with a number from 0 has every
-    list of its items, so it returns only their ``top`` partners and whatever ties with those.
-    A tile with a negative number has just some of the lists and returns all its partial sums.
+    A tile with a number from 0 has every list of its items, so it returns only their ``top``
+    partners and whatever ties with those. A tile with a negative number has just some of the
+    lists, and returns all its partial sums.
     """
-
-    def column(name: str) -> np.ndarray:
-        return tile[name].combine_chunks().flatten(recursive=True).to_numpy(zero_copy_only=False)
-
-    number = tile["tile"][0].as_py()
-    is_complete = number >= 0
-    lists = tile["items"].combine_chunks()
-    coded = lists.flatten().dictionary_encode()
-    items, codes, weights = coded.dictionary.to_numpy(), coded.indices.to_numpy(), column("weights")
-    list_of = np.repeat(np.arange(len(lists)), lists.value_lengths())
-    entry_of = np.empty(len(items), np.int64)
+    number, lists = tile["tile"][0].as_py(), tile["members"].combine_chunks()
+    width = len(MEMBER_FIELDS) + giants
+    members = lists.flatten().to_numpy().reshape(-1, width)
+    list_of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy() // width)
+    item_of, weights, norm_of, tile_of, offered = members.T[: len(MEMBER_FIELDS)]
+    codes = pa.array(item_of).dictionary_encode().indices.to_numpy().astype(np.int64)
+    entry_of = np.empty(codes.max() + 1, np.int64)
     entry_of[codes] = np.arange(len(codes))
-    norms = column("norms")[entry_of]
-    signatures = column("signatures").reshape(len(codes), -1)[entry_of]
-
-    offered = column("offered")
-    offered_codes, offered_weights = codes[offered].astype(np.int64), weights[offered]
-    lengths = np.bincount(list_of[offered], minlength=len(lists))
-    starts = np.cumsum(lengths) - lengths
-    own = np.flatnonzero(column("tiles") == number)
-    own = own[np.argsort(codes[own])]
+    items, norms = item_of[entry_of], norm_of[entry_of]
+    signatures = members[entry_of, len(MEMBER_FIELDS) :]
 
-    sums, seen_at = np.zeros((2, len(items)), np.int64)
-    found = []
-    for entries in np.split(own, np.flatnonzero(np.diff(codes[own])) + 1):
-        code, its_lists = codes[entries[0]], list_of[entries]
-        positions = _spans(starts[its_lists], lengths[its_lists])
-        met, order = offered_codes[positions], np.arange(len(positions))
-        np.add.at(sums, met, offered_weights[positions] * weights[entries].repeat(lengths[its_lists]))
-        seen_at[met] = order
-        partners = met[seen_at[met] == order]
-        listed, giant = sums[partners], signatures[partners] @ signatures[code]
-        sums[partners] = 0
+    is_complete, found = number >= 0, []
+    for code, partners, listed in _listed_dots(list_of, codes, weights, tile_of == number, offered > 0):
+        dots = listed + signatures[partners] @ signatures[code] if giants else listed
+        keep = (partners != code) & (dots >= (min_dot if is_complete else 1))
+        if is_complete and np.count_nonzero(keep) > top:
+            scores = dots * keep / denominator(dots, norms[code], norms[partners])
+            keep = scores >= np.partition(scores, -top)[-top]
+        kept = keep.nonzero()[0]
+        found.append((code.repeat(len(kept)), partners[kept], listed[kept], dots[kept]))
 
-        dots = listed + giant
-        kept = np.flatnonzero((dots >= (min_dot if is_complete else 1)) & (partners != code))
-        if is_complete and len(kept) > top:
-            scores = dots[kept] / denominator(dots[kept], norms[code], norms[partners[kept]])
-            kept = kept[scores >= np.partition(scores, -top)[-top]]
-        pairs = np.stack([np.full(len(kept), code), partners[kept]])
-        found.append(np.vstack([items[pairs], listed[kept], giant[kept], norms[pairs]]))
-    return pa.table(dict(zip(OVERLAP_COLUMNS, np.hstack(found))))
+    own, other, listed, dots = map(np.concatenate, zip(*found))
+    columns = items[own], norms[own], items[other], norms[other], listed, dots - listed
+    return pa.table(dict(zip(OVERLAP_COLUMNS, columns)))

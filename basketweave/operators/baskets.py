@@ -31,17 +31,17 @@ def unlisted_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return unlisted.select(sales.columns)
 
 
-def set_aside_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The lines that enter no basket, with a ``reason`` of unlisted_product or else no_customer."""
-    listed = catalog.select("product_id", F.lit(True).alias("is_listed"))
+def screen_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All lines, enriched where possible, with the ``reason`` why one can't enter a basket.
+
+    The reason is unlisted_product, else no_customer, else null.
+    """
+    listed = catalog.withColumn("is_listed", F.lit(True))
     reason = F.when(F.isnull("is_listed"), "unlisted_product").when(
         F.isnull("customer_id"), "no_customer"
     )
-    return (
-        lookup_join(sales, listed, "product_id", "left")
-        .select(*sales.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    screened = lookup_join(sales, listed, "product_id", "left").withColumn("reason", reason)
+    return screened.drop("is_listed")
 
 
 def require_listed(sales: DataFrame, catalog: DataFrame) -> None:
@@ -71,6 +71,7 @@ def build_baskets(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(*BASKET_KEY, "product_id", "quantity")
         .count()
+        .repartition(*BASKET_KEY)
         .groupBy(BASKET_KEY)
         .agg(
             F.sum("count").alias("line_count"),
@@ -154,7 +155,6 @@ def profiles_from_tallies(tallies: DataFrame, keys: Sequence[str] = ("customer_i
         .agg(F.sum("baskets").alias("baskets"))
         .groupBy(*keys)
         .agg(F.max("baskets").alias("basket_count"), F.collect_list(entry).alias("entries"))
-        .withColumn("entries", F.sort_array("entries"))
         .select(
             *keys,
             "basket_count",

@@ -120,6 +120,6 @@ def frequent_pairs(baskets: DataFrame, by: str, min_support: float = 0.02) -> Da
 
 def related_pairs(catalog: DataFrame) -> DataFrame:
     """The category pairs, as ``items``, that one product can supply: a label and its parents."""
-    lists = as_one_segment(catalog.select(F.col("categories").alias("items")))
+    lists = as_one_segment(catalog.select(F.col("categories").alias("items")).distinct())
     pairs = pair_counts(lists, EVERYONE).where(F.col("item_a") < F.col("item_b"))
     return pairs.select(F.array("item_a", "item_b").alias("items"))

@@ -80,12 +80,14 @@ def frequent_itemsets(
     segments that small.
 
     Returns:
-        The segment with items, item_count, freq and support.
+        A stored table of the segment with items, item_count, freq and support.
     """
     blocks, sizes = _deal(baskets, by, block_baskets)
     candidates = materialize(_mine_blocks(blocks, sizes, by, min_support, max_size), "candidates")
     is_complete = F.col("reports") == F.col("blocks")
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block")
+    if candidates.where(~is_complete).isEmpty():
+        return _keep_frequent(candidates, by, min_support)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     incomplete = _in_blocks(candidates.where(~is_complete).select(by, every_block, "items"), by)
     recounted = (
         blocks.cogroup(incomplete)
@@ -98,7 +100,7 @@ def frequent_itemsets(
         .transform(lookup_join, sizes, by)
     )
     counted = candidates.where(is_complete).drop("reports").unionByName(recounted)
-    return _keep_frequent(counted, by, min_support)
+    return materialize(_keep_frequent(counted, by, min_support), "itemsets")
 
 
 def approx_frequent_itemsets(

@@ -18,7 +18,7 @@ from basketweave.runtime.sizing import shuffle_width
 
 
 def approx_similar_customers(
-    profiles: DataFrame, top: int = 5, orders: int = 4, block_size: int = 768, seed: int = 42
+    profiles: DataFrame, top: int = 5, orders: int = 3, block_size: int = 512, seed: int = 42
 ) -> DataFrame:
     """Each customer's ``top`` neighbours with their true Tanimoto similarity.
 

@@ -21,12 +21,12 @@ from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import exact_share
 from basketweave.functions.ratios import ratio_key
-from basketweave.kernels.partners import OVERLAP_COLUMNS, Denominator, tile_overlaps
+from basketweave.kernels.partners import MEMBER_FIELDS, OVERLAP_COLUMNS, Denominator, tile_overlaps
 from basketweave.operators.baskets import BASKET_KEY
 from basketweave.operators.counting import EVERYONE, as_one_segment, pair_counts
 from basketweave.operators.joins import lookup_join
@@ -120,7 +120,7 @@ def _in_cells(members: DataFrame, group: list[str], list_length: int) -> DataFra
         .where(F.col("rows") > 1)
     )
     rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
-    row, column = (F.pmod(F.hash("item"), side) for side in (rows, columns))
+    row, column = (F.pmod(F.xxhash64("item"), side) for side in (rows, columns))
     own_row = F.sequence(row * columns, (row + 1) * columns - 1)
     own_column = F.sequence(column, rows * columns - 1, columns)
     cells = F.when(F.col("offered"), F.array_union(own_row, own_column)).otherwise(own_row)
@@ -133,42 +133,42 @@ def _in_cells(members: DataFrame, group: list[str], list_length: int) -> DataFra
 
 
 def _member_lists(cells: DataFrame, group: list[str], tiles: int, busy_groups: int) -> DataFrame:
-    """One row of parallel arrays for each cell and each tile that has a member of it."""
-    whole_tile = F.pmod(F.xxhash64("item"), F.lit(tiles))
-    partial_tile = -1 - F.pmod(F.xxhash64(*group, "cell"), F.lit(tiles))
-    tile = F.when(F.col("groups") > busy_groups, partial_tile).otherwise(whole_tile)
+    """Each cell's ``members``, once for every ``tile`` in which one of them seeks partners."""
+    whole_tile = F.pmod(F.hash("item"), F.lit(tiles))
+    partial_tile = -1 - F.pmod(F.hash(*group, "cell"), F.lit(tiles))
     no_tile = F.lit(tiles)
-    fields = {
-        "items": F.col("item"),
-        "weights": F.col("weight"),
-        "norms": F.col("norm"),
-        "signatures": F.col("signature"),
-        "offered": F.col("offered"),
-        "tiles": F.when(F.col("seeks"), tile).otherwise(no_tile).cast("int"),
-    }
-    member = F.struct([value.alias(name) for name, value in fields.items()])
+    tile = (
+        F.when(~F.col("seeks"), no_tile)
+        .when(F.col("groups") > busy_groups, partial_tile)
+        .otherwise(whole_tile)
+    )
+    fields = F.array([F.col(name).cast("bigint") for name in MEMBER_FIELDS])
     return (
-        cells.groupBy(*group, "cell")
-        .agg(F.collect_list(member).alias("members"))
-        .select([F.col("members")[name].alias(name) for name in fields])
-        .withColumn("signatures", F.flatten("signatures"))
-        .where((F.size("items") > 1) & F.array_contains("offered", True))
-        .withColumn("tile", F.explode(F.array_except("tiles", F.array(no_tile))))
+        cells.withColumn("tile", tile)
+        .repartition(*group, "cell")
+        .groupBy(*group, "cell")
+        .agg(
+            F.flatten(F.collect_list(F.concat(fields, "signature"))).alias("members"),
+            F.collect_set(F.nullif("tile", no_tile)).alias("tiles"),
+            ((F.count("*") > 1) & F.bool_or("offered")).alias("has_pairs"),
+        )
+        .where("has_pairs")
+        .select("members", F.explode("tiles").alias("tile"))
     )
 
 
-def _overlaps(lists: DataFrame, measure: _Measure, top: int, min_dot: int) -> DataFrame:
+def _overlaps(lists: DataFrame, giants: int, measure: _Measure, top: int, min_dot: int) -> DataFrame:
     """The ``dot`` and both norms of every pair that may be among an item's best."""
-    denominator, width = measure.tile_denominator, shuffle_width(lists.sparkSession)
+    denominator = measure.tile_denominator
 
     def overlaps(tile: pa.Table) -> pa.Table:
-        return tile_overlaps(tile, denominator, top, min_dot)
+        return tile_overlaps(tile, giants, denominator, top, min_dot)
 
     return (
-        lists.repartitionById(width, "tile")
+        lists.repartitionById(shuffle_width(lists.sparkSession), "tile")
         .groupBy("tile")
         .applyInArrow(overlaps, ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS))
-        .groupBy("item", "partner", "norm", "partner_norm")
+        .groupBy("item", "norm", "partner", "partner_norm")
         .agg((F.sum("listed_dot") + F.max("giant_dot")).alias("dot"))
         .where(F.col("dot") >= min_dot)
     )
@@ -209,7 +209,8 @@ def _top_partners(
     # Without a grid, a tile receives each entry at most once.
     if giants or entries.count() > bounds.tile_entries:
         tiles = max(tiles, _tile_count(members, group, bounds.tile_entries))
-    overlaps = _overlaps(_member_lists(cells, group, tiles, bounds.busy_groups), measure, top, min_dot)
+    lists = _member_lists(cells, group, tiles, bounds.busy_groups)
+    overlaps = _overlaps(lists, len(giants), measure, top, min_dot)
 
     dot, denominator = F.col("dot"), F.expr(measure.denominator)
     order = [ratio_key(dot, denominator).desc(), *map(F.expr, measure.tie_order), "partner"]

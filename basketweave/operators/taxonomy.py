@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions import money
+from basketweave.functions.itemsets import union_of
 from basketweave.operators.joins import lookup_join
 from basketweave.runtime.scratch import materialize
 from basketweave.settings import TAXONOMY_LEVELS
@@ -98,28 +99,38 @@ def prune_labels(labels: DataFrame, blacklist: DataFrame) -> DataFrame:
 def label_reach(enriched: DataFrame, products: DataFrame, classes: DataFrame) -> DataFrame:
     """The exact lines, baskets, customers and margin behind each label of each level.
 
-    Rolling up from baskets to customers to labels replaces two distinct counts, and keeps a
-    popular label spread over many tasks until it is down to partial sums.
+    Lines are never multiplied by their labels. Sums are taken per class, and baskets and
+    customers are counted from one set of label numbers per basket.
     """
     label_no = F.dense_rank().over(Window.orderBy("level", "category_name"))
     labels = materialize(
         taxonomy_labels(classes, TAXONOMY_LEVELS).withColumn("label_no", label_no), "labels"
     )
-    sums = [F.sum("line_count").alias("line_count"), money.total("margin").alias("margin")]
+    class_labels = labels.groupBy("product_class_id").agg(F.collect_list("label_no").alias("labels"))
+    lines = classify_sales(enriched, products, class_labels)
+    sums = (
+        lines.groupBy("product_class_id")
+        .agg(F.count("*").alias("lines"), money.total(money.list_margin()).alias("margin"))
+        .join(labels, "product_class_id")
+        .groupBy("label_no", "level", "category_name")
+        .agg(F.sum("lines").alias("line_count"), money.total("margin").alias("margin"))
+    )
+    # A customer has at most one basket per day, so none is a hot key after the first grouping.
     reach = (
-        classify_sales(enriched, products, labels.select("product_class_id", "label_no"))
-        .groupBy("label_no", "customer_id", "time_id")
-        .agg(F.count("*").alias("line_count"), money.total(money.list_margin()).alias("margin"))
-        .groupBy("label_no", "customer_id")
-        .agg(F.count("*").alias("baskets"), *sums)
+        lines.groupBy("time_id", "customer_id")
+        .agg(union_of("labels").alias("labels"))
+        .repartition("customer_id")
+        .select("customer_id", F.explode("labels").alias("label_no"))
+        .groupBy("customer_id", "label_no")
+        .count()
         .groupBy("label_no")
-        .agg(F.sum("baskets").alias("basket_count"), F.count("*").alias("customer_count"), *sums)
+        .agg(F.sum("count").alias("basket_count"), F.count("*").alias("customer_count"))
     )
-    names = labels.select(
-        "label_no",
+    return sums.join(reach, "label_no").select(
         F.substring_index("level", "_", -1).alias("level_name"),
         F.col("category_name").alias("label"),
-    ).distinct()
-    return names.join(reach, "label_no").select(
-        "level_name", "label", "line_count", "basket_count", "customer_count", "margin"
+        "line_count",
+        "basket_count",
+        "customer_count",
+        "margin",
     )

@@ -1,9 +1,10 @@
 """Sales lines, baskets and customer profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import format_ids
-from basketweave.operators import baskets
+from basketweave.operators import baskets, vectors
 from basketweave.plans.inputs import Retail
 from basketweave.sources.schemas import PRICES
 
@@ -43,3 +44,16 @@ def basket_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each customer's baskets that holds each category."""
     return baskets.profile_rows(Retail(spark, data_dir).profiles())
+
+
+def sum_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each customer has bought of each category, as ``weight``."""
+    units = basket_category_units(spark, data_dir).withColumnRenamed("units", "weight")
+    return vectors.sum_vectors(units, ["customer_id"])
+
+
+def scale_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units of each category in each customer's average basket, as ``weight``."""
+    lines = Retail(spark, data_dir).lines()
+    trips = lines.groupBy("customer_id").agg(F.count_distinct("time_id").alias("divisor"))
+    return vectors.scale_vectors(sum_vectors(spark, data_dir), trips, ["customer_id"])

@@ -30,3 +30,19 @@ BASKET_CATEGORY_UNITS = statement(
 BASKET_PRESENCE = statement(BASKETS, "SELECT *, 1::DOUBLE AS weight FROM held")
 BASKET_MARGINS = statement(BASKETS, "SELECT time_id, customer_id, line_count, margin FROM baskets")
 CUSTOMER_PROFILES = statement(BASKETS, "FROM profiles")
+
+_CUSTOMER_UNITS = """
+customer_units AS (
+    SELECT customer_id, category_id, sum(quantity)::BIGINT AS weight
+    FROM (SELECT *, unnest(categories) AS category_id FROM lines) GROUP BY ALL
+)"""
+
+SUM_VECTORS = statement(BASKETS, _CUSTOMER_UNITS, "FROM customer_units")
+
+SCALE_VECTORS = statement(
+    BASKETS,
+    _CUSTOMER_UNITS,
+    """
+    SELECT customer_id, category_id, weight / basket_count AS weight
+    FROM customer_units JOIN customers USING (customer_id)""",
+)

@@ -50,10 +50,14 @@ def rule_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _itemsets_and_rule_baskets(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    frequent = itemsets.frequent_itemsets(baskets, TIER)
+    singles = frequent.where("item_count = 1").withColumn("category_id", F.col("items")[0])
+    return frequent, counting.overlap_filter(baskets, singles, TIER)
+
+
 def _rules(baskets: DataFrame, min_confidence: float = 0.0) -> DataFrame:
-    frequent = materialize(itemsets.frequent_itemsets(baskets, TIER), "itemsets")
-    population = counting.rule_baskets(baskets, TIER)
-    return rules.association_rules(frequent, population, TIER, min_confidence)
+    return rules.association_rules(*_itemsets_and_rule_baskets(baskets), TIER, min_confidence)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +75,10 @@ def category_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def itemset_all_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frequent set's weakest rule, on rule baskets and on all baskets of its tier."""
     baskets = Retail(spark, data_dir).tier_baskets()
+    frequent, population = _itemsets_and_rule_baskets(baskets)
     return (
-        itemsets.frequent_itemsets(baskets, TIER)
-        .select(TIER, "items", "freq")
-        .transform(rules.all_confidence, counting.rule_baskets(baskets, TIER), TIER)
+        frequent.select(TIER, "items", "freq")
+        .transform(rules.all_confidence, population, TIER)
         .transform(rules.all_confidence, baskets, TIER, "plain_all_confidence")
         .transform(with_text_items)
     )

@@ -33,10 +33,15 @@ FREQUENT_ITEMSETS = statement(
 CLOSED_ITEMSETS = statement(
     TIER_ITEMSETS,
     """
-    SELECT own.grp AS card_tier, array_to_string(own.items, '-') AS items, own.freq,
-           count(*) = 1 AS maximal
-    FROM itemsets own JOIN itemsets larger USING (grp) WHERE list_has_all(larger.items, own.items)
-    GROUP BY own.grp, own.items, own.freq HAVING count(*) FILTER (larger.freq = own.freq) = 1""",
+    parts AS (
+        SELECT grp, [items[place] FOR place IN range(1, len(items) + 1) IF mask >> (place - 1) & 1]
+                   AS items, freq AS superset_freq
+        FROM (SELECT *, unnest(range(1, 1 << len(items))) AS mask FROM itemsets)
+    )""",
+    """
+    SELECT grp AS card_tier, array_to_string(items, '-') AS items, freq, count(*) = 1 AS maximal
+    FROM itemsets JOIN parts USING (grp, items)
+    GROUP BY ALL HAVING count(*) FILTER (superset_freq = freq) = 1""",
 )
 
 RULE_BASKETS = statement(

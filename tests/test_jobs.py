@@ -1,6 +1,5 @@
 """Batch jobs: their files, their options, and what happens on a rerun or after a stop."""
 
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -15,7 +14,6 @@ from basketweave.operators.baskets import UnlistedProductError, enrich_lines
 from basketweave.operators.segmentation import centroid_rows, customer_segments, segment_customers
 from basketweave.plans import catalog_sql, ingest_sql
 from basketweave.plans.inputs import Retail, stored, with_text_items
-from basketweave.sources import csv_files
 from basketweave.sources.models import load_model, saved_models
 from basketweave.sources.table_store import Commit, TableStore
 from tests import corner_shop

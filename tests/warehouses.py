@@ -112,8 +112,10 @@ def _sales(rng: random.Random, customers: list[int]) -> list[tuple]:
     without_categories = [line(p, 13, c) for c in customers[:3] for p in (1, 2, 2**40)]
     one_huge_basket = [line(rng.randrange(1, 30), 26, customers[10]) for _ in range(300)]
     never_priced = [(44, 13, None, 0, 1, 1.0, 1.0, 0.0, datetime(2024, 2, 1))]
+    niche_pair = [line(p, day, customers[20]) for day in days[:15] for p in (70, 71)]
     lines = [row for row in lines if row[0] != 44]
-    return lines + lines[:40] + lines[50:51] * 200 + without_categories + one_huge_basket + never_priced
+    repeats = lines[:40] + lines[50:51] * 200
+    return lines + repeats + without_categories + one_huge_basket + never_priced + niche_pair
 
 
 def odd_tables() -> Tables:
@@ -128,13 +130,19 @@ def odd_tables() -> Tables:
         for name in ("a.csv", "b.csv")
         for number, text in enumerate(ODD_FEED_LINES, 1)
     ]
+    classes = [(c, label, *rng.choices(labels, k=2), "Food") for c, label in enumerate(labels)]
     return {
         "product_classes": [
-            *[(c, label, rng.choice(labels), rng.choice(labels), "Food") for c, label in enumerate(labels)],
+            *classes,
             (50, None, "", None, None),
             (51, "Unsold", "Tea", "Tea", "Drink"),
+            (52, "Wicks", "Lamps", None, "Home"),
+            (53, "Lamp Oil", "Lamps", None, "Home"),
+        ],
+        "products": [
+            *[(p, p % 21) for p in range(1, 48)],
+            *[(48, 50), (49, None), (60, 3), (70, 52), (71, 53), (2**40, 4)],
         ],
-        "products": [(p, p % 21) for p in range(1, 48)] + [(48, 50), (49, None), (60, 3), (2**40, 4)],
         "price_list": _price_list(rng),
         "category_list": [
             *zip([*range(11), 100, 101, 103], ODD_LABELS),
