@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -65,7 +66,7 @@ def _promotions(args: argparse.Namespace) -> None:
     settings = [_settings(kind, args) for kind in (SegmentSettings, BundleSettings)]
     inputs = PromotionFiles(args.sales, args.catalog, args.dictionary)
     result = run_promotion_job(_session(), inputs, args.output, *settings, strict=args.strict)
-    result.report.orderBy("segment_id", "rank").show(100, truncate=60)
+    result.report.show(100, truncate=60)
 
 
 def _both(args: argparse.Namespace) -> None:
@@ -73,7 +74,7 @@ def _both(args: argparse.Namespace) -> None:
     settings = [_settings(kind, args) for kind in kinds]
     raw = RawFiles(args.classes, args.products, args.sales)
     result = run_both_jobs(_session(), raw, args.output, *settings)
-    result.report.orderBy("segment_id", "rank").show(100, truncate=60)
+    result.report.show(100, truncate=60)
 
 
 def _analysis(args: argparse.Namespace) -> None:
@@ -82,7 +83,11 @@ def _analysis(args: argparse.Namespace) -> None:
         analysis = getattr(importlib.import_module(f"basketweave.plans.{module}"), function)
     except (ModuleNotFoundError, AttributeError) as error:
         raise SystemExit(f"error: basketweave.plans has no analysis {args.name}") from error
-    write_table(analysis(_session(), args.warehouse), args.output).show(truncate=60)
+    if args.output and "output" not in inspect.signature(analysis).parameters:
+        raise SystemExit(f"error: {args.name} publishes nothing, so it takes no --output")
+    folders = [args.warehouse, args.output] if args.output else [args.warehouse]
+    result = analysis(_session(), *folders)
+    (write_table(result, args.result) if args.result else result).show(truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -106,9 +111,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     _add_promotion_options(both)
     both.set_defaults(run=_both)
 
-    analysis = commands.add_parser("analysis", help="write one ready-made analysis as Parquet")
+    analysis = commands.add_parser("analysis", help="run one ready-made analysis or stream")
     analysis.add_argument("name", help="a function of basketweave.plans, like bundles.top_bundles")
-    _add_paths(analysis, warehouse="folder of the Parquet tables", output="table to write")
+    _add_paths(analysis, warehouse="folder of the Parquet tables")
+    analysis.add_argument("--output", metavar="PATH", help="folder for its tables and its state")
+    analysis.add_argument("--result", metavar="PATH", help="also write the result as Parquet")
     analysis.set_defaults(run=_analysis)
 
     args = parser.parse_args(argv)

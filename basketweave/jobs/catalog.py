@@ -34,6 +34,8 @@ def run_catalog_job(
     settings: CatalogSettings = CatalogSettings(),
 ) -> None:
     """Turn raw exports into a catalog CSV and its dictionary CSV, replacing earlier ones."""
+    if len({catalog_path, dictionary_path} - set(raw)) < 2:
+        raise ValueError("the catalog and the dictionary each need a path of their own")
     for path in (catalog_path, dictionary_path):
         require_replaceable(spark, path)
     tables = [csv_files.read_retail_csv(spark, path, name) for name, path in raw._asdict().items()]
@@ -57,12 +59,14 @@ def inspect_catalog(spark: SparkSession, catalog_path: str, dictionary_path: str
     )
 
 
-def store_catalog(store: TableStore, dictionary: DataFrame, price_list: DataFrame | None = None) -> None:
-    """Put a copy of the dictionary in force, and of its price list, into a store."""
+def store_catalog(
+    store: TableStore, dictionary: DataFrame, price_list: DataFrame | None = None
+) -> None:
+    """Copy the dictionary in force, and its price list, into a store that lacks them."""
     with store.commit() as commit:
-        commit.replace(DICTIONARY, dictionary)
-        if price_list is not None:
-            commit.replace(PRICE_LIST, price_list)
+        for table, rows in ((DICTIONARY, dictionary), (PRICE_LIST, price_list)):
+            if rows is not None and not store.has(table):
+                commit.replace(table, rows)
 
 
 def _extend_dictionary(commit: Commit, labels: DataFrame) -> DataFrame:
@@ -74,8 +78,9 @@ def merge_labels(
     store: TableStore, classes: DataFrame, settings: CatalogSettings = CatalogSettings()
 ) -> DataFrame:
     """Add today's labels to the stored dictionary, and return it with each name's ``status``."""
+    labels = taxonomy.taxonomy_labels(classes, settings.selected_levels)
     with store.commit() as commit:
-        return _extend_dictionary(commit, taxonomy.taxonomy_labels(classes, settings.selected_levels))
+        return _extend_dictionary(commit, labels)
 
 
 def upsert_price_list(

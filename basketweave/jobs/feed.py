@@ -14,7 +14,13 @@ from basketweave.jobs.basket_table import BASKETS, add_sales
 from basketweave.operators.baskets import BASKET_KEY
 from basketweave.runtime.scratch import cached
 from basketweave.sources import schemas
-from basketweave.sources.sales_feed import POSITION, is_accepted, is_rejected, is_skipped, parse_feed
+from basketweave.sources.sales_feed import (
+    POSITION,
+    is_accepted,
+    is_rejected,
+    is_skipped,
+    parse_feed,
+)
 from basketweave.sources.table_store import Commit, Table, TableStore
 
 _LINE = {"file_name": "string", "line_no": "bigint", "status": "string"}

@@ -29,7 +29,9 @@ class Progress:
         settings: Anything else that the outputs depend on.
     """
 
-    def __init__(self, spark: SparkSession, output: str, inputs: list[str], *settings: object) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, inputs: list[str], *settings: object
+    ) -> None:
         self._spark = spark
         self._journal = f"{output}/_progress"
         self._run = repr((_files_digest(spark, inputs), *settings))
@@ -52,4 +54,5 @@ class Progress:
         self._record()
 
     def _record(self) -> None:
-        files.append_entry(self._spark, self._journal, {"run": self._run, "finished": self._finished})
+        entry = {"run": self._run, "finished": self._finished}
+        files.append_entry(self._spark, self._journal, entry)

@@ -118,7 +118,8 @@ def run_promotion_job(
 
     set_aside = dict(stored("set_aside").groupBy("reason").agg(F.count("*")).collect())
     logger.info("lines set aside: %s", set_aside)
-    return PromotionResult(csv_files.read_csv(spark, f"{output}/report", _REPORT_COLUMNS), set_aside)
+    report = csv_files.read_csv(spark, f"{output}/report", _REPORT_COLUMNS)
+    return PromotionResult(report.orderBy("segment_id", "rank"), set_aside)
 
 
 def run_both_jobs(

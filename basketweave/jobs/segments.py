@@ -30,7 +30,8 @@ def fit_segment_model(
     def save(fit: segmentation.Fit) -> None:
         logger.info("pass %d left %d segments", fit.passes, len(fit.centroids.ids))
         finished = fit.is_finished(settings.passes)
-        save_model(spark, model_path, SegmentModel(fit.centroids, settings, digest, fit.passes, finished))
+        model = SegmentModel(fit.centroids, settings, digest, fit.passes, finished)
+        save_model(spark, model_path, model)
 
     saved = next(saved_models(spark, model_path), None)
     if saved is not None and (saved.settings, saved.input_digest) == (settings, digest):

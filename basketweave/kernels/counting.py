@@ -50,6 +50,7 @@ def _bitmaps(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:
 def _extensions(
     prefix: tuple[int, ...], items: np.ndarray, bits: np.ndarray, min_count: int, max_size: float
 ) -> Iterator[tuple[tuple[int, ...], int]]:
+    """The frequent sets that start with ``prefix``, given its holders' bits for each later item."""
     counts = np.bitwise_count(bits).sum(axis=1)
     frequent = counts >= min_count
     items, bits = items[frequent], bits[frequent]
@@ -57,8 +58,8 @@ def _extensions(
         itemset = (*prefix, item)
         yield itemset, count
         if at + 1 < len(items) and len(itemset) < max_size:
-            later = slice(at + 1, None)
-            yield from _extensions(itemset, items[later], bits[later] & bits[at], min_count, max_size)
+            shared = bits[at + 1 :] & bits[at]
+            yield from _extensions(itemset, items[at + 1 :], shared, min_count, max_size)
 
 
 def frequent_in_block(

@@ -104,7 +104,7 @@ def unseal_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def best_columns(scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and rank of each row's ``top`` highest finite scores; lower columns win ties."""
+    """Row, column and rank of each row's ``top`` finite scores; the lower column wins a tie."""
     scores = scores.copy()
     every_row = np.arange(len(scores))
     found = [np.empty((3, 0), np.int64)]

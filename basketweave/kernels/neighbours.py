@@ -30,7 +30,8 @@ def sort_keys(
             keys = np.zeros(len(weights), np.int64)
             for wait in order_waits:
                 keys = keys << _BITS_PER_DRAW | codes[(pull / wait).argmax(axis=1)]
-            yield with_columns(rows.select([key]), order_no=np.full(len(keys), order), sort_key=keys)
+            numbers = np.full(len(keys), order)
+            yield with_columns(rows.select([key]), order_no=numbers, sort_key=keys)
 
 
 def block_neighbours(block: pa.Table, key: str, top: int) -> pa.Table:
@@ -40,4 +41,6 @@ def block_neighbours(block: pa.Table, key: str, top: int) -> pa.Table:
     similarity = tanimoto(vectors, Matrix(ids, vectors.categories, vectors.weights))
     np.fill_diagonal(similarity, -np.inf)
     rows, columns, _ = best_columns(similarity.round(TIE_DECIMALS), top)
-    return pa.table({key: ids[rows], "target_id": ids[columns], "similarity": similarity[rows, columns]})
+    return pa.table(
+        {key: ids[rows], "target_id": ids[columns], "similarity": similarity[rows, columns]}
+    )

@@ -13,7 +13,11 @@ OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "listed_dot", "gia
 
 
 def _listed_dots(
-    list_of: np.ndarray, codes: np.ndarray, weights: np.ndarray, own: np.ndarray, offered: np.ndarray
+    list_of: np.ndarray,
+    codes: np.ndarray,
+    weights: np.ndarray,
+    own: np.ndarray,
+    offered: np.ndarray,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each own item's code, the offered items that share a list with it, and their dot products.
 
@@ -59,7 +63,8 @@ def tile_overlaps(
     signatures = members[entry_of, len(MEMBER_FIELDS) :]
 
     is_complete, found = number >= 0, []
-    for code, partners, listed in _listed_dots(list_of, codes, weights, tile_of == number, offered > 0):
+    matrix_rows = _listed_dots(list_of, codes, weights, tile_of == number, offered > 0)
+    for code, partners, listed in matrix_rows:
         dots = listed + signatures[partners] @ signatures[code] if giants else listed
         keep = (partners != code) & (dots >= (min_dot if is_complete else 1))
         if is_complete and np.count_nonzero(keep) > top:

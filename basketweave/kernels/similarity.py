@@ -104,8 +104,9 @@ def top_unbought(
     """The best categories that each vector lacks, by a linear model with one row per category."""
     for vectors in dense_batches(batches):
         scores = (vectors.weights @ model.aligned(vectors.categories).T + base).round(TIE_DECIMALS)
-        held = Matrix(np.arange(len(scores)), vectors.categories, vectors.weights).aligned(model.ids)
-        rows, columns, ranks = best_columns(np.where(held > 0, -np.inf, scores), top)
+        bought = Matrix(np.arange(len(scores)), vectors.categories, vectors.weights)
+        scores[bought.aligned(model.ids) > 0] = -np.inf
+        rows, columns, ranks = best_columns(scores, top)
         yield with_columns(
             vectors.rows.select(keep).take(rows),
             rank=ranks,

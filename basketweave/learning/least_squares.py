@@ -16,7 +16,8 @@ from basketweave.settings import SegmentSettings
 
 def _drawn_starts(baskets: DataFrame, settings: SegmentSettings, count: int) -> list[Fit]:
     k = settings.segments
-    drawn = segmentation.seed_centroids(segmentation.sample_seeds(baskets, k * count, settings.seed))
+    sample = segmentation.sample_seeds(baskets, k * count, settings.seed)
+    drawn = segmentation.seed_centroids(sample)
     parts = [drawn.weights[at : at + k] for at in range(0, len(drawn.ids), k)]
     seeds = [Matrix(np.arange(len(part)), drawn.categories, part) for part in parts]
     return [Fit(centroids, "mean", keep_zero=True) for centroids in seeds]

@@ -51,7 +51,7 @@ def place_and_test(
         split: Customers whose first dated basket is from this day on are newcomers.
         model_path: A new path for the model; load it with ``PipelineModel.load``.
     """
-    first = F.min_by("items", "the_date").alias("items")
+    first = F.min_by("items", F.struct("the_date", "time_id")).alias("items")
     customers = materialize(
         baskets.where(F.col("the_date").isNotNull())
         .groupBy("customer_id")

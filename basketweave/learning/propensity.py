@@ -19,9 +19,10 @@ from basketweave.runtime.scratch import materialize
 from basketweave.settings import BundleSettings
 
 _FEATURES = ["log_share", "log_visit_rate", "log_absence"]
-# A short history is blended with this many average baskets, and with one visit in this many days.
+# A short history is blended with some average baskets, and with a few visits over some days.
 _PRIOR_BASKETS = 8
-_PRIOR_DAYS = 30
+_PRIOR_VISITS = 2
+_PRIOR_DAYS = 90
 
 
 def _cases(
@@ -41,7 +42,7 @@ def _cases(
         .agg(F.count_if(is_history).alias("held"), F.count_if(~is_history).alias("held_later"))
     )
     share = (F.col("held") + F.col("support") * _PRIOR_BASKETS) / (F.col("visits") + _PRIOR_BASKETS)
-    visit_rate = (F.col("visits") + 1) / (F.col("tenure") + _PRIOR_DAYS)
+    visit_rate = (F.col("visits") + _PRIOR_VISITS) / (F.col("tenure") + _PRIOR_DAYS)
     features = [F.log(value) for value in (share, visit_rate, F.col("absence"))]
     cases = (
         lookup_join(visits, bundles, by)
@@ -49,8 +50,9 @@ def _cases(
         .fillna(0, ["held", "held_later"])
         .withColumns(dict(zip(_FEATURES, features)))
         .withColumn("outcome", (F.col("held_later") > 0).cast("double"))
+        .select("customer_id", "rank", by, "items", *_FEATURES, "outcome")
     )
-    return materialize(cases.select("customer_id", "rank", by, "items", *_FEATURES, "outcome"), "cases")
+    return materialize(cases, "cases")
 
 
 def _fit_probability(training: DataFrame, horizon: timedelta) -> Column:
@@ -103,8 +105,9 @@ def predict_and_test(
     history = dated_baskets.where(F.col("the_date") < as_of)
     sizes = history.groupBy(by).agg(F.count("*").alias("basket_count"))
     support = (F.col("freq") / F.col("basket_count")).alias("support")
-    bundles = top_bundles(history, by, settings).join(sizes, by).select(by, "rank", "items", support)
-    bundles = materialize(bundles, "bundles")
+    ranked = top_bundles(history, by, settings).join(sizes, by)
+    bundles = materialize(ranked.select(by, "rank", "items", support), "bundles")
     probability = _fit_probability(_cases(history, bundles, by, as_of - horizon, horizon), horizon)
-    scored = _cases(dated_baskets, bundles, by, as_of, horizon).withColumn("probability", probability)
+    current = _cases(dated_baskets, bundles, by, as_of, horizon)
+    scored = current.withColumn("probability", probability)
     return scored.select("customer_id", "rank", by, "items", "probability"), _quality(scored, by)

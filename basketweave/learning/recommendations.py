@@ -40,7 +40,9 @@ class Recommender(NamedTuple):
         )
 
 
-def fit_recommenders(profiles: DataFrame, shrinkage: float = 1.5) -> tuple[Recommender, Recommender]:
+def fit_recommenders(
+    profiles: DataFrame, shrinkage: float = 1.5
+) -> tuple[Recommender, Recommender]:
     """The regression model, and the baseline that ranks categories by their number of buyers.
 
     Args:

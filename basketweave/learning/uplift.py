@@ -63,6 +63,7 @@ def promotion_uplift(trips: DataFrame, by: str) -> DataFrame:
     residual = F.col("xy_xy") - 2 * slope * F.col("xx_xy") + slope**2 * F.col("xx_xx")
     correction = F.try_divide("informative", F.col("informative") - 1)
     error = F.try_divide(F.sqrt(F.abs(residual) * correction), xx)
+    added = slope * F.col("dose")
     return (
         quarters.groupBy(*bundle, "customer_id")
         .agg(*sums)
@@ -79,9 +80,9 @@ def promotion_uplift(trips: DataFrame, by: str) -> DataFrame:
             *bundle,
             "trips",
             "promoted_trips",
-            ((F.col("margin") - slope * F.col("dose")) / F.col("trips")).alias("plain_margin_per_trip"),
+            ((F.col("margin") - added) / F.col("trips")).alias("plain_margin_per_trip"),
             slope,
             error.alias("standard_error"),
-            (slope * F.col("dose")).alias("total_uplift"),
+            added.alias("total_uplift"),
         )
     )

@@ -32,14 +32,16 @@ def lookalike_audience(baskets: DataFrame, profiles: DataFrame, models: int = 10
     margins = baskets.groupBy("customer_id").agg(money.total("margin").alias("margin"))
     best = margins.orderBy(F.desc("margin"), "customer_id").limit(models).select("customer_id")
     best = materialize(best, "model-customers")
-    targets = profiles.join(best, "customer_id", "semi").withColumnRenamed("customer_id", "target_id")
+    targets = profiles.join(best, "customer_id").withColumnRenamed("customer_id", "target_id")
     others = profiles.join(best, "customer_id", "anti")
     return tanimoto_join(others, targets, ["customer_id"], top=1).select(
         "customer_id", F.col("target_id").alias("model_customer_id"), "similarity"
     )
 
 
-def bundle_offers(profiles: DataFrame, baskets: DataFrame, bundles: DataFrame, by: str) -> DataFrame:
+def bundle_offers(
+    profiles: DataFrame, baskets: DataFrame, bundles: DataFrame, by: str
+) -> DataFrame:
     """Offer each customer the bundle of their segment that they buy most of, but never together.
 
     ``affinity`` is the customer's mean profile weight over the bundle's categories. Both
@@ -85,7 +87,8 @@ def lead_products(
         .groupBy(*slot, "product_id", "unit_margin")
         .agg(F.count_distinct(*BASKET_KEY).alias("basket_count"))
     )
-    return top_per_group(counted, slot, [F.desc("basket_count"), "product_id"], top, "place").select(
+    order = [F.desc("basket_count"), "product_id"]
+    return top_per_group(counted, slot, order, top, "place").select(
         *slot, "place", "product_id", "basket_count", "unit_margin"
     )
 

@@ -43,7 +43,7 @@ def _deal(baskets: DataFrame, by: str, block_baskets: int) -> tuple[GroupedData,
 def _mine_blocks(
     blocks: GroupedData, sizes: DataFrame, by: str, support: float, max_size: int | None
 ) -> DataFrame:
-    """The sets that are frequent in some block, counted in the ``reports`` blocks where they are."""
+    """The sets that are frequent in some blocks, with their count in just those ``reports``."""
     share = exact_share(support)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

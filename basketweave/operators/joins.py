@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.runtime.scratch import materialize
 from basketweave.runtime.sizing import fits_broadcast, shuffle_width
 
 _PROBE_FRACTION = 0.01
@@ -44,10 +43,18 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     There can be no more of them than twice the number of partitions. The sample only steers
     where rows go, so a poor one costs time but never changes a result.
     """
-    halves = 2 * shuffle_width(facts.sparkSession)
-    counts = materialize(
-        facts.select(keys).sample(_PROBE_FRACTION, seed=0).groupBy(keys).count(), "key-sample"
+    spark = facts.sparkSession
+    halves = 2 * shuffle_width(spark)
+    commonest = (
+        facts.select(keys)
+        .sample(_PROBE_FRACTION, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .limit(1 + halves)
+        .toArrow()
     )
-    sampled = counts.agg(F.sum("count")).first()[0] or 1
-    spread = F.ceil(F.col("count") * halves / sampled).cast("int")
-    return counts.select(*keys, spread.alias("_spread")).where("_spread > 1")
+    sampled = max(commonest["_rows"].to_pylist(), default=1)
+    spread = F.ceil(F.col("_rows") * halves / sampled).cast("int")
+    hot = spark.createDataFrame(commonest).where((F.col("_is_total") == 0) & (spread > 1))
+    return hot.select(*keys, spread.alias("_spread"))

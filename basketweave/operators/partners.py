@@ -157,7 +157,9 @@ def _member_lists(cells: DataFrame, group: list[str], tiles: int, busy_groups: i
     )
 
 
-def _overlaps(lists: DataFrame, giants: int, measure: _Measure, top: int, min_dot: int) -> DataFrame:
+def _overlaps(
+    lists: DataFrame, giants: int, measure: _Measure, top: int, min_dot: int
+) -> DataFrame:
     """The ``dot`` and both norms of every pair that may be among an item's best."""
     denominator = measure.tile_denominator
 
@@ -219,10 +221,12 @@ def _top_partners(
 
 
 def _basket_products(sales: DataFrame) -> DataFrame:
-    return sales.where(F.col("customer_id").isNotNull()).select(*BASKET_KEY, "product_id").distinct()
+    return sales.dropna(subset="customer_id").select(*BASKET_KEY, "product_id").distinct()
 
 
-def audience_similarity(sales: DataFrame, top: int = 5, bounds: TaskBounds = TaskBounds()) -> DataFrame:
+def audience_similarity(
+    sales: DataFrame, top: int = 5, bounds: TaskBounds = TaskBounds()
+) -> DataFrame:
     """For each product, those with the most similar buyers.
 
     A product's vector has, per customer, the number of days on which they bought it. Vectors are

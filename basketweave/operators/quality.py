@@ -38,7 +38,8 @@ def integrity_report(
         )
     )
     class_ids = classes.select("product_class_id", F.lit(1).alias("classified"))
-    known = lookup_join(products, class_ids, "product_class_id", "left").withColumn("known", F.lit(1))
+    master = products.withColumn("known", F.lit(1))
+    known = lookup_join(master, class_ids, "product_class_id", "left")
     listed = price_list.withColumn("listed", F.lit(1))
     every_product = sold.join(known, "product_id", "full").join(listed, "product_id", "full")
 
@@ -88,14 +89,16 @@ def margin_reconciliation(dated_sales: DataFrame, catalog: DataFrame) -> DataFra
         & F.col("store_sales").isNotNull()
         & F.col("store_cost").isNotNull()
     )
+    as_listed = F.when(compared, money.list_margin())
+    at_till = F.when(compared, money.till_margin())
     return (
         lookup_join(dated_sales, catalog.drop("categories"), "product_id", "left")
         .groupBy("store_id", "month_start")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(compared).alias("compared_lines"),
-            money.total(F.when(compared, money.list_margin())).alias("list_margin"),
-            money.total(F.when(compared, money.till_margin()), money.TILL_AMOUNT).alias("till_margin"),
+            money.total(as_listed).alias("list_margin"),
+            money.total(at_till, money.TILL_AMOUNT).alias("till_margin"),
         )
         .withColumn("gap", (F.col("till_margin") - F.col("list_margin")).cast(money.TILL_AMOUNT))
     )

@@ -42,17 +42,18 @@ def association_rules(
 
 def pair_rules(population: DataFrame, by: str) -> DataFrame:
     """Confidence and lift, in both directions, for every pair that is ever bought together."""
-    directions = F.stack(
-        F.lit(2), *("item_a", "item_b", "freq_a", "freq_b"), *("item_b", "item_a", "freq_b", "freq_a")
-    ).alias("antecedent", "consequent", "antecedent_freq", "consequent_freq")
+    forward = ("item_a", "item_b", "freq_a", "freq_b")
+    backward = ("item_b", "item_a", "freq_b", "freq_a")
+    directions = F.stack(F.lit(2), *forward, *backward).alias(
+        "antecedent", "consequent", "antecedent_freq", "consequent_freq"
+    )
     confidence = F.col("freq") / F.col("antecedent_freq")
     lift = confidence / (F.col("consequent_freq") / F.col("basket_count"))
     return (
         pair_statistics(pair_counts(population, by), by)
         .select(by, "freq", "basket_count", directions)
-        .select(
-            by, "antecedent", "consequent", "freq", confidence.alias("confidence"), lift.alias("lift")
-        )
+        .withColumns({"confidence": confidence, "lift": lift})
+        .select(by, "antecedent", "consequent", "freq", "confidence", "lift")
     )
 
 
@@ -89,7 +90,9 @@ def essential_rules(rules: DataFrame, by: str) -> DataFrame:
     return rules.join(outdone.select(key), key, "anti")
 
 
-def completion_suggestions(baskets: DataFrame, rules: DataFrame, by: str, top: int = 3) -> DataFrame:
+def completion_suggestions(
+    baskets: DataFrame, rules: DataFrame, by: str, top: int = 3
+) -> DataFrame:
     """Each basket's ``top`` missing categories, by the most confident rule that fires for them."""
     rules = essential_rules(materialize(rules, "rules"), by)
     indexed = materialize(rules.withColumn("anchor", F.col("antecedent")[0]), "essential-rules")

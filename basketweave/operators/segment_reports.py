@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions import money
-from basketweave.functions.itemsets import each_id_and_total, reaches_share
+from basketweave.functions.itemsets import reaches_share
 from basketweave.functions.ratios import ratio_key
 from basketweave.kernels.dense import Matrix
 from basketweave.operators import segmentation
 from basketweave.operators.baskets import customer_profiles
+from basketweave.operators.counting import item_counts
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import materialize
 from basketweave.runtime.sizing import local_table
@@ -127,15 +128,13 @@ def signature_categories(
     baskets: DataFrame, by: str, min_support: float = 0.02, top: int = 10
 ) -> DataFrame:
     """Each segment's frequent categories with the highest ``lift`` over all baskets."""
-    counts = baskets.select(by, each_id_and_total("items").alias("category_id"))
-    counts = counts.groupBy(by, "category_id").agg(F.count("*").alias("freq"))
-    # The row without a category counts whole baskets, so it is the largest of its segment.
-    segment = Window.partitionBy(by)
+    # The rows without a category count whole baskets, so their sum is the largest.
     candidates = (
-        counts.withColumn("overall_freq", F.sum("freq").over(Window.partitionBy("category_id")))
-        .withColumn("basket_count", F.max("freq").over(segment))
-        .withColumn("overall_count", F.max("overall_freq").over(segment))
-        .where(F.col("category_id").isNotNull() & reaches_share("freq", "basket_count", min_support))
+        item_counts(baskets, by)
+        .withColumn("overall_freq", F.sum("freq").over(Window.partitionBy("category_id")))
+        .withColumn("overall_count", F.max("overall_freq").over(Window.partitionBy(by)))
+        .dropna(subset="category_id")
+        .where(reaches_share("freq", "basket_count", min_support))
     )
     order = [ratio_key(F.col("freq"), F.col("overall_freq")).desc(), F.desc("freq"), "category_id"]
     lift = F.expr("(freq / basket_count) / (overall_freq / overall_count)")
@@ -148,7 +147,8 @@ def segment_migration(dated_baskets: DataFrame, centroids: Matrix, split: date)
     """Count customers by their segment before ``split`` and from then on; -1 means no baskets."""
     is_later = F.col("is_later")
     keys = ["customer_id", "is_later"]
-    profiles = customer_profiles(dated_baskets.withColumn("is_later", F.col("the_date") >= split), keys)
+    halves = dated_baskets.withColumn("is_later", F.col("the_date") >= split)
+    profiles = customer_profiles(halves, keys)
 
     def segment_in(period: Column) -> Column:
         return F.coalesce(F.max(F.when(period, F.col("segment_id"))), F.lit(NO_SEGMENT))

@@ -8,6 +8,7 @@ to the tasks and gets back one sum per segment and category.
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +83,8 @@ def sample_seeds(baskets: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     The draw follows a digest of each basket's key, so it doesn't depend on row order or layout.
     """
     digest = F.md5(F.concat_ws(":", F.lit(seed), *BASKET_KEY))
-    drawn = baskets.where(F.size("items") > 0).withColumn("digest", digest).orderBy("digest").limit(k)
+    eligible = baskets.where(F.size("items") > 0).withColumn("digest", digest)
+    drawn = eligible.orderBy("digest").limit(k)
     number = F.row_number().over(Window.orderBy("digest")) - 1
     return drawn.select(number.alias("segment_id"), *BASKET_KEY, "items")
 
@@ -95,7 +97,8 @@ def seed_centroids(seeds: DataFrame) -> Matrix:
 
 def centroid_rows(spark: SparkSession, centroids: Matrix) -> DataFrame:
     """Centroids as a long vector table."""
-    return local_table(spark, centroids.entries(), "segment_id int, category_id bigint, weight double")
+    schema = "segment_id int, category_id bigint, weight double"
+    return local_table(spark, centroids.entries(), schema)
 
 
 def nearest_centroids(
@@ -121,7 +124,7 @@ def nearest_centroids(
             schema_with(vectors, keep, added),
         )
     )
-    cells = [cell for run in runs for cell in (F.lit(run), f"segment_id_{run}", f"similarity_{run}")]
+    cells = chain(*((F.lit(run), f"segment_id_{run}", f"similarity_{run}") for run in runs))
     stacked = F.stack(F.lit(len(models)), *cells).alias("run", "segment_id", "similarity")
     return scored.select(*keep, stacked)
 
@@ -154,7 +157,9 @@ def group_sums(members: DataFrame, by: str) -> DataFrame:
     )
 
 
-def update_centroids(assigned: DataFrame, by: str = "segment_id", normalize: str = "max") -> DataFrame:
+def update_centroids(
+    assigned: DataFrame, by: str = "segment_id", normalize: str = "max"
+) -> DataFrame:
     """The rows of ``group_sums`` with the ``weight`` that makes each group's sum its centroid."""
     divisor = {"max": "largest_sum", "mean": "member_count"}[normalize]
     return group_sums(assigned, by).withColumn("weight", F.col("weight_sum") / F.col(divisor))
@@ -174,7 +179,8 @@ def _run_pass(vectors: DataFrame, fits: Sequence[Fit], merge_in_spark: bool) ->
         partial = partial.groupBy(kernel.TOTALS_KEY).agg(*sums)
     totals = kernel.add_up(partial.toArrow()).sort_by("segment_id").to_pylist()
     return [
-        _after_pass(fit, [row for row in totals if row["run"] == run]) for run, fit in enumerate(fits)
+        _after_pass(fit, [row for row in totals if row["run"] == run])
+        for run, fit in enumerate(fits)
     ]
 
 
@@ -184,6 +190,7 @@ def _after_pass(fit: Fit, totals: list[dict]) -> Fit:
     largest = sums.weights.max(axis=1, initial=0)
     divisors = largest if fit.normalize == "max" else np.array([s["members"] for s in segments])
     alive = (largest > 0) | fit.keep_zero
+    weights = sums.weights[alive] / divisors[alive, None]
     outcome = tuple(
         SegmentPass(
             pass_no=fit.passes + 1,
@@ -196,7 +203,7 @@ def _after_pass(fit: Fit, totals: list[dict]) -> Fit:
     )
     return replace(
         fit,
-        centroids=Matrix(sums.ids[alive], sums.categories, sums.weights[alive] / divisors[alive, None]),
+        centroids=Matrix(sums.ids[alive], sums.categories, weights),
         passes=fit.passes + 1,
         earlier=fit.centroids,
         settled=all(segment.joined_count == 0 for segment in outcome),

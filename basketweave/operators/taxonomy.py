@@ -106,8 +106,8 @@ def label_reach(enriched: DataFrame, products: DataFrame, classes: DataFrame) ->
     labels = materialize(
         taxonomy_labels(classes, TAXONOMY_LEVELS).withColumn("label_no", label_no), "labels"
     )
-    class_labels = labels.groupBy("product_class_id").agg(F.collect_list("label_no").alias("labels"))
-    lines = classify_sales(enriched, products, class_labels)
+    per_class = labels.groupBy("product_class_id").agg(F.collect_list("label_no").alias("labels"))
+    lines = classify_sales(enriched, products, per_class)
     sums = (
         lines.groupBy("product_class_id")
         .agg(F.count("*").alias("lines"), money.total(money.list_margin()).alias("margin"))

@@ -66,7 +66,7 @@ def allocated(amount: str) -> Column:
 def bundle_value(
     baskets: DataFrame, bundles: DataFrame, by: str, scope: str = "all", amounts: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each bundle's ``gross_margin`` and its shares of further amounts; 0 if nobody holds it."""
+    """Add each bundle's ``gross_margin`` and its shares of further amounts; 0 without holders."""
     totals = (
         pooled_allocations(baskets, bundles, by, scope, amounts=amounts)
         .groupBy(by, "rank")

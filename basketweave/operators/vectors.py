@@ -8,7 +8,7 @@ as the basket table, holds 0/1 vectors. Only the packed form can show a zero vec
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -127,22 +127,23 @@ def tanimoto_join(
 def _match_blocks(
     vectors: DataFrame, targets: DataFrame, keys: list[str], top: int, columns: int, block_size: int
 ) -> DataFrame:
+    """Let each block of vectors meet each block of targets, and merge the best of every meeting."""
     vectors = materialize(vectors, "vectors")
     rows = max(1, math.ceil(vectors.count() / block_size))
     schema = schema_with(vectors, keys, MATCH_COLUMNS)
     no_matches = to_arrow_schema(schema).empty_table()
 
     def match(block: pa.Table, target_block: pa.Table) -> pa.Table:
-        found = list(top_matches(block.to_batches(), as_matrix(target_block, "target_id"), keys, top))
+        matrix = as_matrix(target_block, "target_id")
+        found = list(top_matches(block.to_batches(), matrix, keys, top))
         return pa.Table.from_batches(found) if found else no_matches
 
-    def in_grid(table: DataFrame, ids: list[str], own: tuple[str, int], other: tuple[str, int]):
-        return (
-            table.withColumn(own[0], F.pmod(F.hash(*ids), F.lit(own[1])))
-            .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-            .groupBy("_row", "_column")
-        )
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    row, column = ("_row", rows), ("_column", columns)
-    cells = in_grid(vectors, keys, row, column).cogroup(in_grid(targets, ["target_id"], column, row))
-    return best_matches(cells.applyInArrow(match, schema), keys, top)
+    cell = ["_row", "_column"]
+    row, column = F.pmod(F.hash(*keys), rows), F.pmod(F.hash("target_id"), columns)
+    left = vectors.withColumns({"_row": row, "_column": every(columns)})
+    right = targets.withColumns({"_row": every(rows), "_column": column})
+    matches = left.groupBy(cell).cogroup(right.groupBy(cell)).applyInArrow(match, schema)
+    return best_matches(matches, keys, top)

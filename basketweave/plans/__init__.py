@@ -1,6 +1,8 @@
 """Ready-made analyses. Each takes a session and a warehouse folder and returns a DataFrame.
 
-Those that publish tables do so in scratch space; call the functions in ``basketweave.jobs`` and
-``basketweave.streaming`` to choose the paths. Beside each module, a ``_sql`` module states the same
-results in plain DuckDB SQL, without regard for speed, and the tests compare the two.
+Those that publish tables or keep state also take an ``output`` folder, and go on from what an
+earlier call left there. Without one they use scratch space, which lasts as long as the application.
+
+Beside each module, a ``_sql`` module states the same results in plain DuckDB SQL, without regard
+for speed, and the tests compare the two.
 """

@@ -17,7 +17,6 @@ from basketweave.plans.inputs import (
     stored,
     with_text_items,
 )
-from basketweave.runtime.scratch import scratch_path
 from basketweave.settings import BundleSettings
 
 
@@ -85,11 +84,11 @@ def basket_bundle_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.select(*BASKET_KEY, TIER, "rank", "share", "allocated_margin")
 
 
-def tier_bundle_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_bundle_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The published bundle report for segments that the business already has: card tiers."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
     tiers, dictionary = retail.table("shoppers"), retail.table("category_list")
-    return run_valuation_job(retail.baskets(), tiers, TIER, dictionary, scratch_path(spark, "report"))
+    return run_valuation_job(retail.baskets(), tiers, TIER, dictionary, retail.path("tier-report"))
 
 
 def own_tier_bundle_values(spark: SparkSession, data_dir: str) -> DataFrame:

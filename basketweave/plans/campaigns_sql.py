@@ -38,7 +38,8 @@ BUNDLE_LEAD_PRODUCTS = statement(
     )""",
     """
     SELECT *, row_number() OVER (
-        PARTITION BY card_tier, rank, category_id ORDER BY basket_count DESC, product_id)::INT AS place
+        PARTITION BY card_tier, rank, category_id ORDER BY basket_count DESC, product_id
+    )::INT AS place
     FROM counts QUALIFY place <= 3""",
 )
 
@@ -65,6 +66,7 @@ PROMOTION_PLAN_COVERAGE = statement(
     )""",
     """
     SELECT len(chosen)::INT AS round_no, array_to_string(chosen[-1], '-') AS items, new_baskets,
-           added_margin, (sum(added_margin) OVER (ORDER BY round_no))::DECIMAL(28, 2) AS covered_margin
+           added_margin,
+           (sum(added_margin) OVER (ORDER BY round_no))::DECIMAL(28, 2) AS covered_margin
     FROM picks WHERE len(chosen) > 0""",
 )

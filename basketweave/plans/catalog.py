@@ -6,11 +6,9 @@ from basketweave.functions.itemsets import format_ids
 from basketweave.jobs import catalog as catalog_jobs
 from basketweave.operators import catalog, prices, taxonomy
 from basketweave.plans.inputs import Retail
-from basketweave.runtime.scratch import scratch_path
 from basketweave.settings import CatalogSettings
 from basketweave.sources import csv_files
 from basketweave.sources.schemas import CLASSES
-from basketweave.sources.table_store import TableStore
 from basketweave.sources.tables import write_table
 
 _LINE = ["product_id", "time_id", "customer_id", "store_id"]
@@ -21,16 +19,19 @@ def taxonomy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.taxonomy_labels(Retail(spark, data_dir).table("product_classes"))
 
 
-def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One id space for the labels of three levels, as it reads back from its CSV file."""
-    path = scratch_path(spark, "dictionary")
+    path = Retail(spark, data_dir, output).path("dictionary")
     csv_files.write_dictionary(taxonomy.category_dictionary(taxonomy_labels(spark, data_dir)), path)
     return csv_files.read_dictionary(spark, path)
 
 
-def category_list_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_list_extend(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A stored copy of the dictionary in force, after today's labels were merged into it."""
-    retail, store = Retail(spark, data_dir), TableStore(spark, scratch_path(spark, "catalog"))
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("catalog")
     catalog_jobs.store_catalog(store, retail.table("category_list"))
     return catalog_jobs.merge_labels(store, retail.table("product_classes"))
 
@@ -41,12 +42,13 @@ def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.classify_products(products, classes)
 
 
-def classified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def classified_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A published table of all sales lines with their product's four labels."""
-    classes, products, sales = Retail(spark, data_dir).raw_tables()
+    retail = Retail(spark, data_dir, output)
+    classes, products, sales = retail.raw_tables()
     labelled = taxonomy.classify_sales(sales, products, classes)
     columns = [*_LINE, "store_sales", "unit_sales", *CLASSES]
-    return write_table(labelled.select(columns), scratch_path(spark, "classified-sales"))
+    return write_table(labelled.select(columns), retail.path("classified-sales"))
 
 
 def _subcategory_frequency(retail: Retail) -> DataFrame:
@@ -64,7 +66,8 @@ def subcategory_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency filter's blacklist: subcategories that would swamp every bundle."""
     retail = Retail(spark, data_dir)
-    return taxonomy.dominant_subcategories(_subcategory_frequency(retail), retail.dominance_threshold())
+    frequency = _subcategory_frequency(retail)
+    return taxonomy.dominant_subcategories(frequency, retail.dominance_threshold())
 
 
 def prune_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ def prune_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _filtered_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     classes, products, _ = Retail(spark, data_dir).raw_tables()
     dictionary = taxonomy.category_dictionary(prune_labels(spark, data_dir))
-    return catalog.encode_categories(products, classes, taxonomy.taxonomy_labels(classes), dictionary)
+    labels = taxonomy.taxonomy_labels(classes)
+    return catalog.encode_categories(products, classes, labels, dictionary)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +123,15 @@ def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new catalog over all four taxonomy levels, straight from the warehouse tables."""
-    prepared = catalog.prepare_catalog(*Retail(spark, data_dir).raw_tables(), CatalogSettings(depth=4))
+    tables = Retail(spark, data_dir).raw_tables()
+    prepared = catalog.prepare_catalog(*tables, CatalogSettings(depth=4))
     return prepared.catalog.withColumn("categories", format_ids("categories"))
 
 
-def price_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_list_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A stored copy of the price list in force, after fresh prices and categories went into it."""
-    retail, store = Retail(spark, data_dir), TableStore(spark, scratch_path(spark, "catalog"))
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("catalog")
     catalog_jobs.store_catalog(store, retail.table("category_list"), retail.table("price_list"))
     return catalog_jobs.upsert_price_list(store, *retail.raw_tables())
 

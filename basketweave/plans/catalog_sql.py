@@ -45,7 +45,9 @@ frequency AS (
     FROM sales_fact JOIN products USING (product_id) JOIN product_classes USING (product_class_id)
     WHERE product_subcategory <> '' GROUP BY product_subcategory
 ),
-blacklist AS (SELECT product_subcategory AS category_name, line_count FROM frequency WHERE dominant)"""
+blacklist AS (
+    SELECT product_subcategory AS category_name, line_count FROM frequency WHERE dominant
+)"""
 
 EXTENDED_DICTIONARY = f"""{LABELS},
 labels AS (FROM all_labels WHERE depth <= 3),
@@ -66,7 +68,10 @@ def new_dictionary(depth: int = 3, filtered: bool = False, first_id: int = 1) ->
 labels AS (FROM all_labels WHERE depth <= {depth}),
 dictionary AS (
     SELECT row_number() OVER (ORDER BY category_name) + {first_id - 1} AS category_id, category_name
-    FROM (SELECT category_name FROM labels EXCEPT SELECT category_name FROM blacklist WHERE {filtered})
+    FROM (
+        SELECT category_name FROM labels
+        EXCEPT SELECT category_name FROM blacklist WHERE {filtered}
+    )
 )"""
 
 
@@ -74,7 +79,8 @@ def new_catalog(dictionary: str, skip_filtered: bool = False) -> str:
     """The ``encoded`` products and the ``fresh`` catalog under a dictionary."""
     return f"""{dictionary},{PRICES},
 encoded AS (
-    SELECT product_id, if({skip_filtered} AND has_filtered, '', categories) AS categories, has_filtered
+    SELECT product_id, if({skip_filtered} AND has_filtered, '', categories) AS categories,
+           has_filtered
     FROM (
         SELECT product_id,
                coalesce(array_to_string(list_sort(list_distinct(list(category_id))), '-'), '')

@@ -7,21 +7,22 @@ from basketweave.jobs.basket_table import store_baskets
 from basketweave.jobs.screening import quarantine_unlisted
 from basketweave.operators import quality
 from basketweave.plans.inputs import Retail, with_text_items
-from basketweave.runtime.scratch import scratch_path
-from basketweave.sources.table_store import TableStore
 
 
-def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_sales_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every delivered line, once, with its status and values, after loading the files."""
-    store = TableStore(spark, scratch_path(spark, "feed"))
-    feed.load_feed(store, Retail(spark, data_dir).table("sales_feed"))
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("feed")
+    feed.load_feed(store, retail.table("sales_feed"))
     return feed.loaded_lines(store)
 
 
-def basket_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored basket table after the late files were merged into it."""
-    retail, store = Retail(spark, data_dir), TableStore(spark, scratch_path(spark, "baskets"))
-    store_baskets(store, retail.table("sales_fact"), retail.catalog())
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("baskets")
+    if store.is_new():
+        store_baskets(store, retail.table("sales_fact"), retail.catalog())
     return with_text_items(feed.merge_feed(store, retail.table("sales_feed"), retail.catalog()))
 
 
@@ -31,11 +32,13 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.integrity_report(*map(Retail(spark, data_dir).checked_table, names))
 
 
-def unlisted_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_product_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The sold products that the price list lacks, after quarantining their lines."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
     sales, products = retail.table("sales_fact"), retail.table("products")
-    return quarantine_unlisted(sales, retail.catalog(), products, scratch_path(spark, "quarantine"))
+    return quarantine_unlisted(sales, retail.catalog(), products, retail.path("unlisted-sales"))
 
 
 def margin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ checked AS (
         WHEN f[1] = 'product_id' THEN 'header'
         WHEN len(f) <> 8 THEN 'field_count'
         WHEN false IN [x = '' OR regexp_full_match(x, '[0-9]{1,18}([.]0+)?') FOR x IN f[1:5]]
-          OR false IN [x = '' OR regexp_full_match(x, '-?[0-9]{1,6}([.][0-9]{1,4})?') FOR x IN f[6:8]]
+          OR false IN [x = '' OR regexp_full_match(x, '-?[0-9]{1,6}([.][0-9]{1,4})?')
+                       FOR x IN f[6:8]]
             THEN 'bad_number'
         WHEN '' IN (f[1], f[2], f[5]) THEN 'missing_key'
         ELSE 'ok' END AS status
@@ -25,7 +26,8 @@ feed AS (
            n[3]::BIGINT AS customer_id, n[4]::BIGINT AS promotion_id, n[5]::BIGINT AS store_id,
            n[6]::DOUBLE AS store_sales, n[7]::DOUBLE AS store_cost, n[8]::DOUBLE AS unit_sales
     FROM (
-        SELECT *, if(status = 'ok', [try_cast(x AS DECIMAL(28, 4)) FOR x IN f], NULL) AS n FROM checked
+        SELECT *, if(status = 'ok', [try_cast(x AS DECIMAL(28, 4)) FOR x IN f], NULL) AS n
+        FROM checked
     )
 )"""
 

@@ -1,5 +1,6 @@
 """The derived tables and standing choices that several analyses start from."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import format_ids
 from basketweave.operators import baskets
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import materialize, scratch_path
 from basketweave.sources.csv_files import decode_catalog
+from basketweave.sources.table_store import TableStore
 from basketweave.sources.tables import Warehouse
 
 TIER = "card_tier"
@@ -23,8 +25,19 @@ NEXT_YEAR = date(2025, 1, 1)
 DOMINANT_ONE_IN = 60
 
 
+@dataclass(frozen=True)
 class Retail(Warehouse):
-    """A warehouse with shortcuts to catalog, lines and baskets."""
+    """A warehouse with shortcuts to catalog, lines and baskets, and a place to publish."""
+
+    output: str | None = None
+
+    def path(self, name: str) -> str:
+        """Where to publish something: in the output folder, or else at a fresh scratch path."""
+        return f"{self.output}/{name}" if self.output else scratch_path(self.spark, name)
+
+    def store(self, name: str) -> TableStore:
+        """The table store at ``path(name)``."""
+        return TableStore(self.spark, self.path(name))
 
     def catalog(self) -> DataFrame:
         """The price list in force, with its category lists decoded."""

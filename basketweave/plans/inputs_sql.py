@@ -74,7 +74,9 @@ BASKETS = f"{LISTED_CATALOG},{CATALOG_BASKETS}"
 
 # The axis starts with an unused place, so that vectors are never empty lists.
 VECTORS = f"""
-axis AS (SELECT [-1] || coalesce(list(DISTINCT category_id ORDER BY category_id), []) AS ids FROM held),
+axis AS (
+    SELECT [-1] || coalesce(list(DISTINCT category_id ORDER BY category_id), []) AS ids FROM held
+),
 basket_vectors AS MATERIALIZED (
     SELECT time_id, customer_id, items, [list_contains(items, id)::DOUBLE FOR id IN ids] AS v
     FROM baskets, axis
@@ -82,7 +84,9 @@ basket_vectors AS MATERIALIZED (
 profile_vectors AS MATERIALIZED ({dense_profiles("basket_vectors")})"""
 
 
-def segmentation(runs: str = "(4, 42)", divisor: str = "peak", baskets: str = "basket_vectors") -> str:
+def segmentation(
+    runs: str = "(4, 42)", divisor: str = "peak", baskets: str = "basket_vectors"
+) -> str:
     """Fifty passes for each (k, seed) in ``runs``, ending in ``model`` and ``segments``."""
     seeds = "(SELECT -1 AS pass_no, k, seed, segment_id, c FROM seeds)"
     return f"""{VECTORS},
@@ -148,7 +152,8 @@ rule_counts AS (
 ),
 bitmaps AS MATERIALIZED (
     SELECT grp, category_id, basket_count, string_agg(
-        list_contains(items, category_id)::INT::VARCHAR, '' ORDER BY time_id, customer_id)::BIT AS bits
+        list_contains(items, category_id)::INT::VARCHAR, '' ORDER BY time_id, customer_id
+    )::BIT AS bits
     FROM grouped JOIN frequent USING (grp) GROUP BY ALL
 ),
 lattice AS (

@@ -7,7 +7,6 @@ from basketweave.functions.itemsets import format_ids
 from basketweave.operators import bundles, counting, itemsets, rules
 from basketweave.operators.baskets import BASKET_KEY
 from basketweave.plans.inputs import TIER, Retail, stored, with_text_items
-from basketweave.runtime.scratch import materialize
 
 SUGGESTION_CONFIDENCE = 0.6
 

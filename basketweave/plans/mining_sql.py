@@ -47,7 +47,8 @@ CLOSED_ITEMSETS = statement(
 RULE_BASKETS = statement(
     TIER_ITEMSETS,
     """
-    SELECT time_id, customer_id, grp AS card_tier, array_to_string(items, '-') AS items, frequent_count
+    SELECT time_id, customer_id, grp AS card_tier, array_to_string(items, '-') AS items,
+           frequent_count
     FROM rule_baskets""",
 )
 

@@ -1,6 +1,7 @@
 """Learned models. Those tested on held-out baskets log and save their quality figures."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,14 @@ from basketweave.plans.inputs import (
     with_text_items,
 )
 from basketweave.runtime import files
-from basketweave.runtime.scratch import materialize, scratch_path
+from basketweave.runtime.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def _report(spark: SparkSession, model: str, figures: dict) -> None:
-    path = scratch_path(spark, f"{model}-quality")
-    files.append_entry(spark, path, figures)
+def _report(retail: Retail, model: str, figures: dict) -> None:
+    path = retail.path(f"{model}-quality")
+    files.append_entry(retail.spark, path, figures)
     logger.info("held-out quality of %s: %s, saved in %s", model, figures, path)
 
 
@@ -36,32 +37,37 @@ def learned_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares.least_squares_segments(stored(Retail(spark, data_dir).baskets()))
 
 
-def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Five new categories for each customer of the first half-year, tested on the second."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
     baskets = stored(retail.dated(retail.baskets()), "the_date")
     recommended, hits = recommendations.recommend_and_test(baskets, SECOND_HALF)
-    _report(spark, "recommendations", hits)
+    _report(retail, "recommendations", hits)
     return recommended
 
 
-def bundle_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's chance of buying each bundle of their tier in the last quarter."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
     baskets = stored(retail.dated(retail.baskets(TIER)).dropna(subset=TIER), TIER, "the_date")
-    chances, quality = propensity.predict_and_test(baskets, TIER, LAST_QUARTER, NEXT_YEAR - LAST_QUARTER)
-    _report(spark, "propensity", quality)
+    horizon = NEXT_YEAR - LAST_QUARTER
+    chances, quality = propensity.predict_and_test(baskets, TIER, LAST_QUARTER, horizon)
+    _report(retail, "propensity", quality)
     return with_text_items(chances)
 
 
-def segment_from_first_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_from_first_basket(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The segment that each newcomer's first basket points to, beside their eventual one."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
     baskets = stored(retail.dated(retail.baskets(), "left"), "the_date")
     segments = segmentation.segment_customers(baskets).segments
-    model_path = scratch_path(spark, "basket-classifier")
+    model_path = retail.path(f"basket-classifier-{uuid4().hex}")
     placed, accuracy = newcomers.place_and_test(baskets, segments, SECOND_HALF, model_path)
-    _report(spark, "newcomers", accuracy)
+    _report(retail, "newcomers", {**accuracy, "model": model_path})
     return placed
 
 

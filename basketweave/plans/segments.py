@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from basketweave.jobs import segments as segment_jobs
 from basketweave.operators import baskets, segment_reports, segmentation
 from basketweave.plans.inputs import SECOND_HALF, SEGMENT, TIER, Retail, stored, with_text_items
-from basketweave.runtime.scratch import scratch_path
 from basketweave.settings import SegmentSettings
 from basketweave.sources.models import load_model
-from basketweave.sources.table_store import TableStore
 from basketweave.sources.tables import write_table
 
 
@@ -34,17 +32,17 @@ def initial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fitted centroids, as they read back from the saved model."""
-    path = scratch_path(spark, "model")
+    path = Retail(spark, data_dir, output).path("segment-model")
     segment_jobs.fit_segment_model(_baskets(spark, data_dir), path)
     return segmentation.centroid_rows(spark, load_model(spark, path).centroids)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The published table of each customer's segment and their similarity to its centroid."""
     fitted = segmentation.segment_customers(_baskets(spark, data_dir))
-    return write_table(fitted.segments, scratch_path(spark, "segments"))
+    return write_table(fitted.segments, Retail(spark, data_dir, output).path("customer-segments"))
 
 
 def customer_segments_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +72,17 @@ def basket_nearest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.segment_baskets(nearest, customers, own).select(*nearest.columns, own)
 
 
-def segment_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_table_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How a segment table from the first half-year changes when refreshed with all baskets."""
-    trips = _baskets(spark, data_dir)
-    first_half = Retail(spark, data_dir).dated(trips).where(F.col("the_date") < SECOND_HALF)
-    store, model_path = TableStore(spark, scratch_path(spark, "segments")), scratch_path(spark, "model")
-    segment_jobs.publish_segments(stored(first_half), store, model_path)
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("segment-table")
+    model_path = f"{store.root}/model"
+    trips = stored(retail.baskets())
+    if store.is_new():
+        first_half = retail.dated(trips).where(F.col("the_date") < SECOND_HALF)
+        segment_jobs.publish_segments(stored(first_half), store, model_path)
     return segment_jobs.refresh_segments(trips, store, model_path)
 
 

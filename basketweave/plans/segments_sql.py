@@ -79,8 +79,8 @@ SEGMENT_FIT_TRACE = statement(
         FROM ({nearest("fit_profiles", "pass_no, customer_id", "used")})
     )""",
     """
-    SELECT pass_no, segment_id, count(*) AS customer_count, sum(joined::INT)::BIGINT AS joined_count,
-           avg(similarity) AS mean_similarity
+    SELECT pass_no, segment_id, count(*) AS customer_count,
+           sum(joined::INT)::BIGINT AS joined_count, avg(similarity) AS mean_similarity
     FROM moves GROUP BY ALL""",
 )
 
@@ -107,7 +107,8 @@ SEGMENT_SEED_STABILITY = statement(
         FROM cells a JOIN cells b USING (seed)
     ),
     agreements AS (
-        SELECT seed, sum(size * alike::INT) / nullif(sum(size), 0) AS agreement FROM pairs GROUP BY seed
+        SELECT seed, sum(size * alike::INT) / nullif(sum(size), 0) AS agreement
+        FROM pairs GROUP BY seed
     )""",
     """
     SELECT seed, count(DISTINCT segment_id)::INT AS live_segments,
@@ -120,7 +121,8 @@ SEGMENT_SUMMARY = statement(
     SEGMENTS,
     """
     SELECT segment_id, count(*) AS customer_count, sum(trips)::BIGINT AS basket_count,
-           sum(earned)::DECIMAL(28, 2) AS margin, sum(earned)::DOUBLE / count(*) AS margin_per_customer,
+           sum(earned)::DECIMAL(28, 2) AS margin,
+           sum(earned)::DOUBLE / count(*) AS margin_per_customer,
            avg(similarity) AS mean_similarity
     FROM (SELECT customer_id, count(*) AS trips, sum(margin) AS earned FROM baskets GROUP BY ALL)
     JOIN segments USING (customer_id) GROUP BY ALL""",
@@ -135,7 +137,8 @@ SEGMENT_SIGNATURE_CATEGORIES = statement(
     SELECT grp AS segment_id, category_id, category_name, freq,
            (freq * (SELECT count(*) FROM baskets)) / (basket_count * overall_freq) AS lift,
            row_number() OVER (
-               PARTITION BY grp ORDER BY freq / overall_freq DESC, freq DESC, category_id)::INT AS rank
+               PARTITION BY grp ORDER BY freq / overall_freq DESC, freq DESC, category_id
+           )::INT AS rank
     FROM frequent JOIN overall USING (category_id) LEFT JOIN dictionary USING (category_id)
     QUALIFY rank <= 10""",
 )

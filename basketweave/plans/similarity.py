@@ -44,7 +44,8 @@ def customer_store_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every other customer, the most similar of the hundred most profitable ones."""
     baskets = stored(Retail(spark, data_dir).baskets(), "margin")
-    return campaigns.lookalike_audience(baskets, materialize(customer_profiles(baskets), "profiles"))
+    profiles = materialize(customer_profiles(baskets), "profiles")
+    return campaigns.lookalike_audience(baskets, profiles)
 
 
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,23 +6,26 @@ STORE_CATEGORY_MIX = statement(
     BASKETS,
     """
     members AS (
-        SELECT customer_id, home_store_id, count(*) OVER (PARTITION BY home_store_id) AS member_count
+        SELECT customer_id, home_store_id,
+               count(*) OVER (PARTITION BY home_store_id) AS member_count
         FROM customers JOIN shoppers USING (customer_id) WHERE home_store_id IS NOT NULL
     )""",
     """
     SELECT home_store_id, category_id, member_count, sum(weight) AS weight_sum,
            weight_sum / member_count AS mean_weight,
            weight_sum / max(weight_sum) OVER (PARTITION BY home_store_id) AS peak_weight
-    FROM profiles JOIN members USING (customer_id) GROUP BY home_store_id, category_id, member_count""",
+    FROM profiles JOIN members USING (customer_id)
+    GROUP BY home_store_id, category_id, member_count""",
 )
 
 CUSTOMER_STORE_SIMILARITY = statement(
     BASKETS,
     VECTORS,
     f"""
+    members AS (FROM profile_vectors JOIN shoppers USING (customer_id)),
     stores AS (
         SELECT home_store_id AS store_id, v AS c
-        FROM ({dense_profiles("profile_vectors JOIN shoppers USING (customer_id)", "home_store_id")})
+        FROM ({dense_profiles("members", "home_store_id")})
         WHERE home_store_id IS NOT NULL
     )""",
     f"""
@@ -42,7 +45,8 @@ LOOKALIKE_AUDIENCE = statement(
         ORDER BY sum(margin) DESC, customer_id LIMIT 100
     ),
     models AS (
-        SELECT customer_id AS model_customer_id, v AS c FROM profile_vectors JOIN best USING (customer_id)
+        SELECT customer_id AS model_customer_id, v AS c
+        FROM profile_vectors JOIN best USING (customer_id)
     )""",
     f"""
     SELECT customer_id, model_customer_id, {tanimoto("v", "c")} AS similarity
@@ -80,7 +84,8 @@ PRODUCT_PAIR_AFFINITY = statement(
     pairs AS (
         SELECT a.product_id, b.product_id AS partner_id, count(*) AS freq,
                freq / greatest(a.baskets, b.baskets) AS all_confidence
-        FROM entries a JOIN entries b USING (time_id, customer_id) WHERE a.product_id <> b.product_id
+        FROM entries a JOIN entries b USING (time_id, customer_id)
+        WHERE a.product_id <> b.product_id
         GROUP BY a.product_id, b.product_id, a.baskets, b.baskets HAVING freq >= 3
     )""",
     """

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a warehouse table's files until they have caught up."""
+"""The streaming jobs, run over a warehouse table's files until they have caught up.
+
+With an ``output`` folder, each call takes in only the files that have arrived since the last.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +12,6 @@ from basketweave.jobs.segments import fit_segment_model
 from basketweave.operators.baskets import profile_rows
 from basketweave.operators.bundles import top_bundles
 from basketweave.plans.inputs import TIER, Retail, stored, with_text_items
-from basketweave.runtime.scratch import scratch_path
 from basketweave.sources.models import load_model
 from basketweave.sources.table_store import TableStore
 from basketweave.sources.tables import write_table
@@ -17,56 +19,92 @@ from basketweave.streaming import bundles, customers, sales
 from basketweave.streaming.runner import Update, start_stream
 
 
-def _catch_up(retail: Retail, update: Update, table: str = "sales_fact") -> TableStore:
-    store = TableStore(retail.spark, scratch_path(retail.spark, "stream"))
+def _catch_up(retail: Retail, store: TableStore, update: Update, table: str = "sales_fact") -> None:
     start_stream(retail.stream(table), store.root, update).awaitTermination()
-    return store
 
 
-def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each delivered file's control totals, after its lines were loaded or quarantined."""
-    return _catch_up(Retail(spark, data_dir), add_feed, "sales_feed").read(FILES)
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("feed-stream")
+    _catch_up(retail, store, add_feed, "sales_feed")
+    return store.read(FILES)
 
 
-def stream_basket_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_basket_margins(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The basket table, with categories and margin, that streaming sales leave behind."""
-    retail = Retail(spark, data_dir)
-    return with_text_items(_catch_up(retail, sales.basket_update(retail.catalog())).read(BASKETS))
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("basket-stream")
+    _catch_up(retail, store, sales.basket_update(retail.catalog()))
+    return with_text_items(store.read(BASKETS))
 
 
-def stream_weekly_subcategory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_subcategory_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Streamed lines per subcategory and sales week, and how many came over a week late."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("weekly-count-stream")
     dimensions = map(retail.table, ("products", "product_classes", "calendar_days"))
-    return _catch_up(retail, sales.weekly_count_update(*dimensions)).read(sales.WEEKLY_COUNTS)
+    _catch_up(retail, store, sales.weekly_count_update(*dimensions))
+    return store.read(sales.WEEKLY_COUNTS)
 
 
-def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The customer profiles that streaming sales leave behind."""
-    retail = Retail(spark, data_dir)
-    store = _catch_up(retail, customers.profile_update(retail.catalog()))
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("profile-stream")
+    _catch_up(retail, store, customers.profile_update(retail.catalog()))
     return profile_rows(store.read(customers.PROFILES))
 
 
-def stream_segment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_assignment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each customer's segment under saved centroids, reassigned as their purchases stream in."""
-    retail, model_path = Retail(spark, data_dir), scratch_path(spark, "model")
-    fit_segment_model(stored(retail.baskets()), model_path)
-    update = customers.assignment_update(retail.catalog(), load_model(spark, model_path).centroids)
-    return _catch_up(retail, update).read(customers.ASSIGNMENTS)
-
-
-def stream_bundle_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("assignment-stream")
+    model_path = f"{store.root}/model"
+    if store.is_new():
+        fit_segment_model(stored(retail.baskets()), model_path)
+    centroids = load_model(spark, model_path).centroids
+    _catch_up(retail, store, customers.assignment_update(retail.catalog(), centroids))
+    return store.read(customers.ASSIGNMENTS)
+
+
+def stream_bundle_values(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The running baskets and margin of the tiers' saved bundles."""
-    retail = Retail(spark, data_dir)
-    saved = write_table(top_bundles(retail.tier_baskets(), TIER), scratch_path(spark, "bundles"))
-    store = _catch_up(retail, bundles.bundle_value_update(retail.catalog(), saved, TIER))
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("bundle-value-stream")
+    bundle_path = f"{store.root}/bundles"
+    if store.is_new():
+        write_table(top_bundles(retail.tier_baskets(), TIER), bundle_path)
+    saved = spark.read.parquet(bundle_path)
+    _catch_up(retail, store, bundles.bundle_value_update(retail.catalog(), saved, TIER))
     values = bundles.current_values(store, saved, TIER)
     return values.select(TIER, "rank", format_ids("items"), "basket_count", "gross_margin")
 
 
-def stream_monthly_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_top_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each month's eight strongest category pairs, maintained from streaming sales."""
-    retail = Retail(spark, data_dir)
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("monthly-pair-stream")
     update = bundles.monthly_pair_update(retail.catalog(), retail.table("calendar_days"))
-    return with_text_items(bundles.current_pairs(_catch_up(retail, update)))
+    _catch_up(retail, store, update)
+    return with_text_items(bundles.current_pairs(store))
+
+
+def adaptive_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Segment centroids that follow the streamed baskets, with the evidence behind each weight."""
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("centroid-stream")
+    _catch_up(retail, store, customers.centroid_update(retail.catalog()))
+    return store.read(customers.CENTROIDS).drop("as_of")

@@ -16,13 +16,14 @@ STREAM_SALES_INGEST = statement(
 STREAM_BASKET_MARGINS = statement(
     BASKETS,
     """
-    SELECT time_id, customer_id, line_count, coalesce(array_to_string(items, '-'), '') AS items, margin
+    SELECT time_id, customer_id, line_count,
+           coalesce(array_to_string(items, '-'), '') AS items, margin
     FROM baskets""",
 )
 
 STREAM_WEEKLY_SUBCATEGORY_COUNTS = """
-SELECT date_trunc('week', the_date)::DATE AS week_start, product_subcategory, count(*) AS line_count,
-       count(*) FILTER (loaded_at::DATE - the_date > 7) AS late_lines
+SELECT date_trunc('week', the_date)::DATE AS week_start, product_subcategory,
+       count(*) AS line_count, count(*) FILTER (loaded_at::DATE - the_date > 7) AS late_lines
 FROM sales_fact JOIN calendar_days USING (time_id)
 JOIN products USING (product_id) JOIN product_classes USING (product_class_id)
 WHERE product_subcategory <> '' GROUP BY ALL"""
@@ -48,7 +49,8 @@ STREAM_MONTHLY_TOP_PAIRS = statement(
     BASKETS,
     """
     sizes AS (
-        SELECT month_start, count(*) AS basket_count FROM baskets JOIN days USING (time_id) GROUP BY ALL
+        SELECT month_start, count(*) AS basket_count
+        FROM baskets JOIN days USING (time_id) GROUP BY ALL
     ),
     dated AS (
         SELECT *, count(*) OVER (PARTITION BY month_start, category_id) AS holders
@@ -61,7 +63,8 @@ STREAM_MONTHLY_TOP_PAIRS = statement(
         WHERE a.category_id < b.category_id GROUP BY ALL
     )""",
     """
-    SELECT month_start, array_to_string(ids, '-') AS items, freq, all_confidence, row_number() OVER (
-        PARTITION BY month_start ORDER BY all_confidence DESC, freq DESC, ids)::INT AS rank
+    SELECT month_start, array_to_string(ids, '-') AS items, freq, all_confidence,
+           row_number() OVER (
+               PARTITION BY month_start ORDER BY all_confidence DESC, freq DESC, ids)::INT AS rank
     FROM pairs JOIN sizes USING (month_start) WHERE freq * 50 >= basket_count QUALIFY rank <= 8""",
 )

@@ -49,6 +49,10 @@ class TableStore:
         """The number of the next commit, counting from 0."""
         return len(self._markers())
 
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self._markers()
+
     def has(self, table: Table) -> bool:
         """Whether anything was ever committed to a table."""
         return bool(self.folders(table))

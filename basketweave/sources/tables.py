@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketweave.runtime import files
 from basketweave.sources import schemas
 
-_SPARK_OUTPUT_NAME = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|\w+=.*")
+# What a Spark write, finished or not, leaves in its folder.
+_SPARK_OUTPUT = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|\w+=.*")
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Warehouse:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but an earlier Spark output."""
     for name in files.list_names(spark, path):
-        if not _SPARK_OUTPUT_NAME.fullmatch(name):
+        if not _SPARK_OUTPUT.fullmatch(name):
             raise FileExistsError(f"won't replace {path}: {name} isn't part of an earlier output")
 
 

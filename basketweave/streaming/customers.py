@@ -1,6 +1,8 @@
 """Updates that follow customers: their profiles, their segments and the centroids themselves."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import each_id_and_total, no_ids
@@ -40,7 +42,9 @@ CENTROIDS = Table(
 def _update_profiles(commit: Commit, changes: DataFrame) -> DataFrame:
     """Correct the profiles of the customers with changed baskets, and return those profiles."""
     corrections = signed_baskets(changes).select(
-        "customer_id", each_id_and_total("items").alias("category_id"), F.col("sign").alias("baskets")
+        "customer_id",
+        each_id_and_total("items").alias("category_id"),
+        F.col("sign").alias("baskets"),
     )
     stored = commit.store.lookup(PROFILES, changes.select("customer_id").distinct())
     entries = F.arrays_zip(
@@ -66,6 +70,20 @@ def assignment_update(catalog: DataFrame, centroids: Matrix) -> Update:
     return update
 
 
+def _new_evidence(changes: DataFrame, centroids: Matrix) -> DataFrame:
+    """The categories that changed baskets have gained, each under its customer's segment."""
+    segments = segmentation.customer_segments(customer_profiles(changes), centroids)
+    gained = F.array_except("items", F.coalesce("before.items", no_ids()))
+    observed = changes.withColumn("items", gained).join(segments, "customer_id")
+    return unpack_vectors(observed, ["segment_id"])
+
+
+def _faded_evidence(stored: DataFrame, now: Column, half_life_days: float) -> DataFrame:
+    days = F.timestamp_diff("SECOND", "as_of", now) / timedelta(days=1).total_seconds()
+    weight = F.col("evidence") * F.pow(0.5, days / half_life_days)
+    return stored.select("segment_id", "category_id", weight.alias("weight"))
+
+
 def centroid_update(
     catalog: DataFrame, settings: SegmentSettings = SegmentSettings(), half_life_days: float = 90.0
 ) -> Update:
@@ -85,15 +103,10 @@ def centroid_update(
         centroids = Matrix.from_entries(collect_model(current, "the centroid table"))
         if not len(centroids.ids):
             centroids = segmentation.segment_customers(changes, settings).fit.centroids
-        segments = segmentation.customer_segments(customer_profiles(changes), centroids)
-        newly_held = F.array_except("items", F.coalesce("before.items", no_ids()))
-        observed = changes.withColumn("items", newly_held).join(segments, "customer_id")
-
         times = sales.select("loaded_at").union(stored.select("as_of"))
         now = F.to_timestamp_ntz(F.lit(times.agg(F.max("loaded_at").cast("string")).first()[0]))
-        half_lives = F.timestamp_diff("SECOND", "as_of", now) / (half_life_days * 24 * 60 * 60)
-        faded = stored.select("segment_id", "category_id", F.col("evidence") * F.pow(0.5, half_lives))
-        evidence = sum_vectors(unpack_vectors(observed, ["segment_id"]).union(faded), ["segment_id"])
+        faded = _faded_evidence(stored, now, half_life_days)
+        evidence = sum_vectors(_new_evidence(changes, centroids).union(faded), ["segment_id"])
         peak = F.max("weight").over(Window.partitionBy("segment_id"))
         columns = {"evidence": F.col("weight"), "weight": F.col("weight") / peak, "as_of": now}
         commit.replace(CENTROIDS, evidence.where(F.col("weight") > 0).withColumns(columns))

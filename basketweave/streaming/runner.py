@@ -22,7 +22,7 @@ def apply_batch(root: str, update: Update, batch: DataFrame, batch_id: int) -> N
         with store.commit() as commit:
             update(commit, batch)
     elif batch_id != expected - 1:
-        raise RuntimeError(f"{root} is at version {expected}, but its stream is at batch {batch_id}")
+        raise RuntimeError(f"{root} is at version {expected}, but its stream at batch {batch_id}")
 
 
 def start_stream(

@@ -92,8 +92,9 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[
     started = {}
     for case in request.session.items:
         if case.module is request.module and hasattr(case, "callspec"):
-            folder = request.getfixturevalue(case.callspec.params["warehouse"])
-            started[case.name] = pool.submit(check, spark, **case.callspec.params | {"warehouse": folder})
+            parameters = dict(case.callspec.params)
+            parameters["warehouse"] = request.getfixturevalue(parameters["warehouse"])
+            started[case.name] = pool.submit(check, spark, **parameters)
     yield started
     pool.shutdown(cancel_futures=True)
 
@@ -108,5 +109,5 @@ def stopping(owner: object, name: str, after: int = 0) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         return original(*args, **kwargs)
 
-    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="by the test"):
         yield

@@ -36,8 +36,9 @@ def test_pair_reach(retail):
         sizes[tier] += 1
         for pair in combinations(items, 2):
             buyers[tier, pair].append(customer)
-    found = {(tier, tuple(pair)): rest for tier, pair, *rest in rows(bundles.approx_pair_reach(baskets, TIER))}
-    frequent = {key: len(trips) for key, trips in buyers.items() if len(trips) * 50 >= sizes[key[0]]}
+    estimates = rows(bundles.approx_pair_reach(baskets, TIER))
+    found = {(tier, tuple(pair)): counts for tier, pair, *counts in estimates}
+    frequent = {key: len(ids) for key, ids in buyers.items() if len(ids) * 50 >= sizes[key[0]]}
     assert {key: freq for key, (freq, _) in found.items()} == frequent
     true = np.array([len(set(buyers[key])) for key in found])
     errors = np.abs(true - [estimate for _, estimate in found.values()])
@@ -48,7 +49,7 @@ def test_pair_reach(retail):
 def test_heavy_product_pairs(retail):
     sales = retail.table("sales_fact")
     baskets = defaultdict(set)
-    for *key, product in rows(sales.dropna(subset="customer_id"), "time_id", "customer_id", "product_id"):
+    for *key, product in rows(sales.select("time_id", "customer_id", "product_id").dropna()):
         baskets[tuple(key)].add(product)
     true = Counter(pair for held in baskets.values() for pair in combinations(sorted(held), 2))
     found = {(a, b): estimate for a, b, estimate in rows(partners.approx_heavy_pairs(sales))}

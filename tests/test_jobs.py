@@ -12,7 +12,7 @@ from basketweave.jobs.basket_table import BASKETS, store_baskets
 from basketweave.jobs.screening import quarantine_unlisted
 from basketweave.operators.baskets import UnlistedProductError, enrich_lines
 from basketweave.operators.segmentation import centroid_rows, customer_segments, segment_customers
-from basketweave.plans import catalog_sql, ingest_sql
+from basketweave.plans import catalog_sql, ingest, ingest_sql
 from basketweave.plans.inputs import Retail, stored, with_text_items
 from basketweave.sources.models import load_model, saved_models
 from basketweave.sources.table_store import Commit, TableStore
@@ -71,10 +71,17 @@ def test_command_line_fails_before_writing_without_a_valid_level(tmp_path):
 
 
 def test_command_line_writes_an_analysis(spark, odd, tmp_path):
-    cli.main(["analysis", "catalog.unit_price_stats", *options(warehouse=odd, output=tmp_path)])
+    cli.main(["analysis", "catalog.unit_price_stats", *options(warehouse=odd, result=tmp_path)])
     assert_matches_sql(spark.read.parquet(str(tmp_path)), odd, catalog_sql.UNIT_PRICE_STATS)
 
 
+def test_an_analysis_goes_on_from_its_output_folder(spark, odd, tmp_path):
+    cli.main(["analysis", "ingest.basket_table_merge", *options(warehouse=odd, output=tmp_path)])
+    again = ingest.basket_table_merge(spark, odd, str(tmp_path))
+    unchanged = f"SELECT * REPLACE ('kept' AS action) FROM ({ingest_sql.BASKET_TABLE_MERGE})"
+    assert_matches_sql(again, odd, unchanged)
+
+
 def test_damaged_sales_leave_the_earlier_catalog_in_place(spark, tmp_path):
     outputs = f"{tmp_path}/out/catalog", f"{tmp_path}/out/dictionary"
     catalog.run_catalog_job(spark, corner_shop.write(tmp_path), *outputs)
@@ -86,9 +93,15 @@ def test_damaged_sales_leave_the_earlier_catalog_in_place(spark, tmp_path):
     assert part_files(tmp_path / "out") == earlier
 
 
+def test_an_input_is_never_taken_as_an_output(spark, tmp_path):
+    raw = corner_shop.write(tmp_path)
+    with pytest.raises(ValueError, match="a path of their own"):
+        catalog.run_catalog_job(spark, raw, raw.sales, f"{tmp_path}/dictionary")
+
+
 def test_a_stopped_run_reuses_finished_stages_and_notices_new_input(spark, tmp_path):
     raw, output = corner_shop.write(tmp_path, STRAY_SALES), tmp_path / "out"
-    expected = rows(promotion.run_both_jobs(spark, raw, f"{tmp_path}/undisturbed", *SETTINGS).report)
+    expected = promotion.run_both_jobs(spark, raw, f"{tmp_path}/undisturbed", *SETTINGS)
     with stopping(promotion, "run_valuation_job"):
         promotion.run_both_jobs(spark, raw, str(output), *SETTINGS)
     finished = part_files(output)
@@ -96,7 +109,7 @@ def test_a_stopped_run_reuses_finished_stages_and_notices_new_input(spark, tmp_p
     (output / "report/part-00000.csv").write_text("segment_id,ra")
 
     resumed = promotion.run_both_jobs(spark, raw, str(output), *SETTINGS)
-    assert_rows(resumed.report, expected)
+    assert_rows(resumed.report, rows(expected.report))
     assert resumed.set_aside == {"no_customer": 1, "unlisted_product": 2}
     assert finished < part_files(output)
 
@@ -150,10 +163,9 @@ def test_a_stopped_fit_goes_on_from_its_last_pass(spark, retail, tmp_path):
 
 def test_a_fit_of_other_baskets_or_settings_is_not_resumed(spark, retail, tmp_path):
     baskets, path = stored(retail.baskets()), str(tmp_path)
-    segments.fit_segment_model(baskets, path, SegmentSettings(passes=1))
-    segments.fit_segment_model(baskets, path, SegmentSettings(passes=1))
-    segments.fit_segment_model(baskets, path, SegmentSettings(passes=1, seed=1))
-    segments.fit_segment_model(baskets.where("time_id > 0"), path, SegmentSettings(passes=1, seed=1))
+    fewer = baskets.where("time_id > 0")
+    for table, seed in [(baskets, 1), (baskets, 1), (baskets, 2), (fewer, 2)]:
+        segments.fit_segment_model(table, path, SegmentSettings(passes=1, seed=seed))
     assert [model.passes for model in saved_models(spark, path)] == [1, 0] * 3
 
 

@@ -17,7 +17,7 @@ def skewed(spark):
     """Facts of which a third are copies of one row, and a dimension that lacks some keys."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id") % 997)
     facts = spark.range(30_000, numPartitions=16).select(key.alias("key"))
-    return facts, spark.range(900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    return facts, spark.range(900).selectExpr("id AS key", "id * 2 AS value")
 
 
 def physical_plan(table, capsys):
@@ -29,7 +29,8 @@ def physical_plan(table, capsys):
 def test_salted_join_equals_plain_join(skewed, configure, how):
     facts, dimension = skewed
     configure(BROADCAST_LIMIT, "-1")
-    assert rows(lookup_join(facts, dimension, "key", how)) == rows(facts.join(dimension, "key", how))
+    expected = rows(facts.join(dimension, "key", how))
+    assert rows(lookup_join(facts, dimension, "key", how)) == expected
 
 
 def test_hot_key_is_spread_over_tasks(skewed, configure):
@@ -55,9 +56,10 @@ def test_basket_margins_read_only_what_they_need(spark, odd, capsys):
 @pytest.mark.parametrize(
     ("analysis", "sql"),
     [
-        pytest.param(bundles.bundle_report, bundles_sql.BUNDLE_REPORT, id="report"),
-        pytest.param(campaigns.bundle_lead_products, campaigns_sql.BUNDLE_LEAD_PRODUCTS, id="leads"),
+        (bundles.bundle_report, bundles_sql.BUNDLE_REPORT),
+        (campaigns.bundle_lead_products, campaigns_sql.BUNDLE_LEAD_PRODUCTS),
     ],
+    ids=["report", "lead products"],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd, configure, analysis, sql):
     configure(BROADCAST_LIMIT, "-1")

@@ -42,7 +42,8 @@ def test_least_squares_segments_are_tighter_than_tanimoto_and_repeatable(odd_bas
     fitted = segment_customers(odd_baskets)
     _, weights = dense_profiles(fitted.profiles)
     learned = least_squares.least_squares_segments(odd_baskets)
-    found, tanimoto = (table.orderBy("customer_id").toPandas() for table in (learned, fitted.segments))
+    found = learned.orderBy("customer_id").toPandas()
+    tanimoto = fitted.segments.orderBy("customer_id").toPandas()
     assert set(found.segment_id) == {0, 1, 2, 3}
     distances = squared_distances(weights, found.segment_id)
     np.testing.assert_allclose(found.squared_distance, distances, atol=1e-9)
@@ -77,9 +78,21 @@ def test_recommendations_are_new_to_the_customer_and_complete(odd_baskets):
 
 def test_propensity_is_accurate_and_blind_to_the_predicted_quarter(baskets):
     chances, quality = propensity.predict_and_test(baskets, TIER, LAST_QUARTER, QUARTER)
-    assert quality["area_under_roc"] >= 0.8
+    quarter = baskets.where(F.col("the_date") >= LAST_QUARTER)
+    later = defaultdict(list)
+    for customer, items in rows(quarter, "customer_id", "items"):
+        later[customer].append(set(items))
+    found = chances.toPandas()
+    cases = zip(found.customer_id, found["items"])
+    bought = np.array([any(set(items) <= trip for trip in later[who]) for who, items in cases])
+    area = (found.probability.rank()[bought].mean() - (bought.sum() + 1) / 2) / (~bought).sum()
+    assert quality["area_under_roc"] == pytest.approx(area, abs=0.001)
+    errors = (found.probability - bought) ** 2
+    assert quality["mean_squared_error"] == pytest.approx(errors.mean())
+    assert area >= 0.8
     assert quality["mean_squared_error"] < quality["baseline_squared_error"]
-    history = stored(baskets.where(F.col("the_date") < LAST_QUARTER).repartition(3), TIER, "the_date")
+    earlier = baskets.where(F.col("the_date") < LAST_QUARTER)
+    history = stored(earlier.repartition(3), TIER, "the_date")
     blind, _ = propensity.predict_and_test(history, TIER, LAST_QUARTER, QUARTER)
     assert_rows(blind, rows(chances))
 
@@ -112,8 +125,8 @@ def test_uplift_recovers_a_known_effect_that_a_plain_comparison_gets_wrong(spark
             margin = 20 * keenness + effect * promoted + rng.gauss(0, 1)
             lines.append(("a", customer, day, date(2024, 1, 1 + day), [1], promoted, margin, 0.0))
     schema = (
-        "segment string, customer_id bigint, time_id bigint, the_date date, categories array<bigint>,"
-        " promotion_id bigint, store_sales double, store_cost double"
+        "segment string, customer_id bigint, time_id bigint, the_date date,"
+        " categories array<bigint>, promotion_id bigint, store_sales double, store_cost double"
     )
     bundle = local_table(spark, [("a", 1, [1, 2])], "segment string, rank int, items array<bigint>")
     trips = uplift.bundle_trips(local_table(spark, lines, schema), bundle, "segment")

@@ -20,7 +20,8 @@ def segments():
     rng = random.Random(11)
 
     def basket(block):
-        return set(rng.sample(range(12), rng.randrange(5))) | (block if rng.random() < 0.4 else set())
+        loose = set(rng.sample(range(12), rng.randrange(5)))
+        return loose | block if rng.random() < 0.4 else loose
 
     made = {
         f"random {number}": [basket(set(range(number % 6))) for _ in range(size)]
@@ -34,7 +35,9 @@ def baskets(spark, segments):
     return basket_table(spark, segments)
 
 
-@pytest.mark.parametrize(("block_baskets", "max_size"), [(10_000, None), (40, None), (2, None), (40, 2)])
+@pytest.mark.parametrize(
+    ("block_baskets", "max_size"), [(10_000, None), (40, None), (2, None), (40, 2)]
+)
 def test_frequent_itemsets_for_any_block_size(baskets, segments, block_baskets, max_size):
     expected = [
         (name, list(items), len(items), freq, freq / len(sets))
@@ -56,7 +59,7 @@ def test_frequent_itemsets_agree_with_fp_growth(baskets):
     ("top_k", "population", "longest"),
     [(1, "filtered", 2), (8, "filtered", 3), (11, "segment", 4), (30, "filtered", 5)],
 )
-def test_top_bundles_equal_the_head_of_the_full_ranking(baskets, segments, top_k, population, longest):
+def test_top_bundles_head_the_full_ranking(baskets, segments, top_k, population, longest):
     expected = [
         (name, rank, list(items), freq, float(confidence))
         for name, sets in segments.items()
@@ -82,4 +85,5 @@ def test_every_matched_basket_is_shared_out_once_per_segment(baskets):
 def test_a_bundle_that_nobody_holds_is_worth_nothing(spark):
     ranked = bundles.top_bundles(basket_table(spark, {"a": [{1, 2}]}), BY)
     others = basket_table(spark, {"a": [{1, 3}]}).withColumn("margin", F.lit(5))
-    assert rows(valuation.bundle_value(others, ranked, BY), "items", "gross_margin") == [([1, 2], 0.0)]
+    values = valuation.bundle_value(others, ranked, BY)
+    assert rows(values, "items", "gross_margin") == [([1, 2], 0.0)]

@@ -40,11 +40,13 @@ def skewed(tmp_path_factory):
 
 @pytest.mark.parametrize("bounds", BOUNDS.values(), ids=BOUNDS)
 def test_audience_similarity(spark, skewed, bounds):
-    found = partners.audience_similarity(Warehouse(spark, skewed).table("sales_fact"), bounds=bounds)
+    sales = Warehouse(spark, skewed).table("sales_fact")
+    found = partners.audience_similarity(sales, bounds=bounds)
     assert_matches_sql(found, skewed, similarity_sql.PRODUCT_AUDIENCE_SIMILARITY)
 
 
 @pytest.mark.parametrize("bounds", BOUNDS.values(), ids=BOUNDS)
 def test_pair_affinity(spark, skewed, bounds):
-    found = partners.pair_affinity(Warehouse(spark, skewed).table("sales_fact"), bounds=bounds)
+    sales = Warehouse(spark, skewed).table("sales_fact")
+    found = partners.pair_affinity(sales, bounds=bounds)
     assert_matches_sql(found, skewed, similarity_sql.PRODUCT_PAIR_AFFINITY)

@@ -70,13 +70,15 @@ def test_the_later_of_two_equal_seeds_vanishes_and_ids_stay(spark):
 def test_a_segment_with_only_empty_profiles_vanishes(spark):
     found = fit(spark, [{}, {2: 1}], {0: {1: 1}, 1: {2: 1}}, 5)
     assert found.centroids.entries() == [(1, 2, 1.0)]
-    assert [step[:4] for step in found.trace[:3]] == [(1, 0, 1, None), (1, 1, 1, None), (2, 1, 2, 1)]
+    counts = [step[:4] for step in found.trace[:3]]
+    assert counts == [(1, 0, 1, None), (1, 1, 1, None), (2, 1, 2, 1)]
 
 
 def test_a_vector_that_shares_nothing_goes_to_the_lowest_id(spark):
     centroids = Matrix.from_entries([(3, 1, 1.0), (1, 2, 1.0)])
     table = packed_table(spark, {7: {9: 1}, 8: {}}, "id")
-    assert rows(segmentation.nearest_centroid(table, centroids, ["id"])) == [(7, 1, 0.0), (8, 1, 0.0)]
+    assigned = segmentation.nearest_centroid(table, centroids, ["id"])
+    assert rows(assigned) == [(7, 1, 0.0), (8, 1, 0.0)]
 
 
 def test_segments_ignore_row_order_and_partitioning(spark, odd):

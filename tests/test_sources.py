@@ -36,8 +36,8 @@ def test_catalog_file_is_ordered_and_reads_back(spark, tmp_path):
         "9,,,0.07,0.00",
         "10,2-11,2.50,1.00,0.25",
     ]
-    read = csv_files.read_catalog(spark, str(tmp_path))
-    assert rows(read, "product_id", "categories", "srp") == [(10, [2, 11], Decimal("2.5")), (9, [], None)]
+    read = csv_files.read_catalog(spark, str(tmp_path)).select("product_id", "categories", "srp")
+    assert rows(read) == [(10, [2, 11], Decimal("2.5")), (9, [], None)]
 
 
 def test_ids_written_with_decimals_keep_every_digit(spark, tmp_path):

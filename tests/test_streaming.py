@@ -76,7 +76,8 @@ def test_profiles_and_assignments(replay, store, retail, odd):
     replay(customers.assignment_update(retail.catalog(), centroids))
     profiles = profile_rows(store.read(customers.PROFILES))
     assert_matches_sql(profiles, odd, streams_sql.STREAM_CUSTOMER_PROFILES)
-    assert_matches_sql(store.read(customers.ASSIGNMENTS), odd, streams_sql.STREAM_SEGMENT_ASSIGNMENT)
+    assignments = store.read(customers.ASSIGNMENTS)
+    assert_matches_sql(assignments, odd, streams_sql.STREAM_SEGMENT_ASSIGNMENT)
 
 
 def test_bundle_values(replay, store, retail, odd):
@@ -97,7 +98,7 @@ def test_a_redelivered_batch_is_skipped_and_a_foreign_one_refused(store, retail,
     apply_batch(store.root, update, lines, 0)
     apply_batch(store.root, update, lines, 0)
     assert_matches_sql(with_text_items(store.read(BASKETS)), odd, streams_sql.STREAM_BASKET_MARGINS)
-    with pytest.raises(RuntimeError, match="at version 1, but its stream is at batch 5"):
+    with pytest.raises(RuntimeError, match="at version 1, but its stream at batch 5"):
         apply_batch(store.root, update, lines, 5)
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from basketweave.sources.schemas import TABLES
+from basketweave.sources.schemas import SALES, TABLES
 
 Tables = dict[str, list[tuple]]
 
@@ -44,7 +44,7 @@ ODD_LABELS = [
 
 _SALE = "3,5,70000000001,0,2,4.5000,2.2500,3.0000"
 ODD_FEED_LINES = {
-    "product_id,time_id,customer_id,promotion_id,store_id,store_sales,store_cost,unit_sales": "header",
+    ",".join(SALES): "header",
     '"product_id" ,x': "header",
     None: "blank",
     ' "" \r': "blank",
@@ -124,7 +124,11 @@ def odd_tables() -> Tables:
     labels = [*ODD_LABELS, None, ""]
     customers = [-5, 0, *range(70_000_000_000, 70_000_000_128)]
     tiers = ["trade", "Trade", "trade ", "", None]
-    shoppers = [(c, rng.choice(tiers), _sometimes_null(rng, c % 3 + 2**33)) for c in customers[2:-6]]
+    shoppers = [
+        (customer, rng.choice(tiers), _sometimes_null(rng, customer % 3 + 2**33))
+        for customer in customers[2:-6]
+    ]
+    late = [("c.csv", 1, f"6,26,{customers[10]},0,1,2,1,2"), ("d.csv", 1, "")]
     feed = [
         (name, number, text)
         for name in ("a.csv", "b.csv")
@@ -151,7 +155,7 @@ def odd_tables() -> Tables:
         "shoppers": [(-5, "only blank baskets", 1), *shoppers, (99, "never bought", 7)],
         "calendar_days": [(day, date(2024, 1, 1) + timedelta(day)) for day in range(366)],
         "sales_fact": _sales(rng, customers),
-        "sales_feed": [*feed, *feed[:25], ("c.csv", 1, f"6,26,{customers[10]},0,1,2,1,2"), ("d", 1, "")],
+        "sales_feed": [*feed, *feed[:25], *late],
     }
 
 
