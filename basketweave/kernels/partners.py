@@ -13,26 +13,26 @@ OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "listed_dot", "gia
 
 
 def _listed_dots(
-    list_of: np.ndarray,
+    group_of: np.ndarray,
     codes: np.ndarray,
     weights: np.ndarray,
     own: np.ndarray,
     offered: np.ndarray,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each own item's code, the offered items that share a list with it, and their dot products.
+    """Each own item's code, the offered items that share a group with it, and their dot products.
 
-    The arguments have one value per list member: its list, item, weight and the two flags.
+    The arguments have one value per member, in group order: its group, item, weight and two flags.
     """
     offered_codes, offered_weights = codes[offered], weights[offered]
-    lengths = np.bincount(list_of[offered], minlength=list_of[-1] + 1)
+    lengths = np.bincount(group_of[offered], minlength=group_of[-1] + 1)
     ends = np.cumsum(lengths)
     sums, seen_at = np.zeros((2, codes.max() + 1), np.int64)
     by_item = np.flatnonzero(own)[np.argsort(codes[own], kind="stable")]
     for entries in np.split(by_item, np.flatnonzero(np.diff(codes[by_item])) + 1):
-        lists = list_of[entries]
-        sizes = lengths[lists]
+        groups = group_of[entries]
+        sizes = lengths[groups]
         order = np.arange(sizes.sum())
-        positions = (ends[lists] - sizes.cumsum()).repeat(sizes) + order
+        positions = (ends[groups] - sizes.cumsum()).repeat(sizes) + order
         met = offered_codes[positions]
         np.add.at(sums, met, offered_weights[positions] * weights[entries].repeat(sizes))
         # Of an item's repeats only one keeps its mark, which finds the distinct ones unsorted.
@@ -42,6 +42,16 @@ def _listed_dots(
         sums[partners] = 0
 
 
+def _members(tile: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row of numbers per member, and a number for its group, which may span several lists."""
+    keys = tile["group"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    order = np.lexsort(keys.T)
+    numbers = np.r_[0, (keys[order[1:]] != keys[order[:-1]]).any(axis=1).cumsum()]
+    lists = tile["members"].combine_chunks().take(order)
+    lengths = lists.value_lengths().to_numpy() // width
+    return lists.flatten().to_numpy().reshape(-1, width), numbers.repeat(lengths)
+
+
 def tile_overlaps(
     tile: pa.Table, giants: int, denominator: Denominator, top: int, min_dot: int
 ) -> pa.Table:
@@ -51,10 +61,8 @@ def tile_overlaps(
     partners and whatever ties with those. A tile with a negative number has just some of the
     lists, and returns all its partial sums.
     """
-    number, lists = tile["tile"][0].as_py(), tile["members"].combine_chunks()
-    width = len(MEMBER_FIELDS) + giants
-    members = lists.flatten().to_numpy().reshape(-1, width)
-    list_of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy() // width)
+    number = tile["tile"][0].as_py()
+    members, group_of = _members(tile, len(MEMBER_FIELDS) + giants)
     item_of, weights, norm_of, tile_of, offered = members.T[: len(MEMBER_FIELDS)]
     codes = pa.array(item_of).dictionary_encode().indices.to_numpy().astype(np.int64)
     entry_of = np.empty(codes.max() + 1, np.int64)
@@ -63,7 +71,7 @@ def tile_overlaps(
     signatures = members[entry_of, len(MEMBER_FIELDS) :]
 
     is_complete, found = number >= 0, []
-    matrix_rows = _listed_dots(list_of, codes, weights, tile_of == number, offered > 0)
+    matrix_rows = _listed_dots(group_of, codes, weights, tile_of == number, offered > 0)
     for code, partners, listed in matrix_rows:
         dots = listed + signatures[partners] @ signatures[code] if giants else listed
         keep = (partners != code) & (dots >= (min_dot if is_complete else 1))

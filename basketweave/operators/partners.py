@@ -7,10 +7,10 @@ products' dot products one product at a time and returns only the best.
 
 The result is exact, and three kinds of skew are handled:
 
-* A *long* group's list is cut into a grid of bounded cells.
-* The few longest groups are *giants*. Each product carries its weights in them as a signature, from
-  which their part of a dot product follows directly. Of the products with one signature, only the
-  few that could win are offered as partners, so a giant's cost isn't quadratic in its length.
+* A *long* group's members travel in several lists of bounded length.
+* A long group that dwarfs the others is a *giant*. Each product carries its weights in the giants
+  as a signature, from which their part of a dot product follows directly. Of the products with one
+  signature, only the few that could win are offered as partners, so the cost isn't quadratic.
 * A *busy* product's lists are spread over many tiles, whose partial sums Spark adds up.
 """
 
@@ -41,7 +41,7 @@ class TaskBounds:
 
     Attributes:
         list_length: Members above which a group is long.
-        giants: How many of the long groups are carried as signatures.
+        giants: The most groups that are carried as signatures.
         busy_groups: Groups above which a product is busy.
         tile_entries: List entries that one tile should receive.
     """
@@ -78,11 +78,12 @@ _ALL_CONFIDENCE = _Measure(
 )
 
 
-def _find_giants(entries: DataFrame, group: list[str], bounds: TaskBounds) -> list[Column]:
-    """One membership test for each of the longest long groups."""
-    long_groups = entries.groupBy(group).count().where(F.col("count") > bounds.list_length)
-    longest = long_groups.orderBy(F.desc("count"), *group).take(bounds.giants)
-    return [reduce(and_, [F.col(name) == row[name] for name in group]) for row in longest]
+def _find_giants(long_groups: DataFrame, group: list[str], most: int) -> list[Column]:
+    """One membership test for each group that has a large share of all long groups' pairs."""
+    pairs = F.pow("count", 2)
+    total = long_groups.agg(F.sum(pairs)).first()[0]
+    largest = long_groups.where(pairs * 4 * most >= total).orderBy(pairs.desc(), *group).take(most)
+    return [reduce(and_, [F.col(name) == row[name] for name in group]) for row in largest]
 
 
 def _describe_items(
@@ -109,56 +110,71 @@ def _describe_items(
     return materialize(marked, "items")
 
 
-def _in_cells(members: DataFrame, group: list[str], list_length: int) -> DataFrame:
-    """Copy the members of long groups into a grid, in which each one meets each partner once."""
-    grids = (
+def _tile_count(members: DataFrame, group: list[str], tile_entries: int) -> int:
+    """The fewest tiles, and so the fewest copies, that keep a tile within ``tile_entries``."""
+    by_length = (
         members.groupBy(group)
-        .agg(
-            F.ceil(F.count("*") / list_length).alias("rows"),
-            F.greatest(F.ceil(F.count_if("offered") / list_length), F.lit(1)).alias("columns"),
-        )
-        .where(F.col("rows") > 1)
-    )
-    rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
-    row, column = (F.pmod(F.xxhash64("item"), side) for side in (rows, columns))
-    own_row = F.sequence(row * columns, (row + 1) * columns - 1)
-    own_column = F.sequence(column, rows * columns - 1, columns)
-    cells = F.when(F.col("offered"), F.array_union(own_row, own_column)).otherwise(own_row)
-    return (
-        lookup_join(members, materialize(grids, "grids"), group, "left")
-        .withColumn("cell", F.explode(cells))
-        .withColumn("seeks", F.floor(F.col("cell") / columns) == row)
-        .withColumn("offered", F.col("offered") & (F.col("cell") % columns == column))
+        .agg(F.count("*").alias("length"), F.count_if("offered").alias("offered"))
+        .groupBy(F.ceil(F.log2("length")))
+        .agg(F.avg("length"), F.sum("offered"), F.sum(F.col("length") - F.col("offered")))
+        .collect()
     )
 
+    def received(tiles: int) -> float:
+        return sum(sent * min(1, size / tiles) + own / tiles for _, size, sent, own in by_length)
 
-def _member_lists(cells: DataFrame, group: list[str], tiles: int, busy_groups: int) -> DataFrame:
-    """Each cell's ``members``, once for every ``tile`` in which one of them seeks partners."""
-    whole_tile = F.pmod(F.hash("item"), F.lit(tiles))
-    partial_tile = -1 - F.pmod(F.hash(*group, "cell"), F.lit(tiles))
-    no_tile = F.lit(tiles)
-    tile = (
-        F.when(~F.col("seeks"), no_tile)
-        .when(F.col("groups") > busy_groups, partial_tile)
-        .otherwise(whole_tile)
-    )
+    tiles = shuffle_width(members.sparkSession)
+    while received(tiles) > tile_entries:
+        tiles *= 2
+    return tiles
+
+
+def _with_tiles(members: DataFrame, group: list[str], tiles: int, busy_groups: int) -> DataFrame:
+    whole_tile = F.pmod(F.hash("item"), tiles)
+    partial_tile = -1 - F.pmod(F.hash(*group), tiles)
+    is_busy = F.col("groups") > busy_groups
+    return members.withColumn("tile", F.when(is_busy, partial_tile).otherwise(whole_tile))
+
+
+def _pack(members: DataFrame, keys: list[str]) -> DataFrame:
+    """One flat list of ``members`` per key, with the ``tiles`` that they belong to."""
     fields = F.array([F.col(name).cast("bigint") for name in MEMBER_FIELDS])
     return (
-        cells.withColumn("tile", tile)
-        .repartition(*group, "cell")
-        .groupBy(*group, "cell")
+        members.repartition(*keys)
+        .groupBy(keys)
         .agg(
             F.flatten(F.collect_list(F.concat(fields, "signature"))).alias("members"),
-            F.collect_set(F.nullif("tile", no_tile)).alias("tiles"),
-            ((F.count("*") > 1) & F.bool_or("offered")).alias("has_pairs"),
+            F.collect_set("tile").alias("tiles"),
+        )
+    )
+
+
+def _pack_with_long_groups(
+    members: DataFrame, long_groups: DataFrame, group: list[str], list_length: int
+) -> DataFrame:
+    """Like ``_pack`` by group, but with each long group in several lists.
+
+    Its offered members go to all the group's tiles, and the others only to their own.
+    """
+    plans = (
+        lookup_join(members, long_groups, group, "semi")
+        .groupBy(group)
+        .agg(
+            F.ceil(F.count("*") / list_length).alias("lists"),
+            F.collect_set("tile").alias("group_tiles"),
         )
-        .where("has_pairs")
-        .select("members", F.explode("tiles").alias("tile"))
     )
+    plans = materialize(plans, "long-groups")
+    is_private = ~F.col("offered")
+    part = F.when(is_private, F.col("tile")).otherwise(F.pmod(F.xxhash64("item"), "lists"))
+    parted = lookup_join(members, plans.drop("group_tiles"), group, "left").withColumn("part", part)
+    tiles = F.when(is_private, F.col("tiles")).otherwise(F.coalesce("group_tiles", "tiles"))
+    packed = materialize(_pack(parted, [*group, "offered", "part"]), "member-lists")
+    return lookup_join(packed, plans, group, "left").withColumn("tiles", tiles)
 
 
 def _overlaps(
-    lists: DataFrame, giants: int, measure: _Measure, top: int, min_dot: int
+    lists: DataFrame, group: list[str], giants: int, measure: _Measure, top: int, min_dot: int
 ) -> DataFrame:
     """The ``dot`` and both norms of every pair that may be among an item's best."""
     denominator = measure.tile_denominator
@@ -167,7 +183,8 @@ def _overlaps(
         return tile_overlaps(tile, giants, denominator, top, min_dot)
 
     return (
-        lists.repartitionById(shuffle_width(lists.sparkSession), "tile")
+        lists.select(F.explode("tiles").alias("tile"), F.array(group).alias("group"), "members")
+        .repartitionById(shuffle_width(lists.sparkSession), "tile")
         .groupBy("tile")
         .applyInArrow(overlaps, ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS))
         .groupBy("item", "norm", "partner", "partner_norm")
@@ -176,13 +193,6 @@ def _overlaps(
     )
 
 
-def _tile_count(members: DataFrame, group: list[str], tile_entries: int) -> int:
-    """Enough tiles that each one's share of the listed pairs is within ``tile_entries``."""
-    pairs = F.count("*").cast("double") * F.count_if("offered")
-    total = members.groupBy(group).agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
-    return math.ceil((total or 0) / tile_entries)
-
-
 def _top_partners(
     entries: DataFrame,
     group: list[str],
@@ -196,7 +206,10 @@ def _top_partners(
     ``min_dot`` above 1 is meant for weights of 1, where it is the number of shared groups.
     """
     entries = materialize(entries, "entries")
-    giants = _find_giants(entries, group, bounds)
+    lengths = entries.groupBy(group).count()
+    long_groups = materialize(lengths.where(F.col("count") > bounds.list_length), "long-groups")
+    has_long_groups = not long_groups.isEmpty()
+    giants = _find_giants(long_groups, group, bounds.giants) if has_long_groups else []
     in_giant = reduce(or_, giants, F.lit(False))
     members = (
         lookup_join(entries, _describe_items(entries, giants, measure, top, min_dot), "item")
@@ -204,15 +217,16 @@ def _top_partners(
         .withColumn("offered", ~in_giant | F.col("could_win"))
         .withColumn("weight", F.when(in_giant, 0).otherwise(F.col("weight")))
     )
-    cells = members.withColumns({"cell": F.lit(0), "seeks": F.lit(True)})
-    if giants:
-        cells = _in_cells(members, group, bounds.list_length)
+
     tiles = shuffle_width(entries.sparkSession)
-    # Without a grid, a tile receives each entry at most once.
-    if giants or entries.count() > bounds.tile_entries:
-        tiles = max(tiles, _tile_count(members, group, bounds.tile_entries))
-    lists = _member_lists(cells, group, tiles, bounds.busy_groups)
-    overlaps = _overlaps(lists, len(giants), measure, top, min_dot)
+    if entries.count() > bounds.tile_entries:
+        tiles = _tile_count(members, group, bounds.tile_entries)
+    members = _with_tiles(members, group, tiles, bounds.busy_groups)
+    if has_long_groups:
+        lists = _pack_with_long_groups(members, long_groups, group, bounds.list_length)
+    else:
+        lists = _pack(members, group)
+    overlaps = _overlaps(lists, group, len(giants), measure, top, min_dot)
 
     dot, denominator = F.col("dot"), F.expr(measure.denominator)
     order = [ratio_key(dot, denominator).desc(), *map(F.expr, measure.tie_order), "partner"]

@@ -7,6 +7,7 @@ from basketweave.jobs.basket_table import store_baskets
 from basketweave.jobs.screening import quarantine_unlisted
 from basketweave.operators import quality
 from basketweave.plans.inputs import Retail, with_text_items
+from basketweave.sources import schemas
 
 
 def load_sales_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,8 +29,13 @@ def basket_table_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many input rows fail each of twelve checks. A wrong schema fails the call."""
-    names = ("sales_fact", "products", "product_classes", "price_list")
-    return quality.integrity_report(*map(Retail(spark, data_dir).checked_table, names))
+    retail = Retail(spark, data_dir)
+    return quality.integrity_report(
+        retail.checked_table("sales_fact", schemas.SALES),
+        retail.checked_table("products", schemas.PRODUCTS),
+        retail.checked_table("product_classes", schemas.CLASSES),
+        retail.checked_table("price_list", schemas.PRICE_LIST),
+    )
 
 
 def unlisted_product_sales(

@@ -24,10 +24,10 @@ class Warehouse:
         schema = schemas.ddl(schemas.TABLES[name])
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def checked_table(self, name: str) -> DataFrame:
-        """A table as it is stored, after checking it against its declared columns."""
+    def checked_table(self, name: str, required: schemas.Columns) -> DataFrame:
+        """A table as it is stored, after checking that it has the required columns and types."""
         stored = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        schemas.require_columns(stored, schemas.TABLES[name], name)
+        schemas.require_columns(stored, required, name)
         return stored
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session and the warehouses that the tests share."""
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 
@@ -10,16 +11,19 @@ from tests import warehouses
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = (
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
     )
+    # Started elsewhere, Python workers can't import this package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
