@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import no_ids
 from basketweave.functions.money import LIST_AMOUNT
 from basketweave.operators.baskets import BASKET_KEY, sales_baskets
-from basketweave.runtime.scratch import cached
 from basketweave.sources.table_store import Commit, Table, TableStore
 
 _CONTENTS = {"line_count": "bigint", "items": "array<bigint>", "margin": LIST_AMOUNT}
@@ -26,17 +25,15 @@ def add_sales(commit: Commit, sales: DataFrame, catalog: DataFrame) -> DataFrame
     Returns:
         The changed baskets, each with its earlier contents, if any, in the struct ``before``.
     """
-    with cached(sales_baskets(sales, catalog)) as arrived:
-        stored = commit.store.lookup(BASKETS, arrived.select(BASKET_KEY))
-        before = stored.select(*BASKET_KEY, F.struct(*_CONTENTS).alias("before"))
-        merged = arrived.join(before, BASKET_KEY, "left").withColumns(
-            {
-                "line_count": F.col("line_count") + F.zeroifnull("before.line_count"),
-                "items": F.sort_array(F.array_union("items", F.coalesce("before.items", no_ids()))),
-                "margin": F.col("margin") + F.zeroifnull("before.margin"),
-            }
-        )
-        return commit.upsert(BASKETS, merged)
+    stored = commit.store.lookup(BASKETS, sales.select(BASKET_KEY).distinct())
+    before = stored.select(*BASKET_KEY, F.struct(*_CONTENTS).alias("before"))
+    combined = {
+        "line_count": F.col("line_count") + F.zeroifnull("before.line_count"),
+        "items": F.sort_array(F.array_union("items", F.coalesce("before.items", no_ids()))),
+        "margin": F.col("margin") + F.zeroifnull("before.margin"),
+    }
+    arrived = sales_baskets(sales, catalog)
+    return commit.upsert(BASKETS, arrived.join(before, BASKET_KEY, "left").withColumns(combined))
 
 
 def signed_baskets(changes: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def _unseen_lines(store: TableStore, feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(POSITION).join(reduce(DataFrame.union, loaded), POSITION, "anti")
 
 
+def _append(commit: Commit, table: Table, lines: DataFrame) -> DataFrame:
+    # Without rebalancing, a few lines would leave one tiny file per shuffle partition.
+    return commit.upsert(table, lines.select(*table.columns).hint("rebalance"))
+
+
 def add_feed(commit: Commit, feed: DataFrame) -> DataFrame:
     """Store the feed lines that aren't loaded yet, and return the new valid sales among them."""
     with cached(parse_feed(_unseen_lines(commit.store, feed))) as lines:
@@ -61,9 +66,9 @@ def add_feed(commit: Commit, feed: DataFrame) -> DataFrame:
             money.total(money.till_revenue(), money.TILL_AMOUNT).alias("revenue"),
         )
         commit.accumulate(FILES, totals)
-        commit.upsert(QUARANTINE, lines.where(is_rejected()).select(*QUARANTINE.columns))
-        commit.upsert(SKIPPED, lines.where(is_skipped()).select(*SKIPPED.columns))
-        return commit.upsert(SALES, lines.where(is_accepted()).select(*SALES.columns))
+        _append(commit, QUARANTINE, lines.where(is_rejected()))
+        _append(commit, SKIPPED, lines.where(is_skipped()))
+        return _append(commit, SALES, lines.where(is_accepted()))
 
 
 def load_feed(store: TableStore, feed: DataFrame) -> None:

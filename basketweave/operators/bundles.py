@@ -19,7 +19,8 @@ from basketweave.settings import BundleSettings
 def match_bundles(baskets: DataFrame, bundles: DataFrame, by: str, scope: str = "all") -> DataFrame:
     """One row per basket and bundle that it holds entirely; the basket's set is ``basket_items``.
 
-    A basket meets only the bundles whose first category it has, which makes this an equi-join.
+    A basket meets only the bundles whose ``anchor`` category it has, which makes this an
+    equi-join. That is the first category, unless ``bundles`` has a column that names a rarer one.
 
     Args:
         scope: Match the bundles of ``"all"`` segments, or those of the basket's ``"own"``.
@@ -30,11 +31,10 @@ def match_bundles(baskets: DataFrame, bundles: DataFrame, by: str, scope: str =
         .withColumnRenamed("items", "basket_items")
         .withColumn("anchor", F.explode("basket_items"))
     )
-    return (
-        lookup_join(probes, bundles.withColumn("anchor", F.col("items")[0]), keys)
-        .where(holds_all("basket_items", "items"))
-        .drop("anchor")
-    )
+    if "anchor" not in bundles.columns:
+        bundles = bundles.withColumn("anchor", F.col("items")[0])
+    candidates = lookup_join(probes, bundles, keys)
+    return candidates.where(holds_all("basket_items", "items")).drop("anchor")
 
 
 def rank_bundles(candidates: DataFrame, by: str, top_k: int) -> DataFrame:
@@ -181,9 +181,9 @@ def approx_pair_reach(
     baskets: DataFrame, by: str, min_support: float = 0.02, relative_error: float = 0.017
 ) -> DataFrame:
     """Each frequent pair's exact freq, and a HyperLogLog estimate of its distinct customers."""
-    pairs = counting.frequent_pairs(baskets, by, min_support).select(by, "items", "freq")
+    pairs = counting.frequent_pairs(baskets, by, min_support).select(by, "items", "freq", "anchor")
     return (
         match_bundles(baskets, materialize(pairs, "pairs"), by, scope="own")
-        .groupBy(pairs.columns)
+        .groupBy(by, "items", "freq")
         .agg(F.approx_count_distinct("customer_id", relative_error).alias("customer_estimate"))
     )

@@ -1,5 +1,7 @@
 """From bundles to action: whom to address, with which offer and which products."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.operators.vectors import dot_join, tanimoto_join, unpack_vectors
 from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import local_table
+from basketweave.runtime.sizing import collect_model, local_table
 
 _PLAN_COLUMNS = (
     "round_no int, items array<bigint>, new_baskets bigint,"
@@ -93,11 +95,13 @@ def lead_products(
     )
 
 
-def _pair_totals(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _pair_totals(baskets: DataFrame, pairs: DataFrame) -> tuple[Counter, Counter]:
+    """The number and the exact margin of the baskets that hold each pair."""
+    totals = match_bundles(baskets, pairs, EVERYONE).groupBy("items")
+    rows = collect_model(totals.agg(F.count("*"), money.total("margin")), "the candidate table")
     return (
-        match_bundles(baskets, pairs, EVERYONE)
-        .groupBy("items")
-        .agg(F.count("*").alias("baskets"), money.total("margin").alias("margin"))
+        Counter({tuple(items): count for items, count, _ in rows}),
+        Counter({tuple(items): margin for items, _, margin in rows}),
     )
 
 
@@ -109,23 +113,19 @@ def coverage_plan(
     All baskets are matched with the candidates once. After a pick, only the baskets that it
     covers are matched again, to take them out of the other candidates' totals.
     """
-    frequent = frequent_pairs(as_one_segment(baskets), EVERYONE, min_support).select("items")
-    pairs = materialize(frequent.join(excluded_pairs, "items", "anti"), "pairs")
-    uncovered, totals = baskets, _pair_totals(baskets, pairs)
-    plan, covered_margin = [], 0
-    for pick in range(1, picks + 1):
-        totals = materialize(totals, "pair-totals")
-        best = totals.where(F.col("margin") > 0).orderBy(F.desc("margin"), "items").first()
-        if best is None:
-            break
-        covered_margin += best.margin
-        plan.append((pick, best["items"], best.baskets, best.margin, covered_margin))
-        first, second = (F.array_contains("items", item) for item in best["items"])
-        lost = _pair_totals(uncovered.where(first & second), pairs)
-        uncovered = uncovered.where(~(first & second))
-        totals = (
-            totals.union(lost.select("items", -F.col("baskets"), -F.col("margin")))
-            .groupBy("items")
-            .agg(F.sum("baskets").alias("baskets"), money.total("margin").alias("margin"))
-        )
+    frequent = frequent_pairs(as_one_segment(baskets), EVERYONE, min_support)
+    allowed = frequent.join(excluded_pairs, "items", "anti").select("items", "anchor")
+    pairs = materialize(allowed, "pairs")
+    holders, margins = _pair_totals(baskets, pairs)
+    uncovered, plan, covered_margin = baskets, [], 0
+    while len(plan) < picks and any(margin > 0 for margin in margins.values()):
+        best = min(margins, key=lambda pair: (-margins[pair], pair))
+        covered_margin += margins[best]
+        plan.append((len(plan) + 1, best, holders[best], margins[best], covered_margin))
+        if len(plan) < picks:
+            is_covered = F.array_contains("items", best[0]) & F.array_contains("items", best[1])
+            lost_holders, lost_margins = _pair_totals(uncovered.where(is_covered), pairs)
+            holders.subtract(lost_holders)
+            margins.subtract(lost_margins)
+            uncovered = uncovered.where(~is_covered)
     return local_table(baskets.sparkSession, plan, _PLAN_COLUMNS)

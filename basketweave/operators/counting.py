@@ -98,7 +98,7 @@ def pair_counts(baskets: DataFrame, by: str, tolerance: float = 0.0) -> DataFram
 def pair_statistics(counts: DataFrame, by: str, min_support: float = 0.0) -> DataFrame:
     """The true pairs of ``pair_counts`` that reach ``min_support`` in their segment.
 
-    Each comes with its items, their own counts freq_a and freq_b, and the basket_count.
+    Each has its items, their counts freq_a and freq_b, the rarer one as anchor, and basket_count.
     """
 
     def largest(*keys: str) -> Column:
@@ -111,6 +111,7 @@ def pair_statistics(counts: DataFrame, by: str, min_support: float = 0.0) -> Dat
         .withColumns({"freq_a": largest("item_a"), "freq_b": largest("item_b")})
         .where(F.col("item_a") < F.col("item_b"))
         .withColumn("items", F.array("item_a", "item_b"))
+        .withColumn("anchor", F.expr("if(freq_a <= freq_b, item_a, item_b)"))
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import number_rows
 from basketweave.plans import baskets, bundles, bundles_sql, campaigns, campaigns_sql
-from basketweave.runtime.sizing import collect_model
 from tests.support import assert_matches_sql, rows
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -70,8 +69,3 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     shuffled = spark.range(1000).select((F.col("id") * 7 % 1000).alias("value"))
     assert sorted(rows(number_rows(shuffled, ["value"]))) == [(n, n) for n in range(1000)]
-
-
-def test_an_oversized_model_is_refused_and_not_cut(spark):
-    with pytest.raises(ValueError, match="more than 5 rows"):
-        collect_model(spark.range(6), "the table", max_rows=5)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from basketweave.operators import partners
-from basketweave.operators.partners import TaskBounds
+from basketweave.operators.partner_search import TaskBounds
 from basketweave.plans import similarity_sql
 from basketweave.sources.tables import Warehouse
 from tests import warehouses

@@ -43,6 +43,26 @@ def test_centroids_equal_exact_arithmetic(spark, profiles, normalize, passes):
     assert_rows(segmentation.centroid_rows(spark, found.centroids), entries(expected))
 
 
+def test_a_fit_that_swings_for_ever_runs_exactly_the_given_passes(spark):
+    quarters = [(1, 1, 1), (1, 2, 1), (2, 1, 4)]
+    swinging = [{item: Fraction(n, 4) for item, n in enumerate(row)} for row in quarters]
+    history = [{0: {0: 1}, 1: {1: 1}}]
+    for _ in range(9):
+        history.append(brute_force.clustering_pass(swinging, history[-1], "max"))
+    assert history[7] == history[9] != history[8]
+    for passes in (8, 9):
+        found = fit(spark, swinging, history[0], passes)
+        assert (found.passes, found.settled) == (passes, False)
+        assert_rows(segmentation.centroid_rows(spark, found.centroids), entries(history[passes]))
+
+
+def test_a_fit_survives_the_loss_of_its_cached_vectors(spark, profiles):
+    table = packed_table(spark, dict(enumerate(profiles)), "id")
+    start = Fit(Matrix.from_entries(entries(SEEDS)))
+    (found,) = segmentation.fit_centroids(table, [start], 25, lambda _: spark.catalog.clearCache())
+    assert found.centroids.entries() == fit(spark, profiles, SEEDS, 25).centroids.entries()
+
+
 def test_partial_sums_merged_by_spark_give_the_same_fit(spark, profiles, configure, monkeypatch):
     expected = fit(spark, profiles, SEEDS, 25)
     monkeypatch.setattr(segmentation, "MAX_FETCHED_PARTITIONS", 0)
