@@ -43,7 +43,8 @@ def read_csv(
         free_text: Whether quoted values may span lines. Without it, Spark can split one large
             file among many tasks.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=free_text, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    raw = reader.csv(path, multiLine=free_text)
     headings = {heading.strip().lower(): heading for heading in raw.columns}
     missing = [name for name in columns if name not in headings]
     if missing:

@@ -52,6 +52,12 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path, text):
         csv_files.read_retail_csv(spark, path, "products").collect()
 
 
+def test_a_cut_line_fails_the_read(spark, tmp_path):
+    path = csv_file(tmp_path, "product_id,product_class_id\n1,2\n3\n")
+    with pytest.raises(Exception, match="Malformed"):
+        csv_files.read_retail_csv(spark, path, "products").collect()
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     with pytest.raises(schemas.SchemaError, match="lacks product_class_id"):
         csv_files.read_retail_csv(spark, csv_file(tmp_path, "product_id\n1\n"), "products")
@@ -61,7 +67,7 @@ def test_a_mistyped_table_is_described(spark, tmp_path):
     spark.sql("SELECT '1' AS product_id").write.parquet(f"{tmp_path}/products.parquet")
     message = "products: product_id is string, expected bigint; product_class_id is missing"
     with pytest.raises(schemas.SchemaError, match=message):
-        Warehouse(spark, str(tmp_path)).checked_table("products")
+        Warehouse(spark, str(tmp_path)).checked_table("products", schemas.PRODUCTS)
 
 
 def test_feed_lines_get_the_first_status_that_applies(spark, odd):
