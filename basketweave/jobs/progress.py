@@ -18,7 +18,7 @@ def _files_digest(spark: SparkSession, paths: list[str]) -> int | None:
 
 
 class Progress:
-    """Runs a job's stages in order, skipping those that an identical earlier run has finished.
+    """Runs a job's stages in order, skipping those that an earlier run has finished.
 
     A stage is recorded only after all its outputs are written, and is struck from the record,
     with all later ones, before they are touched again. So half-written output is never reused.
@@ -26,33 +26,33 @@ class Progress:
     Args:
         output: The job's output folder.
         inputs: The files that the job reads. A change in them starts the job afresh.
-        settings: Anything else that the outputs depend on.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, inputs: list[str], *settings: object
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, inputs: list[str]) -> None:
         self._spark = spark
         self._journal = f"{output}/_progress"
-        self._run = repr((_files_digest(spark, inputs), *settings))
+        self._inputs = str(_files_digest(spark, inputs))
         latest = next(files.read_entries(spark, self._journal), {})
-        self._reusable: list[str] = latest["finished"] if latest.get("run") == self._run else []
+        self._reusable = latest["finished"] if latest.get("inputs") == self._inputs else []
         self._finished: list[str] = []
 
-    def stage(self, name: str, outputs: list[str], write: Callable[..., object]) -> None:
-        """Call ``write`` with the output folders, unless they are on record and complete."""
+    def stage(
+        self, name: str, outputs: list[str], write: Callable[..., object], settings: object = None
+    ) -> None:
+        """Call ``write`` with the output folders, unless they are complete for these settings."""
+        entry = f"{name}: {settings}"
         complete = (files.exists(self._spark, f"{folder}/_SUCCESS") for folder in outputs)
-        if name in self._reusable and all(complete):
+        if entry in self._reusable and all(complete):
             logger.info("reusing stage %s", name)
-            self._finished.append(name)
+            self._finished.append(entry)
             return
         logger.info("running stage %s", name)
         self._reusable = []
         self._record()
         write(*outputs)
-        self._finished.append(name)
+        self._finished.append(entry)
         self._record()
 
     def _record(self) -> None:
-        entry = {"run": self._run, "finished": self._finished}
+        entry = {"inputs": self._inputs, "finished": self._finished}
         files.append_entry(self._spark, self._journal, entry)

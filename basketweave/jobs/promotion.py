@@ -11,7 +11,11 @@ from basketweave.jobs.catalog import RawFiles, run_catalog_job
 from basketweave.jobs.progress import Progress
 from basketweave.jobs.segments import fit_segment_model
 from basketweave.operators.baskets import category_baskets, require_listed, screen_lines
-from basketweave.operators.valuation import bundle_report, value_segments
+from basketweave.operators.valuation import (
+    bundle_report,
+    require_one_row_per_customer,
+    value_segments,
+)
 from basketweave.runtime.scratch import materialize
 from basketweave.runtime.sizing import fits_broadcast
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
@@ -55,6 +59,7 @@ def run_valuation_job(
     settings: BundleSettings = BundleSettings(),
 ) -> DataFrame:
     """Write and return the bundle report for any table of customer_id and a segment in ``by``."""
+    require_one_row_per_customer(segments)
     values = value_segments(baskets, segments, by, settings)
     report = materialize(bundle_report(values, dictionary, by), "report")
     csv_files.write_csv(report, report_path, [by, "rank"])
@@ -72,7 +77,8 @@ def run_promotion_job(
     """Segment customers, find each segment's strongest bundles and value them by gross margin.
 
     Writes ``set_aside``, ``baskets``, ``model``, ``segments`` and the CSV ``report`` under
-    ``output``. After a stop, the same call goes on from the last finished stage or pass.
+    ``output``. After a stop, the same call goes on from the last finished stage or pass, and a
+    call with other settings redoes only the stages that they affect.
 
     Args:
         strict: Fail on a product that the catalog lacks, instead of setting its lines aside.
@@ -106,15 +112,11 @@ def run_promotion_job(
         baskets, segments = stored("baskets"), stored("segments")
         run_valuation_job(baskets, segments, "segment_id", dictionary, path, bundle_settings)
 
-    stages = {
-        "set_aside": write_set_aside,
-        "baskets": write_baskets,
-        "segments": write_segments,
-        "report": write_report,
-    }
-    progress = Progress(spark, output, list(inputs), segment_settings, bundle_settings)
-    for name, write in stages.items():
-        progress.stage(name, [f"{output}/{name}"], write)
+    progress = Progress(spark, output, list(inputs))
+    progress.stage("set_aside", [f"{output}/set_aside"], write_set_aside)
+    progress.stage("baskets", [f"{output}/baskets"], write_baskets)
+    progress.stage("segments", [f"{output}/segments"], write_segments, segment_settings)
+    progress.stage("report", [f"{output}/report"], write_report, bundle_settings)
 
     set_aside = dict(stored("set_aside").groupBy("reason").agg(F.count("*")).collect())
     logger.info("lines set aside: %s", set_aside)
@@ -137,9 +139,10 @@ def run_both_jobs(
     """
     prepared = f"{output}/prepared"
     inputs = PromotionFiles(raw.sales, f"{prepared}/catalog", f"{prepared}/dictionary")
-    Progress(spark, prepared, list(raw), catalog_settings).stage(
+    Progress(spark, prepared, list(raw)).stage(
         "catalog",
         [inputs.catalog, inputs.dictionary],
         lambda *paths: run_catalog_job(spark, raw, *paths, catalog_settings),
+        catalog_settings,
     )
     return run_promotion_job(spark, inputs, output, segment_settings, bundle_settings)

@@ -104,6 +104,7 @@ def top_bundles(
         pairs = pairs.join(excluded_pairs, "items", "anti")
     ranked = materialize(rank_pairs(pairs, by, settings.top_k), "bundles")
     size = 3
+    # A set and its subsets of two or more take up 2**size - size - 1 places in the ranking.
     while 2**size - size - 1 <= settings.top_k:
         counted = (
             match_bundles(baskets, _grown_candidates(ranked, by, size), by, scope="own")

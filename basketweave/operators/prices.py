@@ -23,14 +23,17 @@ def unit_economics(sales: DataFrame) -> DataFrame:
 
 
 def _with_middle_flags(histogram: DataFrame) -> DataFrame:
-    """Mark the rows that hold the lower and the upper of a series' two middle values."""
+    """Mark the rows that hold the lower and the upper of a series' two middle values.
+
+    ``surplus`` is how many more values lie up to a row's end than after it. It turns from negative
+    to positive at the middle.
+    """
     ascending = Window.partitionBy(_SERIES).orderBy("value")
     weight = F.when(F.col("value").isNotNull(), F.col("lines")).otherwise(0)
     through = F.sum(weight).over(ascending.rowsBetween(Window.unboundedPreceding, 0))
     count = F.sum(weight).over(
         ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    # Twice the number of values up to a row's start and end, relative to the middle.
     start, end = F.col("surplus") - 2 * weight, F.col("surplus")
     return histogram.withColumn("surplus", 2 * through - count).withColumns(
         {"is_lower": (start < 0) & (end >= 0), "is_upper": (start <= 0) & (end > 0)}

@@ -94,6 +94,13 @@ def bundle_report(values: DataFrame, dictionary: DataFrame, by: str) -> DataFram
     return named.select(by, "rank", format_ids("items"), *columns).orderBy(by, "rank")
 
 
+def require_one_row_per_customer(segments: DataFrame) -> None:
+    """Refuse a segment table that repeats a customer, whose baskets would then count twice."""
+    counts = segments.dropna(subset="customer_id").groupBy("customer_id").count()
+    if repeated := counts.where(F.col("count") > 1).first():
+        raise ValueError(f"customer {repeated.customer_id} has several rows in the segment table")
+
+
 def value_segments(
     baskets: DataFrame, segments: DataFrame, by: str, settings: BundleSettings = BundleSettings()
 ) -> DataFrame:

@@ -35,6 +35,13 @@ def store(spark, tmp_path):
     return TableStore(spark, f"{tmp_path}/store")
 
 
+@pytest.fixture(scope="module")
+def undisturbed_report(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("undisturbed")
+    raw = corner_shop.write(folder, STRAY_SALES)
+    return promotion.run_both_jobs(spark, raw, f"{folder}/out", *SETTINGS).report
+
+
 def part_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
@@ -59,7 +66,9 @@ def test_command_line_runs_the_two_jobs_in_turn(spark, tmp_path):
     header = "segment_id,rank,items,category_names,freq,all_confidence,gross_margin"
     cli.main([*command, *options(segments=1, top_k=1)])
     assert csv_lines(tmp_path / "out/report") == [header, "0,1,0-3,Beer|Chips,4,1.0,19.2"]
+    segment_files = part_files(tmp_path / "out/segments")
     cli.main([*command, *options(segments=1, min_support=1)])
+    assert part_files(tmp_path / "out/segments") == segment_files
     assert csv_lines(tmp_path / "out/report") == [header]
 
 
@@ -99,9 +108,8 @@ def test_an_input_is_never_taken_as_an_output(spark, tmp_path):
         catalog.run_catalog_job(spark, raw, raw.sales, f"{tmp_path}/dictionary")
 
 
-def test_a_stopped_run_reuses_finished_stages_and_notices_new_input(spark, tmp_path):
+def test_a_stopped_run_is_resumed_until_its_input_changes(spark, tmp_path, undisturbed_report):
     raw, output = corner_shop.write(tmp_path, STRAY_SALES), tmp_path / "out"
-    expected = promotion.run_both_jobs(spark, raw, f"{tmp_path}/undisturbed", *SETTINGS)
     with stopping(promotion, "run_valuation_job"):
         promotion.run_both_jobs(spark, raw, str(output), *SETTINGS)
     finished = part_files(output)
@@ -109,7 +117,7 @@ def test_a_stopped_run_reuses_finished_stages_and_notices_new_input(spark, tmp_p
     (output / "report/part-00000.csv").write_text("segment_id,ra")
 
     resumed = promotion.run_both_jobs(spark, raw, str(output), *SETTINGS)
-    assert_rows(resumed.report, rows(expected.report))
+    assert_rows(resumed.report, rows(undisturbed_report))
     assert resumed.set_aside == {"no_customer": 1, "unlisted_product": 2}
     assert finished < part_files(output)
 
@@ -118,12 +126,11 @@ def test_a_stopped_run_reuses_finished_stages_and_notices_new_input(spark, tmp_p
     assert not finished & part_files(output)
 
 
-def test_ids_from_zero_change_only_the_items(spark, tmp_path):
-    raw = corner_shop.write(tmp_path)
-    usual = promotion.run_both_jobs(spark, raw, f"{tmp_path}/1", *SETTINGS).report
+def test_ids_from_zero_change_only_the_items(spark, tmp_path, undisturbed_report):
+    raw = corner_shop.write(tmp_path, STRAY_SALES)
     settings = CatalogSettings(depth=1, zero_index=True), *SETTINGS[1:]
-    from_zero = promotion.run_both_jobs(spark, raw, f"{tmp_path}/0", *settings).report
-    assert_rows(from_zero.drop("items"), rows(usual.drop("items")))
+    from_zero = promotion.run_both_jobs(spark, raw, f"{tmp_path}/out", *settings).report
+    assert_rows(from_zero.drop("items"), rows(undisturbed_report.drop("items")))
     assert ("0-3", "Beer|Chips") in rows(from_zero, "items", "category_names")
 
 
@@ -136,6 +143,13 @@ def test_strict_run_names_an_unlisted_product_and_writes_nothing(spark, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+def test_a_segment_table_that_repeats_a_customer_is_refused(spark, retail, tmp_path):
+    regions = spark.sql("FROM VALUES (7, 'north'), (7, 'south') AS t(customer_id, region)")
+    dictionary = retail.table("category_list")
+    with pytest.raises(ValueError, match="customer 7 has several rows"):
+        promotion.run_valuation_job(retail.baskets(), regions, "region", dictionary, str(tmp_path))
+
+
 def test_quarantined_and_passed_lines_are_all_the_sales(spark, retail, tmp_path):
     sales, listed, products = retail.table("sales_fact"), retail.catalog(), retail.table("products")
     quarantine_unlisted(sales, listed, products, str(tmp_path))
