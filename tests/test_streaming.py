@@ -93,6 +93,17 @@ def test_monthly_pairs(replay, store, retail, odd):
     assert_matches_sql(pairs, odd, streams_sql.STREAM_MONTHLY_TOP_PAIRS)
 
 
+def test_a_stream_with_an_interval_keeps_running(store, retail, odd):
+    update = sales.basket_update(retail.catalog())
+    query = start_stream(retail.stream("sales_fact"), store.root, update, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(with_text_items(store.read(BASKETS)), odd, streams_sql.STREAM_BASKET_MARGINS)
+
+
 def test_a_redelivered_batch_is_skipped_and_a_foreign_one_refused(store, retail, odd):
     update, lines = sales.basket_update(retail.catalog()), retail.table("sales_fact")
     apply_batch(store.root, update, lines, 0)
