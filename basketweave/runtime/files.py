@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -63,10 +64,25 @@ def _entry_names(spark: SparkSession, journal: str) -> list[str]:
     return [name for name in list_names(spark, journal) if name.endswith(".json")]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def _make_new_folder(spark: SparkSession, path: str) -> tuple[Any, Any]:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    return file_system, location
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    file_system, location = _make_new_folder(spark, path)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a new folder that is removed again when the block ends."""
+    file_system, location = _make_new_folder(spark, path)
+    try:
+        yield
+    finally:
+        file_system.delete(location, True)

@@ -1,15 +1,25 @@
 """Intermediate tables, kept where the loss of an executor cannot take them away."""
 
 import tempfile
-from collections.abc import Iterator
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.runtime import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_open_scopes: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+_scopes_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,19 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketweave-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path in this application's own part of the shared folder."""
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
         folder = f"{parent}/basketweave-{uuid4().hex}"
         files.make_temporary_folder(spark, folder)
         _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{name}-{uuid4().hex}"
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path in the shared folder. It lasts until its scope, or else the application, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex}"
 
 
 def materialize(table: DataFrame, name: str) -> DataFrame:
@@ -41,10 +54,53 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, lets every later pass read only the columns it needs, and gives the
     planner a measured size where it would otherwise have a guess.
     """
-    spark = table.sparkSession
-    path = scratch_path(spark, name)
+    return _stored(table, scratch_path(table.sparkSession, name))
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release a block's scratch tables when it ends, and its shuffle files after each step."""
+    folder = f"{_application_folder(spark)}/scope-{uuid4().hex}"
+    with files.temporary_folder(spark, folder), _prompt_shuffle_cleanup(spark):
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so the last scope to end is the one that restores it."""
+    with _scopes_lock:
+        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _open_scopes[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _scopes_lock:
+            _open_scopes[spark] -= 1
+            if not _open_scopes[spark]:
+                del _open_scopes[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator, whose first argument is a table, in a scope, and store its result outside."""
+
+    @wraps(operator)
+    def scoped(table: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        path = scratch_path(table.sparkSession, operator.__name__.strip("_"))
+        with scratch_scope(table.sparkSession):
+            return _stored(operator(table, *args, **kwargs), path)
+
+    return scoped
 
 
 @contextmanager
