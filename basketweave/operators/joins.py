@@ -13,19 +13,29 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join facts, of which any share may have the same key, to a dimension.
 
-    A dimension within the session's broadcast threshold is broadcast. Otherwise both sides are
-    shuffled, with the facts of each hot key spread over several tasks that all get a copy of
-    the key's dimension rows.
+    A dimension within the session's broadcast threshold is broadcast. Any other goes through
+    ``salted_join``.
 
     Args:
         how: ``"inner"``, ``"left"``, ``"semi"`` or ``"anti"``.
     """
-    keys = [on] if isinstance(on, str) else on
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+        return facts.join(F.broadcast(dimension), on, how)
+    return salted_join(facts, dimension, on, how)
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup_join``, but always a merge join, for a dimension that grows with the facts.
+
+    The facts of each hot key are spread over several tasks that all get a copy of the key's
+    dimension rows.
+    """
+    keys = [on] if isinstance(on, str) else on
     hot = _hot_keys(facts, keys)
     if hot.isEmpty():
-        return facts.join(dimension, keys, how)
+        return facts.join(dimension.hint("merge"), keys, how)
     spread = F.coalesce("_spread", F.lit(1))
     # The partition number separates even equal rows, and is the same when a task is retried.
     salted = facts.join(F.broadcast(hot), keys, "left").withColumn(
@@ -34,7 +44,7 @@ def lookup_join(
     copies = dimension.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), spread - 1))
     )
-    return salted.join(copies, [*keys, "_salt"], how).drop("_spread", "_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_spread", "_salt")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
