@@ -134,11 +134,13 @@ def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     ids = np.where((ids >= 0) & (ids < len(vocabulary.surfaces)), ids, vocabulary.unknown_id)
     data, ends = bytes_of(vocabulary.surfaces.take(ids))
     offsets = lists.offsets.to_numpy()
-    texts = []
+    # A control id has no text, but the bytes on its two sides can't form one character.
+    controls, texts = ends[1:][np.diff(ends) == 0], []
     for start, stop in pairwise(ends[offsets - offsets[0]]):
         if start < stop and vocabulary.opens_word[ids[ends.searchsorted(start, "right") - 1]]:
             start += len(vocabulary.prefix)
-        texts.append(_as_text(data[start:stop].tobytes()))
+        cuts = [start, *controls[slice(*controls.searchsorted([start, stop]))], stop]
+        texts.append("".join(_as_text(data[a:b].tobytes()) for a, b in pairwise(cuts)))
     return pa.array(texts, pa.string())
 
 
