@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketweave.llm.frames import bind, text_or_empty, texts_of
 from basketweave.llm.line_index import LineIndex
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import lookup_join, salted_join
 from basketweave.runtime.scratch import keeps_only_result, materialize, scratch_path
 
 # Rows that share an id but not their text are told apart by a hash of the text.
@@ -66,17 +66,17 @@ def _cleaned(
     docs: DataFrame, min_chars: int, min_documents: int, batches: int, fanout: int
 ) -> DataFrame:
     doomed = _doomed_lines(docs, min_chars, min_documents, batches, fanout)
-    rows = docs.select(
-        "doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), F.struct("*").alias("row")
-    )
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     text, dropped = F.col("row.text"), F.col("dropped")
+    whole = F.coalesce(text, F.lit(""))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
         return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
 
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return lookup_join(rows, doomed, _VERSION, "left").select(
+    lines = F.split(whole, "\n")
+    joined = salted_join(rows, doomed, "doc_id", "left")
+    return joined.withColumn("dropped", F.try_element_at("by_text", F.xxhash64(whole))).select(
         "row",
         "doc_id",
         F.size(lines).cast("bigint").alias("n_lines"),
@@ -89,7 +89,7 @@ def _cleaned(
 def _doomed_lines(
     docs: DataFrame, min_chars: int, min_documents: int, batches: int, fanout: int
 ) -> DataFrame:
-    """The numbers of the ``dropped`` lines of each text that loses any."""
+    """For each ``doc_id`` that loses lines, their numbers ``by_text`` hash."""
     spark = docs.sparkSession
     lines = materialize(hashed_lines(docs, min_chars), "lines")
     index = LineIndex(spark, scratch_path(spark, "line-index"), fanout)
@@ -101,8 +101,13 @@ def _doomed_lines(
     # The document that claimed a line is its only holder that isn't among the repeats.
     holders = repeats.groupBy("line_hash").agg((F.count_distinct("doc_id") + 1).alias("holders"))
     shared = materialize(holders.where(F.col("holders") >= min_documents), "shared-lines")
-    doomed = lookup_join(repeats, shared, "line_hash", "semi")
-    return doomed.groupBy(_VERSION).agg(F.collect_set("line_number").alias("dropped"))
+    return (
+        lookup_join(repeats, shared, "line_hash", "semi")
+        .groupBy(_VERSION)
+        .agg(F.collect_set("line_number").alias("numbers"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("text_hash", "numbers"))).alias("by_text"))
+    )
 
 
 def _descending_ranges(lines: DataFrame, count: int) -> list[Column]:
