@@ -1,10 +1,10 @@
-"""Token ids of texts that were cut into chunks which no token crosses."""
+"""Token ids of texts, by way of short chunks that no token crosses and that mostly repeat."""
 
-from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basketweave.llm.kernels.arrays import as_lists, bytes_of
 
@@ -12,10 +12,25 @@ _CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
 
 
+def cut_chunks(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut between all bytes a and b with ``may_cut[a, b]``, and the bounds of their chunks."""
+    data, bounds = bytes_of(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = may_cut.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks, np.searchsorted(cuts, bounds)
+
+
 class ChunkCache:
-    """Encodes each distinct chunk once, and remembers its ids within a fixed amount of memory."""
+    """Encodes each distinct chunk once, and remembers its ids within a fixed amount of memory.
+
+    Args:
+        encode: Gives the ids of each of some chunks, packed as 32-bit integers.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
         self._encode = encode
         self._known: dict[str, bytes] = {}
         self._bytes = 0
@@ -24,12 +39,14 @@ class ChunkCache:
         """Each text's ids, given all chunks and the bounds of each text's."""
         if self._bytes > _CACHE_BYTES:
             self._known, self._bytes = {}, 0
-        known, coded = self._known, chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in distinct if chunk not in known]
-        encoded = [array("i", ids).tobytes() for ids in self._encode(new)]
-        known.update(zip(new, encoded, strict=True))
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        is_new = packed.is_null()
+        new = distinct[is_new.to_numpy(zero_copy_only=False)].tolist()
+        encoded = list(self._encode(new))
+        self._known.update(zip(new, encoded, strict=True))
         self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        packed = pa.array([known[chunk] for chunk in distinct], pa.large_binary())
+        packed = pc.replace_with_mask(packed, is_new, pa.array(encoded, packed.type))
         data, ends = bytes_of(packed.take(coded.indices))
         return as_lists(data.view(np.int32), ends[bounds] // 4)

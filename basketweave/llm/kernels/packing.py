@@ -31,7 +31,7 @@ def cut_pieces(
     # Spark already runs one task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
-    cache = ChunkCache(lambda words: encode_all(tokenizer, words))
+    cache = ChunkCache(lambda words: [np.int32(ids).tobytes() for ids in encode_all(tokenizer, words)])
     for rows in slices(batches):
         if by_word:
             lists = cache.ids(*split_words(rows["text"]))

@@ -5,6 +5,7 @@ gives for their own text. So the encoder takes the longest token at each positio
 shorter ones while it is incompatible with the token before, and backs up when none is left.
 """
 
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from basketweave.llm.kernels.arrays import Batches, bytes_of, slices
-from basketweave.llm.kernels.chunks import ChunkCache
+from basketweave.llm.kernels.chunks import ChunkCache, cut_chunks
 
 SPACE_MARK = "▁"
 _CACHED_PAIRS = 1 << 18
@@ -100,26 +101,23 @@ class BacktrackingEncoder:
         return ids
 
 
-def _chunks(texts: pa.Array, prefix: str) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before every run of spaces, and the bounds of each text's chunks."""
-    plain = pc.replace_substring(texts, SPACE_MARK, " ")
-    prefixed = pc.binary_replace_slice(plain, 0, 0, prefix)
-    data, bounds = bytes_of(pc.if_else(pc.equal(plain, ""), plain, prefixed))
-    is_space = data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
+def _safe_cuts(vocabulary: Vocabulary) -> np.ndarray:
+    """The pairs of bytes between two characters that stand side by side in no piece."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    for pair in {pair for piece in vocabulary.scores for pair in pairwise(piece.encode())}:
+        may_cut[pair] = False
+    return may_cut
 
 
 def encode_rows(batches: Batches, vocabulary: Vocabulary, decoded: bool) -> Batches:
     """The ``ids`` of every text, and if asked the ``text`` that they decode to."""
-    encoder = BacktrackingEncoder(vocabulary)
-    cache = ChunkCache(lambda chunks: map(encoder.encode, chunks))
+    encoder, may_cut = BacktrackingEncoder(vocabulary), _safe_cuts(vocabulary)
+    cache = ChunkCache(lambda chunks: (array("i", encoder.encode(one)).tobytes() for one in chunks))
     for rows in slices(batches):
-        ids = cache.ids(*_chunks(rows["text"], vocabulary.prefix))
+        plain = pc.replace_substring(rows["text"], SPACE_MARK, " ")
+        prefixed = pc.binary_replace_slice(plain, 0, 0, vocabulary.prefix)
+        ids = cache.ids(*cut_chunks(pc.if_else(pc.equal(plain, ""), plain, prefixed), may_cut))
         encoded = pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
         yield encoded.append_column("text", _decode(ids, vocabulary)) if decoded else encoded
 

@@ -20,8 +20,7 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     """Read a model file. Executors get the vocabulary with their tasks and needn't see the file.
 
     Raises:
-        ValueError: Unless the model merges pairs, falls back to bytes, leaves text unnormalized and
-            has no piece that runs from one word into the next.
+        ValueError: Unless the model merges pairs, falls back to bytes and leaves text unnormalized.
     """
     model = SentencePieceProcessor(model_file=model_path)
     names = [model.id_to_piece(number).replace(SPACE_MARK, " ") for number in range(len(model))]
@@ -45,7 +44,7 @@ def load_vocabulary(model_path: str) -> Vocabulary:
         prefix=" " if model.normalize("a").startswith(SPACE_MARK) else "",
     )
     probed = pieces.BacktrackingEncoder(vocabulary).encode(vocabulary.prefix + _PROBE)
-    if probed != model.encode(_PROBE) or any(" " in name.lstrip(" ") for name in ids):
+    if probed != model.encode(_PROBE):
         raise ValueError(f"{model_path} isn't a plain merge-type model with byte fallback")
     return vocabulary
 
