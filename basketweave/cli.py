@@ -29,6 +29,7 @@ def _add_catalog_options(parser: argparse.ArgumentParser) -> None:
     add("--threshold", type=int, help="remove subcategories with this many sales lines or more")
     add("--skip-filtered", action="store_true", help="blank products that have a removed label")
     add("--wholesale-share", type=float, help="purchase price as a share of unit cost")
+    add("--line-breaks", action="store_true", help="quoted product values may span lines")
 
 
 def _add_promotion_options(parser: argparse.ArgumentParser) -> None:

@@ -6,34 +6,66 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import no_ids
 from basketweave.functions.money import LIST_AMOUNT
 from basketweave.operators.baskets import BASKET_KEY, sales_baskets
+from basketweave.runtime.scratch import materialize
 from basketweave.sources.table_store import Commit, Table, TableStore
 
-_CONTENTS = {"line_count": "bigint", "items": "array<bigint>", "margin": LIST_AMOUNT}
+_CONTENTS = {
+    "line_count": "bigint",
+    "items": "array<bigint>",
+    "margin": LIST_AMOUNT,
+    # The lines that arrived after the table was built.
+    "added_lines": "bigint",
+}
 
-BASKETS = Table("baskets", {**dict.fromkeys(BASKET_KEY, "bigint"), **_CONTENTS}, tuple(BASKET_KEY))
+BASKETS = Table(
+    "baskets",
+    {**dict.fromkeys(BASKET_KEY, "bigint"), **_CONTENTS},
+    tuple(BASKET_KEY),
+    partition_by="time_id",
+)
+
+
+def replace_baskets(commit: Commit, baskets: DataFrame) -> None:
+    """Start the basket table afresh from some ``category_baskets``."""
+    commit.replace(BASKETS, baskets.withColumn("added_lines", F.lit(0)))
 
 
 def store_baskets(store: TableStore, sales: DataFrame, catalog: DataFrame) -> None:
     """Build the basket table from a sales history."""
     with store.commit() as commit:
-        commit.replace(BASKETS, sales_baskets(sales, catalog))
+        replace_baskets(commit, sales_baskets(sales, catalog))
 
 
 def add_sales(commit: Commit, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add new sales lines to their baskets, opening those that aren't stored yet.
 
+    The lines are read once, and of the stored baskets only the days that they fall on.
+
     Returns:
-        The changed baskets, each with its earlier contents, if any, in the struct ``before``.
+        For the rest of the commit: the changed baskets, each with its earlier contents, if any, in
+        the struct ``before``.
     """
-    stored = commit.store.lookup(BASKETS, sales.select(BASKET_KEY).distinct())
+    arrived = materialize(sales_baskets(sales, catalog), "arrived-baskets")
+    is_filled = commit.pending.has(BASKETS)
+    stored = commit.pending.lookup(BASKETS, arrived.select(BASKET_KEY))
     before = stored.select(*BASKET_KEY, F.struct(*_CONTENTS).alias("before"))
     combined = {
         "line_count": F.col("line_count") + F.zeroifnull("before.line_count"),
         "items": F.sort_array(F.array_union("items", F.coalesce("before.items", no_ids()))),
         "margin": F.col("margin") + F.zeroifnull("before.margin"),
+        "added_lines": F.col("line_count") + F.zeroifnull("before.added_lines"),
     }
-    arrived = sales_baskets(sales, catalog)
-    return commit.upsert(BASKETS, arrived.join(before, BASKET_KEY, "left").withColumns(combined))
+    changes = arrived.join(before, BASKET_KEY, "left").withColumns(combined)
+    changes = materialize(changes, "changed-baskets") if is_filled else changes
+    commit.upsert(BASKETS, changes)
+    return changes
+
+
+def merged_baskets(store: TableStore) -> DataFrame:
+    """The stored baskets with their ``action``: kept, updated or inserted by the added lines."""
+    added = F.col("added_lines")
+    action = F.when(added == 0, "kept").when(added < F.col("line_count"), "updated")
+    return store.read(BASKETS).withColumn("action", action.otherwise("inserted")).drop(added)
 
 
 def signed_baskets(changes: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from basketweave.functions.itemsets import format_ids
 from basketweave.functions.money import unit_margin
 from basketweave.operators import catalog, taxonomy
 from basketweave.operators.prices import product_costs
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import materialize, scratch_scope, settle
 from basketweave.settings import CatalogSettings
 from basketweave.sources import csv_files, schemas
 from basketweave.sources.table_store import Commit, Table, TableStore
 from basketweave.sources.tables import require_replaceable
 
-PRICE_LIST = Table("price_list", schemas.PRICE_LIST, key=("product_id",))
+PRICE_LIST = Table("price_list", schemas.PRICE_LIST, key=("product_id",), bucket_by="product_id")
 DICTIONARY = Table("dictionary", schemas.DICTIONARY, key=("category_id",))
 
 
@@ -33,17 +33,23 @@ def run_catalog_job(
     dictionary_path: str,
     settings: CatalogSettings = CatalogSettings(),
 ) -> None:
-    """Turn raw exports into a catalog CSV and its dictionary CSV, replacing earlier ones."""
+    """Turn raw exports into a catalog CSV and its dictionary CSV, replacing earlier ones.
+
+    A damaged line in any export fails the job and leaves the earlier files in place.
+    """
     if len({catalog_path, dictionary_path} - set(raw)) < 2:
         raise ValueError("the catalog and the dictionary each need a path of their own")
     for path in (catalog_path, dictionary_path):
         require_replaceable(spark, path)
-    tables = [csv_files.read_retail_csv(spark, path, name) for name, path in raw._asdict().items()]
-    prepared = catalog.prepare_catalog(*tables, settings)
-    # Computed in full first, so that a damaged input leaves the earlier files in place.
-    rows = materialize(prepared.catalog, "catalog")
-    csv_files.write_catalog(rows, catalog_path)
-    csv_files.write_dictionary(prepared.dictionary, dictionary_path)
+    with scratch_scope(spark):
+        classes = csv_files.read_retail_csv(spark, raw.classes, "classes", line_breaks=True)
+        products = csv_files.read_retail_csv(spark, raw.products, "products", settings.line_breaks)
+        sales = csv_files.read_retail_csv(spark, raw.sales, "sales")
+        # Every export is parsed once and in full, whatever later steps need of it.
+        tables = settle(classes, "classes"), *map(materialize, (products, sales), raw._fields[1:])
+        prepared = catalog.prepare_catalog(*tables, settings)
+        csv_files.write_catalog(materialize(prepared.catalog, "catalog"), catalog_path)
+        csv_files.write_dictionary(prepared.dictionary, dictionary_path)
 
 
 def inspect_catalog(spark: SparkSession, catalog_path: str, dictionary_path: str) -> DataFrame:
@@ -71,7 +77,8 @@ def store_catalog(
 
 def _extend_dictionary(commit: Commit, labels: DataFrame) -> DataFrame:
     extended = taxonomy.extend_dictionary(commit.store.read(DICTIONARY), labels)
-    return commit.replace(DICTIONARY, extended)
+    commit.replace(DICTIONARY, extended)
+    return commit.written(DICTIONARY)
 
 
 def merge_labels(
@@ -106,5 +113,6 @@ def upsert_price_list(
             product_costs(sales, settings.wholesale_share),
         )
         changes = catalog.refreshed_prices(store.read(PRICE_LIST), csv_files.encode_catalog(fresh))
-        actions = commit.upsert(PRICE_LIST, changes).select("product_id", "action")
+        commit.upsert(PRICE_LIST, changes)
+    actions = commit.written(PRICE_LIST).select("product_id", "action")
     return store.read(PRICE_LIST).join(actions, "product_id", "left").fillna({"action": "kept"})

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions import money
-from basketweave.jobs.basket_table import BASKETS, add_sales
-from basketweave.operators.baskets import BASKET_KEY
-from basketweave.runtime.scratch import cached
+from basketweave.jobs.basket_table import add_sales, merged_baskets
+from basketweave.runtime.scratch import cached, settle
 from basketweave.sources import schemas
 from basketweave.sources.sales_feed import (
     POSITION,
@@ -25,9 +24,9 @@ from basketweave.sources.table_store import Commit, Table, TableStore
 
 _LINE = {"file_name": "string", "line_no": "bigint", "status": "string"}
 
-SALES = Table("sales", {**_LINE, **schemas.SALES})
-QUARANTINE = Table("quarantine", {**_LINE, "line_text": "string"})
-SKIPPED = Table("skipped", _LINE)
+SALES = Table("sales", {**_LINE, **schemas.SALES}, bucket_by="file_name")
+QUARANTINE = Table("quarantine", {**_LINE, "line_text": "string"}, bucket_by="file_name")
+SKIPPED = Table("skipped", _LINE, bucket_by="file_name")
 FILES = Table(
     "files",
     {
@@ -38,27 +37,24 @@ FILES = Table(
         "revenue": money.TILL_AMOUNT,
     },
     key=("file_name",),
+    bucket_by="file_name",
 )
 _LINE_TABLES = (SALES, QUARANTINE, SKIPPED)
 
 
-def _unseen_lines(store: TableStore, feed: DataFrame) -> DataFrame:
-    """Drop the positions that are loaded already. Lines are looked up only if a file is known."""
-    if store.lookup(FILES, feed.select("file_name").distinct()).isEmpty():
+def unseen_lines(store: TableStore, feed: DataFrame) -> DataFrame:
+    """Drop the positions that are loaded already. Only the buckets of known files are read."""
+    known = store.lookup(FILES, feed.select("file_name").distinct()).select("file_name")
+    known = settle(known, "known-files")
+    if known.isEmpty():
         return feed
-    positions = feed.select(POSITION).distinct()
-    loaded = [store.lookup(table, positions).select(POSITION) for table in _LINE_TABLES]
+    loaded = [store.lookup(table, known).select(POSITION) for table in _LINE_TABLES]
     return feed.dropDuplicates(POSITION).join(reduce(DataFrame.union, loaded), POSITION, "anti")
 
 
-def _append(commit: Commit, table: Table, lines: DataFrame) -> DataFrame:
-    # Without rebalancing, a few lines would leave one tiny file per shuffle partition.
-    return commit.upsert(table, lines.select(*table.columns).hint("rebalance"))
-
-
 def add_feed(commit: Commit, feed: DataFrame) -> DataFrame:
     """Store the feed lines that aren't loaded yet, and return the new valid sales among them."""
-    with cached(parse_feed(_unseen_lines(commit.store, feed))) as lines:
+    with cached(parse_feed(unseen_lines(commit.store, feed))) as lines:
         totals = lines.groupBy("file_name").agg(
             F.count_if(is_accepted()).alias("accepted_lines"),
             F.count_if(is_skipped()).alias("skipped_lines"),
@@ -66,9 +62,9 @@ def add_feed(commit: Commit, feed: DataFrame) -> DataFrame:
             money.total(money.till_revenue(), money.TILL_AMOUNT).alias("revenue"),
         )
         commit.accumulate(FILES, totals)
-        _append(commit, QUARANTINE, lines.where(is_rejected()))
-        _append(commit, SKIPPED, lines.where(is_skipped()))
-        return _append(commit, SALES, lines.where(is_accepted()))
+        for table, belongs in zip(_LINE_TABLES, (is_accepted(), is_rejected(), is_skipped())):
+            commit.upsert(table, lines.where(belongs).select(*table.columns))
+    return commit.written(SALES)
 
 
 def load_feed(store: TableStore, feed: DataFrame) -> None:
@@ -89,10 +85,8 @@ def merge_feed(store: TableStore, feed: DataFrame, catalog: DataFrame) -> DataFr
     Both happen in one commit, so neither a rerun nor a restart can add a line twice.
 
     Returns:
-        The basket table, with each basket's ``action``: inserted, updated or kept.
+        The ``merged_baskets``, which don't depend on how the lines were split into deliveries.
     """
     with store.commit() as commit:
-        changes = add_sales(commit, add_feed(commit, feed), catalog)
-    action = F.when(F.isnull("before"), "inserted").otherwise("updated")
-    actions = changes.select(*BASKET_KEY, action.alias("action"))
-    return store.read(BASKETS).join(actions, BASKET_KEY, "left").fillna({"action": "kept"})
+        add_sales(commit, add_feed(commit, feed), catalog)
+    return merged_baskets(store)

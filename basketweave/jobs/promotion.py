@@ -16,10 +16,10 @@ from basketweave.operators.valuation import (
     require_one_row_per_customer,
     value_segments,
 )
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import materialize, scratch_scope, settle
 from basketweave.runtime.sizing import fits_broadcast
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
-from basketweave.sources import csv_files
+from basketweave.sources import csv_files, schemas
 from basketweave.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -61,8 +61,12 @@ def run_valuation_job(
     """Write and return the bundle report for any table of customer_id and a segment in ``by``."""
     require_one_row_per_customer(segments)
     values = value_segments(baskets, segments, by, settings)
-    report = materialize(bundle_report(values, dictionary, by), "report")
-    csv_files.write_csv(report, report_path, [by, "rank"])
+    return _publish_report(values, dictionary, by, report_path)
+
+
+def _publish_report(values: DataFrame, dictionary: DataFrame, by: str, path: str) -> DataFrame:
+    report = settle(bundle_report(values, dictionary, by), "report")
+    csv_files.write_csv(report, path, [by, "rank"])
     return report.orderBy(by, "rank")
 
 
@@ -78,19 +82,23 @@ def run_promotion_job(
 
     Writes ``set_aside``, ``baskets``, ``model``, ``segments`` and the CSV ``report`` under
     ``output``. After a stop, the same call goes on from the last finished stage or pass, and a
-    call with other settings redoes only the stages that they affect.
+    call with other settings redoes only the stages that they affect. Each file is parsed at most
+    once, and a damaged line fails the job before any earlier output is touched.
 
     Args:
         strict: Fail on a product that the catalog lacks, instead of setting its lines aside.
     """
-    sales = csv_files.read_retail_csv(spark, inputs.sales, "sales")
-    catalog = csv_files.read_catalog(spark, inputs.catalog)
-    dictionary = csv_files.read_dictionary(spark, inputs.dictionary)
-    if strict:
-        require_listed(sales, catalog)
+
+    @functools.cache
+    def parsed() -> tuple[DataFrame, DataFrame]:
+        return (
+            materialize(csv_files.read_retail_csv(spark, inputs.sales, "sales"), "sales"),
+            materialize(csv_files.read_catalog(spark, inputs.catalog), "catalog"),
+        )
 
     @functools.cache
     def screened() -> DataFrame:
+        sales, catalog = parsed()
         lines = screen_lines(sales, catalog)
         # Two stages read these lines. A broadcast join is cheap to repeat, but a shuffle isn't.
         return lines if fits_broadcast(catalog) else materialize(lines, "screened-lines")
@@ -99,7 +107,7 @@ def run_promotion_job(
         return spark.read.parquet(f"{output}/{name}")
 
     def write_set_aside(path: str) -> None:
-        write_table(screened().select(*sales.columns, "reason").dropna(subset="reason"), path)
+        write_table(screened().select(*schemas.SALES, "reason").dropna(subset="reason"), path)
 
     def write_baskets(path: str) -> None:
         write_table(category_baskets(screened().where(F.isnull("reason"))), path)
@@ -110,13 +118,18 @@ def run_promotion_job(
 
     def write_report(path: str) -> None:
         baskets, segments = stored("baskets"), stored("segments")
-        run_valuation_job(baskets, segments, "segment_id", dictionary, path, bundle_settings)
-
-    progress = Progress(spark, output, list(inputs))
-    progress.stage("set_aside", [f"{output}/set_aside"], write_set_aside)
-    progress.stage("baskets", [f"{output}/baskets"], write_baskets)
-    progress.stage("segments", [f"{output}/segments"], write_segments, segment_settings)
-    progress.stage("report", [f"{output}/report"], write_report, bundle_settings)
+        values = value_segments(baskets, segments, "segment_id", bundle_settings)
+        _publish_report(values, dictionary, "segment_id", path)
+
+    with scratch_scope(spark):
+        dictionary = settle(csv_files.read_dictionary(spark, inputs.dictionary), "dictionary")
+        if strict:
+            require_listed(*parsed())
+        progress = Progress(spark, output, list(inputs))
+        progress.stage("set_aside", [f"{output}/set_aside"], write_set_aside)
+        progress.stage("baskets", [f"{output}/baskets"], write_baskets)
+        progress.stage("segments", [f"{output}/segments"], write_segments, segment_settings)
+        progress.stage("report", [f"{output}/report"], write_report, bundle_settings)
 
     set_aside = dict(stored("set_aside").groupBy("reason").agg(F.count("*")).collect())
     logger.info("lines set aside: %s", set_aside)

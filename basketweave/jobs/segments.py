@@ -14,7 +14,12 @@ from basketweave.sources.table_store import Table, TableStore
 
 logger = logging.getLogger(__name__)
 
-SEGMENTS = Table("segments", {"customer_id": "bigint", "segment_id": "int"}, key=("customer_id",))
+SEGMENTS = Table(
+    "segments",
+    {"customer_id": "bigint", "segment_id": "int"},
+    key=("customer_id",),
+    bucket_by="customer_id",
+)
 
 
 def fit_segment_model(

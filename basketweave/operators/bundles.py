@@ -11,7 +11,7 @@ from basketweave.operators import counting
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.operators.rules import all_confidence
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import materialize, settle
 from basketweave.runtime.sizing import collect_model
 from basketweave.settings import BundleSettings
 
@@ -102,7 +102,7 @@ def top_bundles(
     pairs = counting.frequent_pairs(population, by, settings.min_support)
     if excluded_pairs is not None:
         pairs = pairs.join(excluded_pairs, "items", "anti")
-    ranked = materialize(rank_pairs(pairs, by, settings.top_k), "bundles")
+    ranked = settle(rank_pairs(pairs, by, settings.top_k), "bundles")
     size = 3
     # A set and its subsets of two or more take up 2**size - size - 1 places in the ranking.
     while 2**size - size - 1 <= settings.top_k:
@@ -113,7 +113,7 @@ def top_bundles(
             .where(reaches_share("freq", "basket_count", settings.min_support))
         )
         candidates = ranked.select(counted.columns).union(counted)
-        ranked = materialize(rank_bundles(candidates, by, settings.top_k), "bundles")
+        ranked = settle(rank_bundles(candidates, by, settings.top_k), "bundles")
         size += 1
     return ranked.drop("peak", "basket_count")
 

@@ -10,7 +10,7 @@ from basketweave.functions.money import round_to_cents
 from basketweave.operators import taxonomy
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.prices import product_costs
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import settle
 from basketweave.settings import CatalogSettings
 from basketweave.sources.schemas import PRICES
 
@@ -43,7 +43,7 @@ def encode_categories(
             F.bool_or(is_filtered).alias("has_filtered"),
         )
     )
-    coded = lookup_join(products, materialize(coded_classes, "classes"), "product_class_id")
+    coded = lookup_join(products, settle(coded_classes, "classes"), "product_class_id")
     return coded.select("product_id", "categories", "has_filtered")
 
 
@@ -72,9 +72,7 @@ def prepare_catalog(
         frequency = taxonomy.subcategory_frequency(sales, products, classes)
         dominant = taxonomy.dominant_subcategories(frequency, settings.threshold)
         kept_labels = taxonomy.prune_labels(labels, dominant)
-    dictionary = materialize(
-        taxonomy.category_dictionary(kept_labels, settings.zero_index), "dictionary"
-    )
+    dictionary = settle(taxonomy.category_dictionary(kept_labels, settings.zero_index), "names")
     encoded = encode_categories(products, classes, labels, dictionary)
     if settings.skip_filtered:
         encoded = blank_filtered_products(encoded)

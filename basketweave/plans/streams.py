@@ -38,7 +38,7 @@ def stream_basket_margins(
     retail = Retail(spark, data_dir, output)
     store = retail.store("basket-stream")
     _catch_up(retail, store, sales.basket_update(retail.catalog()))
-    return with_text_items(store.read(BASKETS))
+    return with_text_items(store.read(BASKETS).drop("added_lines"))
 
 
 def stream_weekly_subcategory_counts(

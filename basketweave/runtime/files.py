@@ -28,12 +28,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, failing if it is there already."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
-
-
 def append_entry(spark: SparkSession, journal: str, entry: dict) -> None:
     """Add a small JSON document to a folder of numbered ones. It appears whole or not at all."""
     file_system, draft = _locate(spark, f"{journal}/.draft-{uuid4().hex}")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.runtime import files
 
+_INLINE_ROWS = 2_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -44,7 +45,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path in the shared folder. It lasts until its scope, or else the application, ends."""
+    """A fresh path in the shared folder. It lasts as long as its scope or the application."""
     return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex}"
 
 
@@ -57,6 +58,14 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     return _stored(table, scratch_path(table.sparkSession, name))
 
 
+def settle(table: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but a table of a few short rows is held in the plan, without files."""
+    head = table.limit(_INLINE_ROWS + 1).toArrow()
+    if len(head) > _INLINE_ROWS:
+        return materialize(table, name)
+    return table.sparkSession.createDataFrame(head, table.schema)
+
+
 def _stored(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
@@ -92,7 +101,7 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run an operator, whose first argument is a table, in a scope, and store its result outside."""
+    """Run an operator, whose first argument is a table, in a scope that its result outlasts."""
 
     @wraps(operator)
     def scoped(table: DataFrame, *args: object, **kwargs: object) -> DataFrame:

@@ -27,6 +27,8 @@ class CatalogSettings:
         threshold: Remove the names of subcategories with at least this many sales lines.
         skip_filtered: Strip all categories from a product that carries a removed name.
         wholesale_share: The part of unit cost that is purchase price; the rest is holding cost.
+        line_breaks: Let quoted values of the product file span lines. One task must then read each
+            such file from its start.
     """
 
     levels: tuple[str, ...] = TAXONOMY_LEVELS[:3]
@@ -35,6 +37,7 @@ class CatalogSettings:
     threshold: int | None = None
     skip_filtered: bool = False
     wholesale_share: float = 0.8
+    line_breaks: bool = False
 
     def __post_init__(self) -> None:
         _require(

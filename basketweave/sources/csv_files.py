@@ -1,7 +1,8 @@
 """CSV files with a header: the raw exports, the catalog, its dictionary and reports.
 
 Readers take a file or a folder of files. They find columns by name, ignore extra ones, and fail
-on a value that doesn't fit its declared type. Writers produce a folder of ordered part files.
+on a line with too few or too many fields, or a value that doesn't fit its declared type. Writers
+produce a folder of ordered part files.
 """
 
 from collections.abc import Sequence
@@ -35,16 +36,17 @@ def _typed(text: Column, name: str, kind: str) -> Column:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: schemas.Columns, free_text: bool = True
+    spark: SparkSession, path: str, columns: schemas.Columns, line_breaks: bool = False
 ) -> DataFrame:
     """Read the given columns of a CSV file.
 
     Args:
-        free_text: Whether quoted values may span lines. Without it, Spark can split one large
-            file among many tasks.
+        line_breaks: Whether quoted values may span lines. Without it, Spark can split one large
+            file among many tasks, and such a value fails the read as a damaged line.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    raw = reader.csv(path, multiLine=free_text)
+    # A parser that skips unused columns doesn't notice when a line has the wrong number of fields.
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    raw = spark.read.options(**_DIALECT, **strict).csv(path, multiLine=line_breaks)
     headings = {heading.strip().lower(): heading for heading in raw.columns}
     missing = [name for name in columns if name not in headings]
     if missing:
@@ -61,9 +63,11 @@ def write_csv(table: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     ordered.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
-def read_retail_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_retail_csv(
+    spark: SparkSession, path: str, table: str, line_breaks: bool = False
+) -> DataFrame:
     """Read a raw export; ``table`` is ``"classes"``, ``"products"`` or ``"sales"``."""
-    return read_csv(spark, path, _RETAIL_TABLES[table], free_text=table != "sales")
+    return read_csv(spark, path, _RETAIL_TABLES[table], line_breaks)
 
 
 def decode_catalog(price_list: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def encode_catalog(catalog: DataFrame) -> DataFrame:
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog file. A blank category list is the empty set and a blank price is null."""
-    return decode_catalog(read_csv(spark, path, schemas.PRICE_LIST, free_text=False))
+    return decode_catalog(read_csv(spark, path, schemas.PRICE_LIST))
 
 
 def write_catalog(catalog: DataFrame, path: str) -> None:
@@ -90,7 +94,7 @@ def write_catalog(catalog: DataFrame, path: str) -> None:
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Read a dictionary file, with every name exactly as it was written."""
-    return read_csv(spark, path, schemas.DICTIONARY)
+    return read_csv(spark, path, schemas.DICTIONARY, line_breaks=True)
 
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:

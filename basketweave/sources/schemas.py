@@ -32,6 +32,12 @@ TABLES: dict[str, Columns] = {
     "category_list": DICTIONARY,
     "shoppers": {"customer_id": "bigint", "card_tier": "string", "home_store_id": "bigint"},
     "calendar_days": {"time_id": "bigint", "the_date": "date"},
+    "pickup_sales": {**SALES, "loaded_at": "timestamp_ntz"},
+    "promotions": {
+        **dict.fromkeys(["promotion_id", "category_id", "store_id"], "bigint"),
+        **dict.fromkeys(["first_day", "last_day"], "date"),
+        "discount_pct": "bigint",
+    },
 }
 
 

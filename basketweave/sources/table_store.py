@@ -1,14 +1,15 @@
-"""Parquet tables that take upserts and change together or not at all.
+"""Partitioned Parquet tables that take upserts and change together or not at all.
 
-A commit writes only its changed rows, to new folders, and then leaves a marker::
+A commit writes only its changed rows, to new folders, and then one journal entry that names the
+live folders of every partition::
 
-    <root>/<table>/<version>-<attempt>.changes    rows added or replaced
-    <root>/<table>/<version>-<attempt>.full       the whole table; older folders are obsolete
-    <root>/_commits/<version>-<attempt>           the marker
+    <root>/<table>/<version>-<attempt>.changes/_part=<n>    rows added or replaced
+    <root>/<table>/<version>-<attempt>.full/_part=<n>       a whole partition
+    <root>/_commits/<version>.json
 
-Readers take the newest row of each key and ignore folders without a marker, so a writer may stop
-at any point. Nothing is renamed, overwritten or deleted, which also suits object stores. A store
-has one writer at a time.
+Readers take the newest row of each key and ignore folders that aren't named, so a writer may stop
+at any point. Lookups and compaction open only the partitions that a batch touches. No data file is
+overwritten or deleted. A store has one writer at a time.
 """
 
 from collections.abc import Iterator
@@ -16,136 +17,193 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.runtime import files
-from basketweave.runtime.scratch import cached
+from basketweave.runtime.scratch import cached, scratch_scope
+from basketweave.runtime.sizing import shuffle_width
 from basketweave.sources.schemas import Columns, ddl
 
+# The folders of each partition of a table, oldest first.
+Partitions = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows with the same ``key`` replace each other; without a key, all stay."""
+    """A stored table. Rows with the same ``key`` replace each other; without a key, all stay.
+
+    Attributes:
+        partition_by: A column with few values, such as the day, that each get a partition.
+        bucket_by: Else a column whose hash picks the partition. With neither there is just one.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
+    partition_by: str | None = None
+    bucket_by: str | None = None
+
+    def partition(self, buckets: int) -> Column:
+        """The name of a row's partition."""
+        name = self.partition_by or self.bucket_by
+        if name is None:
+            return F.lit("0")
+        value = F.col(name).cast(self.columns[name])
+        number = value if self.partition_by else F.pmod(F.xxhash64(value), F.lit(buckets))
+        return F.coalesce(number.cast("string"), F.lit("none"))
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of a store after some number of commits."""
+
+    spark: SparkSession
+    root: str
+    commits: int
+    buckets: int
+    tables: dict[str, Partitions]
+
+    def has(self, table: Table) -> bool:
+        """Whether anything was ever written to a table."""
+        return table.name in self.tables
+
+    def read(self, table: Table) -> DataFrame:
+        """A whole table. Later commits don't change the returned rows."""
+        return self.rows_in(table, self.tables.get(table.name, {}))
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``: key columns that decide the partition."""
+        stored = self.tables.get(table.name, {})
+        names = wanted.select(table.partition(self.buckets)).distinct().collect() if stored else []
+        touched = {name: stored[name] for (name,) in names if name in stored}
+        return self.rows_in(table, touched, wanted)
+
+    def rows_in(
+        self, table: Table, partitions: Partitions, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of some partitions. One that has a single folder needs no shuffle."""
+
+        def scan(needs_merging: bool) -> DataFrame:
+            paths = [
+                f"{self.root}/{table.name}/{folder}/_part={name}"
+                for name, folders in partitions.items()
+                if (bool(table.key) and len(folders) > 1) == needs_merging
+                for folder in folders
+            ]
+            rows = self.spark.read.schema(f"{ddl(table.columns)}, _version int").parquet(*paths)
+            rows = rows.where(F.lit(bool(paths)))
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "semi")
+
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+        merged = scan(True).withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return scan(False).select(*table.columns).union(merged.select(*table.columns))
 
 
 class TableStore:
     """The tables under one folder.
 
     Args:
-        compact_after: Rewrite a keyed table in full once it is spread over this many folders.
+        compact_after: Rewrite a partition once it is spread over this many folders.
+        buckets: The partitions of a bucketed table, by default as many as a shuffle has. The first
+            commit fixes their number.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, compact_after: int = 16, buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = root
         self.compact_after = compact_after
+        self._blank = {"commits": 0, "buckets": buckets or shuffle_width(spark)}
+
+    def snapshot(self) -> Snapshot:
+        """The tables as of the last commit."""
+        entries = files.read_entries(self.spark, f"{self.root}/_commits")
+        return Snapshot(self.spark, self.root, **next(entries, {**self._blank, "tables": {}}))
 
     def next_version(self) -> int:
         """The number of the next commit, counting from 0."""
-        return len(self._markers())
+        return self.snapshot().commits
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._markers()
+        return not self.next_version()
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever committed to a table."""
-        return bool(self.folders(table))
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table now, oldest first."""
-        markers = set(self._markers())
-        current: list[str] = []
-        for name in files.list_names(self.spark, f"{self.root}/{table.name}"):
-            marker, _, kind = name.partition(".")
-            if marker in markers:
-                path = f"{self.root}/{table.name}/{name}"
-                current = [path] if kind == "full" else [*current, path]
-        return current
+        return self.snapshot().has(table)
 
     def read(self, table: Table) -> DataFrame:
-        """A table as of the last commit. Later commits don't change the returned rows."""
-        return _current_rows(self.spark, table, self.folders(table))
+        """A table as of the last commit."""
+        return self.snapshot().read(table)
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``wanted``, whose columns are key columns."""
-        return _current_rows(self.spark, table, self.folders(table), wanted)
+        """``Snapshot.lookup`` as of the last commit."""
+        return self.snapshot().lookup(table, wanted)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
-        """Group writes so that they become visible together, when the block ends without error."""
-        pending = Commit(self, self.next_version())
-        yield pending
-        if self.next_version() != pending.version:
+        """Group writes so that they become visible together, when the block ends without error.
+
+        Scratch tables that are made in the block end with it.
+        """
+        commit = Commit(self)
+        with scratch_scope(self.spark):
+            yield commit
+        state = commit.pending
+        if self.next_version() != state.commits:
             raise RuntimeError(f"another writer has changed {self.root}")
-        files.touch(self.spark, f"{self.root}/_commits/{pending.marker}")
-
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/_commits")
+        entry = {"commits": state.commits + 1, "buckets": state.buckets, "tables": state.tables}
+        files.append_entry(self.spark, f"{self.root}/_commits", entry)
 
 
 class Commit:
-    """The writes of one version, at most one per table.
-
-    Each write returns a reader of what it wrote. Columns beyond the table's own, such as a row's
-    earlier values, are kept there for the rest of the commit, but aren't part of the table.
-    """
+    """The writes of one version, at most one per table. ``pending`` shows them already."""
 
-    def __init__(self, store: TableStore, version: int) -> None:
+    def __init__(self, store: TableStore) -> None:
         self.store = store
-        self.version = version
-        self.marker = f"{version:010d}-{uuid4().hex}"
+        self.pending = store.snapshot()
+        self._attempt = f"{self.pending.commits:010d}-{uuid4().hex[:12]}"
+        self._written: dict[str, tuple[DataFrame, str]] = {}
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, in place of stored ones with the same key."""
-        written = self._write(table, rows, "changes")
-        folders = [*self.store.folders(table), self._path(table, "changes")]
-        if table.key and len(folders) >= self.store.compact_after:
-            self.replace(table, _current_rows(self.store.spark, table, folders))
-        return written
-
-    def accumulate(self, table: Table, amounts: DataFrame) -> DataFrame:
+        partitions = self.pending.tables.setdefault(table.name, {})
+        for name, folders in self._write(table, rows, "changes").items():
+            partitions[name] = partitions.get(name, []) + folders
+        limit = self.store.compact_after
+        if scattered := {name: some for name, some in partitions.items() if len(some) >= limit}:
+            partitions.update(self._write(table, self.pending.rows_in(table, scattered), "full"))
+
+    def accumulate(self, table: Table, amounts: DataFrame) -> None:
         """Add one row of amounts per key to a table of running totals."""
-        if not self.store.has(table):
+        if not self.pending.has(table):
             return self.upsert(table, amounts)
         sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
         with cached(amounts):
-            stored = self.store.lookup(table, amounts.select(*table.key))
+            stored = self.pending.lookup(table, amounts.select(*table.key))
             return self.upsert(table, stored.unionByName(amounts).groupBy(*table.key).agg(*sums))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        return self._write(table, rows, "full")
+        self.pending.tables[table.name] = self._write(table, rows, "full")
 
-    def _path(self, table: Table, kind: str) -> str:
-        return f"{self.store.root}/{table.name}/{self.marker}.{kind}"
+    def written(self, table: Table) -> DataFrame:
+        """The rows given for a table, with any further columns, such as their earlier values."""
+        rows, path = self._written[table.name]
+        return self.store.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        path = self._path(table, kind)
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> Partitions:
+        folder = f"{self._attempt}.{kind}"
+        path = f"{self.store.root}/{table.name}/{folder}"
         typed = rows.withColumns({name: F.col(name).cast(to) for name, to in table.columns.items()})
-        ordered = typed.sortWithinPartitions(*table.key) if table.key else typed
-        ordered.withColumn("_version", F.lit(self.version)).write.parquet(path)
-        return self.store.spark.read.schema(typed.schema).parquet(path)
-
-
-def _current_rows(
-    spark: SparkSession, table: Table, folders: list[str], wanted: DataFrame | None = None
-) -> DataFrame:
-    if not folders:
-        blanks = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-        return spark.range(1).select(blanks).where(F.lit(False))
-    rows = spark.read.schema(f"{ddl(table.columns)}, _version int").parquet(*folders)
-    if wanted is not None:
-        # Files are sorted by key, so Parquet skips whatever lies outside the wanted range.
-        leading = wanted.columns[0]
-        low, high = wanted.agg(F.min(leading), F.max(leading)).first()
-        rows = rows.where(F.col(leading).between(low, high)).join(wanted, wanted.columns, "semi")
-    if table.key and len(folders) > 1:
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-        rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-    return rows.select(*table.columns)
+        self._written.setdefault(table.name, (typed, path))
+        added = {
+            "_version": F.lit(self.pending.commits), "_part": table.partition(self.pending.buckets)
+        }
+        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+        clustered = typed.withColumns(added).hint("rebalance", "_part")
+        clustered.sortWithinPartitions("_part", *table.key).write.parquet(path, partitionBy="_part")
+        names = [name.partition("_part=")[2] for name in files.list_names(self.store.spark, path)]
+        return {name: [folder] for name in names if name}

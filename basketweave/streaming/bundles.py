@@ -19,6 +19,7 @@ PAIR_COUNTS = Table(
     "pair_counts",
     {_MONTH: "date", "item_a": "bigint", "item_b": "bigint", "freq": "bigint"},
     key=(_MONTH, "item_a", "item_b"),
+    partition_by=_MONTH,
 )
 RANKINGS = Table(
     "rankings",
@@ -75,13 +76,14 @@ def monthly_pair_update(
     def update(commit: Commit, sales: DataFrame) -> None:
         baskets = with_dates(signed_baskets(add_sales(commit, sales, catalog)), calendar)
         months = baskets.select(_MONTH).distinct()
-        counts = commit.upsert(
+        commit.upsert(
             PAIR_COUNTS,
             pair_counts(baskets, _MONTH)
             .union(commit.store.lookup(PAIR_COUNTS, months))
             .groupBy(*PAIR_COUNTS.key)
             .agg(F.sum("freq").alias("freq")),
         )
+        counts = commit.written(PAIR_COUNTS)
         frequent = pair_statistics(counts, _MONTH, settings.min_support)
         pairs = F.collect_list(F.struct("rank", "items", "freq", "all_confidence")).alias("pairs")
         ranked = rank_pairs(frequent, _MONTH, settings.top_k).groupBy(_MONTH).agg(pairs)

@@ -2,15 +2,24 @@
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import each_id_and_total, no_ids
 from basketweave.jobs.basket_table import add_sales, signed_baskets
 from basketweave.kernels.dense import Matrix
+from basketweave.kernels.similarity import TIE_DECIMALS, tanimoto
 from basketweave.operators import segmentation
-from basketweave.operators.baskets import customer_profiles, profiles_from_tallies
-from basketweave.operators.vectors import sum_vectors, unpack_vectors
+from basketweave.operators.baskets import (
+    BASKET_KEY,
+    customer_profiles,
+    enrich_lines,
+    profiles_from_tallies,
+    sales_lines,
+)
+from basketweave.operators.vectors import sum_vectors
+from basketweave.runtime.scratch import materialize
 from basketweave.runtime.sizing import collect_model
 from basketweave.settings import SegmentSettings
 from basketweave.sources.table_store import Commit, Table
@@ -22,9 +31,13 @@ PROFILES = Table(
     "profiles",
     {**_CUSTOMER, "items": "array<bigint>", "counts": "array<bigint>", "weights": "array<double>"},
     key=("customer_id",),
+    bucket_by="customer_id",
 )
 ASSIGNMENTS = Table(
-    "assignments", {**_CUSTOMER, "segment_id": "int", "similarity": "double"}, key=("customer_id",)
+    "assignments",
+    {**_CUSTOMER, "segment_id": "int", "similarity": "double"},
+    key=("customer_id",),
+    bucket_by="customer_id",
 )
 CENTROIDS = Table(
     "centroids",
@@ -39,8 +52,8 @@ CENTROIDS = Table(
 )
 
 
-def _update_profiles(commit: Commit, changes: DataFrame) -> DataFrame:
-    """Correct the profiles of the customers with changed baskets, and return those profiles."""
+def _update_profiles(commit: Commit, changes: DataFrame) -> None:
+    """Correct the profiles of the customers with changed baskets."""
     corrections = signed_baskets(changes).select(
         "customer_id",
         each_id_and_total("items").alias("category_id"),
@@ -52,7 +65,7 @@ def _update_profiles(commit: Commit, changes: DataFrame) -> DataFrame:
         F.array_append("counts", F.col("basket_count")),
     )
     tallies = corrections.union(stored.select("customer_id", F.inline(entries)))
-    return commit.upsert(PROFILES, profiles_from_tallies(tallies))
+    commit.upsert(PROFILES, profiles_from_tallies(tallies))
 
 
 def profile_update(catalog: DataFrame) -> Update:
@@ -64,24 +77,47 @@ def assignment_update(catalog: DataFrame, centroids: Matrix) -> Update:
     """Keep ``ASSIGNMENTS`` current: each customer's segment under fixed centroids."""
 
     def update(commit: Commit, sales: DataFrame) -> None:
-        profiles = _update_profiles(commit, add_sales(commit, sales, catalog))
+        _update_profiles(commit, add_sales(commit, sales, catalog))
+        profiles = commit.written(PROFILES)
         commit.upsert(ASSIGNMENTS, segmentation.nearest_centroid(profiles, centroids, [*_CUSTOMER]))
 
     return update
 
 
-def _new_evidence(changes: DataFrame, centroids: Matrix) -> DataFrame:
-    """The categories that changed baskets have gained, each under its customer's segment."""
+def _topped_up(live: Matrix, changes: DataFrame, settings: SegmentSettings) -> Matrix:
+    """Give the unused segment ids to the batch's clusters that are least like the live ones."""
+    unused = sorted(set(range(settings.segments)) - set(live.ids.tolist()))
+    if not unused:
+        return live
+    fitted = segmentation.segment_customers(changes, settings).fit.centroids
+    likeness = tanimoto(fitted, live).max(axis=1, initial=0).round(TIE_DECIMALS)
+    chosen = [at for at in np.argsort(likeness, kind="stable") if likeness[at] < 1][: len(unused)]
+    added = Matrix(np.array(unused[: len(chosen)], int), fitted.categories, fitted.weights[chosen])
+    return Matrix.from_entries(live.entries() + added.entries())
+
+
+def _new_evidence(lines: DataFrame, changes: DataFrame, centroids: Matrix) -> DataFrame:
+    """One row for each category that a basket has gained, as of when its first line was loaded."""
     segments = segmentation.customer_segments(customer_profiles(changes), centroids)
     gained = F.array_except("items", F.coalesce("before.items", no_ids()))
-    observed = changes.withColumn("items", gained).join(segments, "customer_id")
-    return unpack_vectors(observed, ["segment_id"])
+    loaded = (
+        lines.withColumn("category_id", F.explode("categories"))
+        .groupBy(*BASKET_KEY, "category_id")
+        .agg(F.min("loaded_at").alias("as_of"))
+    )
+    return (
+        changes.join(segments, "customer_id")
+        .withColumn("category_id", F.explode(gained))
+        .join(loaded, [*BASKET_KEY, "category_id"])
+        .select("segment_id", "category_id", F.lit(1.0).alias("evidence"), "as_of")
+    )
 
 
-def _faded_evidence(stored: DataFrame, now: Column, half_life_days: float) -> DataFrame:
-    days = F.timestamp_diff("SECOND", "as_of", now) / timedelta(days=1).total_seconds()
-    weight = F.col("evidence") * F.pow(0.5, days / half_life_days)
-    return stored.select("segment_id", "category_id", weight.alias("weight"))
+def _faded(evidence: DataFrame, now: Column, half_life_days: float) -> DataFrame:
+    half_life = timedelta(days=half_life_days) / timedelta(microseconds=1)
+    age = F.timestamp_diff("MICROSECOND", "as_of", now)
+    weight = F.col("evidence") * F.pow(0.5, age / half_life)
+    return evidence.select("segment_id", "category_id", weight.alias("weight"))
 
 
 def centroid_update(
@@ -89,24 +125,25 @@ def centroid_update(
 ) -> Update:
     """Keep ``CENTROIDS`` following what customers have bought lately, without ever refitting.
 
-    The first batch that has categories is clustered as usual. From then on, each customer in a
-    batch is assigned by the baskets they have in it, and those baskets are added to the segment's
-    ``evidence``: its count of baskets per category. Evidence halves every ``half_life_days`` of
-    load time, however often the stream is triggered, and ``weight`` is evidence over the segment's
-    largest. A segment that gets nothing in a batch keeps its centroid.
+    Each customer in a batch is assigned by the baskets they have in it, and those baskets are added
+    to the segment's ``evidence``: its count of baskets per category. A basket counts half for every
+    ``half_life_days`` since it was loaded, so the total doesn't depend on how often the stream is
+    triggered. ``weight`` is evidence over the segment's largest. A segment that gets nothing in a
+    batch keeps its centroid. While there are too few segments, every batch is clustered for more.
     """
 
     def update(commit: Commit, sales: DataFrame) -> None:
+        sales = materialize(sales, "batch")
         changes = add_sales(commit, sales, catalog)
         stored = commit.store.read(CENTROIDS)
         current = stored.select("segment_id", "category_id", "weight")
-        centroids = Matrix.from_entries(collect_model(current, "the centroid table"))
-        if not len(centroids.ids):
-            centroids = segmentation.segment_customers(changes, settings).fit.centroids
+        live = Matrix.from_entries(collect_model(current, "the centroid table"))
+        lines = enrich_lines(sales_lines(sales), catalog)
+        observed = _new_evidence(lines, changes, _topped_up(live, changes, settings))
         times = sales.select("loaded_at").union(stored.select("as_of"))
         now = F.to_timestamp_ntz(F.lit(times.agg(F.max("loaded_at").cast("string")).first()[0]))
-        faded = _faded_evidence(stored, now, half_life_days)
-        evidence = sum_vectors(_new_evidence(changes, centroids).union(faded), ["segment_id"])
+        faded = _faded(observed.union(stored.drop("weight")), now, half_life_days)
+        evidence = sum_vectors(faded, ["segment_id"])
         peak = F.max("weight").over(Window.partitionBy("segment_id"))
         columns = {"evidence": F.col("weight"), "weight": F.col("weight") / peak, "as_of": now}
         commit.replace(CENTROIDS, evidence.where(F.col("weight") > 0).withColumns(columns))

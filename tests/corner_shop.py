@@ -17,8 +17,7 @@ PRODUCTS = """\
 product_name,product_class_id,product_id
 "Milk, whole",1,1
 "Cheese, ""aged"" wedge",2,2
-"Bread
-sliced",3,3
+"Bread, sliced",3,3
 Beer,4,4
 Chips,5,5
 Oat milk,1,6

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from basketweave.runtime import files
-from basketweave.runtime.scratch import materialize, shared_folder
+from basketweave.runtime.scratch import keeps_only_result, materialize, settle, shared_folder
 from basketweave.runtime.sizing import collect_model
 
 
@@ -23,12 +23,38 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_an_operator_leaves_only_its_result_and_no_setting(spark):
+    made, settings = [], spark.conf.getAll
+
+    @keeps_only_result
+    def doubled(table):
+        step = materialize(table, "step")
+        made.extend(step.inputFiles())
+        return step.selectExpr("2 * id AS id")
+
+    assert sorted(doubled(spark.range(3)).collect()) == [(0,), (2,), (4,)]
+    assert made and not any(files.exists(spark, path) for path in made)
+    assert {value for key, value in spark.conf.getAll.items() - settings.items()} <= {"false"}
+
+
+@pytest.mark.parametrize(("count", "has_files"), [(0, False), (5, False), (5000, True)])
+def test_only_a_small_table_is_settled_without_files(spark, count, has_files):
+    settled = settle(spark.range(count), "numbers")
+    assert (settled.count(), bool(settled.inputFiles())) == (count, has_files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))
 
 
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is():
+    session = session_on("local[2]", {})
+    assert shared_folder(session).startswith("file:")
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))

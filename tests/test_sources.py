@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from basketweave.runtime.sizing import local_table
 from basketweave.sources import csv_files, schemas
@@ -52,10 +53,19 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path, text):
         csv_files.read_retail_csv(spark, path, "products").collect()
 
 
-def test_a_cut_line_fails_the_read(spark, tmp_path):
-    path = csv_file(tmp_path, "product_id,product_class_id\n1,2\n3\n")
+@pytest.mark.parametrize("line", ["3,4", "3,4,5,6"])
+def test_a_line_with_the_wrong_field_count_fails_whatever_is_read_of_it(spark, tmp_path, line):
+    path = csv_file(tmp_path, f"product_id,product_class_id,note\n1,2,x\n{line}\n")
     with pytest.raises(Exception, match="Malformed"):
-        csv_files.read_retail_csv(spark, path, "products").collect()
+        csv_files.read_retail_csv(spark, path, "products").select("product_id").collect()
+
+
+def test_one_large_product_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "10000")
+    lines = "".join(f'{number},1,"Tea, ""green"""\n' for number in range(5000))
+    path = csv_file(tmp_path, f"product_id,product_class_id,product_name\n{lines}")
+    tasks = csv_files.read_retail_csv(spark, path, "products").select(F.spark_partition_id())
+    assert tasks.count() == 5000 and tasks.distinct().count() > 5
 
 
 def test_a_missing_column_is_named(spark, tmp_path):

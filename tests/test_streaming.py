@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from basketweave import SegmentSettings
 from basketweave.jobs import feed
@@ -44,7 +45,7 @@ def replay(spark, odd, store, tmp_path):
         for part in range(3):
             pq.write_table(table.take(order[part::3]), tmp_path / f"{name}.parquet/{part}.parquet")
         source = Warehouse(spark, str(tmp_path)).stream(name, files_per_batch=1)
-        with stopping(files, "touch", after=1):
+        with stopping(files, "append_entry", after=1):
             start_stream(source, store.root, update).awaitTermination()
         assert store.next_version() == 1
         start_stream(source, store.root, update).awaitTermination()
@@ -53,6 +54,10 @@ def replay(spark, odd, store, tmp_path):
     return run
 
 
+def stored_baskets(store):
+    return with_text_items(store.read(BASKETS).drop("added_lines"))
+
+
 def test_ingest(replay, store, odd):
     replay(feed.add_feed, "sales_feed")
     assert_matches_sql(store.read(feed.FILES), odd, streams_sql.STREAM_SALES_INGEST)
@@ -61,7 +66,7 @@ def test_ingest(replay, store, odd):
 
 def test_baskets(replay, store, retail, odd):
     replay(sales.basket_update(retail.catalog()))
-    assert_matches_sql(with_text_items(store.read(BASKETS)), odd, streams_sql.STREAM_BASKET_MARGINS)
+    assert_matches_sql(stored_baskets(store), odd, streams_sql.STREAM_BASKET_MARGINS)
 
 
 def test_weekly_counts(replay, store, retail, odd):
@@ -101,14 +106,14 @@ def test_a_stream_with_an_interval_keeps_running(store, retail, odd):
         assert query.isActive
     finally:
         query.stop()
-    assert_matches_sql(with_text_items(store.read(BASKETS)), odd, streams_sql.STREAM_BASKET_MARGINS)
+    assert_matches_sql(stored_baskets(store), odd, streams_sql.STREAM_BASKET_MARGINS)
 
 
 def test_a_redelivered_batch_is_skipped_and_a_foreign_one_refused(store, retail, odd):
     update, lines = sales.basket_update(retail.catalog()), retail.table("sales_fact")
     apply_batch(store.root, update, lines, 0)
     apply_batch(store.root, update, lines, 0)
-    assert_matches_sql(with_text_items(store.read(BASKETS)), odd, streams_sql.STREAM_BASKET_MARGINS)
+    assert_matches_sql(stored_baskets(store), odd, streams_sql.STREAM_BASKET_MARGINS)
     with pytest.raises(RuntimeError, match="at version 1, but its stream at batch 5"):
         apply_batch(store.root, update, lines, 5)
 
@@ -148,3 +153,22 @@ def test_centroids_follow_a_change_of_habit(spark, store, tmp_path):
     assert dict(rows(centroids, "category_id", "weight")) == {1: 1, 2: 0.2, 3: 0.8, 8: 1, 9: 1}
     segment_of = dict(rows(centroids, "category_id", "segment_id"))
     assert segment_of[2] == segment_of[3] != segment_of[8]
+
+
+def test_a_tiny_first_batch_changes_neither_segment_count_nor_evidence(spark, small, tmp_path):
+    retail = Retail(spark, small)
+    lines, update = retail.table("sales_fact"), customers.centroid_update(retail.catalog())
+    first = retail.lines().where("size(categories) > 0").orderBy("loaded_at").first()
+    is_first = (F.col("customer_id") == first.customer_id) & (F.col("time_id") == first.time_id)
+    is_early = F.col("loaded_at") < "2024-07-01"
+    deliveries = {"one": [F.lit(True)], "three": [is_first, is_early, F.lit(True)]}
+    totals = []
+    for name, conditions in deliveries.items():
+        store, rest = TableStore(spark, f"{tmp_path}/{name}"), lines
+        for batch_id, condition in enumerate(conditions):
+            apply_batch(store.root, update, rest.where(condition), batch_id)
+            rest = rest.where(~condition.eqNullSafe(True))
+        centroids = store.read(customers.CENTROIDS)
+        assert set(rows(centroids, "segment_id")) == {(0,), (1,), (2,), (3,)}
+        totals.append(dict(rows(centroids.groupBy("category_id").sum("evidence"))))
+    assert totals[1] == pytest.approx(totals[0])

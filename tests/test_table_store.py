@@ -6,7 +6,8 @@ from basketweave.runtime.sizing import local_table
 from basketweave.sources.table_store import Table, TableStore
 from tests.support import rows
 
-STOCK = Table("stock", {"id": "bigint", "units": "bigint"}, key=("id",))
+STOCK = Table("stock", {"id": "bigint", "units": "bigint"}, key=("id",), bucket_by="id")
+SHELVES = Table("shelves", STOCK.columns, key=("id",), partition_by="id")
 LOG = Table("log", STOCK.columns)
 
 
@@ -48,7 +49,7 @@ def test_totals_accumulate_across_compactions(store, stock):
     for number in range(5):
         with store.commit() as commit:
             commit.accumulate(STOCK, stock((0, 10), (1 + number % 2, 1)))
-        assert len(store.folders(STOCK)) < store.compact_after
+        assert max(map(len, store.snapshot().tables["stock"].values())) < store.compact_after
     assert rows(store.read(STOCK)) == [(0, 50), (1, 3), (2, 2)]
 
 
@@ -58,3 +59,15 @@ def test_a_second_writer_is_noticed(store, stock):
         with store.commit() as quick:
             quick.upsert(STOCK, stock((1, 2)))
     assert rows(store.read(STOCK)) == [(1, 2)]
+
+
+def test_compaction_leaves_untouched_partitions_alone(store, stock):
+    with store.commit() as commit:
+        commit.replace(SHELVES, stock((1, 0), (2, 0), (None, 0)))
+    before = set(store.read(SHELVES).inputFiles())
+    for units in (1, 2):
+        with store.commit() as commit:
+            commit.upsert(SHELVES, stock((2, units)))
+    after = set(store.read(SHELVES).inputFiles())
+    assert len(after) == 3 and all("/_part=2/" in path for path in after ^ before)
+    assert rows(store.read(SHELVES)) == [(1, 0), (2, 2), (None, 0)]

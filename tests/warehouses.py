@@ -118,6 +118,20 @@ def _sales(rng: random.Random, customers: list[int]) -> list[tuple]:
     return lines + repeats + without_categories + one_huge_basket + never_priced + niche_pair
 
 
+def _promotions(rng: random.Random) -> list[tuple]:
+    """Overlapping and repeated offers, with drafts that have nulls or end before they start."""
+
+    def offer() -> tuple:
+        first = date(2023, 12, 1) + timedelta(rng.randrange(400))
+        category = rng.choice([*range(8), 100, 101, 555])
+        values = rng.randrange(6), category, rng.randrange(4), first
+        values += first + timedelta(rng.randrange(-5, 90)), rng.choice([5, 10, 25])
+        return tuple(_sometimes_null(rng, one, 0.02) for one in values)
+
+    offers = [offer() for _ in range(150)]
+    return [*offers, *offers[:20], (3, 9, 1, date(1900, 1, 1), date(9999, 12, 31), 5)]
+
+
 def odd_tables() -> Tables:
     """A warehouse with nulls, repeats, hot keys, unmatched ids and awkward text everywhere."""
     rng = random.Random(7)
@@ -156,6 +170,8 @@ def odd_tables() -> Tables:
         "calendar_days": [(day, date(2024, 1, 1) + timedelta(day)) for day in range(366)],
         "sales_fact": _sales(rng, customers),
         "sales_feed": [*feed, *feed[:25], *late],
+        "pickup_sales": _sales(rng, customers),
+        "promotions": _promotions(rng),
     }
 
 
