@@ -1,25 +1,17 @@
-"""Counting the id sets in a batch of baskets with matrix products and bitmaps."""
+"""Counting pairs of ids in a batch of baskets by matrix products."""
 
-import math
 from collections.abc import Iterable, Iterator
-from fractions import Fraction
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 from basketweave.kernels.dense import dense_batches, with_columns
 
-_SETS_PER_STEP = 4096
 
-
-def pair_counts(
-    batches: Iterable[pa.RecordBatch], by: str, tolerance: float
-) -> Iterator[pa.RecordBatch]:
+def pair_counts(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
     """Multiply each group's basket-by-item matrix with itself and emit the upper triangle.
 
     A basket counts ``sign`` times. A last row without items holds the group's basket count.
-    Counts of at most ``tolerance`` times the number of baskets are left out.
     """
     for rows, items, held in dense_batches(batches, np.float32):
         groups = rows[by].dictionary_encode(null_encoding="encode").indices.to_numpy()
@@ -27,7 +19,7 @@ def pair_counts(
         starts = np.flatnonzero(np.diff(groups, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(groups)]):
             counts = np.triu((held[start:end].T * signs[start:end]) @ held[start:end])
-            first, second = np.nonzero(np.abs(counts) > math.floor(tolerance * (end - start)))
+            first, second = np.nonzero(counts)
             is_total = np.arange(len(first) + 1) == len(first)
             yield with_columns(
                 rows.select([by]).take(np.full(len(is_total), start)),
@@ -37,54 +29,23 @@ def pair_counts(
             )
 
 
-def _bitmaps(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:
-    """One row of bits per given item, with a bit set for each basket that holds it."""
-    held = baskets.flatten().to_numpy()
-    wanted = np.isin(held, items)
-    basket = np.repeat(np.arange(len(baskets), dtype=np.uint64), baskets.value_lengths())[wanted]
-    bits = np.zeros((len(items), len(baskets) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (np.searchsorted(items, held[wanted]), basket // 64), 1 << basket % 64)
-    return bits
-
-
-def _extensions(
-    prefix: tuple[int, ...], items: np.ndarray, bits: np.ndarray, min_count: int, max_size: float
-) -> Iterator[tuple[tuple[int, ...], int]]:
-    """The frequent sets that start with ``prefix``, given its holders' bits for each later item."""
-    counts = np.bitwise_count(bits).sum(axis=1)
-    frequent = counts >= min_count
-    items, bits = items[frequent], bits[frequent]
-    for at, (item, count) in enumerate(zip(items.tolist(), counts[frequent].tolist())):
-        itemset = (*prefix, item)
-        yield itemset, count
-        if at + 1 < len(items) and len(itemset) < max_size:
-            shared = bits[at + 1 :] & bits[at]
-            yield from _extensions(itemset, items[at + 1 :], shared, min_count, max_size)
-
+def step_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number and the summed ``gap`` of the rows with each of ``items`` and of ``next_items``.
 
-def frequent_in_block(
-    block: pa.Table, by: str, support: Fraction, max_size: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Every set held by at least ``support`` of one block's baskets, with its count there."""
-    baskets = block["items"].combine_chunks()
-    min_count = max(1, math.ceil(support * len(baskets)))
-    items, counts = np.unique(baskets.flatten().to_numpy(), return_counts=True)
-    items = items[counts >= min_count]
-    found = _extensions((), items, _bitmaps(baskets, items), min_count, max_size or math.inf)
-    while step := list(islice(found, _SETS_PER_STEP)):
-        itemsets, freqs = zip(*step)
-        group = pa.repeat(block[by][0], len(step))
-        yield pa.record_batch({by: group, "items": pa.array(itemsets), "freq": pa.array(freqs)})
-
-
-def count_in_block(block: pa.Table, candidates: pa.Table, by: str) -> pa.Table:
-    """How many of one block's baskets hold each candidate set."""
-    itemsets = candidates["items"].combine_chunks()
-    items, members = np.unique(itemsets.flatten().to_numpy(), return_inverse=True)
-    bits = _bitmaps(block["items"].combine_chunks(), items)
-    offsets = np.r_[0, np.cumsum(itemsets.value_lengths())]
-    counts = [
-        np.bitwise_count(np.bitwise_and.reduce(bits[members[start:end]])).sum()
-        for start, end in zip(offsets, offsets[1:])
-    ]
-    return candidates.select([by, "items"]).append_column("freq", pa.array(counts, pa.int64()))
+    On both sides, every row also holds a null.
+    """
+    for rows, antecedents, before in dense_batches(batches):
+        later, done = pa.record_batch({"items": rows["next_items"], "gap": rows["gap"]}), 0
+        for part, consequents, after in dense_batches([later]):
+            left = np.c_[np.ones(len(part)), before[done : done + len(part)]].T
+            right, done = np.c_[np.ones(len(part)), after], done + len(part)
+            counts, gaps = left @ right, (left * part["gap"].to_numpy()) @ right
+            first, second = np.nonzero(counts)
+            yield pa.record_batch(
+                {
+                    "antecedent": pa.array(np.r_[0, antecedents][first], mask=first == 0),
+                    "consequent": pa.array(np.r_[0, consequents][second], mask=second == 0),
+                    "freq": counts[first, second].astype(np.int64),
+                    "gaps": gaps[first, second].astype(np.int64),
+                }
+            )

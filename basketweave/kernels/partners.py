@@ -1,86 +1,117 @@
-"""Rows of the product-by-product overlap matrix, built one at a time and never kept."""
+"""One tile of the product-by-product overlap matrix, built in strips that are never kept."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-Denominator = Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+Denominator = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 # A member list is a flat array with these numbers for each member, followed by its signature.
-MEMBER_FIELDS = ("item", "weight", "norm", "tile", "offered")
+MEMBER_FIELDS = ("item", "weight", "norm")
+LIST_COLUMNS = ("group", "side", "busy", "offered", "members")
 OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "listed_dot", "giant_dot")
 
+_PAIRS_PER_STRIP = 1 << 17
 
-def _listed_dots(
-    group_of: np.ndarray,
-    codes: np.ndarray,
-    weights: np.ndarray,
-    own: np.ndarray,
-    offered: np.ndarray,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each own item's code, the offered items that share a group with it, and their dot products.
 
-    The arguments have one value per member, in group order: its group, item, weight and two flags.
-    """
-    offered_codes, offered_weights = codes[offered], weights[offered]
-    lengths = np.bincount(group_of[offered], minlength=group_of[-1] + 1)
-    ends = np.cumsum(lengths)
-    sums, seen_at = np.zeros((2, codes.max() + 1), np.int64)
-    by_item = np.flatnonzero(own)[np.argsort(codes[own], kind="stable")]
-    for entries in np.split(by_item, np.flatnonzero(np.diff(codes[by_item])) + 1):
-        groups = group_of[entries]
-        sizes = lengths[groups]
-        order = np.arange(sizes.sum())
-        positions = (ends[groups] - sizes.cumsum()).repeat(sizes) + order
-        met = offered_codes[positions]
-        np.add.at(sums, met, offered_weights[positions] * weights[entries].repeat(sizes))
-        # Of an item's repeats only one keeps its mark, which finds the distinct ones unsorted.
-        seen_at[met] = order
-        partners = met.compress(seen_at[met] == order)
-        yield codes[entries[0]], partners, sums[partners]
-        sums[partners] = 0
-
-
-def _members(tile: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of numbers per member, and a number for its group, which may span several lists."""
+def _members(tile: pa.Table, width: int) -> list[np.ndarray]:
+    """Per member, in group order: its numbers, a code for its group, its side, busy and offered."""
     keys = tile["group"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     order = np.lexsort(keys.T)
-    numbers = np.r_[0, (keys[order[1:]] != keys[order[:-1]]).any(axis=1).cumsum()]
+    groups = np.r_[0, (keys[order[1:]] != keys[order[:-1]]).any(axis=1).cumsum()]
     lists = tile["members"].combine_chunks().take(order)
     lengths = lists.value_lengths().to_numpy() // width
-    return lists.flatten().to_numpy().reshape(-1, width), numbers.repeat(lengths)
+    per_list = [groups, *(tile[name].to_numpy()[order] for name in ("side", "busy", "offered"))]
+    return [
+        lists.flatten().to_numpy().reshape(-1, width), *(one.repeat(lengths) for one in per_list)
+    ]
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.any([np.diff(key, prepend=-1) for key in keys], axis=0))
+
+
+def _listed_dots(
+    group_of: np.ndarray, codes: np.ndarray, weights: np.ndarray, own: np.ndarray, met: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strips of own items: the codes of the pairs that share a group, and their dot products.
+
+    The arguments have one value per member, in group order: its group, item, weight and two flags.
+    """
+    met_codes, met_weights = codes[met], weights[met]
+    lengths = np.bincount(group_of[met], minlength=group_of[-1] + 1)
+    ends, span = np.cumsum(lengths), codes.max() + 1
+    entries = np.flatnonzero(own & (lengths[group_of] > 0))
+    entries = entries[np.argsort(codes[entries], kind="stable")]
+    items = _run_starts(codes[entries])
+    strips = items[_run_starts(np.cumsum(lengths[group_of[entries]])[items] // _PAIRS_PER_STRIP)]
+    for first, last in pairwise([*strips, len(entries)]):
+        strip = entries[first:last]
+        sizes = lengths[group_of[strip]]
+        positions = (ends[group_of[strip]] - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
+        # Hashing keeps the order of first appearance, so each item's pairs stay together.
+        keys = (codes[strip] * span).repeat(sizes) + met_codes[positions]
+        pairs = pa.array(keys).dictionary_encode()
+        dots = np.zeros(len(pairs.dictionary), np.int64)
+        np.add.at(
+            dots, pairs.indices.to_numpy(), met_weights[positions] * weights[strip].repeat(sizes)
+        )
+        yield *np.divmod(pairs.dictionary.to_numpy(), span), dots
+
+
+def _among_best(own: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
+    """The pairs with a positive score that fewer than ``top`` pairs of the same item exceed."""
+    starts, scores = _run_starts(own), scores.copy()
+    sizes, wanted, chosen = np.diff(starts, append=len(own)), np.full(len(starts), top), []
+    for _ in range(top):
+        best = np.maximum.reduceat(scores, starts)
+        found = np.flatnonzero(
+            scores == np.where((wanted > 0) & (best > 0), best, -1).repeat(sizes)
+        )
+        wanted -= np.diff(found.searchsorted(starts), append=len(found))
+        scores[found] = 0
+        chosen.append(found)
+    return np.concatenate(chosen)
+
+
+def _first_of_equals(keys: tuple[np.ndarray, ...], partners: np.ndarray, top: int) -> np.ndarray:
+    """Of the pairs that agree in all keys, the ``top`` with the lowest partners."""
+    order = np.lexsort((partners, *keys))
+    starts = _run_starts(*(key[order] for key in keys))
+    return order[np.arange(len(order)) - starts.repeat(np.diff(starts, append=len(order))) < top]
 
 
 def tile_overlaps(
-    tile: pa.Table, giants: int, denominator: Denominator, top: int, min_dot: int
+    tile: pa.Table, giants: int, denominator: Denominator, top: int | None, min_dot: int
 ) -> pa.Table:
     """The dot products of a tile's own items with the partners listed beside them.
 
-    A tile with a number from 0 has every list of its items, so it returns only their ``top``
-    partners and whatever ties with those. A tile with a negative number has just some of the
-    lists, and returns all its partial sums.
+    With ``top``, the tile has all that its one or two sides share, so it returns only the pairs
+    that could be among an item's best. Without, it has some groups of the busy items, and returns
+    all their partial sums.
     """
-    number = tile["tile"][0].as_py()
-    members, group_of = _members(tile, len(MEMBER_FIELDS) + giants)
-    item_of, weights, norm_of, tile_of, offered = members.T[: len(MEMBER_FIELDS)]
-    codes = pa.array(item_of).dictionary_encode().indices.to_numpy().astype(np.int64)
+    members, group_of, side, busy, offered = _members(tile, len(MEMBER_FIELDS) + giants)
+    codes = pa.array(members[:, 0]).dictionary_encode().indices.to_numpy().astype(np.int64)
     entry_of = np.empty(codes.max() + 1, np.int64)
     entry_of[codes] = np.arange(len(codes))
-    items, norms = item_of[entry_of], norm_of[entry_of]
-    signatures = members[entry_of, len(MEMBER_FIELDS) :]
-
-    is_complete, found = number >= 0, []
-    matrix_rows = _listed_dots(group_of, codes, weights, tile_of == number, offered > 0)
-    for code, partners, listed in matrix_rows:
-        dots = listed + signatures[partners] @ signatures[code] if giants else listed
-        keep = (partners != code) & (dots >= (min_dot if is_complete else 1))
-        if is_complete and np.count_nonzero(keep) > top:
-            scores = dots * keep / denominator(dots, norms[code], norms[partners])
-            keep = scores >= np.partition(scores, -top)[-top]
-        kept = keep.nonzero()[0]
-        found.append((code.repeat(len(kept)), partners[kept], listed[kept], dots[kept]))
-
-    own, other, listed, dots = map(np.concatenate, zip(*found))
+    items, norms, signatures = members[entry_of, 0], members[entry_of, 2], members[entry_of, 3:]
+
+    facing = {(side.min(), side.max()), (side.max(), side.min())}
+    roles = [(~busy & (side == a), offered & (side == b)) for a, b in facing]
+    found = [np.zeros((4, 0), np.int64)]
+    for role in roles if top else [(busy, offered)]:
+        for own, other, listed in _listed_dots(group_of, codes, members[:, 1], *role):
+            dots = listed + (signatures[own] * signatures[other]).sum(axis=1) if giants else listed
+            kept = (own != other) & (dots >= min_dot)
+            if top:
+                scores = dots * kept / denominator(dots, norms[own], norms[other])
+                kept = _among_best(own, scores, top)
+                keys = dots[kept], norms[other[kept]], own[kept]
+                kept = kept[_first_of_equals(keys, items[other[kept]], top)]
+            found.append(np.stack([own[kept], other[kept], listed[kept], dots[kept]]))
+
+    own, other, listed, dots = np.hstack(found)
     columns = items[own], norms[own], items[other], norms[other], listed, dots - listed
     return pa.table(dict(zip(OVERLAP_COLUMNS, columns)))

@@ -35,7 +35,7 @@ def _tanimoto(dots: np.ndarray, norms: np.ndarray) -> np.ndarray:
     return np.divide(dots, norms - dots, out=np.zeros_like(dots), where=norms > 0)
 
 
-def tanimoto(vectors: DenseBatch, targets: Matrix) -> np.ndarray:
+def tanimoto(vectors: DenseBatch | Matrix, targets: Matrix) -> np.ndarray:
     """``a.b / (a.a + b.b - a.b)`` for every vector and target; 0 between two zero vectors."""
     return _tanimoto(*_dots_and_norms(vectors, targets))
 
@@ -56,9 +56,7 @@ def top_matches(
     batches: Iterable[pa.RecordBatch], targets: Matrix, keep: list[str], top: int
 ) -> Iterator[pa.RecordBatch]:
     """Each vector's most similar targets: rank, target_id, dot_product and similarity."""
-    step = 1 + 1_000_000 // (1 + len(targets.ids))
-    pieces = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
-    for vectors in dense_batches(pieces):
+    for vectors in dense_batches(_narrowed(batches, len(targets.ids))):
         dots, norms = _dots_and_norms(vectors, targets)
         similarity = _tanimoto(dots, norms)
         rows, columns, ranks = best_columns(similarity.round(TIE_DECIMALS), top)
@@ -98,19 +96,42 @@ def distances_to_means(
         )
 
 
+def _narrowed(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
+    """Batches short enough for a dense matrix with so many columns."""
+    step = 1 + 1_000_000 // (1 + columns)
+    return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+
+
+def co_purchase_products(
+    batches: Iterable[pa.RecordBatch], basis: Matrix
+) -> Iterator[pa.RecordBatch]:
+    """A partition's category-by-category count matrix times some vectors, without forming it."""
+    total = np.zeros_like(basis.weights)
+    for _, categories, held in dense_batches(batches):
+        columns = basis.categories.searchsorted(categories)
+        total[:, columns] += basis.weights[:, columns] @ held.T @ held
+    yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
+
+
 def top_unbought(
-    batches: Iterable[pa.RecordBatch], model: Matrix, base: np.ndarray, keep: list[str], top: int
+    batches: Iterable[pa.RecordBatch],
+    tastes: Matrix,
+    loadings: np.ndarray,
+    base: np.ndarray,
+    keep: list[str],
+    top: int,
 ) -> Iterator[pa.RecordBatch]:
-    """The best categories that each vector lacks, by a linear model with one row per category."""
-    for vectors in dense_batches(batches):
-        scores = (vectors.weights @ model.aligned(vectors.categories).T + base).round(TIE_DECIMALS)
+    """The best categories that each vector lacks, scored ``vector . tastes . loadings + base``."""
+    for vectors in dense_batches(_narrowed(batches, len(base))):
+        strengths = vectors.weights @ tastes.aligned(vectors.categories).T
+        scores = (strengths @ loadings + base).round(TIE_DECIMALS)
         bought = Matrix(np.arange(len(scores)), vectors.categories, vectors.weights)
-        scores[bought.aligned(model.ids) > 0] = -np.inf
+        scores[bought.aligned(tastes.categories) > 0] = -np.inf
         rows, columns, ranks = best_columns(scores, top)
         yield with_columns(
             vectors.rows.select(keep).take(rows),
             rank=ranks,
-            category_id=model.ids[columns],
+            category_id=tastes.categories[columns],
             score=scores[rows, columns],
         )
 

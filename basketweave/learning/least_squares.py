@@ -1,5 +1,6 @@
 """Ordinary k-means on customer profiles, as a yardstick for the Tanimoto segments."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -29,17 +30,26 @@ def _explained(fit: Fit) -> float:
     return round(float((fit.centroids.weights**2).sum(axis=1) @ sizes) / sum(sizes), 12)
 
 
+def lloyd(vectors: DataFrame, starts: list[Fit], tolerance: float) -> list[Fit]:
+    """Take the means of each start's groups, and refine them by distance until they converge."""
+    means = segmentation.fit_centroids(vectors, starts, passes=1)
+    fresh = {"score": closeness, "tolerance": tolerance, "earlier": None, "trace": ()}
+    return segmentation.fit_centroids(vectors, [replace(fit, **fresh) for fit in means], math.inf)
+
+
 def least_squares_segments(
     baskets: DataFrame,
     settings: SegmentSettings = SegmentSettings(),
     drawn_starts: int = 4,
-    passes: int = 10,
+    tolerance: float = 1e-5,
 ) -> DataFrame:
     """Each customer's segment_id and squared_distance to the mean profile of that segment.
 
     Lloyd's algorithm refines several first groupings in the same scans, and the tightest result
     wins. One of them is the Tanimoto segmentation, so the result is never looser than that. Unlike
     a randomly initialized fit, it doesn't depend on how the input is partitioned.
+
+    A start ends when nobody moves, or when a pass lowers its cost by less than ``tolerance`` of it.
     """
     fitted = segmentation.segment_customers(baskets, settings)
     vectors = vector_columns(fitted.profiles, ["customer_id"])
@@ -50,9 +60,7 @@ def least_squares_segments(
         Fit(fitted.fit.centroids, "mean", keep_zero=True),
         *_drawn_starts(baskets, settings, drawn_starts),
     ]
-    means = segmentation.fit_centroids(vectors, starts, passes=1)
-    by_distance = [replace(fit, score=closeness, earlier=None) for fit in means]
-    best = max(segmentation.fit_centroids(vectors, by_distance, 1 + passes), key=_explained)
+    best = max(lloyd(vectors, starts, tolerance), key=_explained)
     centroids, final_means = best.earlier, best.centroids
     return vectors.mapInArrow(
         lambda batches: distances_to_means(batches, centroids, final_means, ["customer_id"]),

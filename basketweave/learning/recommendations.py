@@ -1,12 +1,13 @@
 """Categories that a customer hasn't bought yet, but that customers like them do buy.
 
 The model is the closed-form item-to-item regression of Steck (WWW 2019): each category is predicted
-from all others by ridge regression. Customers enter only through the number who bought each pair of
-categories, so Spark reduces any number of them to one dictionary-sized matrix.
+from all others by ridge regression. Under a strong penalty only the leading eigenvectors of the
+co-purchase matrix matter. Spark finds them in a few scans by subspace iteration, so that matrix is
+never formed, and the model is a fixed number of values per category.
 """
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,49 +15,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.kernels.dense import Matrix
-from basketweave.kernels.similarity import top_unbought
+from basketweave.kernels.similarity import co_purchase_products, top_unbought
 from basketweave.operators.baskets import customer_profiles
-from basketweave.operators.counting import EVERYONE, as_one_segment, pair_counts
 from basketweave.operators.vectors import vector_columns
 from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import collect_model
 
 # Popularity decides only where the regression has nothing to say, as for an empty profile.
 _POPULARITY_WEIGHT = 1e-6
 
 
 class Recommender(NamedTuple):
-    """Scores each category as ``weights . profile + base``."""
+    """Scores each category as ``profile . tastes . loadings + base``."""
 
-    weights: Matrix
+    tastes: Matrix
+    loadings: np.ndarray
     base: np.ndarray
 
     def recommend(self, profiles: DataFrame, top: int = 5) -> DataFrame:
         """Each customer's ``top`` unbought categories: rank, category_id and score."""
-        weights, base = self
         return vector_columns(profiles, ["customer_id"]).mapInArrow(
-            lambda batches: top_unbought(batches, weights, base, ["customer_id"], top),
+            partial(top_unbought, **self._asdict(), keep=["customer_id"], top=top),
             "customer_id bigint, rank int, category_id bigint, score double",
         )
 
 
+def _times_co_purchases(profiles: DataFrame, basis: Matrix) -> np.ndarray:
+    cells = profiles.select("items").mapInArrow(
+        partial(co_purchase_products, basis=basis), "cell bigint, value double"
+    )
+    sums, product = cells.groupBy("cell").sum("value").toArrow(), np.zeros(basis.weights.size)
+    product[sums[0].to_numpy()] = sums[1].to_numpy()
+    return product.reshape(basis.weights.shape)
+
+
 def fit_recommenders(
-    profiles: DataFrame, shrinkage: float = 1.5
+    profiles: DataFrame, shrinkage: float = 1.5, tastes: int = 64, scans: int = 3, seed: int = 42
 ) -> tuple[Recommender, Recommender]:
     """The regression model, and the baseline that ranks categories by their number of buyers.
 
     Args:
         shrinkage: The ridge penalty per customer. A weak one mostly relearns the taxonomy.
+        tastes: The number of eigenvectors that are kept.
     """
-    counts = pair_counts(as_one_segment(profiles), EVERYONE).where(F.col("item_a").isNotNull())
-    upper = Matrix.from_entries(collect_model(counts.drop(EVERYONE), "the co-purchase matrix"))
-    shares = (upper.weights + np.triu(upper.weights, 1).T) / max(1, profiles.count())
-    inverse = np.linalg.inv(shares + shrinkage * np.eye(len(shares)))
-    weights = np.eye(len(shares)) - inverse / np.diag(inverse)[:, None]
-    popularity = np.diag(shares)
+    buyers = profiles.select(F.explode("items").alias("item")).groupBy("item").count().toArrow()
+    categories, counts = (column.to_numpy() for column in buyers.sort_by("item"))
+    customers, rank = max(1, profiles.count()), min(tastes, len(categories))
+    image = np.random.default_rng(seed).normal(size=(rank, len(categories)))
+    for _ in range(scans):
+        basis = Matrix(np.arange(rank), categories, np.linalg.qr(image.T)[0].T)
+        image = _times_co_purchases(profiles, basis) / customers
+    variances, rotation = np.linalg.eigh(image @ basis.weights.T)
+    vectors = basis._replace(weights=rotation.T @ basis.weights)
+    shrunk = vectors.weights * (variances / (variances + shrinkage))[:, None]
+    # No category may help to predict itself.
+    loadings = shrunk / (1 - (shrunk * vectors.weights).sum(axis=0))
     return (
-        Recommender(upper._replace(weights=weights), popularity * _POPULARITY_WEIGHT),
-        Recommender(upper._replace(weights=np.zeros_like(weights)), popularity),
+        Recommender(vectors, loadings, counts / customers * _POPULARITY_WEIGHT),
+        Recommender(vectors, np.zeros_like(loadings), counts / customers),
     )
 
 

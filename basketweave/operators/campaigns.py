@@ -1,7 +1,5 @@
 """From bundles to action: whom to address, with which offer and which products."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from basketweave.operators.counting import EVERYONE, as_one_segment, frequent_pa
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.operators.vectors import dot_join, tanimoto_join, unpack_vectors
-from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import collect_model, local_table
+from basketweave.runtime.scratch import materialize, scratch_scope
+from basketweave.runtime.sizing import local_table
 
 _PLAN_COLUMNS = (
     "round_no int, items array<bigint>, new_baskets bigint,"
@@ -81,13 +79,16 @@ def lead_products(
     members = bundles.select(by, "rank", "items", F.explode("items").alias("category_id"))
     contents = baskets.select(*BASKET_KEY, by, F.col("items").alias("basket_items"))
     slot = [by, "rank", "category_id"]
+    unit_margin = money.unit_margin().alias("unit_margin")
+    lines = enriched.select(*BASKET_KEY, "product_id", "categories", unit_margin)
+    # Equal lines merge before they move, so even a huge basket is one row per product in the join.
+    in_baskets = materialize(lines.distinct().join(contents, BASKET_KEY), "basket-products")
     counted = (
-        lookup_join(enriched.withColumn("unit_margin", money.unit_margin()), contents, BASKET_KEY)
-        .withColumn("category_id", F.explode("categories"))
+        in_baskets.withColumn("category_id", F.explode("categories"))
         .transform(lookup_join, members, [by, "category_id"])
         .where(holds_all("basket_items", "items"))
         .groupBy(*slot, "product_id", "unit_margin")
-        .agg(F.count_distinct(*BASKET_KEY).alias("basket_count"))
+        .agg(F.count("*").alias("basket_count"))
     )
     order = [F.desc("basket_count"), "product_id"]
     return top_per_group(counted, slot, order, top, "place").select(
@@ -95,13 +96,15 @@ def lead_products(
     )
 
 
-def _pair_totals(baskets: DataFrame, pairs: DataFrame) -> tuple[Counter, Counter]:
-    """The number and the exact margin of the baskets that hold each pair."""
-    totals = match_bundles(baskets, pairs, EVERYONE).groupBy("items")
-    rows = collect_model(totals.agg(F.count("*"), money.total("margin")), "the candidate table")
+def _pair_totals(baskets: DataFrame, pairs: DataFrame, sign: int = 1) -> DataFrame:
+    """The number and the exact margin of the baskets that hold each pair, times a sign."""
     return (
-        Counter({tuple(items): count for items, count, _ in rows}),
-        Counter({tuple(items): margin for items, _, margin in rows}),
+        match_bundles(baskets, pairs, EVERYONE)
+        .groupBy("items")
+        .agg(
+            (sign * F.count("*")).alias("holders"),
+            money.total(sign * F.col("margin")).alias("margin"),
+        )
     )
 
 
@@ -111,21 +114,27 @@ def coverage_plan(
     """Greedily pick the frequent pairs that reach the most margin, counting no basket twice.
 
     All baskets are matched with the candidates once. After a pick, only the baskets that it
-    covers are matched again, to take them out of the other candidates' totals.
+    covers are matched again, to take them out of the other candidates' totals. Those stay in
+    Spark, and only each pick is fetched.
     """
     frequent = frequent_pairs(as_one_segment(baskets), EVERYONE, min_support)
     allowed = frequent.join(excluded_pairs, "items", "anti").select("items", "anchor")
-    pairs = materialize(allowed, "pairs")
-    holders, margins = _pair_totals(baskets, pairs)
     uncovered, plan, covered_margin = baskets, [], 0
-    while len(plan) < picks and any(margin > 0 for margin in margins.values()):
-        best = min(margins, key=lambda pair: (-margins[pair], pair))
-        covered_margin += margins[best]
-        plan.append((len(plan) + 1, best, holders[best], margins[best], covered_margin))
-        if len(plan) < picks:
-            is_covered = F.array_contains("items", best[0]) & F.array_contains("items", best[1])
-            lost_holders, lost_margins = _pair_totals(uncovered.where(is_covered), pairs)
-            holders.subtract(lost_holders)
-            margins.subtract(lost_margins)
-            uncovered = uncovered.where(~is_covered)
+    with scratch_scope(baskets.sparkSession):
+        pairs = materialize(allowed, "pairs")
+        totals = _pair_totals(baskets, pairs)
+        while len(plan) < picks:
+            totals = materialize(totals, "pair-totals")
+            best = totals.where(F.col("margin") > 0).orderBy(F.desc("margin"), "items").first()
+            if best is None:
+                break
+            covered_margin += best["margin"]
+            plan.append((len(plan) + 1, *best, covered_margin))
+            first, second = (F.array_contains("items", item) for item in best["items"])
+            totals = (
+                totals.union(_pair_totals(uncovered.where(first & second), pairs, sign=-1))
+                .groupBy("items")
+                .agg(F.sum("holders").alias("holders"), money.total("margin").alias("margin"))
+            )
+            uncovered = uncovered.where(~(first & second))
     return local_table(baskets.sparkSession, plan, _PLAN_COLUMNS)

@@ -12,7 +12,7 @@ from basketweave.functions.itemsets import each_id_and_total, holds_at_least, re
 from basketweave.kernels import counting as kernel
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.vectors import schema_with
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import settle
 
 # The segment column to use where all baskets are counted together.
 EVERYONE = "everyone"
@@ -49,7 +49,7 @@ def frequent_items(baskets: DataFrame, by: str, min_support: float = 0.02) -> Da
 def with_wanted(baskets: DataFrame, categories: DataFrame, by: str) -> DataFrame:
     """The baskets whose segment has rows in ``categories``, with those as the set ``wanted``."""
     wanted = categories.groupBy(by).agg(F.collect_set("category_id").alias("wanted"))
-    return lookup_join(baskets, materialize(wanted, "categories"), by)
+    return lookup_join(baskets, settle(wanted, "categories"), by)
 
 
 def overlap_filter(
@@ -72,7 +72,7 @@ def rule_baskets(baskets: DataFrame, by: str, min_support: float = 0.02) -> Data
     return overlap_filter(baskets, frequent_items(baskets, by, min_support), by)
 
 
-def pair_counts(baskets: DataFrame, by: str, tolerance: float = 0.0) -> DataFrame:
+def pair_counts(baskets: DataFrame, by: str) -> DataFrame:
     """The ``freq`` of each segment and pair with item_a <= item_b.
 
     A pair of equal items counts that item, and a pair of nulls counts the segment's baskets. Each
@@ -80,15 +80,13 @@ def pair_counts(baskets: DataFrame, by: str, tolerance: float = 0.0) -> DataFram
 
     Args:
         baskets: May have a ``sign`` column; -1 takes a basket back out of earlier counts.
-        tolerance: Let counts fall short by up to this share of the baskets, so that rare pairs
-            needn't be shuffled.
     """
     sign = F.col("sign") if "sign" in baskets.columns else F.lit(1)
     partial = (
         baskets.select(by, "items", sign.alias("sign"))
         .sortWithinPartitions(by)
         .mapInArrow(
-            lambda batches: kernel.pair_counts(batches, by, tolerance),
+            lambda batches: kernel.pair_counts(batches, by),
             schema_with(baskets, [by], "item_a bigint, item_b bigint, freq bigint"),
         )
     )

@@ -1,63 +1,102 @@
-"""Frequent category sets of any size, for all segments at once.
+"""Frequent and closed category sets of any size, for all segments at once.
 
-This is the two-pass partition algorithm of Savasere, Omiecinski and Navathe (VLDB 1995). Each
-segment's baskets are dealt into blocks of bounded size. A set that is frequent in the segment is
-frequent in at least one block, so mining the blocks finds every candidate, and a second pass
-completes the counts. Unlike a prefix tree per item, a task's memory doesn't grow with the data.
+Each segment's baskets are shuffled once, into blocks of bounded size that are kept as bitmaps.
+Unlike a prefix tree per item, a task's memory doesn't grow with the data. The blocks of a small
+segment are copied into several *shares*, so that even its work is spread over all tasks.
+
+Frequent sets come from the two-pass partition algorithm of Savasere, Omiecinski and Navathe (VLDB
+1995): a set that is frequent in the segment is frequent in some block, and a second pass completes
+the counts. Closed sets come from the closure extension of Uno et al. (FIMI 2004), a level per pass.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.itemsets import each_id_and_total, exact_share, reaches_share
-from basketweave.kernels import counting as kernel
+from basketweave.functions.itemsets import exact_share, reaches_share
+from basketweave.kernels import bitmaps as kernel
 from basketweave.operators.baskets import BASKET_KEY
+from basketweave.operators.counting import frequent_items
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.vectors import schema_with
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import cached, keeps_only_result, materialize, settle
 from basketweave.runtime.sizing import shuffle_width
 
 BLOCK_BASKETS = 20_000
 
 _COUNTED_SETS = "items array<bigint>, freq bigint"
-
-
-def _in_blocks(table: DataFrame, by: str) -> GroupedData:
+_CLOSED_SET = f"{_COUNTED_SETS}, extensions array<bigint>, extension_freqs array<bigint>"
+# The candidates of a segment are recounted in at least this many lots.
+_LOTS = 4
+
+
+def _blocks(baskets: DataFrame, by: str, block_baskets: int) -> tuple[DataFrame, Column]:
+    """Every ``share`` of every block, and the number of shares of any row with a basket_count."""
+    spark, segment = baskets.sparkSession, [by, "basket_count"]
+    width = shuffle_width(spark)
+    sizes = settle(baskets.groupBy(by).agg(F.count("*").alias("basket_count")), "segment-sizes")
+    blocks = F.ceil(F.col("basket_count") / block_baskets)
+    shares = F.ceil(min(width, spark.sparkContext.defaultParallelism) / blocks)
     # Blocks are small in bytes but costly to mine, so their partitions mustn't be coalesced.
-    return table.repartition(shuffle_width(table.sparkSession), by, "block").groupBy(by, "block")
-
-
-def _deal(baskets: DataFrame, by: str, block_baskets: int) -> tuple[GroupedData, DataFrame]:
-    """Baskets in random blocks, and each segment's basket_count and number of blocks."""
-    sizes = baskets.groupBy(by).agg(
-        F.count("*").alias("basket_count"), F.ceil(F.count("*") / block_baskets).alias("blocks")
+    copies = (
+        lookup_join(baskets, sizes, by)
+        .select(*segment, F.pmod(F.xxhash64(*BASKET_KEY), blocks).alias("block"), "items")
+        .repartition(width, by, "block")
+        .groupBy(by, "block")
+        .applyInArrow(
+            lambda block: kernel.as_block(block, [*segment, "block"]),
+            schema_with(
+                sizes, segment, "block bigint, size bigint, items array<bigint>, bits binary"
+            ),
+        )
+        .withColumn("shares", shares)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     )
-    sizes = materialize(sizes, "segment-sizes")
-    block = F.pmod(F.xxhash64(*BASKET_KEY), "blocks").alias("block")
-    return _in_blocks(lookup_join(baskets, sizes, by).select(by, block, "items"), by), sizes
+    turn = F.pmod(F.hash(by) + F.col("block") * shares + F.col("share"), F.lit(width))
+    return copies.repartitionById(width, turn.cast("int")), shares
 
 
-def _mine_blocks(
-    blocks: GroupedData, sizes: DataFrame, by: str, support: float, max_size: int | None
+def frequent_itemsets(
+    baskets: DataFrame,
+    by: str,
+    min_support: float = 0.02,
+    max_size: int | None = None,
+    block_baskets: int = BLOCK_BASKETS,
+    slack: float = 0.0,
 ) -> DataFrame:
-    """The sets that are frequent in some blocks, with their count in just those ``reports``."""
-    share = exact_share(support)
+    """Every non-empty set held by at least ``min_support`` of a segment's baskets.
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel.frequent_in_block(pa.Table.from_batches(batches), by, share, max_size)
+    Where a single basket meets the support, all its subsets are frequent; for segments that small,
+    limit ``max_size`` or use ``closed_itemsets``.
 
-    return (
-        blocks.applyInArrow(mine, schema_with(sizes, [by], _COUNTED_SETS))
-        .groupBy(by, "items")
-        .agg(F.sum("freq").alias("freq"), F.count("*").alias("reports"))
-        .transform(lookup_join, sizes, by)
-    )
+    Args:
+        slack: Let a count be too low by at most this share of the baskets. Blocks then report at a
+            support that much lower, and only sets whose loss could be larger are recounted.
 
-
-def _keep_frequent(counted: DataFrame, by: str, min_support: float) -> DataFrame:
+    Returns:
+        A stored table of the segment with items, item_count, freq and support.
+    """
+    segment, support = [by, "basket_count"], exact_share(min_support) - exact_share(slack)
+    mine = partial(
+        kernel.frequent_in_blocks, keep=segment, support=support, max_size=max_size or math.inf
+    )
+    unreported = F.col("basket_count") - F.col("size")
+    needs_recount = unreported * float(support) > slack * F.col("basket_count")
+    blocks, shares = _blocks(baskets, by, block_baskets)
+    with cached(blocks):
+        counted = materialize(
+            blocks.mapInArrow(mine, schema_with(blocks, [*segment, "size"], _COUNTED_SETS))
+            .groupBy(*segment, "items")
+            .agg(F.sum("freq").alias("freq"), F.sum("size").alias("size")),
+            "candidates",
+        )
+        if not counted.where(needs_recount).isEmpty():
+            exact = _recounted(blocks, counted.where(needs_recount), segment, shares)
+            counted = counted.where(~needs_recount).drop("size").union(exact)
     return counted.where(reaches_share("freq", "basket_count", min_support)).select(
         by,
         "items",
@@ -67,40 +106,22 @@ def _keep_frequent(counted: DataFrame, by: str, min_support: float) -> DataFrame
     )
 
 
-def frequent_itemsets(
-    baskets: DataFrame,
-    by: str,
-    min_support: float = 0.02,
-    max_size: int | None = None,
-    block_baskets: int = BLOCK_BASKETS,
+def _recounted(
+    blocks: DataFrame, candidates: DataFrame, segment: list[str], shares: Column
 ) -> DataFrame:
-    """Every non-empty set held by at least ``min_support`` of a segment's baskets, exactly.
-
-    Where a single basket meets the support, all its subsets are frequent; limit ``max_size`` for
-    segments that small.
-
-    Returns:
-        A stored table of the segment with items, item_count, freq and support.
-    """
-    blocks, sizes = _deal(baskets, by, block_baskets)
-    candidates = materialize(_mine_blocks(blocks, sizes, by, min_support, max_size), "candidates")
-    is_complete = F.col("reports") == F.col("blocks")
-    if candidates.where(~is_complete).isEmpty():
-        return _keep_frequent(candidates, by, min_support)
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    incomplete = _in_blocks(candidates.where(~is_complete).select(by, every_block, "items"), by)
-    recounted = (
-        blocks.cogroup(incomplete)
-        .applyInArrow(
-            lambda block, sets: kernel.count_in_block(block, sets, by),
-            schema_with(sizes, [by], _COUNTED_SETS),
-        )
-        .groupBy(by, "items")
-        .agg(F.sum("freq").alias("freq"))
-        .transform(lookup_join, sizes, by)
+    """Exact counts. Candidates go to the blocks by broadcast, unless there are too many."""
+    lot = F.pmod(F.xxhash64("items"), F.greatest(shares, F.lit(_LOTS)))
+    lots = (
+        candidates.groupBy(*segment, lot.alias("lot"))
+        .agg(F.collect_list("items").alias("sets"))
+        .withColumn("share", F.col("lot") % shares)
+    )
+    counts = lookup_join(blocks, lots, [*segment, "share"]).mapInArrow(
+        partial(kernel.count_in_blocks, keep=segment), schema_with(blocks, segment, _COUNTED_SETS)
+    )
+    return materialize(
+        counts.groupBy(*segment, "items").agg(F.sum("freq").alias("freq")), "recounts"
     )
-    counted = candidates.where(is_complete).drop("reports").unionByName(recounted)
-    return materialize(_keep_frequent(counted, by, min_support), "itemsets")
 
 
 def approx_frequent_itemsets(
@@ -110,31 +131,52 @@ def approx_frequent_itemsets(
     slack: float = 0.005,
     block_baskets: int = BLOCK_BASKETS,
 ) -> DataFrame:
-    """Frequent sets from a single pass, with the columns of ``frequent_itemsets``.
-
-    Blocks report at a support lowered by ``slack`` and nothing is recounted. A count is never too
-    high, and is too low only by the blocks in which the set fell short by more than ``slack``. At
-    the defaults that is over three standard deviations, even for a set right at the threshold.
-    """
-    blocks, sizes = _deal(baskets, by, block_baskets)
-    reported = _mine_blocks(blocks, sizes, by, min_support - slack, max_size=None)
-    return _keep_frequent(reported, by, min_support)
+    """``frequent_itemsets`` with enough slack that the second pass is hardly ever needed."""
+    return frequent_itemsets(baskets, by, min_support, None, block_baskets, slack)
 
 
-def closed_itemsets(itemsets: DataFrame, by: str) -> DataFrame:
+@keeps_only_result
+def closed_itemsets(
+    baskets: DataFrame, by: str, min_support: float = 0.02, block_baskets: int = BLOCK_BASKETS
+) -> DataFrame:
     """The frequent sets with no superset of equal freq; ``maximal`` if none is frequent at all.
 
-    Supersets with one more item decide both, so each set reports its freq to those subsets.
+    Other frequent sets are never listed, so the work follows the number of closed ones. That stays
+    small even in a segment of a few baskets, where every subset is frequent.
+
+    Returns:
+        The segment with items, freq and maximal; the ``extensions``, each of which gives a frequent
+        set if added; and those sets' ``extension_freqs``.
     """
-    is_own = F.col("removed").isNull()
-    subset = F.when(is_own, F.col("items")).otherwise(F.array_remove("items", F.col("removed")))
-    return (
-        itemsets.withColumn("removed", each_id_and_total("items"))
-        .groupBy(by, subset.alias("items"))
-        .agg(
-            F.max(F.when(is_own, F.col("freq"))).alias("freq"),
-            F.max(F.when(is_own, 0).otherwise(F.col("freq"))).alias("superset_freq"),
-        )
-        .where(F.col("freq") > F.col("superset_freq"))
-        .select(by, "items", "freq", (F.col("superset_freq") == 0).alias("maximal"))
+    keep, share = [by, "basket_count", "min_count", "order"], exact_share(min_support)
+    scaled = F.col("basket_count") * share.numerator + share.denominator - 1
+    min_count = F.greatest(F.call_function("div", scaled, F.lit(share.denominator)), F.lit(1))
+    # With rare items first, a closure takes in the parent labels at once and levels are few.
+    order = F.sort_array(F.collect_list(F.struct("freq", "category_id")))["category_id"]
+    level = settle(
+        frequent_items(baskets, by, min_support)
+        .groupBy(by, "basket_count", min_count.alias("min_count"))
+        .agg(order.alias("order"))
+        .withColumn("generators", F.transform("order", lambda _, at: F.array(at.cast("bigint")))),
+        "frequent-items",
     )
+    counted = [*keep, "generators", "lot"]
+    grown = f"generators array<array<bigint>>, closed array<struct<{_CLOSED_SET}>>"
+
+    def close(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernel.close_generators(parts, keep)
+
+    (blocks, shares), levels = _blocks(baskets, by, block_baskets), []
+    with cached(blocks):
+        while not levels or not level.isEmpty():
+            lots = level.withColumn("lot", F.xxhash64(by, "generators", F.size("generators")))
+            lots = lots.withColumn("share", F.pmod("lot", shares))
+            counts = lookup_join(blocks, lots, [by, "basket_count", "share"]).mapInArrow(
+                partial(kernel.count_extensions, keep=counted),
+                schema_with(lots, counted, "counts array<bigint>"),
+            )
+            closed = counts.groupBy("lot").applyInArrow(close, schema_with(lots, keep, grown))
+            levels.append(materialize(closed, "closed-sets"))
+            level = levels[-1].drop("closed").dropna(subset="generators")
+    sets = reduce(DataFrame.union, levels).select(by, F.inline("closed"))
+    return sets.withColumn("maximal", F.size("extensions") == 0)

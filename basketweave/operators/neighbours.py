@@ -2,10 +2,12 @@
 
 Profiles are put into several orders in which similar ones tend to stand close, and each order is
 cut into blocks of equal size. A customer is compared, exactly, with the others in their blocks.
-The work is linear in the number of customers, and because blocks are cut by position, any number
-of equal profiles can't overfill one.
+The number of orders grows with the logarithm of the number of customers, and because blocks are
+cut by position, any number of equal profiles can't overfill one.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +20,20 @@ from basketweave.runtime.sizing import shuffle_width
 
 
 def approx_similar_customers(
-    profiles: DataFrame, top: int = 5, orders: int = 3, block_size: int = 512, seed: int = 42
+    profiles: DataFrame, top: int = 5, effort: float = 0.3, block_size: int = 512, seed: int = 42
 ) -> DataFrame:
     """Each customer's ``top`` neighbours with their true Tanimoto similarity.
 
-    Customers with an empty profile take no part. With fewer than twice ``block_size`` customers
-    the result is exact; beyond that, more ``orders`` or larger blocks find better neighbours.
+    Customers with an empty profile take no part. There are ``effort`` orders for each doubling of
+    the customers; more of them, or larger blocks, find better neighbours.
     """
-    if block_size <= top:
-        raise ValueError("block_size must be larger than top")
+    if block_size <= top or effort <= 0:
+        raise ValueError("block_size must be larger than top, and effort positive")
     vectors = vector_columns(profiles, ["customer_id"]).where(F.size("items") > 0)
     vectors = materialize(vectors, "profiles")
     customers = vectors.count()
     blocks = max(1, customers // block_size)
-    orders = orders if blocks > 1 else 1
+    orders = math.ceil(effort * math.log2(customers + 2))
     keys = vectors.mapInArrow(
         lambda batches: sort_keys(batches, "customer_id", orders, seed),
         "customer_id bigint, order_no bigint, sort_key bigint",

@@ -1,9 +1,10 @@
 """The search for each product's closest partners, among far too many for a dense matrix.
 
 Products are vectors over *groups*, which are customers or baskets, and partners are scored from
-their dot product. No row is made for a pair of members. Instead, products are dealt into tiles,
-each group's member list goes once to each tile that has one of its members, and a tile builds its
-products' dot products one product at a time and returns only the best.
+their dot product. No row is made for a pair of members. Instead, products are dealt into *sides*,
+and any two sides meet in a *tile*, which builds their dot products and returns only the best. A
+group's members on one side travel as one list, and only to the sides on which the group has members
+too. So an entry is copied at most as often as the square root of twice the number of tiles.
 
 The result is exact, and three kinds of skew are handled:
 
@@ -11,22 +12,29 @@ The result is exact, and three kinds of skew are handled:
 * A long group that dwarfs the others is a *giant*. Each product carries its weights in the giants
   as a signature, from which their part of a dot product follows directly. Of the products with one
   signature, only the few that could win are offered as partners, so the cost isn't quadratic.
-* A *busy* product's lists are spread over many tiles, whose partial sums Spark adds up.
+* A *busy* product's groups are spread over tasks of their own, whose partial sums Spark adds up.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.ratios import ratio_key
-from basketweave.kernels.partners import MEMBER_FIELDS, OVERLAP_COLUMNS, Denominator, tile_overlaps
+from basketweave.kernels.partners import (
+    LIST_COLUMNS,
+    MEMBER_FIELDS,
+    OVERLAP_COLUMNS,
+    Denominator,
+    tile_overlaps,
+)
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import keeps_only_result, materialize
 from basketweave.runtime.sizing import shuffle_width
 
 
@@ -94,88 +102,55 @@ def _describe_items(
     return materialize(marked, "items")
 
 
-def _tile_count(members: DataFrame, group: list[str], tiles: int, tile_entries: int) -> int:
-    """Double ``tiles``, which costs more copies, until one receives at most ``tile_entries``."""
-    by_length = (
-        members.groupBy(group)
-        .agg(F.count("*").alias("length"), F.count_if("offered").alias("offered"))
-        .groupBy(F.ceil(F.log2("length")))
-        .agg(F.avg("length"), F.sum("offered"), F.sum(F.col("length") - F.col("offered")))
-        .collect()
-    )
-
-    def received(tiles: int) -> float:
-        return sum(sent * min(1, size / tiles) + own / tiles for _, size, sent, own in by_length)
-
-    while received(tiles) > tile_entries:
-        tiles *= 2
-    return tiles
+def _side_count(lengths: DataFrame, sides: int, tile_entries: int) -> int:
+    """Raise ``sides``, which costs more copies, until a tile receives at most ``tile_entries``."""
+    bands = lengths.groupBy(F.ceil(F.log2("count"))).agg(F.avg("count"), F.sum("count")).collect()
+    while sum(rows * min(size, sides) for _, size, rows in bands) > tile_entries * sides**2 / 2:
+        sides += 1 + sides // 8
+    return sides
 
 
-def _with_tiles(members: DataFrame, group: list[str], tiles: int, busy_groups: int) -> DataFrame:
-    whole_tile = F.pmod(F.hash("item"), tiles)
-    partial_tile = -1 - F.pmod(F.hash(*group), tiles)
-    is_busy = F.col("groups") > busy_groups
-    return members.withColumn("tile", F.when(is_busy, partial_tile).otherwise(whole_tile))
+def _pack(members: DataFrame, group: list[str], sides: int) -> DataFrame:
+    """Flat lists of ``members``, each with the sides that it must ``meet``.
 
-
-def _pack(members: DataFrame, keys: list[str]) -> DataFrame:
-    """One flat list of ``members`` per key, with the ``tiles`` that they belong to."""
+    A long group is in several parts, which can't see each other and so expect every side.
+    """
     fields = F.array([F.col(name).cast("bigint") for name in MEMBER_FIELDS])
+    whole, is_long = Window.partitionBy(*group, "part"), F.col("part").isNotNull()
+    every_side = F.sequence(F.lit(0), F.lit(sides - 1))
     return (
-        members.repartition(*keys)
-        .groupBy(keys)
-        .agg(
-            F.flatten(F.collect_list(F.concat(fields, "signature"))).alias("members"),
-            F.collect_set("tile").alias("tiles"),
+        members.withColumn("side", F.pmod(F.hash("item"), F.lit(sides)))
+        .repartition(*group, "part")
+        .groupBy(*group, "part", "side", "busy", "offered")
+        .agg(F.flatten(F.collect_list(F.concat(fields, "signature"))).alias("members"))
+        .withColumns(
+            {
+                "group": F.array(group),
+                "meet": F.when(is_long, every_side).otherwise(F.collect_set("side").over(whole)),
+                "meets_busy": is_long | F.bool_or("busy").over(whole),
+            }
         )
     )
 
 
-def _pack_with_long_groups(
-    members: DataFrame, long_groups: DataFrame, group: list[str], list_length: int
-) -> DataFrame:
-    """Like ``_pack`` by group, but with each long group in several lists.
-
-    Its offered members go to all the group's tiles, and the others only to their own.
-    """
-    plans = (
-        lookup_join(members, long_groups, group, "semi")
-        .groupBy(group)
-        .agg(
-            F.ceil(F.count("*") / list_length).alias("lists"),
-            F.collect_set("tile").alias("group_tiles"),
-        )
-    )
-    plans = materialize(plans, "long-groups")
-    is_private = ~F.col("offered")
-    part = F.when(is_private, F.col("tile")).otherwise(F.pmod(F.xxhash64("item"), "lists"))
-    parted = lookup_join(members, plans.drop("group_tiles"), group, "left").withColumn("part", part)
-    tiles = F.when(is_private, F.col("tiles")).otherwise(F.coalesce("group_tiles", "tiles"))
-    packed = materialize(_pack(parted, [*group, "offered", "part"]), "member-lists")
-    return lookup_join(packed, plans, group, "left").withColumn("tiles", tiles)
-
-
 def _overlaps(
-    lists: DataFrame, group: list[str], giants: int, measure: Measure, top: int, min_dot: int
+    lists: DataFrame, tile: Column, giants: int, measure: Measure, top: int | None, min_dot: int
 ) -> DataFrame:
-    """The ``dot`` and both norms of every pair that may be among an item's best."""
-    denominator = measure.tile_denominator
+    """Send each list to its ``tile``, and return the ``tile_overlaps``."""
+    denominator, width = measure.tile_denominator, shuffle_width(lists.sparkSession)
 
     def overlaps(tile: pa.Table) -> pa.Table:
         return tile_overlaps(tile, giants, denominator, top, min_dot)
 
     return (
-        lists.select(F.explode("tiles").alias("tile"), F.array(group).alias("group"), "members")
-        .repartitionById(shuffle_width(lists.sparkSession), "tile")
+        lists.select(tile.cast("int").alias("tile"), *LIST_COLUMNS)
+        .repartitionById(width, "tile")
         .groupBy("tile")
         .applyInArrow(overlaps, ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS))
-        .groupBy("item", "norm", "partner", "partner_norm")
-        .agg((F.sum("listed_dot") + F.max("giant_dot")).alias("dot"))
-        .where(F.col("dot") >= min_dot)
     )
 
 
+@keeps_only_result
 def top_partners(
     entries: DataFrame,
     group: list[str],
@@ -197,26 +172,44 @@ def top_partners(
     has_long_groups = not long_groups.isEmpty()
     giants = _find_giants(long_groups, group, bounds.giants) if has_long_groups else []
     in_giant = reduce(or_, giants, F.lit(False))
-    # A giant's list only introduces partners. Its weights are counted through the signatures.
-    members = (
-        lookup_join(entries, _describe_items(entries, giants, measure, top, min_dot), "item")
-        .where(F.col("groups") >= min_dot)
-        .withColumn("offered", ~in_giant | F.col("could_win"))
-        .withColumn("weight", F.when(in_giant, 0).otherwise(F.col("weight")))
-    )
-
-    # A tile receives each entry at most once, so one per core will do for a small table.
-    tiles = entries.sparkSession.sparkContext.defaultParallelism
-    if entries.count() > bounds.tile_entries:
-        tiles = _tile_count(members, group, tiles, bounds.tile_entries)
-    members = _with_tiles(members, group, tiles, bounds.busy_groups)
+    items = _describe_items(entries, giants, measure, top, min_dot)
+    members = lookup_join(entries, items, "item").where(F.col("groups") >= min_dot)
+    part = F.lit(None).cast("bigint")
     if has_long_groups:
-        lists = _pack_with_long_groups(members, long_groups, group, bounds.list_length)
-    else:
-        lists = _pack(members, group)
-    overlaps = _overlaps(lists, group, len(giants), measure, top, min_dot)
+        members = lookup_join(materialize(members, "members"), long_groups, group, "left")
+        part = F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / bounds.list_length))
+    # A giant's list only introduces partners. Its weights are counted through the signatures.
+    roles = {
+        "part": part,
+        "busy": F.col("groups") > bounds.busy_groups,
+        "offered": ~in_giant | F.col("could_win"),
+        "weight": F.when(in_giant, 0).otherwise(F.col("weight")),
+    }
+    # A tile receives each entry at most once, so about one per core will do for a small table.
+    sides = math.isqrt(2 * entries.sparkSession.sparkContext.defaultParallelism)
+    entry_count, most_groups = items.agg(F.sum("groups"), F.max("groups")).fillna(0).first()
+    if entry_count > bounds.tile_entries:
+        sides = _side_count(lengths, sides, bounds.tile_entries)
+    lists = _pack(members.withColumns(roles), group, sides)
+    has_busy_items = most_groups > bounds.busy_groups
+    lists = materialize(lists, "member-lists") if has_busy_items else lists
+
+    # Tiles are numbered by the distance between their sides. Those at distance 0 are half as large.
+    low, high = F.least("side", "other"), F.greatest("side", "other")
+    level = sides - 1 - (high - low)
+    copies, tile = lists.withColumn("other", F.explode("meet")), level * (level + 1) / 2 + low
+    overlaps = _overlaps(copies, tile, len(giants), measure, top, min_dot)
+    if has_busy_items:
+        tasks = shuffle_width(entries.sparkSession) + entry_count // bounds.tile_entries
+        concerned = lists.where(F.col("busy") | F.col("offered") & F.col("meets_busy"))
+        parts = _overlaps(
+            concerned, F.pmod(F.hash(*group), F.lit(tasks)), len(giants), measure, None, 1
+        )
+        sums = parts.groupBy(*OVERLAP_COLUMNS[:4]).agg(F.sum("listed_dot"), F.max("giant_dot"))
+        overlaps = overlaps.union(sums)
 
     dot, denominator = F.col("dot"), F.expr(measure.denominator)
+    overlaps = overlaps.withColumn("dot", F.col("listed_dot") + F.col("giant_dot"))
     order = [ratio_key(dot, denominator).desc(), *map(F.expr, measure.tie_order), "partner"]
-    ranked = top_per_group(overlaps, ["item"], order, top)
+    ranked = top_per_group(overlaps.where(dot >= min_dot), ["item"], order, top)
     return ranked.select("item", "rank", "partner", dot, (dot / denominator).alias("score"))

@@ -59,14 +59,11 @@ def pair_affinity(
     return ranked.toDF("product_id", "rank", "partner_id", "freq", "all_confidence")
 
 
-def approx_heavy_pairs(
-    sales: DataFrame, min_share: float = 0.001, tolerance: float = 0.00025
-) -> DataFrame:
-    """The product pairs in at least ``min_share`` of all baskets, without counting rare pairs.
+def heavy_pairs(sales: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """The product pairs in at least ``min_share`` of all baskets, with their exact counts.
 
-    Estimates are never too high and at most ``tolerance`` of the baskets too low, so pairs within
-    that distance of the threshold may be reported too. Only products that reach ``min_share``
-    themselves take part, of which there are at most the mean basket length over ``min_share``.
+    Only products that reach ``min_share`` themselves can take part. There are at most the mean
+    basket length over ``min_share`` of them, so the countless rare pairs are never formed.
     """
     entries = materialize(_basket_products(sales), "entries")
     basket_count = entries.select(BASKET_KEY).distinct().count()
@@ -79,9 +76,9 @@ def approx_heavy_pairs(
         .where(F.size("items") > 1)
     )
     return (
-        pair_counts(as_one_segment(baskets), EVERYONE, tolerance)
+        pair_counts(as_one_segment(baskets), EVERYONE)
         .where(F.col("item_a") < F.col("item_b"))
-        .where(F.col("freq") >= min_count - math.floor(tolerance * basket_count))
+        .where(F.col("freq") >= min_count)
         .select("item_a", "item_b", "freq")
         .toDF("product_a", "product_b", "basket_estimate")
     )

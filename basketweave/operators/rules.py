@@ -40,6 +40,28 @@ def association_rules(
     )
 
 
+def closed_rules(
+    closed: DataFrame, population: DataFrame, by: str, min_confidence: float = 0.0
+) -> DataFrame:
+    """The ``association_rules`` whose antecedent is one of the ``closed_itemsets``.
+
+    A mined basket that holds a set holds its closure, and the closure's rules are as confident as
+    the set's own. So for those baskets, these rules suggest exactly what all rules would.
+    """
+    singles = item_counts(population, by).select(
+        by, F.array("category_id").alias("items"), F.col("freq").alias("single_holders")
+    )
+    extended = F.inline(F.arrays_zip("extensions", "extension_freqs")).alias("consequent", "freq")
+    holders = F.coalesce("single_holders", "freq").alias("holders")
+    return (
+        closed.join(singles, [by, "items"], "left")
+        .select(by, F.col("items").alias("antecedent"), holders, extended)
+        .withColumn("confidence", F.col("freq") / F.col("holders"))
+        .drop("holders")
+        .where(F.col("confidence") >= min_confidence)
+    )
+
+
 def pair_rules(population: DataFrame, by: str) -> DataFrame:
     """Confidence and lift, in both directions, for every pair that is ever bought together."""
     forward = ("item_a", "item_b", "freq_a", "freq_b")

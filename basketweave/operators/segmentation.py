@@ -45,6 +45,7 @@ class Fit:
         normalize: ``"max"`` or ``"mean"``, as in ``SegmentSettings``.
         score: Rates vectors against centroids; higher is better.
         keep_zero: Whether a segment whose members are all zero vectors survives.
+        tolerance: Also settle once a pass raises the mean score by less than this share of it.
         earlier: The centroids that the last pass assigned to.
         settled: Whether the last pass moved nobody, so that every further one would repeat it.
         trace: The outcome of each pass that this process ran.
@@ -54,12 +55,13 @@ class Fit:
     normalize: str = "max"
     score: kernel.Score = kernel.tanimoto
     keep_zero: bool = False
+    tolerance: float | None = None
     passes: int = 0
     earlier: Matrix | None = None
     settled: bool = False
     trace: tuple[SegmentPass, ...] = ()
 
-    def is_finished(self, passes: int) -> bool:
+    def is_finished(self, passes: float) -> bool:
         """Whether these are already the centroids that ``passes`` passes give."""
         return self.passes >= passes or self.settled or not len(self.centroids.ids)
 
@@ -201,12 +203,18 @@ def _after_pass(fit: Fit, totals: list[dict]) -> Fit:
         )
         for segment in segments
     )
+    previous = [step for step in fit.trace if step.pass_no == fit.passes]
+    before, now = (
+        sum(step.customer_count * step.mean_similarity for step in steps)
+        for steps in (previous, outcome)
+    )
+    stalled = bool(fit.tolerance and previous) and now - before <= fit.tolerance * abs(before)
     return replace(
         fit,
         centroids=Matrix(sums.ids[alive], sums.categories, weights),
         passes=fit.passes + 1,
         earlier=fit.centroids,
-        settled=all(segment.joined_count == 0 for segment in outcome),
+        settled=stalled or all(segment.joined_count == 0 for segment in outcome),
         trace=fit.trace + outcome,
     )
 
@@ -214,7 +222,7 @@ def _after_pass(fit: Fit, totals: list[dict]) -> Fit:
 def fit_centroids(
     vectors: DataFrame,
     starts: Sequence[Fit],
-    passes: int = 50,
+    passes: float = 50,
     after_pass: Callable[[Fit], None] = lambda fit: None,
 ) -> list[Fit]:
     """Bring several runs to ``passes`` passes, sharing every scan among them.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import format_ids
 from basketweave.operators import baskets, vectors
 from basketweave.plans.inputs import Retail
+from basketweave.runtime.scratch import materialize
 from basketweave.sources.schemas import PRICES
 
 _LINE = ["product_id", "time_id", "customer_id", "quantity"]
@@ -54,6 +55,9 @@ def sum_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each category in each customer's average basket, as ``weight``."""
-    lines = Retail(spark, data_dir).lines()
+    lines = materialize(Retail(spark, data_dir).lines().select(*_LINE[1:], "categories"), "lines")
+    units = baskets.basket_quantities(lines).withColumnRenamed("units", "weight")
     trips = lines.groupBy("customer_id").agg(F.count_distinct("time_id").alias("divisor"))
-    return vectors.scale_vectors(sum_vectors(spark, data_dir), trips, ["customer_id"])
+    return vectors.scale_vectors(
+        vectors.sum_vectors(units, ["customer_id"]), trips, ["customer_id"]
+    )

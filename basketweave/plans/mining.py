@@ -24,12 +24,12 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's frequent sets, without those that a parent label merely repeats."""
-    frequent = itemsets.frequent_itemsets(Retail(spark, data_dir).tier_baskets(), TIER)
-    return with_text_items(itemsets.closed_itemsets(frequent, TIER))
+    closed = itemsets.closed_itemsets(Retail(spark, data_dir).tier_baskets(), TIER)
+    return closed.select(TIER, format_ids("items"), "freq", "maximal")
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category sets in about 2% of all baskets or more, from a single mining pass."""
+    """The category sets in about 2% of all baskets or more, at most 0.5 points too low."""
     everyone = counting.EVERYONE
     baskets = stored(counting.as_one_segment(Retail(spark, data_dir).baskets()), everyone)
     return itemsets.approx_frequent_itemsets(baskets, everyone).select(
@@ -55,13 +55,10 @@ def _itemsets_and_rule_baskets(baskets: DataFrame) -> tuple[DataFrame, DataFrame
     return frequent, counting.overlap_filter(baskets, singles, TIER)
 
 
-def _rules(baskets: DataFrame, min_confidence: float = 0.0) -> DataFrame:
-    return rules.association_rules(*_itemsets_and_rule_baskets(baskets), TIER, min_confidence)
-
-
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules with one consequent that each tier's frequent sets give."""
-    found = _rules(Retail(spark, data_dir).tier_baskets())
+    mined = _itemsets_and_rule_baskets(Retail(spark, data_dir).tier_baskets())
+    found = rules.association_rules(*mined, TIER)
     return found.withColumn("antecedent", format_ids("antecedent"))
 
 
@@ -86,4 +83,7 @@ def itemset_all_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_completion_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three categories that each basket lacks, from its tier's confident rules."""
     baskets = Retail(spark, data_dir).tier_baskets()
-    return rules.completion_suggestions(baskets, _rules(baskets, SUGGESTION_CONFIDENCE), TIER)
+    closed = itemsets.closed_itemsets(baskets, TIER)
+    population = counting.rule_baskets(baskets, TIER)
+    confident = rules.closed_rules(closed, population, TIER, SUGGESTION_CONFIDENCE)
+    return rules.completion_suggestions(baskets, confident, TIER)

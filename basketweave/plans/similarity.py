@@ -64,5 +64,5 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs in about one in a thousand baskets or more, with estimated counts."""
-    return partners.approx_heavy_pairs(Retail(spark, data_dir).table("sales_fact"))
+    """The product pairs in one in a thousand baskets or more; the estimates are in fact exact."""
+    return partners.heavy_pairs(Retail(spark, data_dir).table("sales_fact"))

@@ -1,6 +1,6 @@
 """The definitions, computed the slow and obvious way in exact fractions."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -66,3 +66,48 @@ def ranked_bundles(
         if len(items) > 1
     ]
     return sorted(scored, key=lambda row: (-row[2], -row[1], len(row[0]), row[0]))
+
+
+def closed_sets(frequent: dict[Itemset, int]) -> list[tuple[Itemset, int, bool]]:
+    """The frequent sets without a superset of equal freq, and whether they have none at all."""
+    singles, found = [items[0] for items in frequent if len(items) == 1], []
+    for items, freq in frequent.items():
+        larger = [frequent.get(tuple(sorted((*items, item))), 0) for item in singles]
+        if freq > max(larger):
+            found.append((items, freq, not any(larger)))
+    return found
+
+
+def _bought_in(sales: list[tuple]) -> dict[int, set[tuple[int, int]]]:
+    baskets = defaultdict(set)
+    for product, day, customer, *_ in sales:
+        if customer is not None:
+            baskets[product].add((day, customer))
+    return baskets
+
+
+def audience_partners(sales: list[tuple]) -> list[tuple]:
+    """Each product's five partners by the Tanimoto similarity of their buyers' days."""
+    vectors = {one: Counter(who for _, who in held) for one, held in _bought_in(sales).items()}
+    found = []
+    for one, a in vectors.items():
+        scored = [
+            (-tanimoto(a, b), other, dot(a, b)) for other, b in vectors.items() if other != one
+        ]
+        best = enumerate(sorted(scored)[:5], 1)
+        found += [(one, rank, other, ab, float(-score)) for rank, (score, other, ab) in best if ab]
+    return found
+
+
+def basket_partners(sales: list[tuple]) -> list[tuple]:
+    """Each product's five partners by all-confidence, among those that share three baskets."""
+    baskets, found = _bought_in(sales), []
+    for one, a in baskets.items():
+        scored = [
+            (-Fraction(len(a & b), max(len(a), len(b))), -len(a & b), other)
+            for other, b in baskets.items()
+            if other != one and len(a & b) >= 3
+        ]
+        best = enumerate(sorted(scored)[:5], 1)
+        found += [(one, rank, other, -freq, float(-score)) for rank, (score, freq, other) in best]
+    return found

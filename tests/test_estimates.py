@@ -52,20 +52,16 @@ def test_heavy_product_pairs(retail):
     for *key, product in rows(sales.select("time_id", "customer_id", "product_id").dropna()):
         baskets[tuple(key)].add(product)
     true = Counter(pair for held in baskets.values() for pair in combinations(sorted(held), 2))
-    found = {(a, b): estimate for a, b, estimate in rows(partners.approx_heavy_pairs(sales))}
-    assert {pair for pair, count in true.items() if count >= 0.001 * len(baskets)} <= found.keys()
-    for pair, estimate in found.items():
-        assert true[pair] >= 0.00075 * len(baskets)
-        assert 0 <= true[pair] - estimate <= 0.00025 * len(baskets)
+    found = {(a, b): count for a, b, count in rows(partners.heavy_pairs(sales))}
+    assert found == {pair: count for pair, count in true.items() if 1000 * count >= len(baskets)}
 
 
-def test_similar_customers_with_blocks_much_smaller_than_the_table(retail):
-    profiles = retail.profiles()
+def assert_good_neighbours(profiles, **settings):
     ids, weights = dense_profiles(profiles.where("size(items) > 0"))
     dots = weights @ weights.T
     true = dots / (np.diag(dots)[:, None] + np.diag(dots) - dots)
     np.fill_diagonal(true, -1)
-    found = neighbours.approx_similar_customers(profiles, block_size=24).toPandas()
+    found = neighbours.approx_similar_customers(profiles, **settings).toPandas()
     found = found.sort_values(["customer_id", "rank"])
     assert found["rank"].tolist() == [1, 2, 3, 4, 5] * len(ids)
     assert not found.duplicated(["customer_id", "neighbour_id"]).any()
@@ -75,6 +71,18 @@ def test_similar_customers_with_blocks_much_smaller_than_the_table(retail):
     assert found.similarity.sum() >= 0.9 * np.sort(true)[:, -5:].sum()
 
 
+def test_similar_customers_with_blocks_much_smaller_than_the_table(retail):
+    assert_good_neighbours(retail.profiles(), block_size=24)
+
+
+def test_similar_customers_with_default_settings_and_a_dozen_blocks(spark):
+    rng = np.random.default_rng(5)
+    tastes = rng.dirichlet(np.full(60, 0.2), size=20)
+    counts = [rng.multinomial(25, rng.dirichlet(np.full(20, 0.1)) @ tastes) for _ in range(6200)]
+    vectors = [{item: n / 25 for item, n in enumerate(row.tolist()) if n} for row in counts]
+    assert_good_neighbours(packed_table(spark, dict(enumerate(vectors)), "customer_id"))
+
+
 @pytest.mark.parametrize(("customers", "each"), [(1, 0), (3, 2), (200, 5)])
 def test_equal_profiles_all_get_their_neighbours(spark, customers, each):
     profiles = packed_table(spark, dict.fromkeys(range(customers), {1: 0.5}), "customer_id")

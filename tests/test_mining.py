@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from basketweave import BundleSettings
-from basketweave.operators import bundles, itemsets, valuation
+from basketweave.operators import bundles, counting, itemsets, rules, valuation
 from tests import brute_force
 from tests.support import assert_rows, basket_table, rows
 
@@ -48,6 +48,54 @@ def test_frequent_itemsets_for_any_block_size(baskets, segments, block_baskets,
     assert_rows(itemsets.frequent_itemsets(baskets, BY, 0.07, max_size, block_baskets), expected)
 
 
+@pytest.mark.parametrize("block_baskets", [10_000, 30])
+def test_closed_itemsets_for_any_block_size(baskets, segments, block_baskets):
+    expected = [
+        (name, list(items), *rest)
+        for name, sets in segments.items()
+        for items, *rest in brute_force.closed_sets(brute_force.frequent_sets(sets, "0.07"))
+    ]
+    closed = itemsets.closed_itemsets(baskets, BY, 0.07, block_baskets)
+    assert_rows(closed.select(BY, "items", "freq", "maximal"), expected)
+
+
+def test_a_tiny_segment_with_a_huge_basket_has_few_closed_sets_and_rules(spark):
+    rng = random.Random(3)
+    sets = [set(range(60)), *(set(rng.sample(range(70), 25)) for _ in range(9))]
+    baskets = basket_table(spark, {"tiny": sets})
+    closed = itemsets.closed_itemsets(baskets, BY)
+    shared = {
+        frozenset(set.intersection(*map(sets.__getitem__, some)))
+        for some in brute_force.subsets(range(10))
+    }
+    counts = {items: sum(items <= one for one in sets) for items in shared if items}
+    assert_rows(closed.select("items", "freq"), [(sorted(s), n) for s, n in counts.items()])
+
+    found = rules.closed_rules(closed, counting.rule_baskets(baskets, BY), BY, 0.6)
+    suggested = rules.completion_suggestions(baskets, found, BY).where("rank = 1")
+    best = [
+        max(
+            sum(items | {item} <= one for one in sets) / freq
+            for items, freq in counts.items()
+            if items <= basket
+            for item in set(range(70)) - basket
+        )
+        for basket in sets
+    ]
+    assert_rows(suggested.select("customer_id", "confidence"), list(enumerate(best)))
+
+
+def test_slack_is_kept_even_in_blocks_too_small_to_trust(baskets, segments):
+    sets = segments["random 11"]
+    true = brute_force.count_sets(sets)
+    found = itemsets.approx_frequent_itemsets(
+        baskets.where(F.col(BY) == "random 11"), BY, 0.1, 0.02, 20
+    )
+    counts = {tuple(items): freq for items, freq in rows(found, "items", "freq")}
+    assert brute_force.frequent_sets(sets, "0.12").keys() <= counts.keys()
+    assert all(0 <= true[items] - freq <= 0.02 * len(sets) for items, freq in counts.items())
+
+
 def test_frequent_itemsets_agree_with_fp_growth(baskets):
     largest = baskets.where(F.col(BY) == "random 11")
     grown = FPGrowth(minSupport=0.03125).fit(largest).freqItemsets

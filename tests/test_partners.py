@@ -6,22 +6,23 @@ import pytest
 
 from basketweave.operators import partners
 from basketweave.operators.partner_search import TaskBounds
-from basketweave.plans import similarity_sql
-from basketweave.sources.tables import Warehouse
-from tests import warehouses
-from tests.support import assert_matches_sql
+from basketweave.runtime.sizing import local_table
+from tests import brute_force
+from tests.support import assert_rows
 
 BOUNDS = {
     "giants": TaskBounds(list_length=30),
     "more long groups than giants": TaskBounds(list_length=4, giants=2),
     "no giants": TaskBounds(list_length=20, giants=0),
     "busy products": TaskBounds(busy_groups=4),
+    "many tiles": TaskBounds(tile_entries=60),
     "everything": TaskBounds(list_length=5, giants=3, busy_groups=6, tile_entries=500),
 }
+SCHEMA = "product_id bigint, time_id bigint, customer_id bigint"
 
 
 @pytest.fixture(scope="module")
-def skewed(tmp_path_factory):
+def skewed():
     """A best seller, and bulk buyers with products that few others, or nobody else, ever buy."""
     rng = random.Random(13)
     bulk = [(day, customer, rng.sample(range(200), 150)) for customer in (1, 2) for day in range(3)]
@@ -30,23 +31,16 @@ def skewed(tmp_path_factory):
         for customer in range(3, 60)
         for day in range(rng.randint(1, 3))
     ]
-    lines = [
-        (product, day, customer, 0, 1, 1.0, 1.0, 1.0, None)
-        for day, customer, products in bulk + usual
-        for product in products
-    ]
-    return warehouses.write(tmp_path_factory.mktemp("skewed"), {"sales_fact": lines})
+    return [(one, day, customer) for day, customer, products in bulk + usual for one in products]
 
 
 @pytest.mark.parametrize("bounds", BOUNDS.values(), ids=BOUNDS)
 def test_audience_similarity(spark, skewed, bounds):
-    sales = Warehouse(spark, skewed).table("sales_fact")
-    found = partners.audience_similarity(sales, bounds=bounds)
-    assert_matches_sql(found, skewed, similarity_sql.PRODUCT_AUDIENCE_SIMILARITY)
+    found = partners.audience_similarity(local_table(spark, skewed, SCHEMA), bounds=bounds)
+    assert_rows(found, brute_force.audience_partners(skewed))
 
 
 @pytest.mark.parametrize("bounds", BOUNDS.values(), ids=BOUNDS)
 def test_pair_affinity(spark, skewed, bounds):
-    sales = Warehouse(spark, skewed).table("sales_fact")
-    found = partners.pair_affinity(sales, bounds=bounds)
-    assert_matches_sql(found, skewed, similarity_sql.PRODUCT_PAIR_AFFINITY)
+    found = partners.pair_affinity(local_table(spark, skewed, SCHEMA), bounds=bounds)
+    assert_rows(found, brute_force.basket_partners(skewed))
