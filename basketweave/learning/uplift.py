@@ -1,88 +1,107 @@
-"""The margin that promoting a bundle adds to what its buyers would have spent anyway.
+"""The margin that offers on a bundle's categories add to what customers would have spent anyway.
 
-Comparing promoted with plain baskets would mislead: keen customers and long baskets meet more
-promotions and earn more in any case. So each customer is compared only with themselves, within one
-calendar quarter, and the dose is the *share* of a trip's bundle lines that were promoted, which
-doesn't rise just because there are more lines. This is a fixed-effects regression, with standard
-errors clustered by customer.
+The dose comes from the calendar of offers and not from what was bought, and every trip counts,
+also one without anything of the bundle. So purchases that an offer brings about are seen, and set
+against its discount on those that would have happened in any case.
 
-Sales lines show promotions only on what was bought. Trips that a promotion brought about, or
-failed to, can't be seen, so the estimate covers the trips that touch the bundle's categories.
+Offers tend to run where and when their goods sell anyway, so a plain comparison would flatter them.
+This one takes each store's and each week's own level out first: a regression with two-way fixed
+effects, with standard errors clustered by store. It assumes that offers don't change who comes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.functions import money
 from basketweave.operators.joins import lookup_join
+from basketweave.operators.offers import STORE_DAY
+from basketweave.runtime.scratch import materialize
 
+# Below this, what is left of the dose is rounding error.
+_LEAST_SPREAD = 1e-6
 
-def bundle_trips(lines: DataFrame, bundles: DataFrame, by: str) -> DataFrame:
-    """The ``dose`` and till ``margin`` of each trip's lines in each bundle of its segment.
 
-    Lines whose promotion or amounts weren't recorded are left out.
+def bundle_days(lines: DataFrame, bundles: DataFrame, offers: DataFrame, by: str) -> DataFrame:
+    """Per bundle, store and day: the segment's ``trips``, the ``lines`` and till ``margin``.
+
+    ``dose`` is the share of the bundle's categories that were on offer. Lines whose amounts weren't
+    recorded add no margin.
 
     Args:
-        lines: Enriched and dated sales lines with their customer's segment.
+        lines: Stored, enriched and dated sales lines with their customer's segment.
+        offers: The ``daily_offers``.
     """
-    recorded = lines.dropna(subset=["promotion_id", "store_sales", "store_cost"])
-    quarter = F.trunc("the_date", "quarter").alias("quarter")
-    return (
-        lookup_join(recorded, bundles.select(by, "rank", "items"), by)
+    sets = bundles.select(by, "rank", "items")
+    trips = lines.groupBy(by, *STORE_DAY).agg(F.count_distinct("customer_id").alias("trips"))
+    bought = (
+        lookup_join(lines, sets, by)
         .where(F.arrays_overlap("categories", "items"))
-        .groupBy(by, "rank", "customer_id", quarter, "time_id")
+        .groupBy(by, "rank", *STORE_DAY)
         .agg(
-            F.avg(money.is_promoted().cast("double")).alias("dose"),
+            F.count("*").alias("lines"),
             F.sum(F.col("store_sales") - F.col("store_cost")).alias("margin"),
         )
     )
+    dose = F.array_size(F.array_intersect("items", F.map_keys("offers"))) / F.size("items")
+    return (
+        lookup_join(materialize(trips, "trips"), sets, by)
+        .join(offers, STORE_DAY, "left")
+        .join(bought, [by, "rank", *STORE_DAY], "left")
+        .select(by, "rank", *STORE_DAY, "trips", "lines", "margin", dose.alias("dose"))
+        .fillna(0, ["lines", "margin", "dose"])
+    )
 
 
-def promotion_uplift(trips: DataFrame, by: str) -> DataFrame:
-    """Estimate each bundle's uplift from ``bundle_trips``; null where no customer's dose varies.
+def promotion_uplift(days: DataFrame, by: str) -> DataFrame:
+    """Estimate each bundle's uplift from ``bundle_days``; null where the dose doesn't vary.
 
     Returns:
         The segment and rank with ``trips`` and ``promoted_trips``; ``uplift_per_trip``, the change
-        in a trip's margin from no promotion to a full one, and its ``standard_error``;
-        ``plain_margin_per_trip``, the mean without promotions; and ``total_uplift``, what the
-        promotions that ran have added. A discount that sells nothing extra has negative uplift.
+        in a trip's margin from no offer to one on every category, and its ``standard_error``;
+        ``extra_lines_per_trip``, the same change in purchases; ``plain_margin_per_trip``, the mean
+        without offers; and ``total_uplift``, what the offers that ran have added. A discount that
+        sells nothing extra has negative uplift.
     """
-    trip_count, bundle = F.count("*"), [by, "rank"]
-    quarters = trips.groupBy(*bundle, "customer_id", "quarter").agg(
-        trip_count.alias("trips"),
-        F.count_if(F.col("dose") > 0).alias("promoted_trips"),
-        F.sum("dose").alias("dose"),
-        F.sum("margin").alias("margin"),
-        (F.var_pop("dose") * trip_count).alias("xx"),
-        (F.covar_pop("dose", "margin") * trip_count).alias("xy"),
-    )
-    names = ("trips", "promoted_trips", "dose", "margin", "xx", "xy")
-    sums = [F.sum(name).alias(name) for name in names]
-    xx, xy, slope = F.col("xx"), F.col("xy"), F.col("uplift_per_trip")
-    # The sum over customers of (xy - slope * xx)^2, expanded so that one pass is enough.
-    residual = F.col("xy_xy") - 2 * slope * F.col("xx_xy") + slope**2 * F.col("xx_xx")
-    correction = F.try_divide("informative", F.col("informative") - 1)
-    error = F.try_divide(F.sqrt(F.abs(residual) * correction), xx)
-    added = slope * F.col("dose")
+    bundle, trips = [by, "rank"], F.col("trips")
+    rates = {"x": F.col("dose"), "y": F.col("margin") / trips, "z": F.col("lines") / trips}
+    centred = days.withColumns(rates | {"week": F.trunc("the_date", "week")})
+    for effect in ("store_id", "week"):
+        cell = Window.partitionBy(*bundle, effect)
+        means = {
+            name: F.sum(trips * F.col(name)).over(cell) / F.sum(trips).over(cell) for name in rates
+        }
+        centred = centred.withColumns({name: F.col(name) - mean for name, mean in means.items()})
+
+    def per_dose(amount: Column) -> Column:
+        return F.when(F.col("xx") > _LEAST_SPREAD, amount / F.col("xx"))
+
+    totals = {
+        "trips": trips,
+        "promoted_trips": F.when(F.col("dose") > 0, trips).otherwise(0),
+        "doses": trips * F.col("dose"),
+        "margin": F.col("margin"),
+        **{f"x{name}": trips * F.col("x") * F.col(name) for name in rates},
+    }
+    slope, stores, all_stores = per_dose(F.col("xy")), F.col("stores"), Window.partitionBy(bundle)
+    overall = F.try_divide(F.sum("xy").over(all_stores), F.sum("xx").over(all_stores))
+    error = per_dose(F.sqrt(F.col("residual") * F.try_divide(stores, stores - 1)))
+    added = slope * F.col("doses")
     return (
-        quarters.groupBy(*bundle, "customer_id")
-        .agg(*sums)
+        centred.groupBy(*bundle, "store_id")
+        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
+        .withColumn("residual", F.pow(F.col("xy") - overall * F.col("xx"), 2))
         .groupBy(bundle)
         .agg(
-            *sums,
-            F.count_if(xx > 0).alias("informative"),
-            F.sum(xy * xy).alias("xy_xy"),
-            F.sum(xx * xy).alias("xx_xy"),
-            F.sum(xx * xx).alias("xx_xx"),
+            *(F.sum(name).alias(name) for name in [*totals, "residual"]),
+            F.count("*").alias("stores"),
         )
-        .withColumn("uplift_per_trip", F.try_divide(xy, xx))
         .select(
             *bundle,
-            "trips",
+            trips,
             "promoted_trips",
-            ((F.col("margin") - added) / F.col("trips")).alias("plain_margin_per_trip"),
-            slope,
+            ((F.col("margin") - added) / trips).alias("plain_margin_per_trip"),
+            slope.alias("uplift_per_trip"),
             error.alias("standard_error"),
+            per_dose(F.col("xz")).alias("extra_lines_per_trip"),
             added.alias("total_uplift"),
         )
     )

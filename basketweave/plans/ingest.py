@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.jobs import feed
+from basketweave.jobs import feed, nightly
 from basketweave.jobs.basket_table import store_baskets
 from basketweave.jobs.screening import quarantine_unlisted
-from basketweave.operators import quality
+from basketweave.operators import offers, quality
 from basketweave.plans.inputs import Retail, with_text_items
 from basketweave.sources import schemas
+from basketweave.sources.tables import write_table
 
 
 def load_sales_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,6 +28,18 @@ def basket_table_merge(spark: SparkSession, data_dir: str, output: str | None =
     return with_text_items(feed.merge_feed(store, retail.table("sales_feed"), retail.catalog()))
 
 
+def bundle_report_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What the late files have changed in the bundle report since the segments were fitted."""
+    retail = Retail(spark, data_dir, output)
+    store = retail.store("nightly")
+    if store.is_new():
+        nightly.start_report(store, retail.table("sales_fact"), retail.catalog())
+    nightly.refresh_report(store, retail.table("sales_feed"), retail.catalog())
+    return with_text_items(nightly.report_changes(store))
+
+
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many input rows fail each of twelve checks. A wrong schema fails the call."""
     retail = Retail(spark, data_dir)
@@ -51,3 +64,13 @@ def margin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between margin at the till and at catalog prices, by store and month."""
     retail = Retail(spark, data_dir)
     return quality.margin_reconciliation(retail.dated(retail.table("sales_fact")), retail.catalog())
+
+
+def promotion_line_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Where the pickup tills gave, missed or mistook an offer; every line is published too."""
+    retail = Retail(spark, data_dir, output)
+    sales, promotions = retail.table("pickup_sales"), retail.table("promotions")
+    audited = offers.audit_lines(sales, promotions, retail.catalog(), retail.table("calendar_days"))
+    return offers.audit_totals(write_table(audited, retail.path("audited-lines")))

@@ -1,6 +1,16 @@
 """File loading and input checks in DuckDB SQL."""
 
-from basketweave.plans.inputs_sql import BASKETS, statement
+from basketweave.plans.inputs_sql import (
+    BASKETS,
+    BUNDLE_SIZE,
+    SEGMENT_BUNDLES,
+    SEGMENTS,
+    VECTORS,
+    mining,
+    nearest,
+    ranking,
+    statement,
+)
 
 FEED = """
 fields AS (
@@ -51,6 +61,58 @@ BASKET_TABLE_MERGE = statement(
     JOIN catalog USING (product_id) WHERE customer_id IS NOT NULL GROUP BY ALL""",
 )
 
+_FIGURES = """
+    SELECT grp AS segment_id, items, rank, freq, gross_margin
+    FROM bundles JOIN bundle_values USING (grp, rank)"""
+
+_REFRESHED = statement(
+    BASKETS.replace("FROM sales_fact", "FROM all_sales"),
+    VECTORS,
+    f"segments AS ({nearest('profile_vectors', 'customer_id', 'fitted_model')})",
+    mining("segments", "segment_id", BUNDLE_SIZE),
+    ranking(),
+    _FIGURES,
+)
+
+BUNDLE_REPORT_REFRESH = statement(
+    FEED,
+    "all_sales AS (FROM sales_fact UNION ALL BY NAME FROM feed WHERE status = 'ok')",
+    f"fitted AS ({statement(BASKETS, SEGMENT_BUNDLES, _FIGURES)})",
+    f"fitted_model AS MATERIALIZED ({statement(BASKETS, SEGMENTS, 'FROM model')})",
+    f"refreshed AS ({_REFRESHED})",
+    """
+    SELECT segment_id, items, o.rank AS old_rank, n.rank, o.freq AS old_freq, n.freq,
+           o.gross_margin AS old_gross_margin, n.gross_margin,
+           CASE WHEN o.rank IS NULL THEN 'entered'
+                WHEN n.rank IS NULL THEN 'dropped' ELSE 'kept' END AS status
+    FROM fitted o FULL JOIN refreshed n USING (segment_id, items)""",
+)
+
+PROMOTION_LINE_AUDIT = statement(
+    BASKETS,
+    """
+    audited AS (
+        SELECT *, (
+            SELECT first(p.promotion_id ORDER BY discount_pct DESC, p.promotion_id)
+            FROM promotions p
+            WHERE p.store_id = s.store_id AND list_contains(categories, category_id)
+              AND the_date BETWEEN first_day AND last_day
+              AND discount_pct IS NOT NULL AND p.promotion_id IS NOT NULL
+        ) AS due
+        FROM pickup_sales s LEFT JOIN catalog USING (product_id) LEFT JOIN days USING (time_id)
+    )""",
+    """
+    SELECT store_id, coalesce(due, promotion_id, 0) AS offer_id, CASE
+               WHEN the_date IS NULL OR promotion_id IS NULL OR coalesce(len(categories), 0) = 0
+                   THEN 'unchecked'
+               WHEN due IS NULL THEN if(promotion_id = 0, 'plain', 'not_due')
+               WHEN promotion_id = due THEN 'applied'
+               ELSE if(promotion_id = 0, 'missed', 'other_offer') END AS status,
+           count(*) AS line_count,
+           coalesce(sum(store_sales::DECIMAL(18, 4)), 0)::DECIMAL(28, 4) AS revenue
+    FROM audited GROUP BY 1, 2, 3""",
+)
+
 _CHECKS = (
     ("no_customer", "sales_fact", "customer_id IS NULL"),
     ("unknown_product", "sales_fact", "product_id NOT IN (SELECT product_id FROM products)"),

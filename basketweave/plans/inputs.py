@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import format_ids
 from basketweave.operators import baskets
+from basketweave.operators.offers import daily_offers
 from basketweave.runtime.scratch import materialize, scratch_path
 from basketweave.sources.csv_files import decode_catalog
 from basketweave.sources.table_store import TableStore
@@ -19,6 +20,7 @@ SEGMENT = "segment_id"
 
 SECOND_HALF = date(2024, 7, 1)
 LAST_QUARTER = date(2024, 10, 1)
+FORECAST_START = date(2024, 11, 4)
 NEXT_YEAR = date(2025, 1, 1)
 
 # A subcategory is dominant once it has one in this many sales lines.
@@ -64,6 +66,10 @@ class Retail(Warehouse):
         """Rows with the date and month of their sales day."""
         return baskets.with_dates(table, self.table("calendar_days"), how)
 
+    def offers(self) -> DataFrame:
+        """The offers in force at the pickup counters, by store and day."""
+        return daily_offers(self.table("promotions"), self.table("calendar_days"))
+
     def profiles(self) -> DataFrame:
         """Every customer's profile."""
         return baskets.customer_profiles(self.baskets())

@@ -5,12 +5,20 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.learning import least_squares, newcomers, propensity, recommendations, uplift
+from basketweave.learning import (
+    demand,
+    least_squares,
+    newcomers,
+    propensity,
+    recommendations,
+    uplift,
+)
 from basketweave.operators import segmentation
-from basketweave.operators.baskets import segment_baskets
+from basketweave.operators.baskets import enrich_lines, segment_baskets
 from basketweave.operators.bundles import top_bundles
 from basketweave.operators.joins import lookup_join
 from basketweave.plans.inputs import (
+    FORECAST_START,
     LAST_QUARTER,
     NEXT_YEAR,
     SECOND_HALF,
@@ -32,6 +40,10 @@ def _report(retail: Retail, model: str, figures: dict) -> None:
     logger.info("held-out quality of %s: %s, saved in %s", model, figures, path)
 
 
+def _pickup_lines(retail: Retail) -> DataFrame:
+    return retail.dated(enrich_lines(retail.table("pickup_sales"), retail.catalog()))
+
+
 def learned_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments that minimize squared distance, to compare with the Tanimoto segments."""
     return least_squares.least_squares_segments(stored(Retail(spark, data_dir).baskets()))
@@ -72,12 +84,27 @@ def segment_from_first_basket(
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The till margin that promotions add or cost on each bundle of each customer segment."""
+    """The till margin that offers add or cost on each bundle of each customer segment.
+
+    It is measured at the pickup counters, because only their offers are known for every day.
+    """
     retail = Retail(spark, data_dir)
     baskets = stored(retail.baskets())
     segments = materialize(segmentation.segment_customers(baskets).segments, "segments")
     bundles = top_bundles(stored(segment_baskets(baskets, segments, SEGMENT), SEGMENT), SEGMENT)
-    lines = retail.dated(lookup_join(retail.lines(), segments, "customer_id"))
-    effects = uplift.promotion_uplift(uplift.bundle_trips(lines, bundles, SEGMENT), SEGMENT)
+    pickups = materialize(_pickup_lines(retail), "pickups")
+    lines = materialize(lookup_join(pickups, segments, "customer_id"), "segment-pickups")
+    days = uplift.bundle_days(lines, bundles, retail.offers(), SEGMENT)
+    effects = uplift.promotion_uplift(days, SEGMENT)
     named = with_text_items(bundles.select(SEGMENT, "rank", "items"))
     return named.join(effects, [SEGMENT, "rank"], "left").fillna(0, ["trips", "promoted_trips"])
+
+
+def promotion_demand_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Four weeks of pickup demand per store and category under the planned offers, for stocking."""
+    retail = Retail(spark, data_dir, output)
+    forecast = demand.forecast_demand(_pickup_lines(retail), retail.offers(), FORECAST_START)
+    _report(retail, "forecast", demand.forecast_errors(forecast))
+    return forecast

@@ -3,12 +3,11 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from basketweave import BundleSettings, CatalogSettings, SegmentSettings, cli
-from basketweave.jobs import catalog, feed, promotion, segments
-from basketweave.jobs.basket_table import BASKETS, store_baskets
+from basketweave.jobs import catalog, feed, nightly, promotion, segments
+from basketweave.jobs.basket_table import BASKETS, add_sales, store_baskets
 from basketweave.jobs.screening import quarantine_unlisted
 from basketweave.operators.baskets import UnlistedProductError, enrich_lines
 from basketweave.operators.segmentation import centroid_rows, customer_segments, segment_customers
@@ -36,10 +35,15 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def undisturbed_report(spark, tmp_path_factory):
+def undisturbed(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("undisturbed")
     raw = corner_shop.write(folder, STRAY_SALES)
-    return promotion.run_both_jobs(spark, raw, f"{folder}/out", *SETTINGS).report
+    return folder / "out", promotion.run_both_jobs(spark, raw, f"{folder}/out", *SETTINGS).report
+
+
+@pytest.fixture
+def undisturbed_report(undisturbed):
+    return undisturbed[1]
 
 
 def part_files(folder: Path) -> set[Path]:
@@ -87,19 +91,44 @@ def test_command_line_writes_an_analysis(spark, odd, tmp_path):
 def test_an_analysis_goes_on_from_its_output_folder(spark, odd, tmp_path):
     cli.main(["analysis", "ingest.basket_table_merge", *options(warehouse=odd, output=tmp_path)])
     again = ingest.basket_table_merge(spark, odd, str(tmp_path))
-    unchanged = f"SELECT * REPLACE ('kept' AS action) FROM ({ingest_sql.BASKET_TABLE_MERGE})"
-    assert_matches_sql(again, odd, unchanged)
-
-
-def test_damaged_sales_leave_the_earlier_catalog_in_place(spark, tmp_path):
-    outputs = f"{tmp_path}/out/catalog", f"{tmp_path}/out/dictionary"
-    catalog.run_catalog_job(spark, corner_shop.write(tmp_path), *outputs)
-    earlier = part_files(tmp_path / "out")
-    # A made-up damaged line.
-    damaged = corner_shop.write(tmp_path, "1,1,1,0,1,n/a,1,1\n")
-    with pytest.raises(PySparkException, match="store_sales must be a double"):
-        catalog.run_catalog_job(spark, damaged, *outputs)
-    assert part_files(tmp_path / "out") == earlier
+    assert_matches_sql(again, odd, ingest_sql.BASKET_TABLE_MERGE)
+
+
+# Made-up damaged lines: a value of the wrong type, a cut line, and one with decimal commas.
+@pytest.mark.parametrize(
+    ("line", "extra_column", "complaint"),
+    [
+        ("1,1,1,0,1,n/a,1,1", False, "store_sales must be a double"),
+        ("2,1,1", False, "Malformed"),
+        ("2,1,1", True, "Malformed"),
+        ("3,1,1,0,1,2,50,1,20,1", False, "Malformed"),
+        ("3,1,1,0,1,2,50,1,20,1", True, "Malformed"),
+    ],
+)
+def test_damaged_sales_fail_both_jobs_and_leave_their_outputs(
+    spark, tmp_path, undisturbed, line, extra_column, complaint
+):
+    raw, output = corner_shop.write(tmp_path, f"{line}\n"), undisturbed[0]
+    if extra_column:
+        Path(raw.sales).write_text(Path(raw.sales).read_text().replace("\n", ",loaded_at\n"))
+    prepared = f"{output}/prepared/catalog", f"{output}/prepared/dictionary"
+    earlier = part_files(output)
+    with pytest.raises(Exception, match=complaint):
+        catalog.run_catalog_job(spark, raw, *prepared)
+    with pytest.raises(Exception, match=complaint):
+        promotion.run_promotion_job(
+            spark, promotion.PromotionFiles(raw.sales, *prepared), str(output)
+        )
+    assert part_files(output) == earlier
+
+
+def test_line_breaks_in_product_names_need_the_option(spark, tmp_path):
+    raw, outputs = corner_shop.write(tmp_path), (f"{tmp_path}/catalog", f"{tmp_path}/dictionary")
+    Path(raw.products).write_text(corner_shop.PRODUCTS.replace("Bread, ", "Bread\n"))
+    with pytest.raises(Exception, match="Malformed"):
+        catalog.run_catalog_job(spark, raw, *outputs)
+    catalog.run_catalog_job(spark, raw, *outputs, CatalogSettings(line_breaks=True))
+    assert len(csv_lines(tmp_path / "catalog")) == 7
 
 
 def test_an_input_is_never_taken_as_an_output(spark, tmp_path):
@@ -110,7 +139,7 @@ def test_an_input_is_never_taken_as_an_output(spark, tmp_path):
 
 def test_a_stopped_run_is_resumed_until_its_input_changes(spark, tmp_path, undisturbed_report):
     raw, output = corner_shop.write(tmp_path, STRAY_SALES), tmp_path / "out"
-    with stopping(promotion, "run_valuation_job"):
+    with stopping(promotion, "value_segments"):
         promotion.run_both_jobs(spark, raw, str(output), *SETTINGS)
     finished = part_files(output)
     (output / "report").mkdir()
@@ -221,10 +250,47 @@ def test_feed_lines_count_once_across_overlaps_stops_and_reruns(retail, store, o
     feed.merge_feed(store, lines.where(F.col("line_no") % 2 == 0), listed)
     with stopping(feed, "add_sales"):
         feed.merge_feed(store, lines, listed)
-    feed.merge_feed(store, lines, listed)
-    assert set(rows(feed.merge_feed(store, lines, listed), "action")) == {("kept",)}
-
-    merged = f"SELECT * EXCLUDE (action) FROM ({ingest_sql.BASKET_TABLE_MERGE})"
-    assert_matches_sql(with_text_items(store.read(BASKETS)), odd, merged)
+    for _ in range(2):
+        merged = with_text_items(feed.merge_feed(store, lines, listed))
+        assert_matches_sql(merged, odd, ingest_sql.BASKET_TABLE_MERGE)
     assert_matches_sql(feed.loaded_lines(store), odd, ingest_sql.LOAD_SALES_FILES)
     assert ("a.csv", 17, "missing_key", ",,,,,,,") in rows(store.read(feed.QUARANTINE))
+
+
+def test_a_night_reads_only_the_days_that_it_touches(retail, store):
+    sales, listed = retail.table("sales_fact"), retail.catalog()
+    store_baskets(store, sales.where("time_id <> 182"), listed)
+    # Every other day is made unreadable for the test.
+    for path in part_files(Path(store.root, BASKETS.name)):
+        if path.parent.name != "_part=26":
+            path.write_text("")
+    late_line = sales.where("time_id = 26 AND product_id = 6 AND customer_id > 0").limit(1)
+    with store.commit() as commit:
+        changes = add_sales(commit, sales.where("time_id = 182").union(late_line), listed)
+        assert rows(changes.where("before IS NOT NULL"), "time_id") == [(26,)]
+
+
+def test_a_resent_file_reads_only_its_own_bucket(retail, store):
+    lines = retail.table("sales_feed")
+    feed.load_feed(store, lines)
+    unseen = feed.unseen_lines(store, lines.where("file_name = 'a.csv'"))
+
+    def buckets(table):
+        return {Path(path).parent.name for path in table.inputFiles() if "_part=" in path}
+
+    assert unseen.isEmpty()
+    assert len(buckets(unseen)) == 1 < len(buckets(feed.loaded_lines(store)))
+
+
+def test_the_nightly_report_survives_split_deliveries_stops_and_reruns(retail, store, odd):
+    lines, listed = retail.table("sales_feed"), retail.catalog()
+    nightly.start_report(store, retail.table("sales_fact"), listed)
+    nightly.refresh_report(store, lines.where("file_name <> 'c.csv'"), listed)
+    published = store.snapshot()
+    with stopping(nightly, "value_segments"):
+        nightly.refresh_report(store, lines, listed)
+    assert store.snapshot() == published
+    for _ in range(2):
+        nightly.refresh_report(store, lines, listed)
+    changes = with_text_items(nightly.report_changes(store))
+    assert_matches_sql(changes, odd, ingest_sql.BUNDLE_REPORT_REFRESH)

@@ -2,18 +2,37 @@
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from basketweave.learning import least_squares, newcomers, propensity, recommendations, uplift
-from basketweave.operators.segmentation import segment_customers
-from basketweave.plans.inputs import LAST_QUARTER, NEXT_YEAR, SECOND_HALF, TIER, Retail, stored
+from basketweave.kernels.dense import Matrix
+from basketweave.learning import (
+    demand,
+    least_squares,
+    newcomers,
+    propensity,
+    recommendations,
+    uplift,
+)
+from basketweave.operators.baskets import enrich_lines
+from basketweave.operators.offers import daily_offers
+from basketweave.operators.segmentation import Fit, segment_customers
+from basketweave.plans.inputs import (
+    FORECAST_START,
+    LAST_QUARTER,
+    NEXT_YEAR,
+    SECOND_HALF,
+    TIER,
+    Retail,
+    stored,
+)
 from basketweave.runtime.sizing import local_table
-from tests.support import assert_rows, dense_profiles, rows
+from basketweave.sources.schemas import TABLES, ddl
+from tests.support import assert_rows, dense_profiles, packed_table, rows
 
 QUARTER = NEXT_YEAR - LAST_QUARTER
 
@@ -52,6 +71,23 @@ def test_least_squares_segments_are_tighter_than_tanimoto_and_repeatable(odd_bas
     assert_rows(least_squares.least_squares_segments(reshuffled), rows(learned))
 
 
+def test_a_slow_start_runs_until_it_converges(spark):
+    line = packed_table(spark, {n: {1: n} for n in range(1, 601)}, "customer_id").coalesce(1)
+    start = Fit(Matrix.from_entries((n, 1, n + 1.0) for n in range(3)), "mean", keep_zero=True)
+    ((strict,), (loose,)) = (least_squares.lloyd(line, [start], limit) for limit in (1e-9, 0.01))
+    assert strict.settled and loose.settled and strict.passes > max(15, loose.passes)
+    np.testing.assert_allclose(strict.centroids.weights.ravel(), [100, 300, 500], atol=2)
+
+
+def test_recommender_takes_thousands_of_co_bought_categories(spark):
+    tastes = {n: dict.fromkeys(range(n % 2, 2500, 2), 0.5) for n in range(20)}
+    vectors = tastes | {20: dict.fromkeys(range(2500), 0.5), 21: {1: 1, 3: 1}}
+    profiles = packed_table(spark, vectors, "customer_id")
+    model, _ = recommendations.fit_recommenders(profiles)
+    found = rows(model.recommend(profiles.where("customer_id = 21")), "category_id")
+    assert [category % 2 for (category,) in found] == [1] * 5
+
+
 def test_recommendations_beat_popularity(baskets):
     found, hits = recommendations.recommend_and_test(baskets, SECOND_HALF)
     later = baskets.where(F.col("the_date") >= SECOND_HALF)
@@ -115,22 +151,53 @@ def test_newcomers_are_placed_well_and_the_saved_model_agrees(baskets, tmp_path)
     assert set(rows(placed, *columns)) <= set(rows(again, *columns))
 
 
-def test_uplift_recovers_a_known_effect_that_a_plain_comparison_gets_wrong(spark):
-    rng, effect = random.Random(17), -1.5
-    lines = []
-    for customer in range(200):
-        keenness = rng.random()
-        for day in range(12):
-            promoted = int(rng.random() < keenness)
-            margin = 20 * keenness + effect * promoted + rng.gauss(0, 1)
-            lines.append(("a", customer, day, date(2024, 1, 1 + day), [1], promoted, margin, 0.0))
+@pytest.mark.parametrize("extra_chance", [0.0, 0.2])
+def test_uplift_recovers_planted_purchases_that_a_plain_comparison_overstates(spark, extra_chance):
+    rng, monday = random.Random(17), date(2024, 1, 1)
+    lines, promotions = [], []
+    for store, week in np.ndindex(20, 30):
+        # Offers favour the stores and weeks in which the goods sell anyway.
+        appeal, day = store / 80 + week / 120, monday + timedelta(weeks=week)
+        on_offer = rng.random() < 2 * appeal
+        promotions += [(1, item, store, day, day, 10) for item in (1, 2) if on_offer]
+        for customer in range(40):
+            item = 1 if rng.random() < appeal + extra_chance * on_offer else 9
+            lines.append(("a", customer, store, day, [item], 3.0, 1.0))
     schema = (
-        "segment string, customer_id bigint, time_id bigint, the_date date,"
-        " categories array<bigint>, promotion_id bigint, store_sales double, store_cost double"
+        "segment string, customer_id bigint, store_id bigint, the_date date,"
+        " categories array<bigint>, store_sales double, store_cost double"
     )
+    sales = local_table(spark, lines, schema)
+    offers = daily_offers(local_table(spark, promotions, ddl(TABLES["promotions"])), sales)
     bundle = local_table(spark, [("a", 1, [1, 2])], "segment string, rank int, items array<bigint>")
-    trips = uplift.bundle_trips(local_table(spark, lines, schema), bundle, "segment")
-    means = dict(rows(trips.groupBy("dose").avg("margin")))
-    assert means[1.0] > means[0.0]
-    found = uplift.promotion_uplift(trips, "segment").first()
-    assert abs(found.uplift_per_trip - effect) < 3 * found.standard_error < 0.25
+    days = uplift.bundle_days(sales, bundle, offers, "segment")
+    means = dict(rows(days.groupBy("dose").agg(F.sum("lines") / F.sum("trips"))))
+    assert means[1.0] - means[0.0] > extra_chance + 0.05
+    found = uplift.promotion_uplift(days, "segment").first()
+    assert found.extra_lines_per_trip == pytest.approx(extra_chance, abs=0.02)
+    assert abs(found.uplift_per_trip - 2 * extra_chance) < 3 * found.standard_error < 0.06
+
+
+def test_forecast_beats_the_baseline_and_is_blind_to_later_sales(spark, medium):
+    retail = Retail(spark, medium)
+    lines = retail.dated(enrich_lines(retail.table("pickup_sales"), retail.catalog()))
+    forecast = demand.forecast_demand(lines, retail.offers(), FORECAST_START)
+    errors = demand.forecast_errors(forecast)
+    assert errors["forecast_store_error"] < errors["baseline_store_error"]
+    assert errors["forecast_chain_error"] <= 0.9 * errors["baseline_chain_error"]
+
+    totals = defaultdict(int)
+    for store, day, items, units in rows(lines, "store_id", "the_date", "categories", "unit_sales"):
+        for item in items:
+            totals[store, item, (day - FORECAST_START).days // 7] += int(units or 0)
+    expected = [
+        (*cell, FORECAST_START + timedelta(weeks=week), recent / 4, totals[*cell, week])
+        for cell in {key[:2] for key in totals if key[2] < 0}
+        for recent in [sum(totals[*cell, week] for week in range(-4, 0))]
+        for week in range(4)
+    ]
+    assert_rows(forecast.drop("forecast_units"), expected)
+    assert forecast.agg(F.min("forecast_units")).first()[0] >= 0
+    history = lines.where(F.col("the_date") < FORECAST_START)
+    blind = demand.forecast_demand(history, retail.offers(), FORECAST_START)
+    assert_rows(blind.drop("actual_units"), rows(forecast.drop("actual_units")))
