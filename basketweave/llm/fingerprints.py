@@ -1,7 +1,7 @@
 """Bottom-k sketches: a text's fingerprint is the k smallest hashes of its word shingles.
 
-A sketch is an ascending ``array<bigint>``. The k smallest hashes of a union are among the k smallest
-of its parts, so sketches merge, and they are a uniform sample of the union (Broder, "On the
+A sketch is an ascending ``array<bigint>``. The k smallest hashes of a union are among those of its
+parts, so sketches merge, and they are a uniform sample of the union (Broder, "On the
 resemblance and containment of documents", 1997). A sketch of under k hashes is the whole set, and
 estimates from such sketches are exact. All functions must be given the same k.
 """
@@ -62,7 +62,7 @@ def merged(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
 
 
 def merge_sketches(parts: DataFrame, by: list[str], k: int = SKETCH_SIZE) -> DataFrame:
-    """The merged ``sketch`` of each group of parts, such as a site's pages, however many they are."""
+    """The merged ``sketch`` of each group of parts, such as a site's pages, however many."""
     hashes = parts.select(*by, F.explode_outer("sketch").alias("sketch")).distinct()
     smallest = top_per_group(hashes, by, [F.asc_nulls_last("sketch")], k, name="_place")
     return smallest.groupBy(by).agg(F.sort_array(F.collect_list("sketch")).alias("sketch"))
@@ -70,7 +70,8 @@ def merge_sketches(parts: DataFrame, by: list[str], k: int = SKETCH_SIZE) -> Dat
 
 def distinct_shingles(hashes: Column, k: int = SKETCH_SIZE) -> Column:
     """The size of a sketched set, without bias and with a relative error near 1 / sqrt(k)."""
-    covered = (F.get(hashes, k - 1).cast("decimal(21)") + _LARGEST_HASH + 2).cast("double") / 2.0**64
+    below = F.get(hashes, k - 1).cast("decimal(21)") + _LARGEST_HASH + 2
+    covered = below.cast("double") / 2.0**64
     return F.when(F.size(hashes) < k, F.size(hashes)).otherwise((k - 1) / covered)
 
 

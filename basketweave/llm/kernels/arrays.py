@@ -63,7 +63,8 @@ def slices(batches: Batches, column: str = "text") -> Batches:
     A row is never split, so working memory follows the slice size or the longest row.
     """
     for batch in filter(len, batches):
-        length = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        is_list = pa.types.is_nested(batch[column].type)
+        length = pc.list_value_length if is_list else pc.binary_length
         starts = bounds_of(length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, stop in pairwise(run_bounds(starts // SLICE_SIZE)):
             yield batch.slice(start, stop - start)

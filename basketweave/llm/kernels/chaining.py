@@ -19,7 +19,7 @@ from basketweave.llm.kernels.words import window_hashes, word_hashes
 
 # In a chain, a matched word gains 1 and a word skipped in either text costs this.
 _GAP_COST = 0.1
-# At a passage's ends, an edit must gain this many words, and the search stops after a few that don't.
+# At a passage's ends, an edit must gain this many words. A few that don't end the search.
 _EDIT_COST, _FRUITLESS_EDITS = 3, 6
 
 
@@ -152,7 +152,7 @@ def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
         chains = [
             (slice(chain[0].x, chain[-1].x + chain[-1].length), source[a], chain)
             for a, b in own
-            for chain in best_chains(list(map(Match._make, matches[a:b].tolist())), rules.seed_words)
+            for chain in best_chains([*map(Match._make, matches[a:b].tolist())], rules.seed_words)
         ]
         is_open = np.ones(max(span.stop for span, _, _ in chains), bool)
         for span, source_id, chain in sorted(chains, key=lambda one: one[0].start - one[0].stop):
@@ -165,7 +165,7 @@ def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
 
 
 def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits: how far into ``a`` prefixes align, by the shift of their end in ``b``."""
+    """For 0, 1, 2... edits: how far into ``a`` prefixes align, by their end's shift in ``b``."""
     front = {0: 0}
     while True:
         for shift, at in front.items():

@@ -108,7 +108,7 @@ def count_grams(docs: pa.RecordBatch, order: int) -> pa.RecordBatch:
 def cross_entropies(
     docs: pa.RecordBatch, models: list[CharacterModel], order: int
 ) -> pa.RecordBatch:
-    """Replace ``text`` by its ``n_chars`` and its ``entropies``, in bits per character, by model."""
+    """Replace ``text`` by its ``n_chars`` and its ``entropies`` by model, in bits a character."""
     points, starts, bounds = _letters(docs["text"], order)
     grams, rows = _distinct_grams(points, starts, order)
 

@@ -13,7 +13,7 @@ _ENTRY_BYTES = 130
 
 
 def cut_chunks(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut between all bytes a and b with ``may_cut[a, b]``, and the bounds of their chunks."""
+    """Texts cut between all bytes a and b with ``may_cut[a, b]``, and their chunks' bounds."""
     data, bounds = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = may_cut.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])

@@ -41,7 +41,9 @@ class Crown(NamedTuple):
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """For multiples of a half: from a table if small, else by Stirling's series."""
     series = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
-    return np.where(x < _SMALL, _LOG_GAMMA_OF_HALVES[(2 * np.minimum(x, _SMALL)).astype(int)], series)
+    return np.where(
+        x < _SMALL, _LOG_GAMMA_OF_HALVES[(2 * np.minimum(x, _SMALL)).astype(int)], series
+    )
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -101,7 +103,8 @@ def weigh_crown(sums: pa.Table) -> Crown:
     root, root_share, up = _parents(first)
     rest = 1 - root_share[up]
     own = [
-        root_share[up] * _next_bit(root, up, bit) + rest * first_share * _next_bit(first, nodes, bit)
+        root_share[up] * _next_bit(root, up, bit)
+        + rest * first_share * _next_bit(first, nodes, bit)
         for bit in (0, 1)
     ]
     return Crown(np.array(own), rest * (1 - first_share))

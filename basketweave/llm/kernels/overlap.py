@@ -45,7 +45,9 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(sizes, sizes - least_overlap + spares + 2)
 
 
-def set_prefixes(rows: pa.RecordBatch, width: int, percent: int, common: pd.Series) -> pa.RecordBatch:
+def set_prefixes(
+    rows: pa.RecordBatch, width: int, percent: int, common: pd.Series
+) -> pa.RecordBatch:
     """Each text's set, described by its ``prefix`` when shingles are ordered rarest first."""
     shingles, bounds = shingle_sets(rows["text"], width)
     holders = np.append(common.to_numpy(), 0)[common.index.get_indexer(shingles)]

@@ -54,7 +54,9 @@ def count_units(batches: Batches, depth: int) -> Batches:
                 is_training = np.repeat(trains, np.diff(bounds))
                 for weight in (0, 1):
                     distinct, counts = np.unique(units[is_training == weight], return_counts=True)
-                    yield pa.table({"unit": distinct, "occurrences": counts, "count": counts * weight})
+                    yield pa.table(
+                        {"unit": distinct, "occurrences": counts, "count": counts * weight}
+                    )
 
     return summed_by("unit", parts())
 

@@ -48,7 +48,8 @@ def drop_repeated_lines(
     count as one document and are all returned. A row without an id isn't counted or changed.
     """
     cleaned = _cleaned(docs, min_chars, min_documents, batches, fanout)
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def repeated_line_report(

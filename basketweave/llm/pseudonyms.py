@@ -61,7 +61,9 @@ class _Cipher:
         def rewritten(symbols: Column) -> Column:
             # The low five bits of an ASCII code tell the digit or letter, the others its case.
             values = self.permute(F.transform(symbols, digit), tweak)
-            return F.zip_with(symbols, values, lambda old, new: F.char(F.ascii(old).bitwiseAND(96) + new))
+            return F.zip_with(
+                symbols, values, lambda old, new: F.char(F.ascii(old).bitwiseAND(96) + new)
+            )
 
         return _weave(text, _SYMBOL, bind(_all(text, _SYMBOL), rewritten))
 
@@ -282,7 +284,7 @@ def pseudonymize(docs: DataFrame, secret: str, inverse: bool = False) -> DataFra
 
 
 def pseudonym_report(docs: DataFrame, secret: str) -> DataFrame:
-    """Every row's ``doc_id``, new ``text``, ``n_replaced`` and the ``kinds`` of what was replaced."""
+    """Every row's ``doc_id``, new ``text``, ``n_replaced`` and the ``kinds`` of those values."""
     # The generator keeps the optimizer from computing the struct once for each of its fields.
     rows = docs.select("doc_id", F.inline(F.array(pseudonymized(F.col("text"), secret))))
     kinds = F.array_join(F.sort_array(F.array_distinct("kinds")), ",")

@@ -19,6 +19,8 @@ from basketweave.llm import (
 )
 from basketweave.llm.frames import text_or_empty
 
+logger = logging.getLogger(__name__)
+
 SECRET_SETTING = "spark.basketweave.pseudonyms.secret"
 # Public, so anyone can undo pseudonyms made with it. It only serves trial runs.
 _TRIAL_SECRET = "basketweave trial"
@@ -40,7 +42,7 @@ def session_secret(spark: SparkSession) -> str:
     """The secret for pseudonyms from the session's settings, or with a warning a public one."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        logging.getLogger(__name__).warning("%s is unset: anyone can undo pseudonyms", SECRET_SETTING)
+        logger.warning("%s is unset: anyone can undo pseudonyms", SECRET_SETTING)
     return secret or _TRIAL_SECRET
 
 

@@ -7,9 +7,9 @@ WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all({_FOLDED.format("text")}, '[^\x20\x09-\x0D]+') AS w
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(
-        list_transform(range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1:i + 5], ' '))
-    ) AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1:i + 5], ' ')
+    )) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id

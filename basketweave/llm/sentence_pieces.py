@@ -12,7 +12,7 @@ from basketweave.llm.frames import map_slices, texts_of
 from basketweave.llm.kernels import pieces
 from basketweave.llm.kernels.pieces import SPACE_MARK, Vocabulary
 
-# Doubled spaces, compatibility forms and rare letters, which other kinds of model treat differently.
+# Doubled spaces, compatibility forms and rare letters, which other models treat differently.
 _PROBE = "  Ｕnbelievably  ﬁne\ttokenisations of é and \U00013000 are indistinguishable "
 
 
