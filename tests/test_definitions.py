@@ -5,12 +5,23 @@ from collections.abc import Callable, Iterable
 from decimal import Decimal
 from fractions import Fraction
 from functools import cached_property
+from hashlib import md5
 from itertools import combinations, pairwise, permutations, product
 from statistics import mean, median
 
 import pytest
 
-from basketweave.plans import baskets, bundles, campaigns, habits, ingest, mining, similarity
+from basketweave.plans import (
+    baskets,
+    bundles,
+    campaigns,
+    catalog,
+    habits,
+    ingest,
+    mining,
+    segments,
+    similarity,
+)
 from basketweave.plans.inputs import SECOND_HALF
 from basketweave.sources.schemas import TABLES
 from tests import brute_force, warehouses
@@ -71,6 +82,11 @@ def best_bundles(trips: list[Basket]) -> list[tuple[int, tuple, int, Fraction]]:
     return [(rank, *row) for rank, row in enumerate(scored[:8], 1)]
 
 
+def profile(trips: list[Basket]) -> dict[int, Fraction]:
+    counts = Counter(item for trip in trips for item in trip.items)
+    return {item: Fraction(count, len(trips)) for item, count in counts.items()}
+
+
 class Shop:
     """The odd warehouse as Python objects."""
 
@@ -92,6 +108,7 @@ class Shop:
                 self.baskets.append(Basket(day, customer, *facts))
         self.tiers = grouped(self.baskets, lambda trip: trip.tier)
         del self.tiers[None]
+        self.customers = grouped(self.baskets, lambda trip: trip.customer_id)
 
     def items(self, lines) -> set[int]:
         lists = (self.prices[line.product_id].categories or "" for line in lines)
@@ -124,6 +141,27 @@ class Shop:
             (tier, *row[:3]) for tier, trips in self.tiers.items() for row in best_bundles(trips)
         ]
 
+    @cached_property
+    def centroids(self) -> dict:
+        def digest(trip):
+            return md5(f"42:{trip.time_id}:{trip.customer_id}".encode()).digest()
+
+        vectors = [profile([trip]) for trip in sorted(self.baskets, key=digest) if trip.items]
+        found = brute_force.clustering_pass(vectors, dict(enumerate(vectors[:4])), "max")
+        profiles = list(map(profile, self.customers.values()))
+        for _ in range(50):
+            before, found = found, brute_force.clustering_pass(profiles, found, "max")
+            if found == before:
+                break
+        return found
+
+    def segment(self, trips: list[Basket]) -> int:
+        return brute_force.nearest(profile(trips), self.centroids) if trips else -1
+
+    @cached_property
+    def segments(self) -> dict[int, list[list[Basket]]]:
+        return grouped(self.customers.values(), self.segment)
+
     def shares(self, tier: str, items: tuple, freq: int) -> list[tuple[Basket, float]]:
         rivals = [bundle[2:] for bundle in self.bundles if bundle[0] == tier]
         return [
@@ -270,6 +308,80 @@ def lead_products():
             yield from ((tier, rank, item, place, *pair) for place, pair in zip((1, 2, 3), best))
 
 
+@defines(campaigns.customer_bundle_offers, "customer_id segment_id rank items affinity")
+def personal_offers():
+    for segment, customers in SHOP.segments.items():
+        ranked = best_bundles(sum(customers, []))
+        for trips in customers:
+            weights = profile(trips)
+            eligible = [
+                (-sum(weights.get(item, 0) for item in items) / len(items), rank, text(items))
+                for rank, items, *_ in ranked
+                if weights.keys() & set(items) and not holders(trips, items)
+            ]
+            for affinity, *bundle in sorted(eligible)[:1]:
+                yield trips[0].customer_id, segment, *bundle, float(-affinity)
+
+
+@defines(segments.segment_summary, "segment_id customer_count basket_count margin mean_similarity")
+def summaries():
+    for segment, customers in SHOP.segments.items():
+        trips, centroid = sum(customers, []), SHOP.centroids[segment]
+        tightness = mean(brute_force.tanimoto(profile(own), centroid) for own in customers)
+        yield segment, len(customers), len(trips), sum(t.margin for t in trips), float(tightness)
+
+
+@defines(segments.segment_signature_categories, "segment_id rank category_id freq lift")
+def signatures():
+    overall = profile(SHOP.baskets)
+    for segment, customers in SHOP.segments.items():
+        trips = sum(customers, [])
+        scored = sorted(
+            (-Fraction(freq, len(trips)) / overall[item], -freq, item)
+            for (item,), freq in frequent(trips, longest=1).items()
+        )
+        for rank, (lift, freq, item) in enumerate(scored[:10], 1):
+            yield segment, rank, item, -freq, float(-lift)
+
+
+@defines(segments.segment_migration, "from_segment to_segment customer_count share")
+def migrations():
+    moves = Counter()
+    for trips in SHOP.customers.values():
+        halves = grouped((trip for trip in trips if trip.date), lambda t: t.date >= SECOND_HALF)
+        if halves:
+            moves[SHOP.segment(halves[False]), SHOP.segment(halves[True])] += 1
+    for (start, end), count in moves.items():
+        yield start, end, count, count / sum(n for move, n in moves.items() if move[0] == start)
+
+
+@defines(
+    catalog.taxonomy_label_reach, "level_name label line_count basket_count customer_count margin"
+)
+def label_reach():
+    labels = {row[0]: row[1:] for row in SHOP.rows["product_classes"]}
+    classes, reach = dict(SHOP.rows["products"]), defaultdict(list)
+    for line in (line for trip in SHOP.baskets for line in trip.lines):
+        names = labels.get(classes.get(line.product_id), ())
+        for key in zip(("subcategory", "category", "department", "family"), names):
+            reach[key].append(line)
+    for (level, label), lines in reach.items():
+        if label:
+            counts = len(lines), len({n[1:3] for n in lines}), len({n.customer_id for n in lines})
+            yield level, label, *counts, sum((SHOP.margin(line) or 0 for line in lines), Decimal())
+
+
+@defines(catalog.price_outlier_lines, "product_id time_id customer_id unit_price median_unit_price")
+def outliers():
+    priced = [n for n in SHOP.rows["sales_fact"] if n.unit_sales and n.store_sales is not None]
+    for lines in grouped(priced, lambda line: line.product_id).values():
+        prices = [line.store_sales / line.unit_sales for line in lines]
+        middle = median(prices)
+        for line, price in zip(lines, prices):
+            if middle > 0 and not middle / 4 <= price <= 4 * middle:
+                yield *line[:3], price, middle
+
+
 @defines(
     campaigns.promotion_plan_coverage, "round_no items new_baskets added_margin covered_margin"
 )
