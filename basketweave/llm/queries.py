@@ -18,6 +18,7 @@ from basketweave.llm import (
     sentence_pieces,
 )
 from basketweave.llm.frames import text_or_empty
+from basketweave.runtime.sizing import estimated_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -25,11 +26,15 @@ SECRET_SETTING = "spark.basketweave.pseudonyms.secret"
 # Public, so anyone can undo pseudonyms made with it. It only serves trial runs.
 _TRIAL_SECRET = "basketweave trial"
 _END_OF_DOCUMENT = 2
+_LEAST_TASK_BYTES = 2 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus, with all its columns."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """The corpus, with all its columns. A single small file is spread over the idle cores."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    tasks = estimated_bytes(docs) // _LEAST_TASK_BYTES
+    is_small = 1 < tasks <= spark.sparkContext.defaultParallelism and len(docs.inputFiles()) == 1
+    return docs.repartition(tasks) if is_small else docs
 
 
 def labelled_quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
