@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from basketweave.jobs.catalog import RawFiles, run_catalog_job
 from basketweave.jobs.promotion import PromotionFiles, run_both_jobs, run_promotion_job
+from basketweave.runtime.scratch import scratch_scope
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
 from basketweave.sources.tables import write_table
 
@@ -87,8 +88,9 @@ def _analysis(args: argparse.Namespace) -> None:
     if args.output and "output" not in inspect.signature(analysis).parameters:
         raise SystemExit(f"error: {args.name} publishes nothing, so it takes no --output")
     folders = [args.warehouse, args.output] if args.output else [args.warehouse]
-    result = analysis(_session(), *folders)
-    (write_table(result, args.result) if args.result else result).show(truncate=60)
+    with scratch_scope(_session()):
+        result = analysis(_session(), *folders)
+        (write_table(result, args.result) if args.result else result).show(truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

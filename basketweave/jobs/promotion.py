@@ -16,7 +16,7 @@ from basketweave.operators.valuation import (
     require_one_row_per_customer,
     value_segments,
 )
-from basketweave.runtime.scratch import materialize, scratch_scope, settle
+from basketweave.runtime.scratch import keeps_only_result, materialize, scratch_scope, settle
 from basketweave.runtime.sizing import fits_broadcast
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
 from basketweave.sources import csv_files, schemas
@@ -60,7 +60,7 @@ def run_valuation_job(
 ) -> DataFrame:
     """Write and return the bundle report for any table of customer_id and a segment in ``by``."""
     require_one_row_per_customer(segments)
-    values = value_segments(baskets, segments, by, settings)
+    values = keeps_only_result(value_segments)(baskets, segments, by, settings)
     return _publish_report(values, dictionary, by, report_path)
 
 

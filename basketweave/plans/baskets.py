@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import format_ids
 from basketweave.operators import baskets, vectors
 from basketweave.plans.inputs import Retail
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import keeps_only_result, materialize
 from basketweave.sources.schemas import PRICES
 
 _LINE = ["product_id", "time_id", "customer_id", "quantity"]
@@ -53,6 +53,7 @@ def sum_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.sum_vectors(units, ["customer_id"])
 
 
+@keeps_only_result
 def scale_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each category in each customer's average basket, as ``weight``."""
     lines = materialize(Retail(spark, data_dir).lines().select(*_LINE[1:], "categories"), "lines")

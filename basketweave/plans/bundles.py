@@ -17,9 +17,11 @@ from basketweave.plans.inputs import (
     stored,
     with_text_items,
 )
+from basketweave.runtime.scratch import keeps_only_result
 from basketweave.settings import BundleSettings
 
 
+@keeps_only_result
 def bundle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer segment's eight strongest bundles and their margin, from warehouse tables."""
     retail = Retail(spark, data_dir)
@@ -29,11 +31,13 @@ def bundle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.bundle_report(values, retail.table("category_list"), SEGMENT)
 
 
+@keeps_only_result
 def top_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight bundles with the highest all-confidence in each card tier."""
     return with_text_items(bundles.top_bundles(Retail(spark, data_dir).tier_baskets(), TIER))
 
 
+@keeps_only_result
 def cross_branch_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's strongest bundles among those that no single product can help to fill twice."""
     retail = Retail(spark, data_dir)
@@ -41,12 +45,14 @@ def cross_branch_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_items(bundles.top_bundles(retail.tier_baskets(), TIER, excluded_pairs=related))
 
 
+@keeps_only_result
 def store_top_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight strongest bundles among the customers of each home store."""
     baskets = stored(Retail(spark, data_dir).baskets(HOME_STORE), HOME_STORE)
     return with_text_items(bundles.top_bundles(baskets, HOME_STORE))
 
 
+@keeps_only_result
 def bundle_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first half-year's bundles, and how they hold up in the second."""
     retail = Retail(spark, data_dir)
@@ -56,6 +62,7 @@ def bundle_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_items(bundles.holdout_check(mined, baskets.where(~earlier), TIER))
 
 
+@keeps_only_result
 def promoted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in any tier's bundles, and the baskets that qualify through each."""
     retail = Retail(spark, data_dir)
@@ -70,6 +77,7 @@ def promoted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def match_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basket beside each bundle of its own tier that it holds entirely."""
     baskets = Retail(spark, data_dir).tier_baskets()
@@ -77,6 +85,7 @@ def match_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select(*BASKET_KEY, TIER, "rank", format_ids("items"))
 
 
+@keeps_only_result
 def basket_bundle_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger behind the tiers' bundle values: each bundle's share of each basket's margin."""
     baskets = stored(Retail(spark, data_dir).baskets(TIER), TIER, "margin")
@@ -91,6 +100,7 @@ def tier_bundle_values(spark: SparkSession, data_dir: str, output: str | None =
     return run_valuation_job(retail.baskets(), tiers, TIER, dictionary, retail.path("tier-report"))
 
 
+@keeps_only_result
 def own_tier_bundle_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles ranked on all their tier's baskets and valued on those alone, so values add up."""
     retail, settings = Retail(spark, data_dir), BundleSettings(population="segment", scope="own")
@@ -98,6 +108,7 @@ def own_tier_bundle_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_items(values)
 
 
+@keeps_only_result
 def bundle_net_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier bundle's margin at catalog prices, after holding cost, and at the till."""
     amounts = {
@@ -112,6 +123,7 @@ def bundle_net_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def bundle_monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier bundle's baskets and margin month by month, to time a promotion."""
     retail = Retail(spark, data_dir)
@@ -120,6 +132,7 @@ def bundle_monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_items(valuation.monthly_values(retail.dated(baskets), ranked, TIER))
 
 
+@keeps_only_result
 def bundle_promotion_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each tier bundle's demand and till margin already comes with a promotion."""
     measures = {

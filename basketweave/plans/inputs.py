@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import format_ids
 from basketweave.operators import baskets
 from basketweave.operators.offers import daily_offers
-from basketweave.runtime.scratch import materialize, scratch_path
+from basketweave.runtime.scratch import lasting_path, materialize
 from basketweave.sources.csv_files import decode_catalog
 from basketweave.sources.table_store import TableStore
 from basketweave.sources.tables import Warehouse
@@ -35,7 +35,7 @@ class Retail(Warehouse):
 
     def path(self, name: str) -> str:
         """Where to publish something: in the output folder, or else at a fresh scratch path."""
-        return f"{self.output}/{name}" if self.output else scratch_path(self.spark, name)
+        return f"{self.output}/{name}" if self.output else lasting_path(self.spark, name)
 
     def store(self, name: str) -> TableStore:
         """The table store at ``path(name)``."""

@@ -7,6 +7,7 @@ from basketweave.functions.itemsets import format_ids
 from basketweave.operators import bundles, counting, itemsets, rules
 from basketweave.operators.baskets import BASKET_KEY
 from basketweave.plans.inputs import TIER, Retail, stored, with_text_items
+from basketweave.runtime.scratch import keeps_only_result
 
 SUGGESTION_CONFIDENCE = 0.6
 
@@ -17,17 +18,20 @@ def frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.frequent_items(tiered, TIER)
 
 
+@keeps_only_result
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category sets of any size in at least 2% of each tier's baskets."""
     return with_text_items(itemsets.frequent_itemsets(Retail(spark, data_dir).tier_baskets(), TIER))
 
 
+@keeps_only_result
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's frequent sets, without those that a parent label merely repeats."""
     closed = itemsets.closed_itemsets(Retail(spark, data_dir).tier_baskets(), TIER)
     return closed.select(TIER, format_ids("items"), "freq", "maximal")
 
 
+@keeps_only_result
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category sets in about 2% of all baskets or more, at most 0.5 points too low."""
     everyone = counting.EVERYONE
@@ -37,11 +41,13 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def approx_pair_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers buy each of a tier's frequent pairs: a promotion's audience."""
     return with_text_items(bundles.approx_pair_reach(Retail(spark, data_dir).tier_baskets(), TIER))
 
 
+@keeps_only_result
 def rule_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets with at least two of their tier's frequent categories."""
     return counting.rule_baskets(Retail(spark, data_dir).tier_baskets(), TIER).select(
@@ -55,6 +61,7 @@ def _itemsets_and_rule_baskets(baskets: DataFrame) -> tuple[DataFrame, DataFrame
     return frequent, counting.overlap_filter(baskets, singles, TIER)
 
 
+@keeps_only_result
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rules with one consequent that each tier's frequent sets give."""
     mined = _itemsets_and_rule_baskets(Retail(spark, data_dir).tier_baskets())
@@ -62,12 +69,14 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("antecedent", format_ids("antecedent"))
 
 
+@keeps_only_result
 def category_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and lift of every pair in a tier's rule baskets, however rare."""
     population = counting.rule_baskets(Retail(spark, data_dir).tier_baskets(), TIER)
     return rules.pair_rules(population, TIER)
 
 
+@keeps_only_result
 def itemset_all_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frequent set's weakest rule, on rule baskets and on all baskets of its tier."""
     baskets = Retail(spark, data_dir).tier_baskets()
@@ -80,6 +89,7 @@ def itemset_all_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def basket_completion_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three categories that each basket lacks, from its tier's confident rules."""
     baskets = Retail(spark, data_dir).tier_baskets()

@@ -29,7 +29,7 @@ from basketweave.plans.inputs import (
     with_text_items,
 )
 from basketweave.runtime import files
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import keeps_only_result, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -44,11 +44,13 @@ def _pickup_lines(retail: Retail) -> DataFrame:
     return retail.dated(enrich_lines(retail.table("pickup_sales"), retail.catalog()))
 
 
+@keeps_only_result
 def learned_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments that minimize squared distance, to compare with the Tanimoto segments."""
     return least_squares.least_squares_segments(stored(Retail(spark, data_dir).baskets()))
 
 
+@keeps_only_result
 def category_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -60,6 +62,7 @@ def category_recommendations(
     return recommended
 
 
+@keeps_only_result
 def bundle_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each customer's chance of buying each bundle of their tier in the last quarter."""
     retail = Retail(spark, data_dir, output)
@@ -70,6 +73,7 @@ def bundle_propensity(spark: SparkSession, data_dir: str, output: str | None = N
     return with_text_items(chances)
 
 
+@keeps_only_result
 def segment_from_first_basket(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -83,6 +87,7 @@ def segment_from_first_basket(
     return placed
 
 
+@keeps_only_result
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till margin that offers add or cost on each bundle of each customer segment.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.jobs import segments as segment_jobs
 from basketweave.operators import baskets, segment_reports, segmentation
 from basketweave.plans.inputs import SECOND_HALF, SEGMENT, TIER, Retail, stored, with_text_items
+from basketweave.runtime.scratch import keeps_only_result
 from basketweave.settings import SegmentSettings
 from basketweave.sources.models import load_model
 from basketweave.sources.tables import write_table
@@ -15,11 +16,13 @@ def _baskets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return stored(Retail(spark, data_dir).baskets(), *columns)
 
 
+@keeps_only_result
 def seed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable sample of four baskets that the segmentation starts from."""
     return with_text_items(segmentation.sample_seeds(Retail(spark, data_dir).baskets()))
 
 
+@keeps_only_result
 def initial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids after every basket has gone to the most similar of the four seeds."""
     trips = _baskets(spark, data_dir)
@@ -32,6 +35,7 @@ def initial_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def segment_centroids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The fitted centroids, as they read back from the saved model."""
     path = Retail(spark, data_dir, output).path("segment-model")
@@ -39,12 +43,14 @@ def segment_centroids(spark: SparkSession, data_dir: str, output: str | None = N
     return segmentation.centroid_rows(spark, load_model(spark, path).centroids)
 
 
+@keeps_only_result
 def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The published table of each customer's segment and their similarity to its centroid."""
     fitted = segmentation.segment_customers(_baskets(spark, data_dir))
     return write_table(fitted.segments, Retail(spark, data_dir, output).path("customer-segments"))
 
 
+@keeps_only_result
 def customer_segments_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments around mean centroids, which settle where peak-scaled ones swing or collapse."""
     settings = SegmentSettings(normalize="mean")
@@ -56,12 +62,14 @@ def _segmented_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.segment_baskets(trips, segmentation.segment_customers(trips).segments, SEGMENT)
 
 
+@keeps_only_result
 def segment_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basket's categories beside its customer's segment: what bundles are mined from."""
     segmented = _segmented_baskets(spark, data_dir)
     return with_text_items(segmented.select(*baskets.BASKET_KEY, SEGMENT, "items"))
 
 
+@keeps_only_result
 def basket_nearest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment that each basket looks like, beside the one that its customer is in."""
     trips = _baskets(spark, data_dir)
@@ -72,6 +80,7 @@ def basket_nearest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.segment_baskets(nearest, customers, own).select(*nearest.columns, own)
 
 
+@keeps_only_result
 def segment_table_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -86,6 +95,7 @@ def segment_table_refresh(
     return segment_jobs.refresh_segments(trips, store, model_path)
 
 
+@keeps_only_result
 def segment_fit_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment in every pass, to see whether the fit settles, swings or loses segments."""
     settings = SegmentSettings()
@@ -93,22 +103,26 @@ def segment_fit_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_reports.fit_trace(spark, fitted.fit, settings.passes)
 
 
+@keeps_only_result
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits with two to eight segments side by side, to choose how many to use."""
     return segment_reports.count_sweep(_baskets(spark, data_dir), range(2, 9))
 
 
+@keeps_only_result
 def segment_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits from five seeds, and how far each agrees with the first."""
     return segment_reports.seed_stability(_baskets(spark, data_dir), range(42, 47))
 
 
+@keeps_only_result
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, activity, margin and tightness of each segment."""
     trips = _baskets(spark, data_dir, "margin")
     return segment_reports.segment_summary(trips, segmentation.segment_customers(trips).segments)
 
 
+@keeps_only_result
 def segment_signature_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories that each segment buys most out of proportion."""
     return (
@@ -118,6 +132,7 @@ def segment_signature_categories(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@keeps_only_result
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers change segment, arrive or leave between the two half-years."""
     trips = _baskets(spark, data_dir)

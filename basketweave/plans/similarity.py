@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.operators import campaigns, neighbours, partners, segmentation, vectors
 from basketweave.operators.baskets import customer_profiles
 from basketweave.plans.inputs import HOME_STORE, Retail, stored
-from basketweave.runtime.scratch import materialize
+from basketweave.runtime.scratch import keeps_only_result, materialize
 
 
 def _store_members(retail: Retail, profiles: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def store_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keeps_only_result
 def customer_store_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stores whose mean customer is most like each customer."""
     retail = Retail(spark, data_dir)
@@ -41,6 +42,7 @@ def customer_store_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.withColumnRenamed("target_id", "store_id")
 
 
+@keeps_only_result
 def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every other customer, the most similar of the hundred most profitable ones."""
     baskets = stored(Retail(spark, data_dir).baskets(), "margin")
@@ -48,6 +50,7 @@ def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.lookalike_audience(baskets, profiles)
 
 
+@keeps_only_result
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close neighbours of each customer, found without comparing everyone with everyone."""
     return neighbours.approx_similar_customers(Retail(spark, data_dir).profiles())
@@ -63,6 +66,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.pair_affinity(Retail(spark, data_dir).table("sales_fact"))
 
 
+@keeps_only_result
 def approx_heavy_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs in one in a thousand baskets or more; the estimates are in fact exact."""
     return partners.heavy_pairs(Retail(spark, data_dir).table("sales_fact"))

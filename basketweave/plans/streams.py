@@ -12,6 +12,7 @@ from basketweave.jobs.segments import fit_segment_model
 from basketweave.operators.baskets import profile_rows
 from basketweave.operators.bundles import top_bundles
 from basketweave.plans.inputs import TIER, Retail, stored, with_text_items
+from basketweave.runtime.scratch import keeps_only_result
 from basketweave.sources.models import load_model
 from basketweave.sources.table_store import TableStore
 from basketweave.sources.tables import write_table
@@ -62,6 +63,7 @@ def stream_customer_profiles(
     return profile_rows(store.read(customers.PROFILES))
 
 
+@keeps_only_result
 def stream_segment_assignment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -76,6 +78,7 @@ def stream_segment_assignment(
     return store.read(customers.ASSIGNMENTS)
 
 
+@keeps_only_result
 def stream_bundle_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -49,6 +49,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A fresh path in the shared folder that lasts as long as the application, even in a scope."""
+    return f"{_application_folder(spark)}/{name}-{uuid4().hex}"
+
+
 def materialize(table: DataFrame, name: str) -> DataFrame:
     """Compute a table once, into scratch Parquet files, and return a reader of those files.
 
@@ -100,14 +105,15 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
 
 
-def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run an operator, whose first argument is a table, in a scope that its result outlasts."""
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job, which takes a table or a session first, in a scope that its result outlasts."""
 
-    @wraps(operator)
-    def scoped(table: DataFrame, *args: object, **kwargs: object) -> DataFrame:
-        path = scratch_path(table.sparkSession, operator.__name__.strip("_"))
-        with scratch_scope(table.sparkSession):
-            return _stored(operator(table, *args, **kwargs), path)
+    @wraps(job)
+    def scoped(source: DataFrame | SparkSession, /, *args: object, **kwargs: object) -> DataFrame:
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        path = scratch_path(spark, job.__name__.strip("_"))
+        with scratch_scope(spark):
+            return _stored(job(source, *args, **kwargs), path)
 
     return scoped
 
