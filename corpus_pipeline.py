@@ -5,6 +5,7 @@ sought, so that boilerplate neither makes nor hides a match. Pseudonyms come las
 and are only computed for what stays.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketweave.llm import jaccard_join, line_dedup, pseudonyms, quality, queries
 from basketweave.runtime.scratch import keeps_only_result, materialize
+from basketweave.sources.tables import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -67,3 +69,17 @@ def _remeasured(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    """Run the pipeline from the command line. Cluster settings come from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the packed pieces")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    write_table(run(spark, args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
