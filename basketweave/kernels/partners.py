@@ -1,36 +1,82 @@
-"""One tile of the product-by-product overlap matrix, built in strips that are never kept."""
+"""Tiles of the product-by-product overlap matrix, built in strips that are never kept."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 Denominator = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-# A member list is a flat array with these numbers for each member, followed by its signature.
-MEMBER_FIELDS = ("item", "weight", "norm")
-LIST_COLUMNS = ("group", "side", "busy", "offered", "members")
+# A member is an array of these numbers, followed by its signature and then the key of its group.
+MEMBER_FIELDS = ("item", "weight", "norm", "side", "busy", "offered")
 OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "listed_dot", "giant_dot")
 
+_GOLDEN_RATIO = 0x61C8864680B583EB
+_BATCHES_PER_DEAL = 64
 _PAIRS_PER_STRIP = 1 << 17
 
 
-def _members(tile: pa.Table, width: int) -> list[np.ndarray]:
-    """Per member, in group order: its numbers, a code for its group, its side, busy and offered."""
-    keys = tile["group"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    order = np.lexsort(keys.T)
-    groups = np.r_[0, (keys[order[1:]] != keys[order[:-1]]).any(axis=1).cumsum()]
-    lists = tile["members"].combine_chunks().take(order)
-    lengths = lists.value_lengths().to_numpy() // width
-    per_list = [groups, *(tile[name].to_numpy()[order] for name in ("side", "busy", "offered"))]
-    return [
-        lists.flatten().to_numpy().reshape(-1, width), *(one.repeat(lengths) for one in per_list)
-    ]
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.any([np.diff(key, prepend=~key[:1]) for key in keys], axis=0))
 
 
-def _run_starts(*keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.any([np.diff(key, prepend=-1) for key in keys], axis=0))
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return (starts + sizes - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
+
+
+def _parcels(members: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
+    """The members of each tile as one value. Like bytes are put together, which packs them well."""
+    order = np.argsort(tiles, kind="stable")
+    starts, octets = _run_starts(tiles[order]), members[order].view(np.uint8)
+    parts = [octets[first:last].T.tobytes() for first, last in pairwise([*starts, len(order)])]
+    return pa.record_batch(
+        {
+            "tile": tiles[order[starts]].astype(np.int32),
+            "members": np.diff(starts, append=len(order)),
+            "packed": pa.array([pa.compress(part, "zstd", True) for part in parts], pa.binary()),
+        }
+    )
+
+
+def deal_members(
+    batches: Iterable[pa.RecordBatch], giants: int, sides: int, busy_tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """Parcels for the tiles, from members that are sorted by group.
+
+    A member goes to its side's tile with each side on which its group has members. Groups with a
+    busy member also go to a task of the busy items, which has a negative number.
+    """
+    for some in batched(filter(len, batches), _BATCHES_PER_DEAL):
+        members = np.vstack([one[0].flatten().to_numpy().reshape(len(one), -1) for one in some])
+        _, _, _, side, busy, offered, *rest = members.T
+        starts = _run_starts(*rest[giants:])
+        sizes = np.diff(starts, append=len(members))
+        group_of = np.arange(len(starts)).repeat(sizes)
+
+        def beside(chosen: np.ndarray) -> np.ndarray:
+            # The first and last group may go on elsewhere, and so may have any members.
+            groups = np.unique(np.r_[0, group_of[chosen], group_of[-1]])
+            return _ranges(starts[groups], sizes[groups])
+
+        for other in range(sides):
+            rows = beside(side == other)
+            # Tiles are numbered by the distance of their sides; at distance 0 they are half as big.
+            level = sides - 1 - np.abs(side[rows] - other)
+            yield _parcels(members[rows], level * (level + 1) // 2 + np.minimum(side[rows], other))
+        if busy_tasks:
+            rows = beside(busy > 0)
+            rows = rows[busy[rows] | offered[rows] > 0]
+            draws = sum(key[rows] for key in rest[giants:]) * _GOLDEN_RATIO >> 32
+            yield _parcels(members[rows], -1 - draws % busy_tasks)
+
+
+def _unpacked(tile: pa.Table, width: int) -> np.ndarray:
+    parts = [
+        np.frombuffer(pa.decompress(packed, 8 * width * count, "zstd"), np.uint8).reshape(-1, count)
+        for count, packed in zip(tile["members"].to_pylist(), tile["packed"].to_pylist())
+    ]
+    return np.hstack(parts).T.copy().view(np.int64)
 
 
 def _listed_dots(
@@ -50,7 +96,7 @@ def _listed_dots(
     for first, last in pairwise([*strips, len(entries)]):
         strip = entries[first:last]
         sizes = lengths[group_of[strip]]
-        positions = (ends[group_of[strip]] - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
+        positions = _ranges(ends[group_of[strip]] - sizes, sizes)
         # Hashing keeps the order of first appearance, so each item's pairs stay together.
         keys = (codes[strip] * span).repeat(sizes) + met_codes[positions]
         pairs = pa.array(keys).dictionary_encode()
@@ -84,28 +130,35 @@ def _first_of_equals(keys: tuple[np.ndarray, ...], partners: np.ndarray, top: in
 
 
 def tile_overlaps(
-    tile: pa.Table, giants: int, denominator: Denominator, top: int | None, min_dot: int
+    tile: pa.Table, giants: int, width: int, denominator: Denominator, top: int, min_dot: int
 ) -> pa.Table:
-    """The dot products of a tile's own items with the partners listed beside them.
+    """The dot products of a tile's own items with the partners that share a group with them.
 
-    With ``top``, the tile has all that its one or two sides share, so it returns only the pairs
-    that could be among an item's best. Without, it has some groups of the busy items, and returns
-    all their partial sums.
+    An ordinary tile has all that its one or two sides share, so it returns only the pairs that
+    could be among an item's best. A task of the busy items has some of their groups, and returns
+    all its partial sums.
     """
-    members, group_of, side, busy, offered = _members(tile, len(MEMBER_FIELDS) + giants)
-    codes = pa.array(members[:, 0]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    members, fields = _unpacked(tile, width), len(MEMBER_FIELDS)
+    members = members[np.lexsort(members.T[fields + giants :])]
+    item_of, weights, norm_of, side, busy, offered, *rest = members.T
+    starts = _run_starts(*rest[giants:])
+    group_of = np.arange(len(starts)).repeat(np.diff(starts, append=len(members)))
+    codes = pa.array(item_of).dictionary_encode().indices.to_numpy().astype(np.int64)
     entry_of = np.empty(codes.max() + 1, np.int64)
     entry_of[codes] = np.arange(len(codes))
-    items, norms, signatures = members[entry_of, 0], members[entry_of, 2], members[entry_of, 3:]
+    items, norms = item_of[entry_of], norm_of[entry_of]
+    signatures = members[entry_of, fields : fields + giants]
 
+    is_complete, busy, offered = tile["tile"][0].as_py() >= 0, busy > 0, offered > 0
     facing = {(side.min(), side.max()), (side.max(), side.min())}
     roles = [(~busy & (side == a), offered & (side == b)) for a, b in facing]
     found = [np.zeros((4, 0), np.int64)]
-    for role in roles if top else [(busy, offered)]:
-        for own, other, listed in _listed_dots(group_of, codes, members[:, 1], *role):
+    for role in roles if is_complete else [(busy, offered)]:
+        for own, other, listed in _listed_dots(group_of, codes, weights, *role):
             dots = listed + (signatures[own] * signatures[other]).sum(axis=1) if giants else listed
-            kept = (own != other) & (dots >= min_dot)
-            if top:
+            kept = own != other
+            if is_complete:
+                kept &= dots >= min_dot
                 scores = dots * kept / denominator(dots, norms[own], norms[other])
                 kept = _among_best(own, scores, top)
                 keys = dots[kept], norms[other[kept]], own[kept]

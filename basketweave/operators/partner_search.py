@@ -3,12 +3,12 @@
 Products are vectors over *groups*, which are customers or baskets, and partners are scored from
 their dot product. No row is made for a pair of members. Instead, products are dealt into *sides*,
 and any two sides meet in a *tile*, which builds their dot products and returns only the best. A
-group's members on one side travel as one list, and only to the sides on which the group has members
-too. So an entry is copied at most as often as the square root of twice the number of tiles.
+member travels, in a compressed parcel, only to meet the sides on which its group has members too.
+So it is copied at most as often as the square root of twice the number of tiles.
 
 The result is exact, and three kinds of skew are handled:
 
-* A *long* group's members travel in several lists of bounded length.
+* A *long* group's members are sorted across tasks, and never gathered in one.
 * A long group that dwarfs the others is a *giant*. Each product carries its weights in the giants
   as a signature, from which their part of a dot product follows directly. Of the products with one
   signature, only the few that could win are offered as partners, so the cost isn't quadratic.
@@ -17,19 +17,18 @@ The result is exact, and three kinds of skew are handled:
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.ratios import ratio_key
 from basketweave.kernels.partners import (
-    LIST_COLUMNS,
     MEMBER_FIELDS,
     OVERLAP_COLUMNS,
     Denominator,
+    deal_members,
     tile_overlaps,
 )
 from basketweave.operators.joins import lookup_join
@@ -46,7 +45,7 @@ class TaskBounds:
         list_length: Members above which a group is long.
         giants: The most groups that are carried as signatures.
         busy_groups: Groups above which a product is busy.
-        tile_entries: List entries that one tile should receive.
+        tile_entries: Members that one tile should receive.
     """
 
     list_length: int = 2_000
@@ -110,44 +109,18 @@ def _side_count(lengths: DataFrame, sides: int, tile_entries: int) -> int:
     return sides
 
 
-def _pack(members: DataFrame, group: list[str], sides: int) -> DataFrame:
-    """Flat lists of ``members``, each with the sides that it must ``meet``.
-
-    A long group is in several parts, which can't see each other and so expect every side.
-    """
-    fields = F.array([F.col(name).cast("bigint") for name in MEMBER_FIELDS])
-    whole, is_long = Window.partitionBy(*group, "part"), F.col("part").isNotNull()
-    every_side = F.sequence(F.lit(0), F.lit(sides - 1))
-    return (
-        members.withColumn("side", F.pmod(F.hash("item"), F.lit(sides)))
-        .repartition(*group, "part")
-        .groupBy(*group, "part", "side", "busy", "offered")
-        .agg(F.flatten(F.collect_list(F.concat(fields, "signature"))).alias("members"))
-        .withColumns(
-            {
-                "group": F.array(group),
-                "meet": F.when(is_long, every_side).otherwise(F.collect_set("side").over(whole)),
-                "meets_busy": is_long | F.bool_or("busy").over(whole),
-            }
-        )
-    )
-
-
-def _overlaps(
-    lists: DataFrame, tile: Column, giants: int, measure: Measure, top: int | None, min_dot: int
-) -> DataFrame:
-    """Send each list to its ``tile``, and return the ``tile_overlaps``."""
-    denominator, width = measure.tile_denominator, shuffle_width(lists.sparkSession)
-
-    def overlaps(tile: pa.Table) -> pa.Table:
-        return tile_overlaps(tile, giants, denominator, top, min_dot)
-
-    return (
-        lists.select(tile.cast("int").alias("tile"), *LIST_COLUMNS)
-        .repartitionById(width, "tile")
-        .groupBy("tile")
-        .applyInArrow(overlaps, ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS))
+def _by_group(members: DataFrame, group: list[str], has_long_groups: bool) -> DataFrame:
+    """Each member as one array, with a group's members next to each other."""
+    width, keys = shuffle_width(members.sparkSession), [*group, "item"]
+    rows = members.select(*MEMBER_FIELDS, "signature", *group)
+    if has_long_groups:
+        rows = materialize(rows, "members").repartitionByRange(width, *keys)
+    else:
+        rows = rows.repartition(width, *group)
+    fields, key = (
+        F.array([F.col(name).cast("bigint") for name in names]) for names in (MEMBER_FIELDS, group)
     )
+    return rows.sortWithinPartitions(group).select(F.concat(fields, "signature", key))
 
 
 @keeps_only_result
@@ -174,39 +147,36 @@ def top_partners(
     in_giant = reduce(or_, giants, F.lit(False))
     items = _describe_items(entries, giants, measure, top, min_dot)
     members = lookup_join(entries, items, "item").where(F.col("groups") >= min_dot)
-    part = F.lit(None).cast("bigint")
-    if has_long_groups:
-        members = lookup_join(materialize(members, "members"), long_groups, group, "left")
-        part = F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / bounds.list_length))
-    # A giant's list only introduces partners. Its weights are counted through the signatures.
+    # A tile receives each entry at most once, so about one per core will do for a small table.
+    spark = entries.sparkSession
+    sides, tasks = math.isqrt(2 * spark.sparkContext.defaultParallelism), shuffle_width(spark)
+    entry_count, most_groups = items.agg(F.sum("groups"), F.max("groups")).fillna(0).first()
+    if entry_count > bounds.tile_entries:
+        sides = _side_count(lengths, sides, bounds.tile_entries)
+    busy_tasks = (tasks + entry_count // bounds.tile_entries) * (most_groups > bounds.busy_groups)
+    # A giant only introduces partners. Its weights are counted through the signatures.
     roles = {
-        "part": part,
+        "side": F.pmod(F.hash("item"), F.lit(sides)),
         "busy": F.col("groups") > bounds.busy_groups,
         "offered": ~in_giant | F.col("could_win"),
         "weight": F.when(in_giant, 0).otherwise(F.col("weight")),
     }
-    # A tile receives each entry at most once, so about one per core will do for a small table.
-    sides = math.isqrt(2 * entries.sparkSession.sparkContext.defaultParallelism)
-    entry_count, most_groups = items.agg(F.sum("groups"), F.max("groups")).fillna(0).first()
-    if entry_count > bounds.tile_entries:
-        sides = _side_count(lengths, sides, bounds.tile_entries)
-    lists = _pack(members.withColumns(roles), group, sides)
-    has_busy_items = most_groups > bounds.busy_groups
-    lists = materialize(lists, "member-lists") if has_busy_items else lists
-
-    # Tiles are numbered by the distance between their sides. Those at distance 0 are half as large.
-    low, high = F.least("side", "other"), F.greatest("side", "other")
-    level = sides - 1 - (high - low)
-    copies, tile = lists.withColumn("other", F.explode("meet")), level * (level + 1) / 2 + low
-    overlaps = _overlaps(copies, tile, len(giants), measure, top, min_dot)
-    if has_busy_items:
-        tasks = shuffle_width(entries.sparkSession) + entry_count // bounds.tile_entries
-        concerned = lists.where(F.col("busy") | F.col("offered") & F.col("meets_busy"))
-        parts = _overlaps(
-            concerned, F.pmod(F.hash(*group), F.lit(tasks)), len(giants), measure, None, 1
+    deal = partial(deal_members, giants=len(giants), sides=sides, busy_tasks=busy_tasks)
+    width = len(MEMBER_FIELDS) + len(giants) + len(group)
+    settings = len(giants), width, measure.tile_denominator, top, min_dot
+    overlaps = (
+        _by_group(members.withColumns(roles), group, has_long_groups)
+        .mapInArrow(deal, "tile int, members bigint, packed binary")
+        .repartitionById(tasks, "tile")
+        .groupBy("tile")
+        .applyInArrow(
+            lambda tile: tile_overlaps(tile, *settings),
+            ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS),
         )
-        sums = parts.groupBy(*OVERLAP_COLUMNS[:4]).agg(F.sum("listed_dot"), F.max("giant_dot"))
-        overlaps = overlaps.union(sums)
+    )
+    if busy_tasks:
+        sums = overlaps.groupBy(*OVERLAP_COLUMNS[:4]).agg(F.sum("listed_dot"), F.max("giant_dot"))
+        overlaps = sums.toDF(*OVERLAP_COLUMNS)
 
     dot, denominator = F.col("dot"), F.expr(measure.denominator)
     overlaps = overlaps.withColumn("dot", F.col("listed_dot") + F.col("giant_dot"))
