@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketweave.llm.components import connected_components
 from basketweave.llm.frames import commonest, map_groups, map_slices, texts_of
 from basketweave.llm.kernels import overlap
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import lookup_join, salted_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import keeps_only_result, materialize
 
@@ -73,9 +73,9 @@ def near_duplicate_groups(
     distinct = materialize(firsts, "distinct-sets")
     copies = lookup_join(sets.select("doc_id", "digest"), distinct, "digest")
 
-    signatures = _signatures(sets, size_boundary(sets, percent) if boundary is None else boundary, percent)
-    members = _venue_members(signatures, distinct, block_shingles)
-    visitors = lookup_join(texts, members.select("doc_id").distinct(), "doc_id", "semi")
+    boundary = size_boundary(sets, percent) if boundary is None else boundary
+    members = _venue_members(_signatures(sets, boundary, percent), distinct, block_shingles)
+    visitors = salted_join(texts, members.select("doc_id").distinct(), "doc_id", "semi")
     schema = "doc_id bigint, shingles array<bigint>"
     whole = map_slices(visitors, overlap.whole_sets, schema, width=width)
     shingles = materialize(whole.distinct(), "shingles")
@@ -98,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     later = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
     has_id = F.col("doc_id").isNotNull()
     rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
-    firsts = top_per_group(lookup_join(rows, later, "doc_id", "anti"), ["doc_id"], ["row.text"], 1)
+    firsts = top_per_group(salted_join(rows, later, "doc_id", "anti"), ["doc_id"], ["row.text"], 1)
     return firsts.select("row.*").union(docs.where(~has_id))
 
 
@@ -127,17 +127,19 @@ def _smallest_partner(size: int | np.ndarray, percent: int) -> int | np.ndarray:
 
 
 def _common_shingles(texts: DataFrame, width: int, limit: int = 1 << 19) -> pd.Series:
-    """Roughly how many texts hold each of the commonest shingles. Any order gives the same links."""
+    """Roughly how many texts hold the commonest shingles. Any order gives the same links."""
     repeats = texts.mapInArrow(
         partial(overlap.repeated_shingles, width=width), "shingle bigint, holders bigint"
     )
-    counts = materialize(repeats.groupBy("shingle").agg(F.sum("holders").alias("holders")), "counts")
+    counts = materialize(
+        repeats.groupBy("shingle").agg(F.sum("holders").alias("holders")), "counts"
+    )
     common = counts.where(commonest(counts, "holders", limit)).toArrow()
     return pd.Series(common["holders"].to_numpy(), common["shingle"].to_numpy())
 
 
 def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Every set's signatures. A small set is on the lists too if a large one could be its partner."""
+    """Every set's signatures. A small set is listed too if a large one could be its partner."""
     prefix, size = F.col("prefix"), F.col("size")
 
     def with_earlier(second: Column, place: Column) -> Column:
@@ -151,7 +153,7 @@ def _signatures(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def _venue_members(signatures: DataFrame, distinct: DataFrame, block_shingles: int) -> DataFrame:
-    """Each ``venue`` of several distinct sets, with their ``weight`` and its number of ``blocks``."""
+    """Each ``venue`` of several distinct sets, with their ``weight`` and its ``blocks``."""
     extremes = signatures.groupBy("signature").agg(
         F.min("doc_id").alias("venue"), F.max("doc_id").alias("last")
     )
