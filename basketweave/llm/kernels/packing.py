@@ -1,27 +1,66 @@
 """Documents cut into pieces of token ids, and first-fit placement of pieces in bins."""
 
 import os
+import string
+import unicodedata
 import zlib
-from itertools import batched, pairwise
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from basketweave.llm.kernels.arrays import Batches, as_lists, ranges, run_bounds, slices
-from basketweave.llm.kernels.chunks import ChunkCache
+from basketweave.llm.kernels.chunks import ChunkCache, cut_chunks
 from basketweave.llm.kernels.words import split_words
 
-_TEXTS_PER_CALL = 1000
-
 
 def encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    """The ids of each text, without special tokens around it."""
-    return [
-        encoding.ids
-        for some in batched(texts, _TEXTS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-    ]
+    """The ids of each whole text, without special tokens around it."""
+    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+class _Spelling(dict[int, str]):
+    """For ``str.translate``: each letter as the model gets it, anything else a space."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, point: int) -> str:
+        word = f"a{chr(point)}a"
+        normal = self._normalizer.normalize_str(word) if self._normalizer else word
+        parts = self._splitter.pre_tokenize_str(normal) if self._splitter else []
+        self[point] = parts[0][0][1:-1] if word.isalpha() and len(parts) == 1 else " "
+        return self[point]
+
+
+class WordEncoder:
+    """Encodes texts word by word, for a tokenizer that ends a word at white space or a stop."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._cache = tokenizer, ChunkCache(self._encode_words)
+        self._may_cut = np.zeros((256, 256), bool)
+        self._may_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+        self._spelling = _Spelling(tokenizer)
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        words, bounds = split_words(texts)
+        chunks, word_bounds = cut_chunks(words, self._may_cut)
+        return self._cache.ids(chunks, word_bounds[bounds])
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Plain letters go straight to the model, which costs a third of the whole tokenizer."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            spelled = word.translate(self._spelling)
+            if " " in spelled or not unicodedata.is_normalized("NFKC", word):
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                ids = [token.id for token in tokenize(spelled)]
+            yield array("i", ids).tobytes()
 
 
 def cut_pieces(
@@ -31,10 +70,10 @@ def cut_pieces(
     # Spark already runs one task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
-    cache = ChunkCache(lambda words: [np.int32(ids).tobytes() for ids in encode_all(tokenizer, words)])
+    encoder = WordEncoder(tokenizer)
     for rows in slices(batches):
         if by_word:
-            lists = cache.ids(*split_words(rows["text"]))
+            lists = encoder.ids(rows["text"])
         else:
             lists = pa.array(encode_all(tokenizer, rows["text"].to_pylist()), pa.list_(pa.int32()))
         ends = lists.offsets.to_numpy().astype(np.int64)
@@ -80,5 +119,5 @@ def place_pieces(pieces: pa.RecordBatch, capacity: int, groups: int) -> pa.Recor
     group, lengths = pieces["group"].to_numpy(), pieces["length"].to_pylist()
     places = [first_fit(lengths[a:b], capacity) for a, b in pairwise(run_bounds(group))]
     bins, offsets = np.concatenate(places).T
-    placed = pieces.drop_columns("group").append_column("sequence_id", pa.array(bins * groups + group))
-    return placed.append_column("offset", pa.array(offsets))
+    placed = pieces.append_column("sequence_id", pa.array(bins * groups + group))
+    return placed.append_column("offset", pa.array(offsets)).drop_columns("group")

@@ -3,6 +3,7 @@
 import math
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,8 +13,8 @@ from basketweave.llm.kernels import packing
 from basketweave.runtime.scratch import materialize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-# Every kind of ASCII white space, between words whose tokens would change if they could see it.
-_PROBE = " It's  a\ttest,\n\nof the 12\r\nword\x0bends\x0c. É ́x 's "
+# Every kind of ASCII white space and stop, beside words whose tokens would change if they saw it.
+_PROBE = " It's  a\ttest,\n\nof: the; 12\r\nword\x0bends\x0c. \u00c9 \u0301x 's e.g. so?! no!, "
 
 
 def pack_documents(
@@ -50,7 +51,7 @@ def pack_documents(
     cut = partial(
         packing.cut_pieces,
         definition=tokenizer.to_str(),
-        by_word=_ignores_white_space(tokenizer),
+        by_word=_works_by_word(tokenizer),
         end_id=end_id,
         capacity=capacity,
         with_ids=with_ids,
@@ -90,10 +91,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
+def _works_by_word(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words, so that each word needs encoding only once."""
-    whole, *words = packing.encode_all(tokenizer, [_PROBE, *_PROBE.split()])
-    return whole == [token for word in words for token in word]
+    probes = [_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+    by_word = packing.WordEncoder(tokenizer).ids(pa.array(probes)).to_pylist()
+    return by_word == packing.encode_all(tokenizer, probes)
 
 
 def _dealt(pieces: DataFrame, groups: int, seed: int) -> DataFrame:
