@@ -60,14 +60,21 @@ def run_valuation_job(
 ) -> DataFrame:
     """Write and return the bundle report for any table of customer_id and a segment in ``by``."""
     require_one_row_per_customer(segments)
-    values = keeps_only_result(value_segments)(baskets, segments, by, settings)
-    return _publish_report(values, dictionary, by, report_path)
+    report = _report(baskets, segments, by, dictionary, settings)
+    csv_files.write_csv(report, report_path, [by, "rank"])
+    return report.orderBy(by, "rank")
 
 
-def _publish_report(values: DataFrame, dictionary: DataFrame, by: str, path: str) -> DataFrame:
-    report = settle(bundle_report(values, dictionary, by), "report")
-    csv_files.write_csv(report, path, [by, "rank"])
-    return report.orderBy(by, "rank")
+@keeps_only_result
+def _report(
+    baskets: DataFrame,
+    segments: DataFrame,
+    by: str,
+    dictionary: DataFrame,
+    settings: BundleSettings,
+) -> DataFrame:
+    values = value_segments(baskets, segments, by, settings)
+    return settle(bundle_report(values, dictionary, by), "report")
 
 
 def run_promotion_job(
@@ -118,8 +125,8 @@ def run_promotion_job(
 
     def write_report(path: str) -> None:
         baskets, segments = stored("baskets"), stored("segments")
-        values = value_segments(baskets, segments, "segment_id", bundle_settings)
-        _publish_report(values, dictionary, "segment_id", path)
+        report = _report(baskets, segments, "segment_id", dictionary, bundle_settings)
+        csv_files.write_csv(report, path, ["segment_id", "rank"])
 
     with scratch_scope(spark):
         dictionary = settle(csv_files.read_dictionary(spark, inputs.dictionary), "dictionary")
@@ -133,7 +140,7 @@ def run_promotion_job(
 
     set_aside = dict(stored("set_aside").groupBy("reason").agg(F.count("*")).collect())
     logger.info("lines set aside: %s", set_aside)
-    report = csv_files.read_csv(spark, f"{output}/report", _REPORT_COLUMNS)
+    report = csv_files.read_csv(spark, f"{output}/report", _REPORT_COLUMNS, line_breaks=True)
     return PromotionResult(report.orderBy("segment_id", "rank"), set_aside)
 
 

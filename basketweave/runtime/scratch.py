@@ -105,6 +105,11 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
 
 
+def _reads_files(table: DataFrame) -> bool:
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return any(leaves.apply(at).nodeName() != "LocalRelation" for at in range(leaves.size()))
+
+
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a job, which takes a table or a session first, in a scope that its result outlasts."""
 
@@ -113,7 +118,8 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
         spark = source.sparkSession if isinstance(source, DataFrame) else source
         path = scratch_path(spark, job.__name__.strip("_"))
         with scratch_scope(spark):
-            return _stored(job(source, *args, **kwargs), path)
+            result = job(source, *args, **kwargs)
+            return _stored(result, path) if _reads_files(result) else result
 
     return scoped
 

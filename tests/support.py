@@ -91,7 +91,7 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[
     pool = ThreadPoolExecutor(max_workers=5)
     started = {}
     for case in request.session.items:
-        if case.module is request.module and hasattr(case, "callspec"):
+        if case.module is request.module and request.fixturename in case.fixturenames:
             parameters = dict(case.callspec.params)
             parameters["warehouse"] = request.getfixturevalue(parameters["warehouse"])
             started[case.name] = pool.submit(check, spark, **parameters)
