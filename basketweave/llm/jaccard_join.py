@@ -11,10 +11,11 @@ Similarity Joins with Theoretical Guarantees", 2018), both from a prefix of thei
 3. A venue is compared exactly, in *tiles* of bounded size that emit only spanning links. A crowded
    venue is first connected in linear work; then only sets of different components are compared.
 
-No step lists the pairs of a group, and none drops a pair that could change a component.
+Finding the groups never lists the pairs within one, and drops no pair that could change a group.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,15 @@ _PREFIXES = (
 )
 
 
+class _Candidates(NamedTuple):
+    """All ``rows``; links from ``copies`` to their first; venue ``members``; and their texts."""
+
+    rows: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
+
 @keeps_only_result
 def near_duplicate_groups(
     docs: DataFrame,
@@ -62,30 +72,14 @@ def near_duplicate_groups(
         block_shingles: About half of what one task compares at a time. Like ``boundary``, it
             affects the work and not the result.
     """
-    if width < 1 or not 1 <= percent <= 100:
-        raise ValueError("width must be positive and percent from 1 to 100")
-    texts = texts_of(docs)
-    options = {"width": width, "percent": percent, "common": _common_shingles(texts, width)}
-    rows = materialize(map_slices(texts, overlap.set_prefixes, _PREFIXES, **options), "prefixes")
-    sets = rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-
-    firsts = sets.groupBy("digest", "size", "spares").agg(F.min("doc_id").alias("first_id"))
-    distinct = materialize(firsts, "distinct-sets")
-    copies = lookup_join(sets.select("doc_id", "digest"), distinct, "digest")
-
-    boundary = size_boundary(sets, percent) if boundary is None else boundary
-    members = _venue_members(_signatures(sets, boundary, percent), distinct, block_shingles)
-    visitors = salted_join(texts, members.select("doc_id").distinct(), "doc_id", "semi")
-    schema = "doc_id bigint, shingles array<bigint>"
-    whole = map_slices(visitors, overlap.whole_sets, schema, width=width)
-    shingles = materialize(whole.distinct(), "shingles")
-
-    links = _verified(_random_tiles(members), shingles, percent)
-    components = connected_components(links.union(copies.select("doc_id", "first_id")))
+    rows, copies, members, texts = _candidates(docs, width, percent, boundary, block_shingles)
+    links = _verified(_random_tiles(texts), width, percent)
+    components = connected_components(links.union(copies))
     crowded = members.where(F.col("blocks") > 1)
     if not crowded.isEmpty():
         tiles = _tiles_across(crowded, components, block_shingles)
-        components = connected_components(components.union(_verified(tiles, shingles, percent)))
+        filled = tiles.join(texts.where(F.array_max("venues.blocks") > 1), "doc_id")
+        components = connected_components(components.union(_verified(filled, width, percent)))
     return _with_component(rows.select("doc_id", F.col("size").alias("n_shingles")), components)
 
 
@@ -122,6 +116,32 @@ def size_boundary(sets: DataFrame, percent: int) -> int:
     return int(np.argmin(subsets_below - lists_below[listed_from]))
 
 
+def _candidates(
+    docs: DataFrame, width: int, percent: int, boundary: int | None, block_shingles: int
+) -> _Candidates:
+    if width < 1 or not 1 <= percent <= 100:
+        raise ValueError("width must be positive and percent from 1 to 100")
+    texts = texts_of(docs)
+    options = {"width": width, "percent": percent, "common": _common_shingles(texts, width)}
+    rows = materialize(map_slices(texts, overlap.set_prefixes, _PREFIXES, **options), "prefixes")
+    sets = rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+
+    firsts = sets.groupBy("digest", "size", "spares").agg(F.min("doc_id").alias("first_id"))
+    distinct = materialize(firsts, "distinct-sets")
+    copies = lookup_join(sets.select("doc_id", "digest"), distinct, "digest")
+
+    boundary = size_boundary(sets, percent) if boundary is None else boundary
+    members = _venue_members(_signatures(sets, boundary, percent), distinct, block_shingles)
+    visits = members.groupBy("doc_id").agg(
+        F.collect_set(F.struct("venue", "blocks")).alias("venues")
+    )
+    # A text is half the size of its shingles, so it is the text that travels, and each only once.
+    visitors = salted_join(texts, visits, "doc_id").withColumn("version", F.xxhash64("text"))
+    visitors = top_per_group(visitors, ["doc_id", "version"], ["version"], 1)
+    stored = materialize(visitors.select("doc_id", "text", "venues"), "visitors")
+    return _Candidates(rows, copies.select("doc_id", "first_id"), members, stored)
+
+
 def _smallest_partner(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-size * percent // 100)
 
@@ -177,12 +197,13 @@ def _blocks(block_shingles: int) -> Column:
     return F.ceil(F.sum("weight") / block_shingles).alias("blocks")
 
 
-def _random_tiles(members: DataFrame) -> DataFrame:
+def _random_tiles(texts: DataFrame) -> DataFrame:
     """One tile for each block. Crowded venues are dealt twice, which ties their blocks together."""
-    deals = F.sequence(F.lit(1), F.least("blocks", F.lit(2)))
-    block = F.pmod(F.xxhash64("venue", "deal", "doc_id"), F.col("blocks"))
-    return members.withColumn("deal", F.explode(deals)).select(
-        F.xxhash64("venue", "deal", block).alias("tile"), "doc_id", F.col("doc_id").alias("node")
+    block = F.pmod(F.xxhash64("venue", "deal", "node"), F.col("blocks"))
+    return (
+        texts.select(F.col("doc_id").alias("node"), "text", F.inline("venues"))
+        .withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+        .withColumn("tile", F.xxhash64("venue", "deal", block))
     )
 
 
@@ -217,9 +238,11 @@ def _tiles_across(members: DataFrame, components: DataFrame, block_shingles: int
     )
 
 
-def _verified(tiles: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    filled, schema = tiles.join(shingles, "doc_id"), "node bigint, leader bigint"
-    return map_groups(filled, ["tile"], overlap.tile_links, schema, ["node"], percent=percent)
+def _verified(tiles: DataFrame, width: int, percent: int) -> DataFrame:
+    rows, schema = tiles.select("tile", "node", "text"), "node bigint, leader bigint"
+    options = {"width": width, "percent": percent}
+    links = map_groups(rows, ["tile"], overlap.tile_links, schema, ["node"], **options)
+    return materialize(links, "links")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Prefixes of shingle sets, and exact Jaccard links among a bounded number of sets."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from basketweave.llm.kernels.arrays import (
+    SLICE_SIZE,
     Batches,
     as_lists,
     bounds_of,
@@ -69,26 +72,31 @@ def set_prefixes(
     )
 
 
-def whole_sets(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Each text's ``shingles``."""
-    shingles = as_lists(*shingle_sets(rows["text"], width))
-    return pa.record_batch({"doc_id": rows["doc_id"], "shingles": shingles})
-
-
-def tile_links(rows: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """For some whole tiles, just enough links between ``node`` values to connect similar sets."""
-    nodes, shingles = rows["node"].to_numpy(), rows["shingles"].values.to_numpy()
-    offsets = rows["shingles"].offsets.to_numpy().astype(np.int64)
+def tile_links(rows: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
+    """For some whole tiles, just enough links between ``node`` values to connect similar texts."""
+    nodes = rows["node"].to_numpy()
     leaders = nodes.copy()
-    for start, stop in pairwise(run_bounds(rows["tile"].to_numpy())):
-        bounds = offsets[start : stop + 1]
-        sizes = np.diff(bounds)
-        shared = _overlaps(shingles[bounds[0] : bounds[-1]], owners_of(bounds), len(sizes))
-        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-        leaders[start:stop] = nodes[start + _first_reachable(linked)]
+    for tile, shared, either in _compared_tiles(rows, width):
+        leaders[tile] = nodes[tile][_first_reachable(100 * shared >= percent * either)]
     return pa.record_batch({"node": nodes, "leader": leaders}).filter(nodes != leaders)
 
 
+def _compared_tiles(
+    rows: pa.RecordBatch, width: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each tile's rows, and the sizes of the intersection and union of any two of their sets."""
+    tiles = run_bounds(rows["tile"].to_numpy())
+    text_before = bounds_of(pc.binary_length(rows["text"]).to_numpy())[tiles[:-1]]
+    for first, last in pairwise(run_bounds(text_before // SLICE_SIZE)):
+        offset = tiles[first]
+        shingles, bounds = shingle_sets(rows["text"][offset : tiles[last]], width)
+        for start, stop in pairwise(tiles[first : last + 1]):
+            own = bounds[start - offset : stop - offset + 1]
+            sizes = np.diff(own)
+            shared = _overlaps(shingles[own[0] : own[-1]], owners_of(own), len(sizes))
+            yield slice(start, stop), shared, sizes[:, None] + sizes - shared
+
+
 def _overlaps(shingles: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """The intersection size of any two sets. Short inverted lists are scanned, long multiplied."""
     order = np.argsort(shingles, kind="stable")
