@@ -83,6 +83,31 @@ def near_duplicate_groups(
     return _with_component(rows.select("doc_id", F.col("size").alias("n_shingles")), components)
 
 
+@keeps_only_result
+def similar_pairs(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    boundary: int | None = None,
+    block_shingles: int = 1 << 18,
+) -> DataFrame:
+    """The links of ``near_duplicate_groups``: ``doc_id``, a larger ``other_id``, ``similarity``.
+
+    Documents with equal sets link only to the first of them, which stands for them all. Every link
+    between different sets is listed, so a large group of near copies makes a very large result;
+    where the groups are enough, they are far cheaper.
+    """
+    _, copies, members, texts = _candidates(docs, width, percent, boundary, block_shingles)
+    unconnected = copies.toDF("doc_id", "component_id").limit(0)
+    tiles = _tiles_across(members, unconnected, block_shingles).join(texts, "doc_id")
+    pairs = tiles.drop("venues").groupBy("tile").applyInArrow(
+        lambda tile: overlap.tile_pairs(tile, width, percent),
+        "doc_id bigint, other_id bigint, similarity double",
+    )
+    equal = copies.where("first_id < doc_id").select("first_id", "doc_id", F.lit(1.0))
+    return pairs.union(equal).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns: the smallest id's.
 

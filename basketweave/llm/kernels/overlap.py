@@ -81,6 +81,15 @@ def tile_links(rows: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch
     return pa.record_batch({"node": nodes, "leader": leaders}).filter(nodes != leaders)
 
 
+def tile_pairs(tile: pa.Table, width: int, percent: int) -> pa.Table:
+    """Every two ``node`` values of one tile whose texts are similar, with their ``similarity``."""
+    nodes = tile["node"].to_numpy()
+    ((_, shared, either),) = _compared_tiles(pa.concat_batches(tile.to_batches()), width)
+    linked = np.nonzero((100 * shared >= percent * either) & (nodes[:, None] < nodes))
+    columns = [nodes[linked[0]], nodes[linked[1]], shared[linked] / either[linked]]
+    return pa.table(columns, ["doc_id", "other_id", "similarity"])
+
+
 def _compared_tiles(
     rows: pa.RecordBatch, width: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

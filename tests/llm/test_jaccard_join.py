@@ -54,6 +54,17 @@ def test_groups_match_all_pairs_on_odd_rows(spark):
     assert corpus.in_order(groups.collect()) == plain_groups(documents)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    documents, firsts, expected = families(15, 12), {}, []
+    for doc_id, text in documents:
+        first = firsts.setdefault(frozenset(corpus.shingles(text)), doc_id)
+        expected += [(first, doc_id, 1.0)] * (first < doc_id)
+    for (a, one), (b, other) in combinations(firsts.items(), 2):
+        expected += [(one, other, len(a & b) / len(a | b))] * (4 * len(a & b) >= 3 * len(a | b))
+    pairs = jaccard_join.similar_pairs(corpus.table(spark, documents), block_shingles=200)
+    assert sorted(pairs.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize(("boundary", "percent"), [(0, 75), (9, 50), (1000, 75)])
 def test_any_boundary_gives_the_same_groups(spark, boundary, percent):
     texts = [corpus.prose(seed, 1 + seed % 24, vocabulary=10 + seed % 24) for seed in range(300)]
