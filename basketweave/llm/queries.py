@@ -51,10 +51,12 @@ def session_secret(spark: SparkSession) -> str:
     return secret or _TRIAL_SECRET
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Documents packed into sequences of 4,096 word-BPE tokens."""
     path = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    return packing.pack_documents(docs, path, _END_OF_DOCUMENT)
+    return packing.pack_documents(docs, path, _END_OF_DOCUMENT, with_ids=with_ids)
 
 
 def context_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
