@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.llm import jaccard_join, line_dedup, pseudonyms, quality, queries
+from basketweave.llm import jaccard_join, line_dedup, packing, pseudonyms, quality, queries
 from basketweave.runtime.scratch import keeps_only_result, materialize
 from basketweave.sources.tables import write_table
 
@@ -54,12 +54,18 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Each reads what the one before wrote as Parquet."""
-    return _through_stages(queries.read_documents(spark, sf_dir), sf_dir)
+    return _through_stages(queries.read_documents(spark, sf_dir), sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, pad_id: int) -> DataFrame:
+    """The sequences that ``run`` lays out, filled with their token ids."""
+    docs = _through_stages(queries.read_documents(spark, sf_dir), sf_dir, STAGES[:-1])
+    return packing.assemble_sequences(queries.training_pieces(docs, with_ids=True), pad_id)
 
 
 @keeps_only_result
-def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
-    for name, stage in STAGES:
+def _through_stages(docs: DataFrame, sf_dir: str, stages: list[tuple[str, Stage]]) -> DataFrame:
+    for name, stage in stages:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir), name)
     return docs
 
@@ -71,14 +77,15 @@ def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     """Run the pipeline from the command line. Cluster settings come from ``spark-submit``."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="folder for the packed pieces")
-    args = parser.parse_args()
+    parser.add_argument("output", help="folder for the training sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="token id that fills up sequences")
+    args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    write_table(run(spark, args.corpus), args.output)
+    write_table(training_sequences(spark, args.corpus, args.pad_id), args.output)
 
 
 if __name__ == "__main__":
