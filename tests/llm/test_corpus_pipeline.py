@@ -44,6 +44,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert corpus.in_order(starts.collect()) == corpus.in_order(zip(texts["pseudonyms"]))
 
 
+def test_command_line_writes_sequences(spark, tmp_path):
+    write_corpus(spark, tmp_path, [(100 + n, " ".join(corpus.prose(n // 2, 60))) for n in range(6)])
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences", "--pad-id=-1"])
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert (len(sequence.offsets), len(sequence.ids)) == (3, 4096)
+    assert sequence.ids[sequence.n_tokens - 1 :][:2] == [2, -1]
+
+
 def test_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
