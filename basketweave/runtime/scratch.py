@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from basketweave.runtime import files
 
 _INLINE_ROWS = 2_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Within a scope, shuffle files go after each step, and wide rows reach Python in small batches.
+_SCOPE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _open_scopes: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str] = {}
+_settings_before: dict[SparkSession, dict[str, str]] = {}
 _scopes_lock = threading.Lock()
 
 
@@ -80,7 +84,7 @@ def _stored(table: DataFrame, path: str) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release a block's scratch tables when it ends, and its shuffle files after each step."""
     folder = f"{_application_folder(spark)}/scope-{uuid4().hex}"
-    with files.temporary_folder(spark, folder), _prompt_shuffle_cleanup(spark):
+    with files.temporary_folder(spark, folder), _scope_settings(spark):
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -89,12 +93,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """The setting is the whole session's, so the last scope to end is the one that restores it."""
+def _scope_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings are the whole session's, so the last scope to end restores them."""
     with _scopes_lock:
-        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _settings_before.setdefault(spark, {key: spark.conf.get(key) for key in _SCOPE_SETTINGS})
         _open_scopes[spark] += 1
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        for setting in _SCOPE_SETTINGS.items():
+            spark.conf.set(*setting)
     try:
         yield
     finally:
@@ -102,7 +107,8 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
             _open_scopes[spark] -= 1
             if not _open_scopes[spark]:
                 del _open_scopes[spark]
-                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+                for setting in _settings_before.pop(spark).items():
+                    spark.conf.set(*setting)
 
 
 def _reads_files(table: DataFrame) -> bool:

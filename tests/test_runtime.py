@@ -6,7 +6,13 @@ from unittest import mock
 import pytest
 
 from basketweave.runtime import files
-from basketweave.runtime.scratch import keeps_only_result, materialize, settle, shared_folder
+from basketweave.runtime.scratch import (
+    keeps_only_result,
+    materialize,
+    scratch_scope,
+    settle,
+    shared_folder,
+)
 from basketweave.runtime.sizing import collect_model
 
 
@@ -24,7 +30,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_an_operator_leaves_only_its_result_and_no_setting(spark):
-    made, settings = [], spark.conf.getAll
+    made, untouched, spark = [], spark.newSession(), spark.newSession()
 
     @keeps_only_result
     def doubled(table):
@@ -34,7 +40,14 @@ def test_an_operator_leaves_only_its_result_and_no_setting(spark):
 
     assert sorted(doubled(spark.range(3)).collect()) == [(0,), (2,), (4,)]
     assert made and not any(files.exists(spark, path) for path in made)
-    assert {value for key, value in spark.conf.getAll.items() - settings.items()} <= {"false"}
+    assert all(untouched.conf.get(key) == value for key, value in spark.conf.getAll.items())
+
+
+def test_wide_rows_reach_python_in_small_batches_within_a_scope(spark):
+    wide = spark.range(0, 2000, 1, 1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    with scratch_scope(spark):
+        firsts = wide.mapInArrow(lambda batches: (batch[:1] for batch in batches), wide.schema)
+        assert len(firsts.collect()) >= 4
 
 
 @pytest.mark.parametrize(("count", "has_files"), [(0, False), (5, False), (5000, True)])
