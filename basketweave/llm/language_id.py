@@ -130,7 +130,7 @@ def _kneser_ney(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
     siblings = Window.partitionBy("lang", "context")
     total = F.sum(count).over(siblings)
     weights = (
-        counts.join(discounts, ["lang", "length"])
+        counts.join(F.broadcast(discounts), ["lang", "length"])
         .withColumn("context", F.left(gram, F.col("length") - 1))
         .select(
             "lang",
