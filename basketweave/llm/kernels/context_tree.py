@@ -6,8 +6,9 @@ each of the 255 *prefixes* of a byte, written with a leading 1, has a context tr
 *node* is ``context << 8 | prefix``.
 
 The Krichevsky-Trofimov probability of a node's bits depends on their counts alone, so the trees can
-be weighted without replaying the text. A *branch* is all that lies under the two nearest context
-bytes, and is weighted on its own. The *crown* is the two levels above all branches.
+be weighted without replaying the text, a *tier* at a time: the levels from ``depth`` up to ``top``.
+A gram cut to ``top`` bytes of context is its *stem*, and a gram of the tier above. A *branch* is
+all the grams whose stems have the same context, and is weighted on its own.
 """
 
 import math
@@ -15,9 +16,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-BRANCH_DEPTH = 2
+from basketweave.llm.kernels.arrays import as_lists
+
 _SMALL = 64
 _LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(n / 2) for n in range(1, 2 * _SMALL + 1))])
 
@@ -31,13 +34,6 @@ class Level(NamedTuple):
     log_weighted: np.ndarray
 
 
-class Crown(NamedTuple):
-    """By node of depth 1: P(bit) = own[bit, node] + passed[node] * P(bit) within the branch."""
-
-    own: np.ndarray
-    passed: np.ndarray
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """For multiples of a half: from a table if small, else by Stirling's series."""
     series = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
@@ -71,49 +67,79 @@ def _parents(level: Level) -> tuple[Level, np.ndarray, np.ndarray]:
     return *_weigh(nodes, *(np.bincount(up, column, len(nodes)) for column in level[1:])), up
 
 
-def _branches(rows: pa.RecordBatch, depth: int) -> Iterator[tuple[Level, np.ndarray, ...]]:
-    """For each bit of a byte: the branches' roots, and every gram's root, bit and its chance."""
+def _by_bit(lists: pa.Array) -> np.ndarray:
+    """A column with eight values a row, as one row for each bit of a byte."""
+    return lists.flatten().to_numpy().reshape(-1, 8).T
+
+
+def _by_gram(values: list[np.ndarray]) -> pa.Array:
+    flat = np.column_stack(values).ravel()
+    return as_lists(flat, np.arange(0, len(flat) + 1, 8))
+
+
+def _climb(rows: pa.RecordBatch, depth: int, top: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each bit of a byte, and every gram: its stem's ``log_weighted``, ``own`` and ``passed``.
+
+    At the stem's node, the bit's chance is ``own + passed *`` its chance at the gram's node. Grams
+    that come without a ``log_weighted`` are leaves, and pass nothing on.
+    """
     grams, counts = rows["unit"].to_numpy(), rows["count"].to_numpy()
+    below = _by_bit(rows["log_weighted"]) if "log_weighted" in rows.column_names else None
     symbols, contexts = np.divmod(grams, 256**depth)
     for place in range(8):
         bits = symbols >> (7 - place) & 1
         nodes, at = np.unique(contexts << 8 | (symbols | 256) >> (8 - place), return_inverse=True)
         zeros, ones = np.bincount(at, counts * (1 - bits)), np.bincount(at, counts * bits)
         level = Level(nodes, zeros, ones, _log_estimate(zeros, ones))
-        chance = _next_bit(level, at, bits)
-        for _ in range(depth - BRANCH_DEPTH):
+        if below is None:
+            own, passed = _next_bit(level, at, bits), np.zeros(len(rows))
+        else:
+            level.log_weighted[at] = below[place]
+            own, passed = np.zeros(len(rows)), np.ones(len(rows))
+        for _ in range(depth - top):
             level, share, up = _parents(level)
             at = up[at]
-            chance += share[at] * (_next_bit(level, at, bits) - chance)
-        yield level, level.node[at], bits, chance
-
-
-def branch_roots(rows: pa.RecordBatch, depth: int) -> pa.RecordBatch:
-    """The roots of some whole branches, each under the ``node`` of its parent."""
-    levels = [level for level, *_ in _branches(rows, depth)]
-    roots = Level(*map(np.concatenate, zip(*levels)))
-    return pa.record_batch(roots._replace(node=roots.node >> 16 << 8 | roots.node & 255)._asdict())
-
-
-def weigh_crown(sums: pa.Table) -> Crown:
-    """Weight the top two levels, given the sums of ``branch_roots`` by node."""
-    nodes, columns = np.arange(1 << 16), np.zeros((3, 1 << 16))
-    columns[:, sums["node"].to_numpy()] = [sums[name].to_numpy() for name in Level._fields[1:]]
-    first, first_share = _weigh(nodes, *columns)
-    root, root_share, up = _parents(first)
-    rest = 1 - root_share[up]
-    own = [
-        root_share[up] * _next_bit(root, up, bit)
-        + rest * first_share * _next_bit(first, nodes, bit)
-        for bit in (0, 1)
-    ]
-    return Crown(np.array(own), rest * (1 - first_share))
-
-
-def gram_scores(rows: pa.RecordBatch, depth: int, crown: Crown) -> pa.RecordBatch:
-    """Add to some whole branches the ``score`` of each gram: log10 P(byte | context)."""
-    scores = np.zeros(len(rows))
-    for _, roots, bits, chance in _branches(rows, depth):
-        parents = roots >> 16 << 8 | roots & 255
-        scores += np.log10(crown.own[bits, parents] + crown.passed[parents] * chance)
-    return rows.append_column("score", pa.array(scores))
+            own += share[at] * (_next_bit(level, at, bits) - own)
+            passed *= 1 - share[at]
+        yield level.log_weighted[at], own, passed
+
+
+def _from_root(
+    rows: pa.RecordBatch, depth: int, top: int
+) -> tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The grams among some branches and their stems' mixtures, and their own mixtures by bit."""
+    grams, above = rows.filter(rows["own"].is_null()), rows.filter(rows["own"].is_valid())
+    stem_units = grams["unit"].to_numpy() >> 8 * (depth - top)
+    # The top tier finds no stems. They get the place -1, and so a mixture that passes everything.
+    at = pd.Index(above["unit"].to_numpy()).get_indexer(stem_units)
+
+    def by_bit() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        tiers = zip(_climb(grams, depth, top), _by_bit(above["own"]), _by_bit(above["passed"]))
+        for (_, own, passed), own_above, passed_above in tiers:
+            reaching = np.append(passed_above, 1)[at]
+            yield np.append(own_above, 0)[at] + reaching * own, reaching * passed
+
+    return grams, by_bit()
+
+
+def stems(rows: pa.RecordBatch, depth: int, top: int) -> pa.RecordBatch:
+    """The stems of some whole branches, with their ``count`` and each bit's ``log_weighted``."""
+    cut = rows["unit"].to_numpy() >> 8 * (depth - top)
+    units, first, at = np.unique(cut, return_index=True, return_inverse=True)
+    weighted = _by_gram([log_weighted[first] for log_weighted, *_ in _climb(rows, depth, top)])
+    counts = np.bincount(at, rows["count"].to_numpy())
+    return pa.record_batch({"unit": units, "count": counts, "log_weighted": weighted})
+
+
+def mixtures(rows: pa.RecordBatch, depth: int, top: int) -> pa.RecordBatch:
+    """For each bit of a gram, P(bit) = ``own + passed *`` its chance at the gram's node."""
+    grams, by_bit = _from_root(rows, depth, top)
+    own, passed = map(_by_gram, zip(*by_bit))
+    return pa.record_batch({"unit": grams["unit"], "own": own, "passed": passed})
+
+
+def gram_scores(rows: pa.RecordBatch, depth: int, top: int) -> pa.RecordBatch:
+    """Add to the grams of the deepest tier their ``score``: log10 P(byte | context)."""
+    grams, by_bit = _from_root(rows, depth, top)
+    scores = sum(np.log10(chance) for chance, _ in by_bit)
+    return grams.drop_columns(["branch", "own", "passed"]).append_column("score", pa.array(scores))

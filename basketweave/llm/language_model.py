@@ -5,6 +5,7 @@ stands an add-one word unigram model as a yardstick. Both are counted in one pas
 applied in a second: the commonest units are looked up on the spot, and all others by a join.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from basketweave.llm.frames import commonest, map_groups, texts_of
 from basketweave.llm.kernels import context_tree, units
-from basketweave.llm.kernels.context_tree import BRANCH_DEPTH
 from basketweave.runtime.scratch import keeps_only_result, materialize
+from basketweave.runtime.sizing import local_table
 
 MAX_DEPTH = 6
+_LEVELS_PER_TIER = 2
 _COUNTS = "unit bigint, occurrences bigint, count bigint"
+_STEMS = "unit bigint, count double, log_weighted array<double>"
+_MIXTURES = "unit bigint, own array<double>, passed array<double>"
 _PARTIAL_SCORES = (
     "doc_id bigint, train boolean, "
     "n_tokens bigint, tokens_score double, rare_tokens array<bigint>, n_known bigint, "
@@ -26,7 +30,7 @@ _PARTIAL_SCORES = (
 
 @keeps_only_result
 def score_documents(
-    docs: DataFrame, train: Column, depth: int = 4, max_broadcast_units: int = 1 << 20
+    docs: DataFrame, train: Column, depth: int = 5, max_broadcast_units: int = 1 << 20
 ) -> DataFrame:
     """Learn from the rows for which ``train`` is true, and score every row with the fixed models.
 
@@ -37,8 +41,8 @@ def score_documents(
     id. Without training rows, every byte costs eight bits.
 
     Args:
-        depth: The bytes of context, from 2 to 6. One task weights all that share their two nearest,
-            which is at most ``256 ** (depth - 1)`` rows however large the corpus is.
+        depth: The bytes of context, from 1 to 6. The trees are weighted two levels at a time, so a
+            group differs in just three bytes, however deep they are and however large the corpus.
         max_broadcast_units: How many scores go to every executor. It doesn't affect the result.
 
     Returns:
@@ -46,8 +50,8 @@ def score_documents(
         ``train_tokens``, the same in every row; ``base_score`` and ``score``, the text's log10
         probability under the unigram model and the context trees; ``n_bytes``; ``bits_per_byte``.
     """
-    if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}")
+    if not 1 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from 1 to {MAX_DEPTH}")
     texts = texts_of(docs, F.coalesce(train, F.lit(False)).alias("train"))
     sums = [F.sum(name).alias(name) for name in ("occurrences", "count")]
     partial_counts = texts.mapInArrow(partial(units.count_units, depth=depth), _COUNTS)
@@ -57,7 +61,10 @@ def score_documents(
     total, distinct = tokens.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     total = total or 0
     unigrams = tokens.withColumn("score", F.log10((F.col("count") + 1) / (total + distinct + 1)))
-    model = materialize(unigrams.union(_context_tree(counts.where(~_is_token()), depth)), "model")
+    grams = _through_tiers(
+        counts.where(~_is_token()), depth, context_tree.gram_scores, f"{_COUNTS}, score double"
+    )
+    model = materialize(unigrams.union(grams), "model")
 
     return _apply(model, texts, depth, max_broadcast_units).select(
         "doc_id",
@@ -76,17 +83,22 @@ def _is_token() -> Column:
     return F.col("unit") < 0
 
 
-def _context_tree(grams: DataFrame, depth: int) -> DataFrame:
-    """Add every gram's ``score``. Only the crown, 65,280 nodes at most, leaves the executors."""
-    branch = F.shiftright("unit", 8 * (depth - BRANCH_DEPTH)) % 256**BRANCH_DEPTH
-    by_branch = partial(map_groups, grams.withColumn("branch", branch), ["branch"], depth=depth)
-    roots = by_branch(
-        context_tree.branch_roots, "node bigint, zeros double, ones double, log_weighted double"
-    )
-    sums = roots.groupBy("node").agg(*(F.sum(name).alias(name) for name in roots.columns[1:]))
-    crown = context_tree.weigh_crown(sums.toArrow())
-    schema = f"{_COUNTS}, branch bigint, score double"
-    return by_branch(context_tree.gram_scores, schema, crown=crown).drop("branch")
+def _through_tiers(grams: DataFrame, depth: int, kernel: Callable, schema: str) -> DataFrame:
+    """Run a kernel on whole branches of grams, beside what the tiers above make of their stems.
+
+    Counts and weighted probabilities go up the tiers, and the shares of the mixture come down.
+    """
+    top = max(depth - _LEVELS_PER_TIER, 0)
+    by_branch = partial(map_groups, keys=["branch"], depth=depth, top=top)
+    rows = grams.withColumn("branch", F.shiftright("unit", 8 * (depth - top)) % 256**top)
+    if top:
+        stems = materialize(by_branch(rows, kernel=context_tree.stems, schema=_STEMS), "stems")
+        above = _through_tiers(stems, top, context_tree.mixtures, _MIXTURES)
+    else:
+        above = local_table(grams.sparkSession, [], _MIXTURES)
+    above = above.withColumn("branch", F.col("unit") % 256**top)
+    both = rows.unionByName(above, allowMissingColumns=True)
+    return by_branch(both, kernel=kernel, schema=schema)
 
 
 def _apply(model: DataFrame, texts: DataFrame, depth: int, max_broadcast_units: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Context-tree weighting against its definition, and the unigram yardstick against counting."""
 
 import math
+import os
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -49,7 +50,7 @@ def plain_scorer(texts, depth):
     return score
 
 
-@pytest.mark.parametrize(("depth", "broadcast"), [(2, 1 << 20), (4, 40), (6, 0)])
+@pytest.mark.parametrize(("depth", "broadcast"), [(2, 1 << 20), (4, 40), (5, 40), (6, 0)])
 def test_scores_follow_the_definition(spark, depth, broadcast):
     texts = [corpus.prose(seed, 3 * seed, vocabulary=30) for seed in range(12)]
     documents = [*corpus.numbered([*texts, "Zé\x00 W1\t\tw2 😀"]), (15, None), (1, "w1 w2")]
@@ -97,3 +98,9 @@ def test_empty_table(spark):
 def test_held_out_prose_compresses(spark, medium):
     held_out = queries.context_tree_scores(spark, medium).where("held_out")
     assert 1.5 < held_out.agg(F.median("bits_per_byte")).first()[0] < 2.5
+
+
+def test_with_enough_text_the_trees_beat_the_unigrams(spark):
+    """The unigrams never pay for spelling an unknown word, so they win on a small corpus."""
+    scored = queries.context_tree_scores(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    assert scored.where("held_out").agg(F.sum("score") / F.sum("base_score")).first()[0] < 0.97
