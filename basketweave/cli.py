@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from basketweave.jobs.catalog import RawFiles, run_catalog_job
 from basketweave.jobs.promotion import PromotionFiles, run_both_jobs, run_promotion_job
 from basketweave.runtime.scratch import scratch_scope
+from basketweave.runtime.session import tuned
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
 from basketweave.sources.tables import write_table
 
@@ -55,7 +56,7 @@ def _settings[T](kind: type[T], args: argparse.Namespace) -> T:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("basketweave").getOrCreate()
+    return tuned(SparkSession.builder.appName("basketweave").getOrCreate())
 
 
 def _catalog(args: argparse.Namespace) -> None:

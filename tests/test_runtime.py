@@ -13,6 +13,7 @@ from basketweave.runtime.scratch import (
     settle,
     shared_folder,
 )
+from basketweave.runtime.session import tuned
 from basketweave.runtime.sizing import collect_model
 
 
@@ -83,3 +84,18 @@ def test_a_half_written_journal_entry_is_not_read(spark, tmp_path):
 def test_an_oversized_model_is_refused_and_not_cut(spark):
     with pytest.raises(ValueError, match="more than 5 rows"):
         collect_model(spark.range(6), "the table", max_rows=5)
+
+
+def test_any_name_is_listed_as_it_is(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == []
+    names = ["_part=7", "a, b", "café 100%", "two\nlines"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
+def test_tuning_leaves_the_owners_settings(spark):
+    plain, chosen, key = spark.newSession(), spark.newSession(), "spark.sql.files.openCostInBytes"
+    plain.conf.unset(key)
+    chosen.conf.set(key, "9m")
+    assert (tuned(plain).conf.get(key), tuned(chosen).conf.get(key)) == ("1m", "9m")
