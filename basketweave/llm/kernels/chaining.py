@@ -6,7 +6,7 @@
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import islice, pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -136,7 +136,7 @@ def best_chains(matches: list[Match], seed_words: int) -> list[list[Match]]:
 def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     """The chains worth aligning, from all hits of some documents, sorted by source and place.
 
-    A chain must span a third of a passage that no longer chain of its document spans.
+    A chain must span a third of a passage.
     """
     doc, source, x, y = (hits[name].to_numpy() for name in ("doc_id", "source_id", "x", "y"))
     # A word that is repeated many times hits one place again and again.
@@ -147,18 +147,12 @@ def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     doc, source, matches = doc[first], source[first], np.c_[x[first], y[first], ends - x[first]]
     pairs, min_span = run_bounds(doc, source), rules.min_words // 3
     wide = np.flatnonzero(ends[pairs[1:] - 1] - matches[pairs[:-1], 0] >= min_span)
-    found = []
-    for doc_id, own in groupby(zip(pairs[wide], pairs[wide + 1]), lambda pair: doc[pair[0]]):
-        chains = [
-            (slice(chain[0].x, chain[-1].x + chain[-1].length), source[a], chain)
-            for a, b in own
-            for chain in best_chains([*map(Match._make, matches[a:b].tolist())], rules.seed_words)
-        ]
-        is_open = np.ones(max(span.stop for span, _, _ in chains), bool)
-        for span, source_id, chain in sorted(chains, key=lambda one: one[0].start - one[0].stop):
-            if np.count_nonzero(is_open[span]) >= min_span:
-                is_open[span] = False
-                found.append({"doc_id": doc_id, "source_id": source_id, "matches": chain})
+    found = [
+        {"doc_id": doc[a], "source_id": source[a], "matches": chain}
+        for a, b in zip(pairs[wide], pairs[wide + 1])
+        for chain in best_chains([*map(Match._make, matches[a:b].tolist())], rules.seed_words)
+        if chain[-1].x + chain[-1].length - chain[0].x >= min_span
+    ]
     match_type = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
     schema = {"doc_id": pa.int64(), "source_id": pa.int64(), "matches": pa.list_(match_type)}
     return pa.RecordBatch.from_pylist(found, pa.schema(schema))
@@ -242,3 +236,15 @@ def align_chains(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
         ]
     names = ["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "edits"]
     return pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(names)).T), names)
+
+
+def needed_passages(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Of all passages of some documents, those with a word that none before them covers."""
+    starts, ends = rows["start"].to_numpy(), rows["end"].to_numpy()
+    needed = np.zeros(len(rows), bool)
+    for first, last in pairwise(run_bounds(rows["doc_id"].to_numpy())):
+        is_open = np.ones(ends[first:last].max(), bool)
+        for at in range(first, last):
+            needed[at] = is_open[starts[at] : ends[at]].any()
+            is_open[starts[at] : ends[at]] = False
+    return rows.filter(needed)

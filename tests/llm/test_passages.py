@@ -44,6 +44,18 @@ def embedded(seed, passage):
     return corpus.prose(seed, 30 + seed % 50) + passage + corpus.prose(seed + 5000, 40)
 
 
+def replaced(text, places):
+    """A copy with made-up words in some places."""
+    return [f"changed{at}" if at in places else word for at, word in enumerate(text)]
+
+
+def checked_passages(spark, texts):
+    documents = corpus.numbered(texts)
+    found = passages.find_passages(corpus.table(spark, documents)).collect()
+    assert_sound_and_complete(documents, found)
+    return found
+
+
 def test_planted_passages_are_found_and_clean_documents_left(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     hot, fuzzy, short = corpus.prose(9001, 50), corpus.prose(9002, 200), corpus.prose(9003, 49)
@@ -72,6 +84,13 @@ def test_a_passage_whose_parts_appeared_separately_is_found(spark):
     assert found == [(11, 31, 87, 10, 30, 86, 0, 1.0)]
 
 
+def test_an_edited_body_between_a_shared_header_and_footer_is_found(spark):
+    header, footer, body = corpus.prose(1, 60), corpus.prose(2, 60), corpus.prose(3, 100)
+    texts = [header + corpus.prose(4, 100) + footer, body]
+    found = checked_passages(spark, [*texts, header + replaced(body, {33, 66}) + footer])
+    assert sorted(one[:4] for one in found) == [(2, 0, 60, 0), (2, 60, 160, 1), (2, 160, 220, 0)]
+
+
 def test_odd_rows_and_periodic_texts(spark):
     periodic = [(20, "again " * 170), (21, "a b c " * 60), (22, "b c a " * 90)]
     documents = corpus.odd_documents() + periodic
