@@ -6,38 +6,59 @@
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice, pairwise
-from math import inf
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from basketweave.llm.kernels.arrays import as_lists, bounds_of, owners_of, ranges, run_bounds
+from basketweave.llm.kernels.arrays import (
+    as_lists,
+    bounds_of,
+    list_sums,
+    owners_of,
+    ranges,
+    run_bounds,
+)
 from basketweave.llm.kernels.words import window_hashes, word_hashes
 
 # In a chain, a matched word gains 1 and a word skipped in either text costs this.
 _GAP_COST = 0.1
 # At a passage's ends, an edit must gain this many words. A few that don't end the search.
 _EDIT_COST, _FRUITLESS_EDITS = 3, 6
+# What would be too short otherwise also takes ends in which only every other word matches.
+_LENIENT_EDIT_COST = 1.4
+# A lone seed is too little for a passage, and unrelated texts often share one.
+_CHAIN_SEEDS = 2
+# Up to so many words between two seeds of a diagonal, no alignment beats substitutions.
+_PLAIN_GAP = 2
+_PARCEL = {"seed": np.int64, "doc_id": np.int64, "x": np.int32}
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a repeated passage, and how densely texts are seeded."""
+    """What counts as a repeated passage, and the seeds that follow from that."""
 
     min_words: int = 50
     min_identity: float = 0.75
     # A passage is split where the words between two matches need more edits than this.
     max_gap_edits: int = 16
-    seed_words: int = 6
-    # Of so many consecutive k-mers, the one with the smallest hash is a seed.
-    seed_window: int = 12
 
     def __post_init__(self) -> None:
-        if not 0 < self.seed_words < self.seed_words + self.seed_window <= self.min_words + 1:
-            raise ValueError("a passage of min_words must hold a whole window of seeds")
+        if self.min_words < 1 or not 0 < self.min_identity <= 1:
+            raise ValueError("min_words must be positive, and min_identity above 0 and at most 1")
+
+    def surviving_seeds(self, width: int) -> int:
+        """How many seeds of a width any passage keeps, since an edit spoils at most ``width``."""
+        return ceil(self.min_words * (1 - width * (1 - self.min_identity))) - width + 1
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The widest seeds of which any passage keeps enough for a chain."""
+        widths = range(1, self.min_words + 1)
+        return max((one for one in widths if self.surviving_seeds(one) >= _CHAIN_SEEDS), default=1)
 
 
 class Match(NamedTuple):
@@ -70,18 +91,41 @@ class MaxFenwickTree:
         return best
 
 
-def minimizer_seeds(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The seeds of every text. Equal stretches of text choose the same ones."""
+def seed_parcels(rows: pa.RecordBatch, width: int, buckets: range) -> pa.RecordBatch:
+    """The seeds of some texts that fall into ``buckets``, packed into one row for each bucket."""
     words, bounds = word_hashes(rows["text"])
-    reach = rules.seed_words + rules.seed_window - 1
-    kmers = window_hashes(np.append(words, np.zeros(reach, np.uint64)), rules.seed_words)
-    windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - reach + 1, 0))
-    chosen = windows + sliding_window_view(kmers, rules.seed_window).argmin(axis=1)[windows]
-    chosen = chosen[run_bounds(chosen)[:-1]]
-    owners = np.searchsorted(bounds, chosen, "right") - 1
-    return pa.record_batch(
-        {"seed": kmers[chosen], "doc_id": rows["doc_id"].take(owners), "x": chosen - bounds[owners]}
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    places, owners = ranges(bounds[:-1], counts), owners_of(bounds_of(counts))
+    seeds = window_hashes(words, width)[places]
+    bucket = (seeds % buckets.stop).astype(np.min_scalar_type(buckets.stop))
+    chosen = np.flatnonzero(bucket % buckets.step == buckets.start)
+    chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
+    owners, parts = owners[chosen], run_bounds(bucket[chosen])
+    columns = seeds[chosen], rows["doc_id"].to_numpy()[owners], places[chosen] - bounds[owners]
+    packed = {
+        name: pa.array([values[a:b].astype(kind).tobytes() for a, b in pairwise(parts)], "binary")
+        for (name, kind), values in zip(_PARCEL.items(), columns)
+    }
+    return pa.record_batch({"bucket": bucket[chosen[parts[:-1]]].astype(np.int64), **packed})
+
+
+def parcel_hits(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    """From whole buckets, the seeds that several documents hold, each with its first occurrence."""
+    seed, doc, x = (
+        np.frombuffer(b"".join(parcels[name].to_pylist()), kind) for name, kind in _PARCEL.items()
     )
+    order = np.argsort(seed)
+    counts = np.diff(run_bounds(seed[order]))
+    order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
+    seed, doc, x = seed[order], doc[order], x[order].astype(np.int64)
+
+    def per_seed(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(extreme.reduceat(values, bounds_of(counts)[:-1]), counts)
+
+    source = per_seed(np.minimum, doc)
+    y = per_seed(np.minimum, np.where(doc == source, x, np.iinfo(np.int64).max))
+    hits = pa.record_batch({"seed": seed, "doc_id": doc, "x": x, "source_id": source, "y": y})
+    return hits.filter(source < per_seed(np.maximum, doc))
 
 
 def dense_seeds(excerpts: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -136,28 +180,35 @@ def best_chains(matches: list[Match], seed_words: int) -> list[list[Match]]:
 def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     """The chains worth aligning, from all hits of some documents, sorted by source and place.
 
-    A chain must span a third of a passage.
+    A chain is left out only if it has fewer seeds than any passage keeps.
     """
     doc, source, x, y = (hits[name].to_numpy() for name in ("doc_id", "source_id", "x", "y"))
     # A word that is repeated many times hits one place again and again.
     fresh = run_bounds(doc, source, y)[:-1]
     doc, source, x, y = doc[fresh], source[fresh], x[fresh], y[fresh]
-    runs = run_bounds(doc, source, y - x, np.cumsum(np.diff(x, prepend=0) > rules.seed_window))
+    after_gap = np.diff(x, prepend=0) > rules.seed_words + _PLAIN_GAP
+    runs = run_bounds(doc, source, y - x, np.cumsum(after_gap))
     first, ends = runs[:-1], x[runs[1:] - 1] + rules.seed_words
     doc, source, matches = doc[first], source[first], np.c_[x[first], y[first], ends - x[first]]
-    pairs, min_span = run_bounds(doc, source), rules.min_words // 3
-    wide = np.flatnonzero(ends[pairs[1:] - 1] - matches[pairs[:-1], 0] >= min_span)
+    pairs = run_bounds(doc, source)
+    least = min(_CHAIN_SEEDS, rules.surviving_seeds(rules.seed_words))
+    wide = np.flatnonzero(list_sums(matches[:, 2] - rules.seed_words + 1, pairs) >= least)
     found = [
         {"doc_id": doc[a], "source_id": source[a], "matches": chain}
         for a, b in zip(pairs[wide], pairs[wide + 1])
         for chain in best_chains([*map(Match._make, matches[a:b].tolist())], rules.seed_words)
-        if chain[-1].x + chain[-1].length - chain[0].x >= min_span
+        if sum(one.length - rules.seed_words + 1 for one in chain) >= least
     ]
     match_type = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
     schema = {"doc_id": pa.int64(), "source_id": pa.int64(), "matches": pa.list_(match_type)}
     return pa.RecordBatch.from_pylist(found, pa.schema(schema))
 
 
+def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
+    sums = bounds_of(values)
+    return sums[width:] - sums[:-width]
+
+
 def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits: how far into ``a`` prefixes align, by their end's shift in ``b``."""
     front = {0: 0}
@@ -181,45 +232,74 @@ def edit_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
     return None
 
 
-def _extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+def _extension(a: np.ndarray, b: np.ndarray, edit_cost: float) -> tuple[int, int, int]:
     """The lengths of the best-aligning prefixes of two lists, and the edits between them."""
     best_score, best = 0, (0, 0, 0)
     for edits, front in enumerate(_wavefronts(a.tolist(), b.tolist())):
         for shift, at in front.items():
-            if (score := at + shift / 2 - _EDIT_COST * edits) > best_score:
+            if (score := at + shift / 2 - edit_cost * edits) > best_score:
                 best_score, best = score, (at, at + shift, edits)
         if edits - best[2] >= _FRUITLESS_EDITS:
             break
     return best
 
 
+def _within_rules(
+    points: list[tuple[int, int, int]], rules: PassageRules
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """The longest passages between points of an alignment, each an x, a y and the edits so far."""
+    if points[-1][0] - points[0][0] < rules.min_words:
+        return
+    xs, ys, edits = np.array(points).T
+    reached = 0
+    for x, y, before in points:
+        most = (1 - rules.min_identity) * np.maximum(xs - x, ys - y) + 1e-9
+        ends = np.flatnonzero((xs - x >= rules.min_words) & (edits - before <= most))
+        if len(ends) and xs[ends[-1]] > reached:
+            reached = xs[ends[-1]]
+            yield x, reached, y, ys[ends[-1]], edits[ends[-1]] - before
+        if reached == xs[-1]:
+            return
+
+
 def align(
     a: np.ndarray, b: np.ndarray, chain: list[Match], rules: PassageRules
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """The passages along a chain: their start and end in ``a`` and in ``b``, and their edits."""
     cores = []
-    x_end = y_end = 0
+    x_end = y_end = edits = 0
     for x, y, length in chain:
         if x + length > len(a) or y + length > len(b):
             break
         overlap = max(x_end - x, y_end - y, 0)
+        if overlap >= length:
+            continue
         x, y, length = x + overlap, y + overlap, length - overlap
         gap = edit_distance(a[x_end:x], b[y_end:y], rules.max_gap_edits) if cores else None
-        x_end, y_end = x + length, y + length
-        edits = np.count_nonzero(a[x:x_end] != b[y:y_end])
-        if gap is not None:
-            x, _, y, _, earlier_edits = cores.pop()
-            edits += earlier_edits + gap
-        cores.append((x, x_end, y, y_end, edits))
-    floor, ceilings = 0, [*(core[0] for core in cores[1:]), len(a)]
-    for (x, x_end, y, y_end, edits), ceiling in zip(cores, ceilings):
-        left_x, left_y, left_edits = _extension(a[floor:x][::-1], b[:y][::-1])
-        right_x, right_y, right_edits = _extension(a[x_end:ceiling], b[y_end:])
-        x, x_end, y, y_end = x - left_x, x_end + right_x, y - left_y, y_end + right_y
-        floor, edits = x_end, edits + left_edits + right_edits
-        identity = 1 - edits / max(x_end - x, y_end - y)
-        if x_end - x >= rules.min_words and identity >= rules.min_identity:
-            yield x, x_end, y, y_end, edits
+        if gap is None:
+            cores.append([])
+        x_end, y_end, before = x + length, y + length, edits + (gap or 0)
+        edits = before + np.count_nonzero(a[x:x_end] != b[y:y_end])
+        cores[-1] += [(x, y, before), (x_end, y_end, edits)]
+    floor, ceilings = 0, [*(core[0][0] for core in cores[1:]), len(a)]
+    for core, ceiling in zip(cores, ceilings):
+        (x, y, before), (x_end, y_end, edits) = core[0], core[-1]
+        for cost in (_EDIT_COST, _LENIENT_EDIT_COST):
+            left_x, left_y, left_edits = _extension(a[floor:x][::-1], b[:y][::-1], cost)
+            right_x, right_y, right_edits = _extension(a[x_end:ceiling], b[y_end:], cost)
+            first = x - left_x, y - left_y, before - left_edits
+            last = x_end + right_x, y_end + right_y, edits + right_edits
+            if found := list(_within_rules([first, *core, last], rules)):
+                floor = found[-1][1]
+                yield from found
+                break
+
+
+def _could_align(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> bool:
+    """Whether ``b`` has as many of some ``min_words`` of ``a`` as any passage's best window."""
+    known = np.fromiter(map(set(b.tolist()).__contains__, a.tolist()), bool, len(a))
+    most = _window_sums(known, rules.min_words).max(initial=0)
+    return most >= int(rules.min_words * rules.min_identity / (2 - rules.min_identity))
 
 
 def align_chains(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
@@ -227,9 +307,11 @@ def align_chains(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     found = []
     chains = rows.drop_columns(["words", "source_words"]).to_pylist()
     for row, words, source_words in zip(chains, rows["words"], rows["source_words"]):
+        a, b = words.values.to_numpy(), source_words.values.to_numpy()
+        if not _could_align(a, b, rules):
+            continue
         dx, dy = row["start"], row["source_start"]
         chain = [Match(one["x"] - dx, one["y"] - dy, one["length"]) for one in row["matches"]]
-        a, b = words.values.to_numpy(), source_words.values.to_numpy()
         found += [
             (row["doc_id"], x + dx, x_end + dx, row["source_id"], y + dy, y_end + dy, edits)
             for x, x_end, y, y_end, edits in align(a, b, chain, rules)

@@ -91,6 +91,29 @@ def test_an_edited_body_between_a_shared_header_and_footer_is_found(spark):
     assert sorted(one[:4] for one in found) == [(2, 0, 60, 0), (2, 60, 160, 1), (2, 160, 220, 0)]
 
 
+def test_short_passages_with_many_edits_are_found(spark):
+    pairs = []
+    for seed in range(120):
+        passage = corpus.prose(9000 + seed, 50 + seed % 31)
+        edits = len(passage) * (10, 15, 20, 25)[seed % 4] // 100
+        copy = passage[:3] + corpus.edited(passage[3:-3], seed, edits) + passage[-3:]
+        pairs.append(sorted([passage, copy], key=len))
+    for step in (4, 5, 6):
+        passage = corpus.prose(9500 + step, 59)
+        pairs.append([passage, replaced(passage, range(step - 1, 59, step))])
+    found = checked_passages(spark, [embedded(*one) for one in enumerate(sum(pairs, []))])
+    expected = {(2 * at + 1, 2 * at) for at in range(len(pairs))}
+    assert {(one.doc_id, one.source_doc_id) for one in found} == expected
+
+
+def test_a_passage_outlasts_a_loosely_matching_tail():
+    source = np.arange(400)
+    copy = np.where((source >= 60) & (source % 3 == 0), -1, source)
+    chain = [Match(0, 0, 60), *(Match(at, at, 2) for at in range(61, 398, 3))]
+    (start, end, *_), *_ = chaining.align(copy, source, chain, chaining.PassageRules())
+    assert start == 0 and end >= 60
+
+
 def test_odd_rows_and_periodic_texts(spark):
     periodic = [(20, "again " * 170), (21, "a b c " * 60), (22, "b c a " * 90)]
     documents = corpus.odd_documents() + periodic
