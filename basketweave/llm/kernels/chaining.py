@@ -204,11 +204,57 @@ def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(found, pa.schema(schema))
 
 
+def _laid_out(doc: np.ndarray, ends: np.ndarray, margin: int) -> tuple[np.ndarray, int]:
+    """Each row's offset, and the total length, with documents end to end between margins."""
+    docs = run_bounds(doc)
+    bounds = margin + bounds_of(np.maximum.reduceat(ends, docs[:-1]) + margin)
+    return bounds[owners_of(docs)], bounds[-1]
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
+
+
 def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
     sums = bounds_of(values)
     return sums[width:] - sums[:-width]
 
 
+def _best_around(windows: np.ndarray, x: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For each seed, the highest value among the windows of ``min_words`` that hold it."""
+    reach, done = rules.min_words - rules.seed_words, 0
+    while done < reach:
+        step = min(done + 1, reach - done)
+        windows, done = np.maximum(windows[step:], windows[:-step]), done + step
+    return windows[x - reach]
+
+
+def unexplained_hits(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """The hits in long runs that repeat a word outside all passages.
+
+    A long run is ``min_words`` words of which hits cover half. The rows are all hits and passages
+    of some documents, from ``x`` to ``end``; a passage has no ``seed``.
+    """
+    doc, x, end = (rows[name].to_numpy() for name in ("doc_id", "x", "end"))
+    is_hit = rows["seed"].is_valid().to_numpy(zero_copy_only=False)
+    offsets, size = _laid_out(doc, end, rules.min_words)
+    x, end = x + offsets, end + offsets
+    repeated, explained = (_covered(x[kind], end[kind], size) for kind in (is_hit, ~is_hit))
+    is_long = 2 * _window_sums(repeated, rules.min_words) >= rules.min_words
+    is_open = _window_sums(repeated & ~explained, rules.min_words) > 0
+    return rows.drop_columns("end").filter(is_hit & _best_around(is_long & is_open, x, rules))
+
+
+def long_run_seeds(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """Some documents' seeds in long runs. Their ``strength`` is the most words a run covers."""
+    doc, x = rows["doc_id"].to_numpy(), rows["x"].to_numpy()
+    offsets, size = _laid_out(doc, x + rules.seed_words, rules.min_words)
+    repeated = _covered(x + offsets, x + offsets + rules.seed_words, size)
+    strength = _best_around(_window_sums(repeated, rules.min_words), x + offsets, rules)
+    rated = rows.append_column("strength", pa.array(strength))
+    return rated.filter(2 * strength >= rules.min_words)
+
+
 def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits: how far into ``a`` prefixes align, by their end's shift in ``b``."""
     front = {0: 0}

@@ -114,6 +114,14 @@ def test_a_passage_outlasts_a_loosely_matching_tail():
     assert start == 0 and end >= 60
 
 
+@pytest.mark.parametrize("part", [20, 40])
+def test_an_edited_passage_whose_parts_appeared_separately_is_found(spark, part):
+    passage = corpus.prose(9001, 56)
+    texts = [embedded(seed, passage[seed : seed + part]) for seed in range(0, 40, 4)]
+    texts += [embedded(50, passage), embedded(51, replaced(passage, {28}))]
+    assert checked_passages(spark, texts) == [(11, 31, 87, 10, 30, 86, 1, 1 - 1 / 56)]
+
+
 def test_odd_rows_and_periodic_texts(spark):
     periodic = [(20, "again " * 170), (21, "a b c " * 60), (22, "b c a " * 90)]
     documents = corpus.odd_documents() + periodic
