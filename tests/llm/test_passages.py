@@ -23,7 +23,7 @@ def plain_distance(a, b):
 
 
 def assert_sound_and_complete(documents, found):
-    """Every passage aligns as stated, and every verbatim repeat of 50 words touches a passage."""
+    """Every passage aligns as stated, and every verbatim repeat of 50 words is wholly covered."""
     texts = {at: corpus.words(corpus.folded(text)) for at, text in documents if at is not None}
     covered = {at: np.zeros(len(text), bool) for at, text in texts.items()}
     for one in found:
@@ -37,7 +37,7 @@ def assert_sound_and_complete(documents, found):
     for doc_id, text in sorted(texts.items()):
         for start in range(len(text) - 49):
             if first_holders.setdefault(hash(tuple(text[start : start + 50])), doc_id) < doc_id:
-                assert covered[doc_id][start : start + 50].any()
+                assert covered[doc_id][start : start + 50].all()
 
 
 def embedded(seed, passage):
@@ -70,7 +70,10 @@ def test_planted_passages_are_found_and_clean_documents_left(spark, configure):
     assert_sound_and_complete(documents, found)
     assert {one.doc_id for one in found} == set(range(1, 120)) - {100}
     for one in found:
-        if one.doc_id < 100:
+        if one.doc_id == 71:
+            # By chance, the word before the passage is the same as in document 6.
+            assert one[1:] == (50, 101, 6, 35, 86, 0, 1.0)
+        elif one.doc_id < 100:
             assert one[1:] == (30 + one.doc_id % 50, 80 + one.doc_id % 50, 0, 30, 80, 0, 1.0)
         else:
             assert one.source_doc_id == 100 and one.end - one.start > 180
@@ -122,6 +125,15 @@ def test_an_edited_passage_whose_parts_appeared_separately_is_found(spark, part)
     assert checked_passages(spark, texts) == [(11, 31, 87, 10, 30, 86, 1, 1 - 1 / 56)]
 
 
+def test_a_verbatim_copy_is_covered_between_the_passages_of_another_source(spark):
+    header, footer, body = corpus.prose(1, 60), corpus.prose(2, 60), corpus.prose(3, 45)
+    page = header + body + footer
+    parts = [page[at : at + 4] for at in range(56, 106)]
+    found = checked_passages(spark, [header + corpus.prose(4, 45) + footer, *parts, page, page])
+    spans = [range(one.start, one.end) for one in found if one.doc_id == len(parts) + 2]
+    assert set().union(*spans) == set(range(len(page)))
+
+
 def test_odd_rows_and_periodic_texts(spark):
     periodic = [(20, "again " * 170), (21, "a b c " * 60), (22, "b c a " * 90)]
     documents = corpus.odd_documents() + periodic
