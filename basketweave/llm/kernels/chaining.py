@@ -349,17 +349,21 @@ def _could_align(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> bool:
 
 
 def align_chains(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The passages of chains that come with an excerpt of both their texts."""
+    """The passages along each text's ``chains``, which come with an excerpt of their source."""
     found = []
-    chains = rows.drop_columns(["words", "source_words"]).to_pylist()
-    for row, words, source_words in zip(chains, rows["words"], rows["source_words"]):
-        a, b = words.values.to_numpy(), source_words.values.to_numpy()
+    words, bounds = word_hashes(rows["text"])
+    doc, owners = rows["doc_id"].to_numpy(), rows["chains"].value_parent_indices().to_numpy()
+    chains = pa.RecordBatch.from_struct_array(rows["chains"].flatten())
+    plain = chains.drop_columns("source_words").to_pylist()
+    for owner, row, source_words in zip(owners, plain, chains["source_words"]):
+        a = words[bounds[owner] : bounds[owner + 1]][row["start"] : row["stop"]]
+        b = source_words.values.to_numpy().view(np.uint64)
         if not _could_align(a, b, rules):
             continue
         dx, dy = row["start"], row["source_start"]
         chain = [Match(one["x"] - dx, one["y"] - dy, one["length"]) for one in row["matches"]]
         found += [
-            (row["doc_id"], x + dx, x_end + dx, row["source_id"], y + dy, y_end + dy, edits)
+            (doc[owner], x + dx, x_end + dx, row["source_id"], y + dy, y_end + dy, edits)
             for x, x_end, y, y_end, edits in align(a, b, chain, rules)
         ]
     names = ["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "edits"]
