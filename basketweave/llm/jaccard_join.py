@@ -57,6 +57,7 @@ def near_duplicate_groups(
     percent: int = 75,
     boundary: int | None = None,
     block_shingles: int = 1 << 18,
+    count_links: bool = False,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it links to.
 
@@ -71,6 +72,8 @@ def near_duplicate_groups(
         boundary: The size from which a set is large. By default it is chosen by cost.
         block_shingles: About half of what one task compares at a time. Like ``boundary``, it
             affects the work and not the result.
+        count_links: Add ``n_links``, the number of other rows that a row's own text links to.
+            Unlike finding a group, this compares all pairs of different sets within it.
     """
     rows, copies, members, texts = _candidates(docs, width, percent, boundary, block_shingles)
     links = _verified(_random_tiles(texts), width, percent)
@@ -80,7 +83,13 @@ def near_duplicate_groups(
         tiles = _tiles_across(crowded, components, block_shingles)
         filled = tiles.join(texts.where(F.array_max("venues.blocks") > 1), "doc_id")
         components = connected_components(components.union(_verified(filled, width, percent)))
-    return _with_component(rows.select("doc_id", F.col("size").alias("n_shingles")), components)
+    sized = rows.select("doc_id", F.col("size").alias("n_shingles"), "digest")
+    groups = _with_component(sized, components)
+    if count_links:
+        counts = _link_counts(rows, texts, width, percent)
+        n_links = F.coalesce(F.when(F.isnotnull("doc_id"), F.col("n_links")), F.lit(0))
+        groups = lookup_join(groups, counts, "digest", "left").withColumn("n_links", n_links)
+    return groups.drop("digest")
 
 
 @keeps_only_result
@@ -270,6 +279,29 @@ def _verified(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     return materialize(links, "links")
 
 
+def _link_counts(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each set's ``digest`` and ``n_links``: its other copies and those of all similar sets."""
+    sets = rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0)).groupBy("digest")
+    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sets = materialize(sets, "copies")
+    schema = f"{texts.schema.toDDL()}, digest binary"
+    visitors = map_slices(texts, overlap.set_digests, schema, width=width)
+    own, other = F.col("block"), F.col("other_block")
+    tiles = (
+        visitors.join(sets, ["digest", "doc_id"])
+        .select("*", F.inline("venues"))
+        .withColumn("earlier_venues", F.filter("venues.venue", lambda one: one < F.col("venue")))
+        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("tile", F.xxhash64("venue", F.least(own, other), F.greatest(own, other)))
+        .select("tile", "digest", "text", "copies", "block", "other_block", "earlier_venues")
+    )
+    schema, options = "digest binary, n_links bigint", {"width": width, "percent": percent}
+    similar = map_groups(tiles, ["tile"], overlap.tile_link_counts, schema, **options)
+    parts = similar.union(sets.select("digest", F.col("copies") - 1))
+    return materialize(parts.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "counts")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = lookup_join(rows, components, "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))

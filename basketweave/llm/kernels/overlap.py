@@ -90,6 +90,29 @@ def tile_pairs(tile: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table(columns, ["doc_id", "other_id", "similarity"])
 
 
+def tile_link_counts(rows: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
+    """For the sets of some whole tiles, the ``copies`` of the others that they link to.
+
+    Two sets count only in the first venue that they share, and there in the tile of their blocks.
+    """
+    copies, blocks = rows["copies"].to_numpy(), rows["block"].to_numpy()
+    other_blocks, counts = rows["other_block"].to_numpy(), np.zeros(len(rows), np.int64)
+    for tile, shared, either in _compared_tiles(rows, width):
+        linked = (100 * shared >= percent * either) & (other_blocks[tile, None] == blocks[tile])
+        np.fill_diagonal(linked, False)
+        earlier = rows["earlier_venues"][tile]
+        venues, owners = earlier.flatten().to_numpy(), earlier.value_parent_indices().to_numpy()
+        counts[tile] = (linked & (_overlaps(venues, owners, len(linked)) == 0)) @ copies[tile]
+    return pa.record_batch({"digest": rows["digest"], "n_links": counts}).filter(counts > 0)
+
+
+def set_digests(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The same rows, with the ``digest`` that ``set_prefixes`` gives their texts."""
+    shingles, bounds = shingle_sets(rows["text"], width)
+    digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)]
+    return rows.append_column("digest", pa.array(digests))
+
+
 def _compared_tiles(
     rows: pa.RecordBatch, width: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

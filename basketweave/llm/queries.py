@@ -70,8 +70,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies, at 75% Jaccard similarity of five-word shingles."""
-    return jaccard_join.near_duplicate_groups(read_documents(spark, folder))
+    """Each document's group and link count, at 75% Jaccard similarity of five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, folder), count_links=True)
 
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,9 +24,13 @@ WITH RECURSIVE words AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, other FROM reachable JOIN links ON one = reached
+), partners AS (
+    SELECT one AS doc_id, count(*) AS others FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id
-FROM reachable LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, size
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id,
+    coalesce(max(partners.others), 0) AS n_links
+FROM reachable LEFT JOIN sizes USING (doc_id) LEFT JOIN partners USING (doc_id)
+GROUP BY doc_id, size
 """
 
 _STRIPPED = r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"

@@ -54,6 +54,18 @@ def test_groups_match_all_pairs_on_odd_rows(spark):
     assert corpus.in_order(groups.collect()) == plain_groups(documents)
 
 
+def test_link_counts_match_all_pairs(spark):
+    documents = families(15, 12)
+    documents += [(100, documents[1][1]), documents[2], (None, documents[3][1]), (1, None), (2, "")]
+    sets = [set() if at is None else corpus.shingles(text) for at, text in documents]
+    counts = [sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    groups = jaccard_join.near_duplicate_groups(
+        corpus.table(spark, documents), block_shingles=200, count_links=True
+    )
+    expected = corpus.in_order((at, count) for (at, _), count in zip(documents, counts))
+    assert corpus.in_order(groups.select("doc_id", "n_links").collect()) == expected
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     documents, firsts, expected = families(15, 12), {}, []
     for doc_id, text in documents:
