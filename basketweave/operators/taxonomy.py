@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketweave.functions import money
 from basketweave.functions.itemsets import union_of
 from basketweave.operators.joins import lookup_join
+from basketweave.operators.ranking import number_rows
 from basketweave.runtime.scratch import materialize
 from basketweave.settings import TAXONOMY_LEVELS
 
@@ -24,9 +25,9 @@ def taxonomy_labels(classes: DataFrame, levels: Sequence[str] = TAXONOMY_LEVELS[
 
 def category_dictionary(labels: DataFrame, zero_index: bool = False) -> DataFrame:
     """Number the distinct names in code point order. A name used at two levels gets one id."""
-    number = F.row_number().over(Window.orderBy("category_name")) - int(zero_index)
-    names = labels.select("category_name").distinct()
-    return names.select(number.cast("bigint").alias("category_id"), "category_name")
+    names = number_rows(labels.select("category_name").distinct(), ["category_name"])
+    number = F.col("position") + int(not zero_index)
+    return names.select(number.alias("category_id"), "category_name")
 
 
 def extend_dictionary(dictionary: DataFrame, labels: DataFrame) -> DataFrame:
@@ -35,18 +36,13 @@ def extend_dictionary(dictionary: DataFrame, labels: DataFrame) -> DataFrame:
     New names are numbered after the largest id, so no id is ever changed or used twice.
     """
     current = labels.select("category_name", F.lit(True).alias("is_current")).distinct()
+    names = dictionary.join(current, "category_name", "full")
     is_new = F.col("category_id").isNull()
-    by_name = Window.orderBy("category_name")
-    last_id = F.max("category_id").over(
-        by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    next_id = F.coalesce(last_id, F.lit(0)) + F.count_if(is_new).over(by_name)
-    status = F.when(is_new, "new").when(F.col("is_current"), "kept").otherwise("retired")
-    return dictionary.join(current, "category_name", "full").select(
-        F.coalesce("category_id", next_id).alias("category_id"),
-        "category_name",
-        status.alias("status"),
-    )
+    status = F.when(F.col("is_current"), "kept").otherwise("retired")
+    known = names.where(~is_new).select("category_id", "category_name", status.alias("status"))
+    last_id = dictionary.agg(F.max("category_id")).first()[0] or 0
+    new = number_rows(names.where(is_new).select("category_name"), ["category_name"])
+    return known.union(new.select(F.col("position") + last_id + 1, "category_name", F.lit("new")))
 
 
 def classify_products(products: DataFrame, classes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from basketweave.operators import taxonomy
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import number_rows
 from basketweave.plans import baskets, bundles, bundles_sql, campaigns, campaigns_sql
@@ -69,3 +70,16 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     shuffled = spark.range(1000).select((F.col("id") * 7 % 1000).alias("value"))
     assert sorted(rows(number_rows(shuffled, ["value"]))) == [(n, n) for n in range(1000)]
+
+
+def test_labels_are_numbered_without_gathering_them_in_one_task(spark, configure, capsys):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    labels = spark.range(300).select("id", F.format_string("c%03d", "id").alias("category_name"))
+    dictionary = taxonomy.category_dictionary(labels.where("id >= 200"))
+    extended = taxonomy.extend_dictionary(dictionary, labels.where("id < 250"))
+    assert sorted(extended.collect()) == [
+        *((at - 199, f"c{at}", "kept" if at < 250 else "retired") for at in range(200, 300)),
+        *((at + 101, f"c{at:03}", "new") for at in range(200)),
+    ]
+    for table in (dictionary, extended):
+        assert "SinglePartition" not in physical_plan(table, capsys)
