@@ -1,4 +1,6 @@
-"""Ranks and row numbers that don't gather a large group in one task."""
+"""Ranks, row numbers and running totals that don't gather a large group in one task."""
+
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,3 +35,17 @@ def number_rows(table: DataFrame, order: list[str], name: str = "position") -> D
         rows_before += size
     shift = F.get(F.lit(shifts), F.col("_piece"))
     return pieces.withColumn(name, F.col("_id") + shift).drop("_piece", "_id")
+
+
+def totals_before(table: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
+    """Give every row the sum of an integer column over all rows before it, by a distributed sort.
+
+    ``order`` must tell any two rows apart, and ``amount`` must not be null.
+    """
+    ranged = table.repartitionByRange(*order).withColumn("_piece", F.spark_partition_id())
+    pieces = materialize(ranged, "ranges")
+    sums = dict(pieces.groupBy("_piece").agg(F.sum(amount)).collect())
+    earlier_pieces = accumulate((sums.get(at, 0) for at in range(max(sums, default=0))), initial=0)
+    so_far = F.sum(amount).over(Window.partitionBy("_piece").orderBy(order))
+    before = F.get(F.lit(list(earlier_pieces)), F.col("_piece")) + so_far - F.col(amount)
+    return pieces.withColumn(name, before).drop("_piece")

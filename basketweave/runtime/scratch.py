@@ -58,13 +58,14 @@ def lasting_path(spark: SparkSession, name: str) -> str:
     return f"{_application_folder(spark)}/{name}-{uuid4().hex}"
 
 
-def materialize(table: DataFrame, name: str) -> DataFrame:
+def materialize(table: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute a table once, into scratch Parquet files, and return a reader of those files.
 
     This cuts the lineage, lets every later pass read only the columns it needs, and gives the
-    planner a measured size where it would otherwise have a guess.
+    planner a measured size where it would otherwise have a guess. ``compression`` names a Parquet
+    codec other than the session's.
     """
-    return _stored(table, scratch_path(table.sparkSession, name))
+    return _stored(table, scratch_path(table.sparkSession, name), compression)
 
 
 def settle(table: DataFrame, name: str) -> DataFrame:
@@ -75,8 +76,8 @@ def settle(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.createDataFrame(head, table.schema)
 
 
-def _stored(table: DataFrame, path: str) -> DataFrame:
-    table.write.parquet(path)
+def _stored(table: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    table.write.parquet(path, compression=compression)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

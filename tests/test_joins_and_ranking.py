@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators import taxonomy
 from basketweave.operators.joins import lookup_join
-from basketweave.operators.ranking import number_rows
+from basketweave.operators.ranking import number_rows, totals_before
 from basketweave.plans import baskets, bundles, bundles_sql, campaigns, campaigns_sql
 from tests.support import assert_matches_sql, rows
 
@@ -72,6 +72,14 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     assert sorted(rows(number_rows(shuffled, ["value"]))) == [(n, n) for n in range(1000)]
 
 
+def test_running_totals_cross_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = spark.range(1000).select((F.col("id") * 7 % 1000 * 10**9).alias("value"))
+    expected = [(n * 10**9, n * (n - 1) // 2 * 10**9) for n in range(1000)]
+    assert sorted(rows(totals_before(values, ["value"], "value", "before"))) == expected
+    assert totals_before(values.limit(0), ["value"], "value", "before").isEmpty()
+
+
 def test_labels_are_numbered_without_gathering_them_in_one_task(spark, configure, capsys):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     labels = spark.range(300).select("id", F.format_string("c%03d", "id").alias("category_name"))
