@@ -1,7 +1,8 @@
-"""What the text operators share on the Spark side."""
+"""What the operators share on the Spark side."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), *more)
 
 
+def finite_vectors(vectors: DataFrame) -> DataFrame:
+    """Just ``vec_id`` and the embedding as ``vector``, where all its components are finite."""
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
+    return rows.where(F.forall("vector", lambda value: F.abs(value) < inf))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -51,6 +58,17 @@ def map_groups(
     return table.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(task, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, kernel: Callable, schema: str, **options: object
+) -> DataFrame:
+    """Run ``kernel(left_rows, right_rows, **options)`` for every key that either table has.
+
+    The caller must bound the size of a group. The two tables may come from the same one.
+    """
+    groups = [side.toDF(*side.columns).groupBy(key) for side in (left, right)]
+    return groups[0].cogroup(groups[1]).applyInArrow(lambda a, b: kernel(a, b, **options), schema)
+
+
 def commonest(table: DataFrame, count: str, limit: int) -> Column:
     """A condition that holds for at most ``limit`` rows of a table: those with the highest counts.
 

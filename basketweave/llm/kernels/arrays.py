@@ -57,6 +57,19 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The same lists as a binary column, which Spark moves without looking at each value."""
+    buffers = (bounds * values.itemsize).astype(np.int32), np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of ``packed`` lists."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    data, bounds = bytes_of(whole)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def slices(batches: Batches, column: str = "text") -> Batches:
     """The rows again, in batches with about ``SLICE_SIZE`` bytes or list items in a column.
 
@@ -83,12 +96,13 @@ def on_whole_groups(
     """Apply a kernel to sorted rows, many groups at a time, without ever splitting a group."""
     unfinished = []
     for batch in filter(len, batches):
-        rows = pa.concat_batches([*unfinished, batch])
-        last = run_bounds(*(rows[key].to_numpy() for key in keys))[-2]
-        if last:
-            yield kernel(rows.slice(0, last))
-        unfinished = [rows.slice(last)]
-    yield from map(kernel, unfinished)
+        last = run_bounds(*(batch[key].to_numpy() for key in keys))[-2]
+        if last or unfinished and any(unfinished[0][key][0] != batch[key][0] for key in keys):
+            yield kernel(pa.concat_batches([*unfinished, batch.slice(0, last)]))
+            unfinished = []
+        unfinished.append(batch.slice(last))
+    if unfinished:
+        yield kernel(pa.concat_batches(unfinished))
 
 
 def summed_by(key: str, parts: Iterable[pa.Table]) -> Batches:

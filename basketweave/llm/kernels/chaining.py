@@ -1,4 +1,4 @@
-"""Seeds, collinear chains and alignments over word hashes.
+"""Collinear chains of matches between two lists of words, and the alignments along them.
 
 ``x`` is a word's place in the later document and ``y`` its place in the earlier one, the source.
 """
@@ -7,22 +7,11 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import islice
 from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from basketweave.llm.kernels.arrays import (
-    as_lists,
-    bounds_of,
-    list_sums,
-    owners_of,
-    ranges,
-    run_bounds,
-)
-from basketweave.llm.kernels.words import window_hashes, word_hashes
 
 # In a chain, a matched word gains 1 and a word skipped in either text costs this.
 _GAP_COST = 0.1
@@ -30,11 +19,8 @@ _GAP_COST = 0.1
 _EDIT_COST, _FRUITLESS_EDITS = 3, 6
 # What would be too short otherwise also takes ends in which only every other word matches.
 _LENIENT_EDIT_COST = 1.4
-# A lone seed is too little for a passage, and unrelated texts often share one.
-_CHAIN_SEEDS = 2
-# Up to so many words between two seeds of a diagonal, no alignment beats substitutions.
-_PLAIN_GAP = 2
-_PARCEL = {"seed": np.int64, "doc_id": np.int64, "x": np.int32}
+# Unrelated texts often share a phrase that makes one or two seeds.
+_CHAIN_SEEDS = 3
 
 
 @dataclass(frozen=True)
@@ -52,7 +38,7 @@ class PassageRules:
 
     def surviving_seeds(self, width: int) -> int:
         """How many seeds of a width any passage keeps, since an edit spoils at most ``width``."""
-        return ceil(self.min_words * (1 - width * (1 - self.min_identity))) - width + 1
+        return ceil(self.min_words * (1 - width * (1 - self.min_identity)) - 1e-9) - width + 1
 
     @cached_property
     def seed_words(self) -> int:
@@ -60,6 +46,16 @@ class PassageRules:
         widths = range(1, self.min_words + 1)
         return max((one for one in widths if self.surviving_seeds(one) >= _CHAIN_SEEDS), default=1)
 
+    @property
+    def long_seed_words(self) -> int:
+        """The seeds for text whose short seeds have mostly been seen before."""
+        return min(2 * self.seed_words, self.min_words)
+
+    @cached_property
+    def chain_seeds(self) -> int:
+        """The fewest seeds that are worth an alignment."""
+        return min(_CHAIN_SEEDS, self.surviving_seeds(self.seed_words))
+
 
 class Match(NamedTuple):
     """Consecutive seeds on one diagonal, from the first one's start to the last one's end."""
@@ -91,68 +87,6 @@ class MaxFenwickTree:
         return best
 
 
-def seed_parcels(rows: pa.RecordBatch, width: int, buckets: range) -> pa.RecordBatch:
-    """The seeds of some texts that fall into ``buckets``, packed into one row for each bucket."""
-    words, bounds = word_hashes(rows["text"])
-    counts = np.maximum(np.diff(bounds) - width + 1, 0)
-    places, owners = ranges(bounds[:-1], counts), owners_of(bounds_of(counts))
-    seeds = window_hashes(words, width)[places]
-    bucket = (seeds % buckets.stop).astype(np.min_scalar_type(buckets.stop))
-    chosen = np.flatnonzero(bucket % buckets.step == buckets.start)
-    chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-    owners, parts = owners[chosen], run_bounds(bucket[chosen])
-    columns = seeds[chosen], rows["doc_id"].to_numpy()[owners], places[chosen] - bounds[owners]
-    packed = {
-        name: pa.array([values[a:b].astype(kind).tobytes() for a, b in pairwise(parts)], "binary")
-        for (name, kind), values in zip(_PARCEL.items(), columns)
-    }
-    return pa.record_batch({"bucket": bucket[chosen[parts[:-1]]].astype(np.int64), **packed})
-
-
-def parcel_hits(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    """From whole buckets, the seeds that several documents hold, each with its first occurrence."""
-    seed, doc, x = (
-        np.frombuffer(b"".join(parcels[name].to_pylist()), kind) for name, kind in _PARCEL.items()
-    )
-    order = np.argsort(seed)
-    counts = np.diff(run_bounds(seed[order]))
-    order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
-    seed, doc, x = seed[order], doc[order], x[order].astype(np.int64)
-
-    def per_seed(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(extreme.reduceat(values, bounds_of(counts)[:-1]), counts)
-
-    source = per_seed(np.minimum, doc)
-    y = per_seed(np.minimum, np.where(doc == source, x, np.iinfo(np.int64).max))
-    hits = pa.record_batch({"seed": seed, "doc_id": doc, "x": x, "source_id": source, "y": y})
-    return hits.filter(source < per_seed(np.maximum, doc))
-
-
-def dense_seeds(excerpts: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """A seed for every ``width`` consecutive words of some excerpts."""
-    lengths = excerpts["words"].value_lengths().to_numpy()
-    counts = np.maximum(lengths - width + 1, 0)
-    hashes = window_hashes(excerpts["words"].flatten().to_numpy().view(np.uint64), width)
-    return pa.record_batch(
-        {
-            "seed": hashes[ranges(bounds_of(lengths)[:-1], counts)],
-            "doc_id": excerpts["doc_id"].take(owners_of(bounds_of(counts))),
-            "x": ranges(excerpts["start"].to_numpy(), counts),
-        }
-    )
-
-
-def cut_excerpts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The hashed ``words`` of each text's ``wanted`` ranges, as far as the text reaches."""
-    words, bounds = word_hashes(rows["text"])
-    owners, wanted = rows["wanted"].value_parent_indices().to_numpy(), rows["wanted"].flatten()
-    starts, stops = wanted.field("start").to_numpy(), wanted.field("stop").to_numpy()
-    lengths = np.maximum(np.minimum(stops, np.diff(bounds)[owners]) - starts, 0)
-    cut = words.view(np.int64)[ranges(bounds[owners] + starts, lengths)]
-    columns = [rows["doc_id"].take(owners), starts, stops, as_lists(cut, bounds_of(lengths))]
-    return pa.record_batch(columns, ["doc_id", "start", "stop", "words"])
-
-
 def best_chains(matches: list[Match], seed_words: int) -> list[list[Match]]:
     """Split matches, given by ascending ``x``, into chains that also ascend in ``y``, best first.
 
@@ -177,84 +111,6 @@ def best_chains(matches: list[Match], seed_words: int) -> list[list[Match]]:
     return [chain[::-1] for chain in chains if chain]
 
 
-def chain_hits(hits: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The chains worth aligning, from all hits of some documents, sorted by source and place.
-
-    A chain is left out only if it has fewer seeds than any passage keeps.
-    """
-    doc, source, x, y = (hits[name].to_numpy() for name in ("doc_id", "source_id", "x", "y"))
-    # A word that is repeated many times hits one place again and again.
-    fresh = run_bounds(doc, source, y)[:-1]
-    doc, source, x, y = doc[fresh], source[fresh], x[fresh], y[fresh]
-    after_gap = np.diff(x, prepend=0) > rules.seed_words + _PLAIN_GAP
-    runs = run_bounds(doc, source, y - x, np.cumsum(after_gap))
-    first, ends = runs[:-1], x[runs[1:] - 1] + rules.seed_words
-    doc, source, matches = doc[first], source[first], np.c_[x[first], y[first], ends - x[first]]
-    pairs = run_bounds(doc, source)
-    least = min(_CHAIN_SEEDS, rules.surviving_seeds(rules.seed_words))
-    wide = np.flatnonzero(list_sums(matches[:, 2] - rules.seed_words + 1, pairs) >= least)
-    found = [
-        {"doc_id": doc[a], "source_id": source[a], "matches": chain}
-        for a, b in zip(pairs[wide], pairs[wide + 1])
-        for chain in best_chains([*map(Match._make, matches[a:b].tolist())], rules.seed_words)
-        if sum(one.length - rules.seed_words + 1 for one in chain) >= least
-    ]
-    match_type = pa.struct(dict.fromkeys(Match._fields, pa.int64()))
-    schema = {"doc_id": pa.int64(), "source_id": pa.int64(), "matches": pa.list_(match_type)}
-    return pa.RecordBatch.from_pylist(found, pa.schema(schema))
-
-
-def _laid_out(doc: np.ndarray, ends: np.ndarray, margin: int) -> tuple[np.ndarray, int]:
-    """Each row's offset, and the total length, with documents end to end between margins."""
-    docs = run_bounds(doc)
-    bounds = margin + bounds_of(np.maximum.reduceat(ends, docs[:-1]) + margin)
-    return bounds[owners_of(docs)], bounds[-1]
-
-
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
-
-
-def _window_sums(values: np.ndarray, width: int) -> np.ndarray:
-    sums = bounds_of(values)
-    return sums[width:] - sums[:-width]
-
-
-def _best_around(windows: np.ndarray, x: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """For each seed, the highest value among the windows of ``min_words`` that hold it."""
-    reach, done = rules.min_words - rules.seed_words, 0
-    while done < reach:
-        step = min(done + 1, reach - done)
-        windows, done = np.maximum(windows[step:], windows[:-step]), done + step
-    return windows[x - reach]
-
-
-def unexplained_hits(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The hits in long runs that repeat a word outside all passages.
-
-    A long run is ``min_words`` words of which hits cover half. The rows are all hits and passages
-    of some documents, from ``x`` to ``end``; a passage has no ``seed``.
-    """
-    doc, x, end = (rows[name].to_numpy() for name in ("doc_id", "x", "end"))
-    is_hit = rows["seed"].is_valid().to_numpy(zero_copy_only=False)
-    offsets, size = _laid_out(doc, end, rules.min_words)
-    x, end = x + offsets, end + offsets
-    repeated, explained = (_covered(x[kind], end[kind], size) for kind in (is_hit, ~is_hit))
-    is_long = 2 * _window_sums(repeated, rules.min_words) >= rules.min_words
-    is_open = _window_sums(repeated & ~explained, rules.min_words) > 0
-    return rows.drop_columns("end").filter(is_hit & _best_around(is_long & is_open, x, rules))
-
-
-def long_run_seeds(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """Some documents' seeds in long runs. Their ``strength`` is the most words a run covers."""
-    doc, x = rows["doc_id"].to_numpy(), rows["x"].to_numpy()
-    offsets, size = _laid_out(doc, x + rules.seed_words, rules.min_words)
-    repeated = _covered(x + offsets, x + offsets + rules.seed_words, size)
-    strength = _best_around(_window_sums(repeated, rules.min_words), x + offsets, rules)
-    rated = rows.append_column("strength", pa.array(strength))
-    return rated.filter(2 * strength >= rules.min_words)
-
-
 def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits: how far into ``a`` prefixes align, by their end's shift in ``b``."""
     front = {0: 0}
@@ -315,8 +171,6 @@ def align(
     cores = []
     x_end = y_end = edits = 0
     for x, y, length in chain:
-        if x + length > len(a) or y + length > len(b):
-            break
         overlap = max(x_end - x, y_end - y, 0)
         if overlap >= length:
             continue
@@ -330,9 +184,11 @@ def align(
     floor, ceilings = 0, [*(core[0][0] for core in cores[1:]), len(a)]
     for core, ceiling in zip(cores, ceilings):
         (x, y, before), (x_end, y_end, edits) = core[0], core[-1]
+        left = [words[::-1][: rules.min_words] for words in (a[floor:x], b[:y])]
+        right = [words[: rules.min_words] for words in (a[x_end:ceiling], b[y_end:])]
         for cost in (_EDIT_COST, _LENIENT_EDIT_COST):
-            left_x, left_y, left_edits = _extension(a[floor:x][::-1], b[:y][::-1], cost)
-            right_x, right_y, right_edits = _extension(a[x_end:ceiling], b[y_end:], cost)
+            left_x, left_y, left_edits = _extension(*left, cost)
+            right_x, right_y, right_edits = _extension(*right, cost)
             first = x - left_x, y - left_y, before - left_edits
             last = x_end + right_x, y_end + right_y, edits + right_edits
             if found := list(_within_rules([first, *core, last], rules)):
@@ -341,42 +197,14 @@ def align(
                 break
 
 
-def _could_align(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> bool:
-    """Whether ``b`` has as many of some ``min_words`` of ``a`` as any passage's best window."""
-    known = np.fromiter(map(set(b.tolist()).__contains__, a.tolist()), bool, len(a))
-    most = _window_sums(known, rules.min_words).max(initial=0)
-    return most >= int(rules.min_words * rules.min_identity / (2 - rules.min_identity))
-
-
-def align_chains(rows: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The passages along each text's ``chains``, which come with an excerpt of their source."""
-    found = []
-    words, bounds = word_hashes(rows["text"])
-    doc, owners = rows["doc_id"].to_numpy(), rows["chains"].value_parent_indices().to_numpy()
-    chains = pa.RecordBatch.from_struct_array(rows["chains"].flatten())
-    plain = chains.drop_columns("source_words").to_pylist()
-    for owner, row, source_words in zip(owners, plain, chains["source_words"]):
-        a = words[bounds[owner] : bounds[owner + 1]][row["start"] : row["stop"]]
-        b = source_words.values.to_numpy().view(np.uint64)
-        if not _could_align(a, b, rules):
-            continue
-        dx, dy = row["start"], row["source_start"]
-        chain = [Match(one["x"] - dx, one["y"] - dy, one["length"]) for one in row["matches"]]
-        found += [
-            (doc[owner], x + dx, x_end + dx, row["source_id"], y + dy, y_end + dy, edits)
-            for x, x_end, y, y_end, edits in align(a, b, chain, rules)
-        ]
-    names = ["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "edits"]
-    return pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(names)).T), names)
-
-
-def needed_passages(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Of all passages of some documents, those with a word that none before them covers."""
-    starts, ends = rows["start"].to_numpy(), rows["end"].to_numpy()
-    needed = np.zeros(len(rows), bool)
-    for first, last in pairwise(run_bounds(rows["doc_id"].to_numpy())):
-        is_open = np.ones(ends[first:last].max(), bool)
-        for at in range(first, last):
-            needed[at] = is_open[starts[at] : ends[at]].any()
-            is_open[starts[at] : ends[at]] = False
-    return rows.filter(needed)
+def chained_passages(
+    a: np.ndarray, b: np.ndarray, matches: list[Match], rules: PassageRules
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """The passages along all chains of some matches, but for chains that better ones explain."""
+    is_open = np.ones(len(a), bool)
+    for chain in best_chains(matches, rules.seed_words):
+        seeds = sum(length - rules.seed_words + 1 for *_, length in chain)
+        if seeds >= rules.chain_seeds and any(is_open[x : x + n].any() for x, _, n in chain):
+            for passage in align(a, b, chain, rules):
+                is_open[passage[0] : passage[1]] = False
+                yield passage

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from basketweave.llm.kernels.arrays import as_lists, bounds_of, ranges, slices
+from basketweave.llm.kernels.arrays import as_lists, bounds_of, bytes_of, ranges, slices
 
 # The odd multipliers of the SplitMix64 generator.
 _STEP, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -35,16 +35,46 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(words), bounds
 
 
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``word_hashes``, but of 32 bits and several times as fast.
+
+    They serve to compare a word with a few others, and not to tell a whole vocabulary apart.
+    """
+    data, bounds = bytes_of(pc.ascii_lower(texts.fill_null("")))
+    in_word = np.zeros(len(data) + 2, bool)
+    in_word[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    is_edge = in_word[1:] != in_word[:-1]
+    is_edge[bounds] = True
+    starts = np.flatnonzero(is_edge & in_word[1:])
+    lengths = np.flatnonzero(is_edge & in_word[:-1]) - starts
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        own = eights[at] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
+        return mixed(own + left.view(np.uint64) * np.uint64(_STEP))
+
+    codes, long = chunks(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    np.add.at(codes, owners, chunks(starts[owners] + skipped, lengths[owners] - skipped))
+    return (codes >> np.uint64(32)).astype(np.uint32), np.searchsorted(starts, bounds)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values scrambled in place, one to one."""
+    for shift, factor in ((30, _MIX_1), (27, _MIX_2)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    return values
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive unsigned values."""
     hashes = np.full(max(len(values) - width + 1, 0), width, np.uint64)
     for place in range(width):
         hashes *= np.uint64(_STEP)
         hashes += values[place : place + len(hashes)]
-    for shift, factor in ((30, _MIX_1), (27, _MIX_2)):
-        hashes ^= hashes >> np.uint64(shift)
-        hashes *= np.uint64(factor)
-    return hashes.view(np.int64)
+    return mixed(hashes).view(np.int64)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketweave.llm import passages, queries
-from basketweave.llm.kernels import chaining
+from basketweave.llm.kernels import chaining, seeds, words
 from basketweave.llm.kernels.chaining import Match
 from tests.llm import corpus
 
@@ -134,6 +135,100 @@ def test_a_verbatim_copy_is_covered_between_the_passages_of_another_source(spark
     assert set().union(*spans) == set(range(len(page)))
 
 
+def quotations(passage, seed=None, length=14, step=12):
+    """Overlapping pieces of a passage, backwards or shuffled, with unrelated words between them."""
+    starts = range(0, len(passage) - 2, step)[::-1]
+    if seed is None:
+        return [word for at in starts for word in passage[at : at + length]]
+    shuffled = random.Random(seed).sample(starts, len(starts))
+    pieces = [passage[at : at + length] + corpus.prose(seed * 99 + at, 25) for at in shuffled]
+    return sum(pieces, [])
+
+
+def test_earlier_quotations_of_its_pieces_do_not_hide_a_passage(spark):
+    first, second, third, fourth = ([f"{name}{at}" for at in range(60)] for name in "pqrs")
+    hidden = [
+        [quotations(first), quotations(first), first, replaced(first, {30})],
+        [quotations(second, 1) + second, replaced(second, {30})],
+        [quotations(third, 2) * 3 + third, replaced(third, {12, 24, 37, 49})],
+        [
+            *(quotations(fourth, seed, 4 + seed % 27, 2 + seed % 5) for seed in range(3, 300)),
+            fourth,
+            replaced(fourth, range(8, 55, 9)),
+        ],
+    ]
+    found = checked_passages(spark, [embedded(*one) for one in enumerate(sum(hidden, []), 40_000)])
+    copies = np.cumsum(list(map(len, hidden))) - 1
+    assert {(one.doc_id, one.source_doc_id) for one in found} >= {(at, at - 1) for at in copies}
+
+
+def test_copies_of_two_well_known_lines_meet_in_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_JUNCTIONS_PER_SIDE", 4)
+    monkeypatch.setattr(passages, "_BLOCK_ADDRESSES", 4_000)
+    monkeypatch.setattr(passages, "_SEEDS_PER_BUCKET", 2_000)
+    monkeypatch.setattr(passages, "_REQUEST_BYTES_PER_LOT", 5_000)
+    page = corpus.prose(9001, 62)
+    parts = [page[:40], page[22:]] * 3
+    copies = [page[:at] + page[at + 1 :] for at in range(14, 48)]
+    found = checked_passages(spark, [embedded(*one) for one in enumerate([*parts, page, *copies])])
+    assert {one.doc_id for one in found} == set(range(7, 7 + len(copies)))
+
+
+def aligns(a, b, min_words=50):
+    """Whether some words of ``a`` align within ``b`` at 75% identity, from a match to a match."""
+    a, b = np.array(a), np.array(b)
+    equal, places = a[:, None] == b, np.arange(len(b))
+    for start in np.flatnonzero(equal.any(axis=1)):
+        edits = np.where(equal[start], 0, len(a))
+        for length, matches in enumerate(equal[start + 1 :], 2):
+            edits = np.minimum.accumulate(edits - places) + places
+            diagonal = np.append(len(a), edits[:-1])
+            if length >= min_words and (4 * diagonal[matches] <= length).any():
+                return True
+            edits = np.minimum(diagonal + ~matches, edits + 1)
+    return False
+
+
+def test_recall_on_prose_against_aligning_from_every_word(spark, sample, record_property):
+    texts = [corpus.words(corpus.folded(one["text"])) for one in sample]
+    generator, planted = random.Random(0), {}
+    sources = [text for text in texts if len(set(text)) > 150 and len(text) < 1000]
+    for seed in range(400):
+        source, length = generator.choice(sources), generator.randint(50, 80)
+        start = generator.randrange(len(source) - length)
+        copy = corpus.edited(source[start:][:length], seed, length * (10 + seed % 16) // 100)
+        planted[len(texts)] = aligns(copy, source)
+        texts.append(embedded(seed, copy))
+    found = {one.doc_id for one in checked_passages(spark, texts)}
+    expected = {doc_id for doc_id, is_passage in planted.items() if is_passage}
+    record_property("recall", f"{len(expected & found)} of {len(expected)}")
+    assert len(expected) > 300 and len(expected & found) >= 0.97 * len(expected)
+
+
+def test_a_block_sends_each_seed_once():
+    texts = pa.record_batch({"doc_id": [1, 2], "address": [0, 9000], "text": ["a b " * 2000] * 2})
+    parcels = seeds.seed_parcels(seeds.hashed_texts(texts, 1), [3], 4, 14, chaining.PassageRules())
+    assert sum(map(len, parcels["seeds"].to_pylist())) == 2 * 8
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aAbé\x00\x85 \n", max_size=40)))
+def test_words_have_equal_codes_just_if_they_are_equal(texts):
+    codes, bounds = words.word_codes(pa.array(texts, pa.string()))
+    plain = [corpus.words(corpus.folded(text)) for text in texts]
+    assert np.diff(bounds).tolist() == list(map(len, plain))
+    assert len(set(zip(codes, sum(plain, [])))) == len(set(codes)) == len(set(sum(plain, [])))
+
+
+def test_other_rules(spark):
+    passage = corpus.prose(1, 20)
+    documents = corpus.numbered([passage, embedded(2, passage), replaced(passage, {9})])
+    docs = corpus.table(spark, documents)
+    for identity, expected in ((1, {1}), (0.9, {1, 2})):
+        found = passages.find_passages(docs, chaining.PassageRules(20, identity)).collect()
+        assert {one.doc_id for one in found} == expected
+
+
 def test_odd_rows_and_periodic_texts(spark):
     periodic = [(20, "again " * 170), (21, "a b c " * 60), (22, "b c a " * 90)]
     documents = corpus.odd_documents() + periodic
