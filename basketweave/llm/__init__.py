@@ -4,5 +4,8 @@ A *document table* has a bigint ``doc_id`` and a string ``text``. Operators that
 ignore all other columns, whatever their names; those that filter or rewrite documents pass them on.
 A *word* is a run of characters other than ASCII white space.
 
+A *vector table* has a bigint ``vec_id`` and an ``embedding``, an array of floats or doubles. All
+its other columns are ignored.
+
 Nothing else in the library depends on this package.
 """

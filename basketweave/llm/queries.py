@@ -1,4 +1,4 @@
-"""The text operators with their usual settings, over a folder's ``documents.parquet``."""
+"""The operators with their usual settings, over a folder's ``documents`` or ``embeddings``."""
 
 import logging
 import os
@@ -7,17 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm import (
+    clustering,
     jaccard_join,
     language_id,
     language_model,
     line_dedup,
+    manifest,
     packing,
     passages,
     pseudonyms,
     quality,
     sentence_pieces,
+    vector_search,
 )
 from basketweave.llm.frames import text_or_empty
+from basketweave.runtime.scratch import keeps_only_result, scratch_path
 from basketweave.runtime.sizing import estimated_bytes
 
 logger = logging.getLogger(__name__)
@@ -37,6 +41,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.repartition(tasks) if is_small else docs
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The vector table, with all its columns."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def labelled_quality_model(docs: DataFrame, folder: str) -> quality.QualityModel:
     """A quality model that trusts the documents which the folder's ``labels`` call good."""
     labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet")
@@ -119,6 +128,36 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return report.withColumn("kept_sha256", F.sha2(text_or_empty(), 256)).drop("text")
 
 
+@keeps_only_result
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all other embeddings, for each one whose id is divisible by 100."""
+    vectors = read_embeddings(spark, folder)
+    index = vector_search.build_index(vectors, scratch_path(spark, "vector-index"))
+    return vector_search.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), index)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster out of 40, its distance, and how tight its cluster and all are."""
+    assignments, clusters = clustering.cluster_vectors(
+        read_embeddings(spark, folder), dimension=64, clusters=40, rounds=5, seed=2
+    )
+    inertia = clusters.agg(F.sum("inertia")).first()[0]
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
+        F.lit(inertia).try_cast("bigint").alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    rows = assignments.join(F.broadcast(described), "cluster")
+    return rows.select(*assignments.columns, *described.columns[1:])
+
+
+def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's root hash and each language's, with a proof for every document."""
+    return manifest.build_manifest(read_documents(spark, folder))
+
+
 def _fold(folds: int) -> Column:
     """A stable split of the documents that any other system can repeat."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
