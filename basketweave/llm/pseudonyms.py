@@ -1,292 +1,176 @@
 """Format-preserving pseudonyms for personal data, made of Spark SQL functions alone.
 
-A recognised value is read as a list of digits, each with its own radix. A keyed Feistel network
-permutes all such lists, and the result is written back in the value's layout with fresh check
-digits. So a pseudonym is a valid value of the same kind, equal values get equal pseudonyms in every
-document without a lookup table, and different values never share one.
+Every valid value goes through a keyed Feistel network that permutes all values of its kind. So a
+pseudonym is itself valid, equal values get equal pseudonyms in every document without a lookup
+table, and different values never share one.
+
+Numbers often adjoin, as in ``12/2027 4111 1111 1111 1111``, and then no single pattern can tell
+where one begins. So a text is cut into *segments* at every place where a value could start, all
+candidates from there to any possible end are validated, and only then is a *reading* chosen: the
+valid values that don't overlap and hide the most digits and letters.
 """
 
 import hashlib
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.llm.feistel import SYMBOL, Cipher, matches
 from basketweave.llm.frames import bind
+from basketweave.llm.personal_data import KINDS, Kind
 
-_ROUNDS = 10
-_SYMBOL = "[0-9A-Za-z]"
-# The 73,049 days of the years 1900 to 2099, as two digits.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-
+# Every candidate holds one of these, so most texts are spared the search.
+_HINT = "[0-9@=]|AKIA"
+# A value is no part of a longer word or dotted number, but a time may follow a date.
+BEFORE, AFTER = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?:(?=T\d\d:)|(?![0-9A-Za-z]|\.\d))"
+_START = f"{BEFORE}(?=(?:{'|'.join(kind.pattern for kind in KINDS.values())}){AFTER})"
+# Enough text to hold all candidates of one start. Only these two kinds can be long.
+_HEAD = f"{_START}(?=((?:{KINDS['email'].pattern}|{KINDS['credential'].pattern})?(?s:.{{0,60}})))"
+# A value, the number of segments that it touches, and the rest of the last one.
+_PIECES = "array<struct<span: int, value: string, kind: string, rest: string>>"
 
-@dataclass(frozen=True)
-class _Cipher:
-    """A Feistel network whose halves are the digits at even and at odd places."""
 
-    key: str
-    inverse: bool
+def pseudonymized(text: Column, secret: str, inverse: bool = False) -> Column:
+    """A struct of the ``text`` with pseudonyms and of the ``kinds`` of the values replaced.
 
-    def permute(self, digits: Column, tweak: Column | str) -> Column:
-        """New values for an array of ``_digit``. Every tweak gives another permutation."""
-        rounds = F.lit(sorted(range(_ROUNDS), reverse=self.inverse))
+    Candidates that fail their check digits or their country's length, or are no day of 1900 to
+    2099, stay. ``inverse`` turns pseudonyms back, unless one happens to form a better value with
+    the digits beside it.
 
-        def advance(state: Column, number: Column) -> Column:
-            resting = F.filter(state, lambda _, at: (at + number) % 2 == 1)["value"]
-            parts = (F.lit(tweak), number, F.size(state), F.array_join(resting, ","))
-            digest = F.sha2(F.concat_ws("|", F.lit(self.key), *parts), 256)
+    The key derived from ``secret`` is a constant in the query plan, so guard plans and event logs
+    as you guard the secret.
+    """
+    if not secret:
+        raise ValueError("pseudonyms need a secret")
+    cipher = Cipher(hashlib.sha256(secret.encode()).hexdigest(), inverse)
 
-            def moved(pad: Column, digit: Column, at: Column) -> Column:
-                step = F.pmod(F.xxhash64(pad, at), digit["radix"]) * (-1 if self.inverse else 1)
-                value = F.pmod(digit["value"] - digit["low"] + step, digit["radix"]) + digit["low"]
-                changed = _digit(value, digit["low"], digit["radix"])
-                return F.when((at + number) % 2 == 0, changed).otherwise(digit)
+    def rewritten(piece: Column) -> Column:
+        pseudonyms = (
+            F.when(piece["kind"] == name, kind.pseudonym(piece["value"], cipher))
+            for name, kind in KINDS.items()
+        )
+        return F.concat_ws("", F.coalesce(*pseudonyms), piece["rest"])
 
-            return bind(digest, lambda pad: F.transform(state, partial(moved, pad)))
+    def assembled(pieces: Column) -> Column:
+        kinds = F.array_compact(pieces["kind"])
+        new_text = F.substr(F.concat_ws("", F.transform(pieces, rewritten)), F.lit(2))
+        whole = F.when(F.size(kinds) > 0, new_text).otherwise(text)
+        return F.struct(whole.alias("text"), kinds.alias("kinds"))
 
-        start = digits.cast("array<struct<value: int, low: int, radix: int>>")
-        return F.aggregate(rounds, start, advance)["value"]
+    # The leading space makes sure that the first segment starts no candidate.
+    reading = bind(F.concat(F.lit(" "), text), _reading)
+    return bind(F.when(text.rlike(_HINT), reading).otherwise(F.array()), assembled)
 
-    def scramble(self, text: Column, tweak: Column | str) -> Column:
-        """A text with new digits and letters. Case and everything else stay as they are."""
 
-        def digit(symbol: Column) -> Column:
-            code = F.ascii(symbol)
-            letter = _digit(code % 32, 1, 26)
-            return F.when(code <= ord("9"), _digit(code % 32, 16, 10)).otherwise(letter)
+def pseudonymize(docs: DataFrame, secret: str, inverse: bool = False) -> DataFrame:
+    """The same rows and columns, with pseudonyms in ``text``. Nothing is shuffled.
 
-        def rewritten(symbols: Column) -> Column:
-            # The low five bits of an ASCII code tell the digit or letter, the others its case.
-            values = self.permute(F.transform(symbols, digit), tweak)
-            return F.zip_with(
-                symbols, values, lambda old, new: F.char(F.ascii(old).bitwiseAND(96) + new)
-            )
+    Rows are rewritten one by one and whole, however long, so repeated rows and null ids need no
+    care, and an empty table stays empty. A null text stays null, and a text without personal data
+    stays as it is.
+    """
+    return docs.withColumn("text", pseudonymized(F.col("text"), secret, inverse)["text"])
 
-        return _weave(text, _SYMBOL, bind(_all(text, _SYMBOL), rewritten))
 
+def pseudonym_report(docs: DataFrame, secret: str) -> DataFrame:
+    """Every row's ``doc_id``, new ``text``, ``n_replaced`` and the ``kinds`` of those values."""
+    # The generator keeps the optimizer from computing the struct once for each of its fields.
+    rows = docs.select("doc_id", F.inline(F.array(pseudonymized(F.col("text"), secret))))
+    kinds = F.array_join(F.sort_array(F.array_distinct("kinds")), ",")
+    replaced = F.size("kinds").cast("bigint")
+    return rows.select("doc_id", "text", replaced.alias("n_replaced"), kinds.alias("kinds"))
 
-def _digit(value: Column, low: Column | int, radix: Column | int) -> Column:
-    """A value that may become any of the ``radix`` integers from ``low`` on."""
-    fields = {"value": value, "low": low, "radix": radix}
-    return F.struct(*(F.lit(field).cast("int").alias(name) for name, field in fields.items()))
 
+def _reading(text: Column) -> Column:
+    """The pieces that make up a text. Each run of overlapping values is decided on its own."""
 
-def _all(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    def decided(choices: Column) -> Column:
+        def reached(pieces: Column, at: Column) -> Column:
+            span = F.array_max(pieces["span"])
+            return F.slice(F.sequence(at + 1, at + span), 1, span - 1)
 
+        def best_between(cuts: Column) -> Column:
+            def best(start: Column, at: Column) -> Column:
+                return bind(F.slice(choices, start + 1, cuts[at + 1] - start), _best_pieces)
 
-def _weave(text: Column, pattern: str, replacements: Column) -> Column:
-    """A text with the matches of a pattern replaced by the items of an array, in order."""
-    pieces = F.zip_with(F.split(text, pattern), replacements, lambda a, b: F.concat_ws("", a, b))
-    return F.concat_ws("", pieces)
+            return F.flatten(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), best))
 
+        inner = F.flatten(F.transform(choices, reached))
+        return bind(F.array_except(F.sequence(F.lit(0), F.size(choices)), inner), best_between)
 
-def _bare(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+    return bind(bind(F.split(text, _START), lambda segments: _choices(text, segments)), decided)
 
 
-def _laid_out(value: Column, bare: Column) -> Column:
-    return _weave(value, _SYMBOL, _all(bare, _SYMBOL))
+def _choices(text: Column, segments: Column) -> Column:
+    """For each segment, the pieces that can start there: itself as plain text, and its values."""
 
+    def pieces(head: Column, at: Column) -> Column:
+        def piece(found: Column) -> Column:
+            length = F.length(found["value"])
+            start = F.struct(F.lit(0).alias("span"), length.alias("left"), head.alias("rest"))
 
-def _luhn_digit(body: Column) -> Column:
-    def weighted(digit: Column, at: Column) -> Column:
-        return F.when(at % 2 == 0, digit * 2 - F.when(digit > 4, 9).otherwise(0)).otherwise(digit)
+            def finished(end: Column) -> Column:
+                return F.struct(end["span"], found["value"], found["kind"], end["rest"])
 
-    terms = F.transform(_all(F.reverse(body), r"\d").cast("array<int>"), weighted)
-    return F.pmod(-F.aggregate(terms, F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string")
+            return F.aggregate(F.slice(segments, at + 1, length), start, _one_further, finished)
 
+        values = F.concat(*(_valid_values(head, name, kind) for name, kind in KINDS.items()))
+        plain = F.array(F.struct(F.lit(1), F.lit(""), F.lit(None), segments[at]))
+        return F.concat(plain.cast(_PIECES), F.transform(values, piece).cast(_PIECES))
 
-def _card(value: Column, cipher: _Cipher) -> Column:
-    """The first digit, which names the network, stays."""
-    number = _bare(value)
-    body = F.left(number, F.length(number) - 1)
-    network = F.left(body, F.lit(1))
-    new_body = F.concat(network, cipher.scramble(F.substr(body, F.lit(2)), "card"))
-    new_number = bind(new_body, lambda digits: F.concat(digits, _luhn_digit(digits)))
-    return F.when(number.endswith(_luhn_digit(body)), _laid_out(value, new_number))
+    heads = F.when(F.size(segments) > 1, F.regexp_extract_all(text, F.lit(_HEAD), 1))
+    return F.transform(F.array_prepend(heads.otherwise(F.array()), ""), pieces)
 
 
-def _iban_from(country: Column, account: Column) -> Column:
-    def step(remainder: Column, symbol: Column) -> Column:
-        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+def _one_further(state: Column, segment: Column) -> Column:
+    """Take in one more segment, if a value has characters ``left``."""
+    span, left = state["span"] + 1, state["left"] - F.length(segment)
+    rest = F.substr(segment, state["left"] + 1)
+    further = F.struct(span.alias("span"), left.alias("left"), rest.alias("rest"))
+    return F.when(state["left"] > 0, further).otherwise(state)
 
-    remainder = F.aggregate(_all(F.concat(account, country, F.lit("00")), _SYMBOL), F.lit(0), step)
-    return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
+def _valid_values(head: Column, name: str, kind: Kind) -> Column:
+    """Each ``value`` of a ``kind`` that a text starts with."""
 
-def _iban(value: Column, cipher: _Cipher) -> Column:
-    """The country stays."""
-    country, account = F.left(value, F.lit(2)), F.substr(_bare(value), F.lit(5))
-    new = bind(cipher.scramble(account, country), partial(_iban_from, country))
-    return F.when(_bare(value) == _iban_from(country, account), _laid_out(value, new))
+    def groupwise(longest: Column) -> Column:
+        def prefix(length: Column) -> Column:
+            ends_group = F.substr(longest, length + 1, F.lit(1)).isin("", " ", "-")
+            return F.when(ends_group, F.left(longest, length))
 
+        prefixes = F.transform(F.sequence(F.lit(1), F.length(longest)), prefix)
+        return F.filter(prefixes, lambda one: one.rlike(f"^(?:{kind.pattern})$"))
 
-def _social_security(value: Column, cipher: _Cipher) -> Column:
-    """Areas run from 1 to 899 without 666."""
-    area, group, serial = (F.split(value, "-")[at].cast("int") for at in range(3))
-    area_rank = area - (area > 666).cast("int")
-    digits = F.array(_digit(area_rank, 1, 898), _digit(group, 1, 99), _digit(serial, 1, 9999))
-    return bind(
-        cipher.permute(digits, "social security"),
-        lambda new: F.format_string(
-            "%03d-%02d-%04d", new[0] + (new[0] >= 666).cast("int"), new[1], new[2]
-        ),
+    candidates = matches(head, f"^(?:{kind.pattern}){AFTER}")
+    if kind.open_ended:
+        candidates = F.flatten(F.transform(candidates, groupwise))
+    return F.transform(
+        F.filter(candidates, kind.is_valid),
+        lambda value: F.struct(value.alias("value"), F.lit(name).alias("kind")),
     )
 
 
-def _american_phone(value: Column, cipher: _Cipher) -> Column:
-    """Area and exchange codes start with 2 to 9. The country code stays, if there is one."""
-
-    def code(number: Column) -> Column:
-        return F.when(number >= 200, _digit(number, 200, 800)).otherwise(_digit(number, 0, 200))
-
-    number = _bare(value)
-    area, exchange, line = (
-        F.substring(number, start, length).cast("int")
-        for start, length in ((-10, 3), (-7, 3), (-4, 4))
-    )
-    permuted = cipher.permute(F.array(code(area), code(exchange), _digit(line, 0, 10_000)), "phone")
-    country = F.left(number, F.length(number) - 10)
-    new = bind(permuted, lambda n: F.format_string("%s%03d%03d%04d", country, n[0], n[1], n[2]))
-    return _laid_out(value, new)
-
-
-def _international_phone(value: Column, cipher: _Cipher) -> Column:
-    """The first two digits, which tell the country or region, stay."""
-    number = _bare(value)
-    region = F.left(number, F.lit(2))
-    new = F.concat(region, cipher.scramble(F.substr(number, F.lit(3)), region))
-    return F.when(F.length(number).between(8, 15), _laid_out(value, new))
-
-
-def _ip_address(value: Column, cipher: _Cipher) -> Column:
-    """Every octet keeps its number of digits."""
-
-    def digit(octet: Column) -> Column:
-        short = F.when(octet < 10, _digit(octet, 0, 10)).when(octet < 100, _digit(octet, 10, 90))
-        return short.otherwise(_digit(octet, 100, 156))
-
-    octets = F.transform(F.split(value, r"\.").cast("array<int>"), digit)
-    return F.array_join(cipher.permute(octets, "ip address"), ".")
-
-
-def _date(layouts: list[str], value: Column, cipher: _Cipher) -> Column:
-    """The day is permuted, not its spelling, so one day stays linked across layouts."""
-    high, low = _DAY_RADICES
-    days = [F.try_to_date(value, layout) for layout in layouts]
-    number = F.datediff(F.coalesce(*days), F.lit(_FIRST_DAY))
-    digits = F.array(_digit(F.floor(number / low), 0, high), _digit(number % low, 0, low))
-
-    def spelled(new: Column) -> Column:
-        new_day = F.date_add(F.lit(_FIRST_DAY), new[0] * low + new[1])
-        forms = zip(days, layouts)
-        return F.coalesce(*(F.when(d.isNotNull(), F.date_format(new_day, f)) for d, f in forms))
-
-    return F.when(number.between(0, high * low - 1), bind(cipher.permute(digits, "date"), spelled))
-
-
-def _email(value: Column, cipher: _Cipher) -> Column:
-    """The domain stays."""
-    mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    return F.concat_ws("@", cipher.scramble(mailbox, F.lower(domain)), domain)
-
-
-def _credential(value: Column, cipher: _Cipher) -> Column:
-    """What announces the secret stays."""
-    label = F.regexp_extract(value, f"^(?:AKIA|{_SECRET_LABEL})", 0)
-    return F.concat(label, cipher.scramble(F.substr(value, F.length(label) + 1), "credential"))
-
-
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_MONTH = (
-    "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-)
-_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api_key) ?= ?["']?"""
-_DATE_LAYOUTS = [
-    "yyyy-MM-dd",
-    "dd.MM.yyyy",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-    "M/d/yyyy",
-    "d.M.yyyy",
-    "MMMM d, yyyy",
-    "d MMMM yyyy",
-]
-
-# For each kind: what a candidate looks like, and its pseudonym, which is null if it isn't valid.
-KINDS: dict[str, tuple[str, Callable[[Column, _Cipher], Column]]] = {
-    "email": (r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    "iban": (r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "social_security": (r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
-    "american_phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}",
-        _american_phone,
-    ),
-    "international_phone": (r"\+[2-9]\d{0,2}(?:[ -]?\d{1,4}){2,5}", _international_phone),
-    "ip_address": (rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    "date": (
-        rf"\d{{4}}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|{_MONTH} \d\d?, |\d\d? {_MONTH} )\d{{4}}",
-        partial(_date, _DATE_LAYOUTS),
-    ),
-    "credential": (rf"AKIA[0-9A-Z]{{16}}|{_SECRET_LABEL}[\w+/-]{{8,}}+", _credential),
-}
+def _best_pieces(choices: Column) -> Column:
+    """The best reading of some segments, by dynamic programming from the last one backwards.
 
-# Every candidate holds one of these, so most texts are spared the search.
-_HINT = "[0-9@=]|AKIA"
-# A candidate is no part of a longer word or dotted number, but a time may follow a date.
-_STANDALONE = r"(?<![0-9A-Za-z])(?<!\d\.)(?:{})(?:(?=T\d\d:)|(?![0-9A-Za-z]|\.\d))"
-
-
-def pseudonymized(text: Column, secret: str, inverse: bool = False) -> Column:
-    """A struct of the ``text`` with pseudonyms and of the ``kinds`` of the values replaced.
-
-    Candidates that fail their check digits, or are no day of 1900 to 2099, stay. ``inverse`` turns
-    pseudonyms back. The exception is a date in a layout that another one overlaps, such as
-    25/12/1990 or 3/4/1990: it stays linked, but its pseudonym may be read as the other layout.
-
-    The key derived from ``secret`` is a constant in the query plan, so guard plans and event logs
-    as you guard the secret.
+    Of readings that hide as much, that with more values wins, then that with fewer values that
+    start like a year, and then that whose first value starts earlier and is longer.
     """
-    if not secret:
-        raise ValueError("pseudonyms need a secret")
-    cipher = _Cipher(hashlib.sha256(secret.encode()).hexdigest(), inverse)
-    candidate = _STANDALONE.format("|".join(pattern for pattern, _ in KINDS.values()))
 
-    def replaced(value: Column) -> Column:
-        outcome = F.lit(None)
-        for kind, (pattern, pseudonym) in reversed(KINDS.items()):
-            fields = F.struct(F.lit(kind).alias("kind"), pseudonym(value, cipher).alias("new"))
-            outcome = F.when(value.rlike(f"^(?:{pattern})$"), fields).otherwise(outcome)
-        return F.struct(value.alias("old"), outcome.alias("outcome"))
+    def best_from(longest: Column) -> Column:
+        def one_earlier(later: Column, pieces: Column) -> Column:
+            def reading(piece: Column) -> Column:
+                value, rest = piece["value"], later[piece["span"] - 1]
+                bonus = F.when(value == "", 0).when(value.rlike(r"^20\d\d "), 1).otherwise(2)
+                score = rest["score"] + 16 * F.regexp_count(value, F.lit(SYMBOL)) + bonus
+                chosen = F.concat(F.array(piece), rest["pieces"])
+                return F.struct(score.alias("score"), chosen.alias("pieces"))
 
-    def assembled(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one["outcome"]["new"], one["old"]))
-        valid = F.filter(found["outcome"], lambda outcome: outcome["new"].isNotNull())
-        new_text = F.when(F.size(valid) > 0, _weave(text, candidate, values)).otherwise(text)
-        return F.struct(new_text.alias("text"), valid["kind"].alias("kinds"))
+            best = F.array(F.array_max(F.transform(pieces, reading)))
+            return F.slice(F.concat(best, later), 1, longest)
 
-    candidates = F.when(text.rlike(_HINT), _all(text, candidate)).otherwise(F.array())
-    return bind(F.transform(candidates, replaced), assembled)
+        nothing = F.array(F.struct(F.lit(0), F.array()))
+        start = nothing.cast(f"array<struct<score: bigint, pieces: {_PIECES}>>")
+        return F.aggregate(F.reverse(choices), start, one_earlier)[0]["pieces"]
 
-
-def pseudonymize(docs: DataFrame, secret: str, inverse: bool = False) -> DataFrame:
-    """The same rows and columns, with pseudonyms in ``text``. Nothing is shuffled.
-
-    Rows are rewritten one by one, so repeated rows and null ids need no care. A null text stays
-    null, and a text without personal data stays as it is.
-    """
-    return docs.withColumn("text", pseudonymized(F.col("text"), secret, inverse)["text"])
-
-
-def pseudonym_report(docs: DataFrame, secret: str) -> DataFrame:
-    """Every row's ``doc_id``, new ``text``, ``n_replaced`` and the ``kinds`` of those values."""
-    # The generator keeps the optimizer from computing the struct once for each of its fields.
-    rows = docs.select("doc_id", F.inline(F.array(pseudonymized(F.col("text"), secret))))
-    kinds = F.array_join(F.sort_array(F.array_distinct("kinds")), ",")
-    replaced = F.size("kinds").cast("bigint")
-    return rows.select("doc_id", "text", replaced.alias("n_replaced"), kinds.alias("kinds"))
+    return bind(F.array_max(F.flatten(choices)["span"]), best_from)
