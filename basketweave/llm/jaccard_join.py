@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from basketweave.llm.components import connected_components
 from basketweave.llm.frames import commonest, map_groups, map_slices, texts_of
 from basketweave.llm.kernels import overlap
+from basketweave.llm.link_counts import link_counts
 from basketweave.operators.joins import lookup_join, salted_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import keeps_only_result, materialize
@@ -66,14 +67,15 @@ def near_duplicate_groups(
     least ``percent`` of their union, and a component is all that links reach.
 
     A null text or one without words links to nothing. Rows that share an id are all returned and
-    share their links. A row without an id links to nothing and has no component.
+    share their links. A row without an id links to nothing and has no component. Texts of any
+    length are compared whole, and an empty table gives an empty result.
 
     Args:
         boundary: The size from which a set is large. By default it is chosen by cost.
         block_shingles: About half of what one task compares at a time. Like ``boundary``, it
             affects the work and not the result.
         count_links: Add ``n_links``, the number of other rows that a row's own text links to.
-            Unlike finding a group, this compares all pairs of different sets within it.
+            Only sets far from the middle of their group are compared with others for this.
     """
     rows, copies, members, texts = _candidates(docs, width, percent, boundary, block_shingles)
     links = _verified(_random_tiles(texts), width, percent)
@@ -86,7 +88,8 @@ def near_duplicate_groups(
     sized = rows.select("doc_id", F.col("size").alias("n_shingles"), "digest")
     groups = _with_component(sized, components)
     if count_links:
-        counts = _link_counts(rows, texts, width, percent)
+        sets = _distinct_sets(rows, components)
+        counts = link_counts(sets, texts, width, percent, block_shingles)
         n_links = F.coalesce(F.when(F.isnotnull("doc_id"), F.col("n_links")), F.lit(0))
         groups = lookup_join(groups, counts, "digest", "left").withColumn("n_links", n_links)
     return groups.drop("digest")
@@ -279,27 +282,11 @@ def _verified(tiles: DataFrame, width: int, percent: int) -> DataFrame:
     return materialize(links, "links")
 
 
-def _link_counts(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each set's ``digest`` and ``n_links``: its other copies and those of all similar sets."""
+def _distinct_sets(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Each set's ``digest``, first ``doc_id``, number of ``copies`` and component."""
     sets = rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0)).groupBy("digest")
-    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    sets = materialize(sets, "copies")
-    schema = f"{texts.schema.toDDL()}, digest binary"
-    visitors = map_slices(texts, overlap.set_digests, schema, width=width)
-    own, other = F.col("block"), F.col("other_block")
-    tiles = (
-        visitors.join(sets, ["digest", "doc_id"])
-        .select("*", F.inline("venues"))
-        .withColumn("earlier_venues", F.filter("venues.venue", lambda one: one < F.col("venue")))
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.xxhash64("venue", F.least(own, other), F.greatest(own, other)))
-        .select("tile", "digest", "text", "copies", "block", "other_block", "earlier_venues")
-    )
-    schema, options = "digest binary, n_links bigint", {"width": width, "percent": percent}
-    similar = map_groups(tiles, ["tile"], overlap.tile_link_counts, schema, **options)
-    parts = similar.union(sets.select("digest", F.col("copies") - 1))
-    return materialize(parts.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "counts")
+    firsts = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    return materialize(_with_component(firsts, components), "sets")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

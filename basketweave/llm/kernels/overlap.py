@@ -15,10 +15,12 @@ from basketweave.llm.kernels.arrays import (
     as_lists,
     bounds_of,
     owners_of,
+    packed,
     ranges,
     run_bounds,
     slices,
     summed_by,
+    unpacked,
 )
 from basketweave.llm.kernels.words import shingle_sets
 
@@ -90,29 +92,54 @@ def tile_pairs(tile: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table(columns, ["doc_id", "other_id", "similarity"])
 
 
-def tile_link_counts(rows: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
-    """For the sets of some whole tiles, the ``copies`` of the others that they link to.
+def majority_sets(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """For each component, the ``pivot``: the shingles that over half of its given texts hold."""
+    shingles, bounds = shingle_sets(rows["text"], width)
+    groups, pivots = run_bounds(rows["component_id"].to_numpy()), []
+    for first, stop in pairwise(groups):
+        distinct, holders = np.unique(shingles[bounds[first] : bounds[stop]], return_counts=True)
+        pivots.append(distinct[2 * holders > stop - first].tobytes())
+    return rows.select(["component_id"]).take(groups[:-1]).append_column("pivot", pa.array(pivots))
+
+
+def pivot_differences(rows: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
+    """The rows whose text has their digest, with ``slack`` and ``difference`` from the pivot."""
+    shingles, bounds = shingle_sets(rows["text"], width)
+    pivots, pivot_bounds = unpacked(rows["pivot"], np.int64)
+    sets = np.split(shingles, bounds[1:-1])
+    pairs = zip(sets, np.split(pivots, pivot_bounds[1:-1]))
+    differences = [np.setxor1d(own, pivot, assume_unique=True) for own, pivot in pairs]
+    lengths = np.array(list(map(len, differences)))
+    slack = (100 - percent) * np.diff(bounds) - (100 + percent) * lengths
+    described = rows.drop_columns(["text", "pivot"]).append_column("slack", pa.array(slack))
+    difference = packed(np.concatenate(differences), bounds_of(lengths))
+    is_own = pc.equal(rows["digest"], pa.array(list(map(xxhash.xxh3_128_digest, sets))))
+    return described.append_column("difference", difference).filter(is_own)
+
+
+def tile_link_counts(rows: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """For the sets of some whole tiles, the ``copies`` that only shared differences link them to.
 
     Two sets count only in the first venue that they share, and there in the tile of their blocks.
     """
-    copies, blocks = rows["copies"].to_numpy(), rows["block"].to_numpy()
-    other_blocks, counts = rows["other_block"].to_numpy(), np.zeros(len(rows), np.int64)
-    for tile, shared, either in _compared_tiles(rows, width):
-        linked = (100 * shared >= percent * either) & (other_blocks[tile, None] == blocks[tile])
+    copies, slack, blocks, other_blocks = (
+        rows[name].to_numpy() for name in ("copies", "slack", "block", "other_block")
+    )
+    counts = np.zeros(len(rows), np.int64)
+    for start, stop in pairwise(run_bounds(rows["tile"].to_numpy())):
+        tile = slice(start, stop)
+        differences, bounds = unpacked(rows["difference"][tile], np.int64)
+        shared = _overlaps(differences, owners_of(bounds), stop - start)
+        lacking = -slack[tile, None] - slack[tile]
+        linked = (lacking > 0) & (2 * (100 + percent) * shared >= lacking)
+        linked &= other_blocks[tile, None] == blocks[tile]
         np.fill_diagonal(linked, False)
         earlier = rows["earlier_venues"][tile]
         venues, owners = earlier.flatten().to_numpy(), earlier.value_parent_indices().to_numpy()
-        counts[tile] = (linked & (_overlaps(venues, owners, len(linked)) == 0)) @ copies[tile]
+        counts[tile] = (linked & (_overlaps(venues, owners, stop - start) == 0)) @ copies[tile]
     return pa.record_batch({"digest": rows["digest"], "n_links": counts}).filter(counts > 0)
 
 
-def set_digests(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The same rows, with the ``digest`` that ``set_prefixes`` gives their texts."""
-    shingles, bounds = shingle_sets(rows["text"], width)
-    digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds)]
-    return rows.append_column("digest", pa.array(digests))
-
-
 def _compared_tiles(
     rows: pa.RecordBatch, width: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

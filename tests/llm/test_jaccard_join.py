@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.llm import jaccard_join
+from basketweave.llm import jaccard_join, link_counts
 from basketweave.llm.components import connected_components
 from basketweave.llm.kernels import overlap
 from basketweave.runtime.sizing import local_table
@@ -66,6 +66,27 @@ def test_link_counts_match_all_pairs(spark):
     assert corpus.in_order(groups.select("doc_id", "n_links").collect()) == expected
 
 
+def test_counting_links_among_near_copies_takes_linear_work(spark, monkeypatch):
+    original, compared, map_groups = corpus.prose(0, 200), [], link_counts.map_groups
+
+    def counting(table, keys, *args, **options):
+        compared.extend([table.count()] * (keys == ["tile"]))
+        return map_groups(table, keys, *args, **options)
+
+    monkeypatch.setattr(link_counts, "map_groups", counting)
+    for copies in (200, 800):
+        texts = [corpus.edited(original, seed, 1 + seed % 2) for seed in range(copies)]
+        texts += [corpus.edited(original, seed, 5) for seed in range(1000, 1004)]
+        documents = corpus.numbered(texts)
+        groups = jaccard_join.near_duplicate_groups(
+            corpus.table(spark, documents), block_shingles=5000, count_links=True
+        )
+        sets = [set(map(hash, corpus.shingles(text))) for _, text in documents]
+        counts = [sum(7 * len(a & b) >= 3 * (len(a) + len(b)) for b in sets) - 1 for a in sets]
+        assert sorted(groups.select("doc_id", "n_links").collect()) == list(enumerate(counts))
+    assert 0 < compared[1] <= 5 * compared[0]
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     documents, firsts, expected = families(15, 12), {}, []
     for doc_id, text in documents:
