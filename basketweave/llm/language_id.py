@@ -3,8 +3,10 @@
 import math
 from dataclasses import dataclass
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,21 @@ from pyspark.sql import functions as F
 from basketweave.llm.frames import map_slices, texts_of
 from basketweave.llm.kernels import characters
 from basketweave.llm.kernels.characters import CharacterModel, HashArray
+from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-_CALIBRATE_EVERY = 5
+_GRAMS = "lang string, gram string, count bigint"
+_FOLDS = 3
+# How many of the nearest other languages a calibration text is compared with.
+_RIVALS = 4
+# A language's own spread counts as much as that of all languages once it has this many texts.
+_PRIOR_TEXTS = 10
+# Entropies within a language differ by at least this share, however alike its few texts are.
+_LEAST_SPREAD = 0.02
+# Without any calibration, the limit is three quarters of what characters cost that were never seen.
+_UNCALIBRATED_LIMIT = 12.0
 _SHARPNESS_GRID = np.geomspace(0.01, 10, 61)
 
 
@@ -38,27 +50,33 @@ def fit_language_identifier(
     max_documents: int = 2000,
     max_chars: int = 4_000_000,
     rejection_rate: float = 0.01,
+    max_grams: int = 10_000_000,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of a bounded sample of the labelled rows.
 
     Per language, distinct whole texts are taken in hash order until there are ``max_documents`` or
-    ``max_chars``. That bounds the models, which go to every executor. Every fifth text is held back
-    to calibrate the confidence, and the limit that rejects about ``rejection_rate`` of a language's
-    own texts. Rows without a label or a letter teach nothing.
+    ``max_chars``. The confidence and the limits are calibrated by cross-fitting: every text is
+    scored by models that were fitted without its third of the sample. The limits reject about
+    ``rejection_rate`` of the languages' own texts. They come from all languages together, so even
+    one with a single text has its limit.
+
+    Rows without a label, a text or a letter teach nothing, and nor does an empty table. Repeated
+    rows count once. A text longer than ``max_chars`` is still taken whole.
+
+    Args:
+        max_grams: The models go to every executor, so the fit fails if they have more n-grams.
     """
-    if order < 1 or not 0 <= rejection_rate < 1:
-        raise ValueError("order must be positive and rejection_rate in [0, 1)")
+    if order < 1 or not 0 < rejection_rate < 1:
+        raise ValueError("order must be positive and rejection_rate between 0 and 1")
     with scratch_scope(docs.sparkSession):
         sample = materialize(_sample(docs, max_documents, max_chars), "language-sample")
-        held_back = F.col("rank") % _CALIBRATE_EVERY == 0
-        models = _kneser_ney(sample.where(~held_back), order)
-        trial = sample.where(held_back & F.col("lang").isin(*models)).select("lang", "text")
-        scored = _cross_entropies(trial, models, order).where("n_chars > 0").collect()
-    truth = np.array([list(models).index(row.lang) for row in scored], int)
-    entropies = np.array([row.entropies for row in scored]).reshape(len(scored), len(models))
-    limits = [_limit(entropies[truth == at, at], rejection_rate) for at in range(len(models))]
-    evidence = entropies * np.sqrt([[row.n_chars] for row in scored]).reshape(-1, 1)
-    return LanguageIdentifier(order, models, limits, _sharpness(evidence, truth))
+        weights = materialize(_kneser_ney(sample, order), "weights")
+        if weights.where(F.col("without") == _FOLDS).count() > max_grams:
+            raise ValueError(f"the models have over {max_grams} n-grams; lower order or max_chars")
+        trials = pa.concat_tables(_trial(sample, weights, fold, order) for fold in range(_FOLDS))
+        models = _models(weights, without=_FOLDS)
+    limits = _limits(trials, list(models), rejection_rate)
+    return LanguageIdentifier(order, models, limits, _sharpness(trials))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -66,7 +84,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     A null text, a text without a letter, and any text if no language was learned, is ``und`` with
     score 0 and is rejected. A tie goes to the first language by name. Rows are judged one by one,
-    so repeated rows and null ids need no care.
+    however long, so repeated rows and null ids need no care and an empty table stays empty.
 
     Returns:
         ``doc_id``; ``lang_pred``, the language of lowest ``cross_entropy`` in bits per character;
@@ -92,7 +110,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def _sample(docs: DataFrame, max_documents: int, max_chars: int) -> DataFrame:
-    """``lang``, ``text`` and its ``rank`` in the language. Only chosen texts are shuffled."""
+    """``lang``, ``text`` and its ``fold``. The choice is made without shuffling any text."""
     labelled = docs.select(
         F.col("lang").cast("string"),
         "text",
@@ -105,45 +123,56 @@ def _sample(docs: DataFrame, max_documents: int, max_chars: int) -> DataFrame:
         top_per_group(draws, ["lang"], ["draw"], max_documents)
         .withColumn("before", before)
         .where(F.col("before") < max_chars)
-        .select("lang", "draw", "rank")
+        .select("lang", "draw", (F.col("rank") % _FOLDS).alias("fold"))
     )
-    texts = labelled.join(F.broadcast(chosen), ["lang", "draw"])
-    return texts.select("lang", "text", "rank").distinct()
+    texts = lookup_join(labelled, materialize(chosen, "chosen"), ["lang", "draw"])
+    return texts.select("lang", "text", "fold").distinct()
+
+
+def _kneser_ney(sample: DataFrame, order: int) -> DataFrame:
+    """The weights of all models at once, with one discount per model and order.
+
+    Each language has a model ``without`` each fold, and one without a fold that doesn't exist.
+    """
+    gram, count, model = F.col("gram"), F.col("count"), ["lang", "without"]
 
+    def fold_counts(fold: int) -> DataFrame:
+        texts = sample.where(F.col("fold") == fold)
+        others = F.lit([other for other in range(_FOLDS + 1) if other != fold])
+        counted = map_slices(texts, characters.count_grams, _GRAMS, order=order)
+        return counted.withColumn("without", F.explode(others))
 
-def _kneser_ney(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
-    """Estimate all languages' models at once, with one discount per language and order."""
-    gram, count = F.col("gram"), F.col("count")
-    schema = "lang string, gram string, count bigint"
-    partial = map_slices(sample, characters.count_grams, schema, order=order)
-    top = materialize(partial.groupBy("lang", "gram").agg(F.sum(count).alias("count")), "grams")
+    partial = reduce(DataFrame.union, map(fold_counts, range(_FOLDS)))
+    top = materialize(partial.groupBy(*model, "gram").agg(F.sum(count).alias("count")), "grams")
     # Below the top order, an n-gram counts once for each character that was seen before it.
     lower = [
-        top.groupBy("lang", F.right(gram, F.lit(length)).alias("gram")).agg(
+        top.groupBy(*model, F.right(gram, F.lit(length)).alias("gram")).agg(
             F.count_distinct(F.right(gram, F.lit(length + 1)))
         )
         for length in range(1, order)
     ]
     counts = reduce(DataFrame.union, lower, top).withColumn("length", F.length(gram))
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
-    discounts = counts.groupBy("lang", "length").agg((once / (once + 2 * twice)).alias("discount"))
-    siblings = Window.partitionBy("lang", "context")
+    discounts = counts.groupBy(*model, "length").agg((once / (once + 2 * twice)).alias("discount"))
+    siblings = Window.partitionBy(*model, "context")
     total = F.sum(count).over(siblings)
-    weights = (
-        counts.join(F.broadcast(discounts), ["lang", "length"])
+    return (
+        lookup_join(counts, materialize(discounts, "discounts"), [*model, "length"])
         .withColumn("context", F.left(gram, F.col("length") - 1))
         .select(
-            "lang",
+            *model,
             "gram",
             "context",
             ((count - F.col("discount")) / total).alias("own"),
             (F.col("discount") * F.count("*").over(siblings) / total).alias("backoff"),
         )
-        .toArrow()
     )
-    models = {}
-    for language in sorted(weights["lang"].unique().to_pylist()):
-        rows = weights.filter(pc.field("lang") == language)
+
+
+def _models(weights: DataFrame, without: int) -> dict[str, CharacterModel]:
+    table, models = weights.where(F.col("without") == without).toArrow(), {}
+    for language in sorted(table["lang"].unique().to_pylist()):
+        rows = table.filter(pc.field("lang") == language)
         contexts = rows.group_by(["context", "backoff"]).aggregate([])
         models[language] = CharacterModel(
             HashArray.of(rows["gram"].combine_chunks(), rows["own"].to_numpy()),
@@ -158,18 +187,51 @@ def _cross_entropies(docs: DataFrame, models: dict[str, CharacterModel], order:
     return map_slices(docs, kernel, schema, models=list(models.values()), order=order)
 
 
-def _limit(entropies: np.ndarray, rejection_rate: float) -> float:
-    """The split-conformal bound, which is infinite if there are too few texts to support one."""
-    rank = math.ceil((len(entropies) + 1) * (1 - rejection_rate))
-    return float(np.sort(entropies)[rank - 1]) if rank <= len(entropies) else math.inf
+def _trial(sample: DataFrame, weights: DataFrame, fold: int, order: int) -> pa.Table:
+    """Each text of a fold under the other folds' models: its own ``entropy``, and its ``leads``.
+
+    A lead is how much more a rival language takes, times the root of the text's length.
+    """
+    models = _models(weights, without=fold)
+    texts = sample.where((F.col("fold") == fold) & F.col("lang").isin(*models))
+    place = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("lang")) - 1
+    own = F.get("entropies", place.cast("int"))
+    rivals = F.slice(F.sort_array(F.filter("entropies", lambda _, at: at != place)), 1, _RIVALS)
+    leads = F.transform(rivals, lambda rival: (rival - own) * F.sqrt("n_chars"))
+    scored = _cross_entropies(texts.select("lang", "text"), models, order).where("n_chars > 0")
+    return scored.select("lang", own.alias("entropy"), leads.alias("leads")).toArrow()
+
 
+def _limits(trials: pa.Table, languages: list[str], rejection_rate: float) -> list[float]:
+    """Each language's typical log entropy, plus a number of its spreads that all have in common.
 
-def _sharpness(evidence: np.ndarray, truth: np.ndarray) -> float:
+    That number is the conformal bound of all standardised entropies. Where they are too few for
+    one, it is the largest of them, or the normal distribution's bound if that is larger.
+    """
+    if not len(trials):
+        return [_UNCALIBRATED_LIMIT] * len(languages)
+    logs, labels = np.log1p(trials["entropy"].to_pandas()), trials["lang"].to_pandas()
+    centres = logs.groupby(labels).median()
+    deviations = logs - labels.map(centres)
+    own = deviations.abs().groupby(labels)
+    pooled = _PRIOR_TEXTS * deviations.abs().mean()
+    spreads = ((own.sum() + pooled) / (own.size() - 1 + _PRIOR_TEXTS)).clip(lower=_LEAST_SPREAD)
+    scores = np.sort(deviations / labels.map(spreads))
+    rank = math.ceil((len(scores) + 1) * (1 - rejection_rate))
+    normal = NormalDist(sigma=math.sqrt(math.pi / 2)).inv_cdf(1 - rejection_rate)
+    bound = scores[rank - 1] if rank <= len(scores) else max(scores[-1], normal)
+    limits = np.expm1(centres + bound * spreads)
+    return limits.reindex(languages).fillna(_UNCALIBRATED_LIMIT).tolist()
+
+
+def _sharpness(trials: pa.Table) -> float:
     """The scale of least log loss. A weak prior near 1 settles it where no text is mistaken."""
+    leads = np.full((len(trials), _RIVALS), np.inf)
+    lists = trials["leads"].combine_chunks()
+    leads[np.arange(_RIVALS) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
 
     def loss(sharpness: float) -> float:
-        logits = -sharpness * evidence
-        mistakes = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(truth)), truth]
+        mistakes = np.logaddexp.reduce(-sharpness * leads, axis=1, initial=0)
         return mistakes.sum() + math.log(sharpness) ** 2 / 2
 
     return float(min(_SHARPNESS_GRID, key=loss))

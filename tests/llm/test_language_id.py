@@ -77,6 +77,36 @@ def test_odd_rows_and_unknown_scripts(spark, identifier):
     assert all(row.rejected for row in rows if row.doc_id in (1, 8, 20))
 
 
+UNKNOWN_SCRIPTS = ["Совсем другой язык, которого никто не учил", "これは日本語の文章です"]
+
+
+def rejected(spark, identifier, texts):
+    judged = language_id.identify_languages(corpus.table(spark, corpus.numbered(texts)), identifier)
+    return [row.rejected for row in sorted(judged.collect())]
+
+
+@pytest.mark.parametrize("rare_texts", [0, 1, 4])
+def test_usual_settings_reject_unknown_scripts_and_few_own_texts(spark, medium, rare_texts):
+    docs = queries.read_documents(spark, medium).select("doc_id", "text", "lang")
+    rare = corpus.numbered([f"καλημέρα {'κόσμε ' * n}και φίλοι" for n in range(rare_texts)])
+    labelled = corpus.table(spark, rare).select("doc_id", "text", F.lit("el"))
+    identifier = language_id.fit_language_identifier(docs.where("doc_id % 2 = 0").union(labelled))
+    assert rejected(spark, identifier, UNKNOWN_SCRIPTS) == [True, True]
+    assert rejected(spark, identifier, [text for _, text in rare]) == [False] * rare_texts
+    held_out = language_id.identify_languages(docs.where("doc_id % 2 = 1"), identifier)
+    assert 0 < held_out.where("rejected AND lang_pred <> 'und'").count() <= 15
+
+
+def test_learning_from_odd_rows(spark):
+    labelled = corpus.table(spark, corpus.odd_documents()).withColumn("lang", F.lit("odd"))
+    blank = corpus.table(spark, [(1, None), (2, ""), (3, "42")]).withColumn("lang", F.lit("blank"))
+    identifier = language_id.fit_language_identifier(labelled.union(blank))
+    assert list(identifier.models) == ["odd"] and math.isfinite(identifier.limits[0])
+    assert rejected(spark, identifier, [" ".join(corpus.prose(5, 50))]) == [False]
+    with pytest.raises(ValueError, match="n-grams"):
+        language_id.fit_language_identifier(labelled, max_grams=10)
+
+
 def test_nothing_to_learn_from(spark):
     nothing = corpus.table(spark, []).withColumn("lang", F.lit("en"))
     blank = language_id.fit_language_identifier(nothing)
