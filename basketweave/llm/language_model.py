@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from basketweave.llm.frames import commonest, map_groups, texts_of
 from basketweave.llm.kernels import context_tree, units
 from basketweave.runtime.scratch import keeps_only_result, materialize
-from basketweave.runtime.sizing import local_table
+from basketweave.runtime.sizing import local_table, shuffle_width
 
 MAX_DEPTH = 6
-_LEVELS_PER_TIER = 2
+# A branch with more grams than its share of a shuffle is heavy, within these limits.
+_HEAVY_BRANCH = 1 << 10, 1 << 16
 _COUNTS = "unit bigint, occurrences bigint, count bigint"
 _STEMS = "unit bigint, count double, log_weighted array<double>"
 _MIXTURES = "unit bigint, own array<double>, passed array<double>"
@@ -38,11 +39,12 @@ def score_documents(
     bytes with single spaces between them; the unigram model tells words apart by 63-bit hashes.
 
     A null or empty text is only the end. Every row counts and gets a result, repeated or without an
-    id. Without training rows, every byte costs eight bits.
+    id. Texts of any length are scored whole, and an empty table gives an empty result. Without
+    training rows, every byte costs eight bits.
 
     Args:
-        depth: The bytes of context, from 1 to 6. The trees are weighted two levels at a time, so a
-            group differs in just three bytes, however deep they are and however large the corpus.
+        depth: The bytes of context, from 1 to 6. The trees are weighted a level or two at a time,
+            so a group has at most 256 * 256 grams, however large the corpus.
         max_broadcast_units: How many scores go to every executor. It doesn't affect the result.
 
     Returns:
@@ -83,14 +85,29 @@ def _is_token() -> Column:
     return F.col("unit") < 0
 
 
+def _branch(depth: int, top: int) -> Column:
+    return F.shiftright("unit", 8 * (depth - top)) % 256**top
+
+
+def _tier_top(grams: DataFrame, depth: int) -> int:
+    """Two levels up, unless that makes a heavy branch. Then one more context byte splits them."""
+    if depth < 2:
+        return 0
+    sizes = grams.groupBy(_branch(depth, depth - 2)).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    least, most = _HEAVY_BRANCH
+    limit = min(max(total / shuffle_width(grams.sparkSession), least), most)
+    return depth - 1 if largest > limit else depth - 2
+
+
 def _through_tiers(grams: DataFrame, depth: int, kernel: Callable, schema: str) -> DataFrame:
     """Run a kernel on whole branches of grams, beside what the tiers above make of their stems.
 
     Counts and weighted probabilities go up the tiers, and the shares of the mixture come down.
     """
-    top = max(depth - _LEVELS_PER_TIER, 0)
+    top = _tier_top(grams, depth)
     by_branch = partial(map_groups, keys=["branch"], depth=depth, top=top)
-    rows = grams.withColumn("branch", F.shiftright("unit", 8 * (depth - top)) % 256**top)
+    rows = grams.withColumn("branch", _branch(depth, top))
     if top:
         stems = materialize(by_branch(rows, kernel=context_tree.stems, schema=_STEMS), "stems")
         above = _through_tiers(stems, top, context_tree.mixtures, _MIXTURES)

@@ -62,6 +62,15 @@ def test_scores_follow_the_definition(spark, depth, broadcast):
     assert found == [pytest.approx(row, rel=1e-8) for row in expected]
 
 
+def test_splitting_heavy_branches_changes_no_score(spark, monkeypatch):
+    documents = corpus.numbered([corpus.prose(seed, 3 * seed, vocabulary=30) for seed in range(12)])
+    monkeypatch.setattr(language_model, "_HEAVY_BRANCH", (0, 0))
+    scored = language_model.score_documents(corpus.table(spark, documents), F.lit(True))
+    score = plain_scorer([text for _, text in documents], 5)
+    expected = [pytest.approx((doc_id, score(text)), rel=1e-8) for doc_id, text in documents]
+    assert sorted(scored.select("doc_id", "score").collect()) == expected
+
+
 def test_unigram_columns_match_plain_counting_on_odd_rows(spark):
     documents = corpus.odd_documents()
     tokens = [(doc_id, [*corpus.words(corpus.folded(text)), None]) for doc_id, text in documents]
