@@ -1,6 +1,9 @@
 """The quality filter against plain counting and against labels that it didn't see."""
 
 import math
+import re
+import string
+import struct
 from collections import Counter
 
 import pytest
@@ -47,6 +50,42 @@ def test_score_is_the_mean_log_ratio_of_the_grams(spark):
     assert scores[2] == pytest.approx(mean_ratio((0, 1), (0, 1), (0, 2), (0, 1)), abs=1e-3)
 
 
+def murmur(data, state=42):
+    """Spark's ``hash`` of a string: MurmurHash3, with each leftover byte as a whole word."""
+
+    def turned(value, bits):
+        return (value << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    whole = len(data) - len(data) % 4
+    for word in struct.unpack(f"<{whole // 4}i{len(data) - whole}b", data):
+        state = turned(state ^ turned(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = (state ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def plain_buckets(text):
+    marks = re.escape(string.punctuation).encode()
+    tokens = re.findall(rb"[^\s%s]+|[%s]+" % (marks, marks), (text or "").encode())
+    pairs = [murmur(token, murmur(previous)) for previous, token in zip([b"", *tokens], tokens)]
+    return [value % 2**15 for value in (*map(murmur, tokens), *pairs)]
+
+
+def test_scores_and_verdicts_match_plain_counting(spark, small):
+    texts = dict(queries.read_documents(spark, small).select("doc_id", "text").collect())
+    good = spark.read.parquet(f"{small}/labels.parquet").where("quality = 1").collect()
+    grams = {doc_id: plain_buckets(text) for doc_id, text in texts.items()}
+    raw = Counter(gram for some in grams.values() for gram in some)
+    trusted = Counter(gram for label in good for gram in grams[label.doc_id])
+    scale = trusted.total() / raw.total()
+    for row in queries.quality_verdicts(spark, small).collect():
+        ratios = [math.log((trusted[at] + 8) / (raw[at] * scale + 8)) for at in grams[row.doc_id]]
+        score = sum(ratios) / max(len(ratios), 1)
+        assert row.log_ratio == pytest.approx(score, abs=5e-4)
+        assert row.kept == (plain_measures(texts[row.doc_id])[-2] and score >= math.log(0.6))
+
+
 def test_held_out_labels_are_recovered(spark, medium):
     docs = queries.read_documents(spark, medium)
     labels, held_out = spark.read.parquet(f"{medium}/labels.parquet"), F.col("doc_id") % 2 == 0
