@@ -11,6 +11,7 @@ from basketweave.operators.prices import product_costs
 from basketweave.runtime.scratch import materialize, scratch_scope, settle
 from basketweave.settings import CatalogSettings
 from basketweave.sources import csv_files, schemas
+from basketweave.sources.editions import publish_together
 from basketweave.sources.table_store import Commit, Table, TableStore
 from basketweave.sources.tables import require_replaceable
 
@@ -35,7 +36,8 @@ def run_catalog_job(
 ) -> None:
     """Turn raw exports into a catalog CSV and its dictionary CSV, replacing earlier ones.
 
-    A damaged line in any export fails the job and leaves the earlier files in place.
+    A damaged line in any export fails the job and leaves the earlier files in place. The two files
+    change together, so a stop never leaves new category ids beside the old names.
     """
     if len({catalog_path, dictionary_path} - set(raw)) < 2:
         raise ValueError("the catalog and the dictionary each need a path of their own")
@@ -48,8 +50,11 @@ def run_catalog_job(
         # Every export is parsed once and in full, whatever later steps need of it.
         tables = settle(classes, "classes"), *map(materialize, (products, sales), raw._fields[1:])
         prepared = catalog.prepare_catalog(*tables, settings)
-        csv_files.write_catalog(materialize(prepared.catalog, "catalog"), catalog_path)
-        csv_files.write_dictionary(prepared.dictionary, dictionary_path)
+        outputs = {
+            catalog_path: (materialize(prepared.catalog, "catalog"), csv_files.write_catalog),
+            dictionary_path: (prepared.dictionary, csv_files.write_dictionary),
+        }
+        publish_together(spark, outputs)
 
 
 def inspect_catalog(spark: SparkSession, catalog_path: str, dictionary_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from basketweave.runtime.scratch import keeps_only_result, materialize, scratch_
 from basketweave.runtime.sizing import fits_broadcast
 from basketweave.settings import BundleSettings, CatalogSettings, SegmentSettings
 from basketweave.sources import csv_files, schemas
+from basketweave.sources.editions import current_path
 from basketweave.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -132,7 +133,7 @@ def run_promotion_job(
         dictionary = settle(csv_files.read_dictionary(spark, inputs.dictionary), "dictionary")
         if strict:
             require_listed(*parsed())
-        progress = Progress(spark, output, list(inputs))
+        progress = Progress(spark, output, [current_path(spark, path) for path in inputs])
         progress.stage("set_aside", [f"{output}/set_aside"], write_set_aside)
         progress.stage("baskets", [f"{output}/baskets"], write_baskets)
         progress.stage("segments", [f"{output}/segments"], write_segments, segment_settings)

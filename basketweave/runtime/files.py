@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path that names the same place from any working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -76,10 +82,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
-    """Create a new folder that is removed again when the block ends."""
+def temporary_folder(spark: SparkSession, path: str, keep_on_error: bool = False) -> Iterator[None]:
+    """Create a new folder that is removed again when the block ends, or only if it ends well."""
     file_system, location = _make_new_folder(spark, path)
+    keep = keep_on_error
     try:
         yield
+        keep = False
     finally:
-        file_system.delete(location, True)
+        if not keep:
+            file_system.delete(location, True)

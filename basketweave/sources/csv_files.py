@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import format_ids, parse_ids
 from basketweave.sources import schemas
+from basketweave.sources.editions import current_path
 from basketweave.sources.tables import require_replaceable
 
 _DIALECT = {
@@ -83,7 +84,7 @@ def encode_catalog(catalog: DataFrame) -> DataFrame:
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog file. A blank category list is the empty set and a blank price is null."""
-    return decode_catalog(read_csv(spark, path, schemas.PRICE_LIST))
+    return decode_catalog(read_csv(spark, current_path(spark, path), schemas.PRICE_LIST))
 
 
 def write_catalog(catalog: DataFrame, path: str) -> None:
@@ -94,7 +95,7 @@ def write_catalog(catalog: DataFrame, path: str) -> None:
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Read a dictionary file, with every name exactly as it was written."""
-    return read_csv(spark, path, schemas.DICTIONARY, line_breaks=True)
+    return read_csv(spark, current_path(spark, path), schemas.DICTIONARY, line_breaks=True)
 
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:

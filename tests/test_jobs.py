@@ -1,6 +1,7 @@
 """Batch jobs: their files, their options, and what happens on a rerun or after a stop."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from basketweave.operators.baskets import UnlistedProductError, enrich_lines
 from basketweave.operators.segmentation import centroid_rows, customer_segments, segment_customers
 from basketweave.plans import catalog_sql, ingest, ingest_sql
 from basketweave.plans.inputs import Retail, stored, with_text_items
+from basketweave.runtime import files
+from basketweave.sources import csv_files
 from basketweave.sources.models import load_model, saved_models
 from basketweave.sources.table_store import Commit, TableStore
 from tests import corner_shop
@@ -294,3 +297,31 @@ def test_the_nightly_report_survives_split_deliveries_stops_and_reruns(retail, s
         nightly.refresh_report(store, lines, listed)
     changes = with_text_items(nightly.report_changes(store))
     assert_matches_sql(changes, odd, ingest_sql.BUNDLE_REPORT_REFRESH)
+
+
+def test_catalog_and_dictionary_match_wherever_the_job_stops(spark, tmp_path):
+    raw, paths = corner_shop.write(tmp_path), (f"{tmp_path}/a/catalog", f"{tmp_path}/b/dictionary")
+
+    def publish(zero_index):
+        catalog.run_catalog_job(spark, raw, *paths, CatalogSettings(depth=1, zero_index=zero_index))
+
+    def names():
+        return rows(catalog.inspect_catalog(spark, *paths), "product_id", "category_names")
+
+    def first_id():
+        return min(rows(csv_files.read_dictionary(spark, paths[1])))[0]
+
+    publish(False)
+    expected, editions = names(), []
+    stops = [(csv_files, "write_csv", after) for after in (1, 2, 4, 0, 3)]
+    for stop in [*stops, (files, "append_entry", 2), (files, "append_entry", 4)]:
+        before = first_id()
+        with stopping(*stop):
+            publish(before == 1)
+        editions.append("old" if first_id() == before else "new")
+        assert names() == expected
+        with mock.patch.object(csv_files, "current_path", lambda _, path: path):
+            assert names() in ([], expected)
+    assert editions == ["old", "new", "new", "old", "new", "old", "new"]
+    publish(False)
+    assert csv_lines(Path(paths[1]))[1] == "1,Beer" and first_id() == 1 and names() == expected
