@@ -54,7 +54,7 @@ def refresh_report(
         changes = add_sales(commit, add_feed(commit, feed), catalog)
         if changes.isEmpty():
             return
-        baskets = materialize(commit.pending.read(BASKETS), "baskets")
+        baskets = commit.pending.read(BASKETS)
         profiles = customer_profiles(baskets.join(changes, "customer_id", "semi"))
         centroids = load_model(store.spark, f"{store.root}/model").centroids
         commit.upsert(SEGMENTS, customer_segments(profiles, centroids))
