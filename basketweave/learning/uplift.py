@@ -1,107 +1,95 @@
-"""The margin that offers on a bundle's categories add to what customers would have spent anyway.
+"""The margin that offers on a bundle's products add to what customers would have spent anyway.
 
-The dose comes from the calendar of offers and not from what was bought, and every trip counts,
-also one without anything of the bundle. So purchases that an offer brings about are seen, and set
+Exposure comes from the calendar of offers and not from what was bought, and every trip counts, also
+one without anything of the bundle. So purchases that an offer brings about are seen, and set
 against its discount on those that would have happened in any case.
 
 Offers tend to run where and when their goods sell anyway, so a plain comparison would flatter them.
-This one takes each store's and each week's own level out first: a regression with two-way fixed
-effects, with standard errors clustered by store. It assumes that offers don't change who comes.
+This one is a regression that fits each store's and each week's own level along with the uplift. It
+assumes that offers don't change who comes. Trips are summed by store and day first, so the size of
+a bundle's regression doesn't grow with sales.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.functions import money
+from basketweave.kernels import panels
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.offers import STORE_DAY
 from basketweave.runtime.scratch import materialize
 
-# Below this, what is left of the dose is rounding error.
-_LEAST_SPREAD = 1e-6
 
-
-def bundle_days(lines: DataFrame, bundles: DataFrame, offers: DataFrame, by: str) -> DataFrame:
+def bundle_days(
+    lines: DataFrame, bundles: DataFrame, catalog: DataFrame, offers: DataFrame, by: str
+) -> DataFrame:
     """Per bundle, store and day: the segment's ``trips``, the ``lines`` and till ``margin``.
 
-    ``dose`` is the share of the bundle's categories that were on offer. Lines whose amounts weren't
-    recorded add no margin.
+    A bundle's products are those with any of its categories, and ``exposure`` is the share of them
+    that were on offer. Lines whose amounts weren't recorded add no margin.
 
     Args:
-        lines: Stored, enriched and dated sales lines with their customer's segment.
+        lines: Stored and dated sales lines, with their ``categories`` if the product is listed, and
+            their customer's segment.
         offers: The ``daily_offers``.
     """
-    sets = bundles.select(by, "rank", "items")
+    sets, cell = bundles.select(by, "rank", "items"), [by, "rank", *STORE_DAY]
     trips = lines.groupBy(by, *STORE_DAY).agg(F.count_distinct("customer_id").alias("trips"))
     bought = (
         lookup_join(lines, sets, by)
         .where(F.arrays_overlap("categories", "items"))
-        .groupBy(by, "rank", *STORE_DAY)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(F.col("store_sales") - F.col("store_cost")).alias("margin"),
-        )
+        .groupBy(cell)
+        .agg(F.count("*").alias("lines"), F.sum(money.till_margin()).cast("double").alias("margin"))
     )
-    dose = F.array_size(F.array_intersect("items", F.map_keys("offers"))) / F.size("items")
     return (
-        lookup_join(materialize(trips, "trips"), sets, by)
-        .join(offers, STORE_DAY, "left")
-        .join(bought, [by, "rank", *STORE_DAY], "left")
-        .select(by, "rank", *STORE_DAY, "trips", "lines", "margin", dose.alias("dose"))
-        .fillna(0, ["lines", "margin", "dose"])
+        lookup_join(materialize(trips, "trips"), sets.drop("items"), by)
+        .join(_exposures(sets, catalog, offers, by), cell, "left")
+        .join(bought, cell, "left")
+        .fillna(0, ["lines", "margin", "exposure"])
     )
 
 
 def promotion_uplift(days: DataFrame, by: str) -> DataFrame:
-    """Estimate each bundle's uplift from ``bundle_days``; null where the dose doesn't vary.
+    """Estimate each bundle's uplift from ``bundle_days``, with all trips weighing the same.
+
+    Estimates are null where exposure varies only with the store and with the week.
 
     Returns:
-        The segment and rank with ``trips`` and ``promoted_trips``; ``uplift_per_trip``, the change
-        in a trip's margin from no offer to one on every category, and its ``standard_error``;
-        ``extra_lines_per_trip``, the same change in purchases; ``plain_margin_per_trip``, the mean
-        without offers; and ``total_uplift``, what the offers that ran have added. A discount that
-        sells nothing extra has negative uplift.
+        The segment and rank with ``trip_count`` and ``exposed_trips``; ``uplift_per_trip``, the
+        change in a trip's margin from no offer to one on every product, and its ``standard_error``;
+        ``extra_lines_per_trip``, the same change in purchases; and ``extra_margin``, what the
+        offers that ran have added. A discount that sells nothing extra has negative uplift.
     """
-    bundle, trips = [by, "rank"], F.col("trips")
-    rates = {"x": F.col("dose"), "y": F.col("margin") / trips, "z": F.col("lines") / trips}
-    centred = days.withColumns(rates | {"week": F.trunc("the_date", "week")})
-    for effect in ("store_id", "week"):
-        cell = Window.partitionBy(*bundle, effect)
-        means = {
-            name: F.sum(trips * F.col(name)).over(cell) / F.sum(trips).over(cell) for name in rates
-        }
-        centred = centred.withColumns({name: F.col(name) - mean for name, mean in means.items()})
+    panel = materialize(days.withColumn("week", F.trunc("the_date", "week")), "bundle-days")
+    bundle, trips, exposure = [by, "rank"], F.col("trips"), F.col("exposure")
+    slopes = "uplift_per_trip double, standard_error double, extra_lines_per_trip double"
+    schema = f"{panel.select(bundle).schema.toDDL()}, {slopes}"
+    effects = panel.groupBy(bundle).applyInPandas(panels.exposure_effects, schema)
+    totals = panel.groupBy(bundle).agg(
+        F.sum(trips).alias("trip_count"),
+        F.sum(F.when(exposure > 0, trips).otherwise(0)).alias("exposed_trips"),
+        F.sum(trips * exposure).alias("exposure"),
+    )
+    estimates = totals.join(effects, bundle, "left")
+    return estimates.withColumn("extra_margin", F.col("uplift_per_trip") * exposure).drop(exposure)
 
-    def per_dose(amount: Column) -> Column:
-        return F.when(F.col("xx") > _LEAST_SPREAD, amount / F.col("xx"))
 
-    totals = {
-        "trips": trips,
-        "promoted_trips": F.when(F.col("dose") > 0, trips).otherwise(0),
-        "doses": trips * F.col("dose"),
-        "margin": F.col("margin"),
-        **{f"x{name}": trips * F.col("x") * F.col(name) for name in rates},
-    }
-    slope, stores, all_stores = per_dose(F.col("xy")), F.col("stores"), Window.partitionBy(bundle)
-    overall = F.try_divide(F.sum("xy").over(all_stores), F.sum("xx").over(all_stores))
-    error = per_dose(F.sqrt(F.col("residual") * F.try_divide(stores, stores - 1)))
-    added = slope * F.col("doses")
+def _exposures(sets: DataFrame, catalog: DataFrame, offers: DataFrame, by: str) -> DataFrame:
+    """Products with the same categories are always on offer together, so they count as a range."""
+    ranges = catalog.groupBy("categories").agg(
+        F.min("product_id").alias("range"), F.count("*").alias("products")
+    )
+    members = ranges.select("range", "products", F.explode("categories").alias("key"))
+    members = materialize(members, "range-categories")
+    items = sets.select(by, "rank", F.explode("items").alias("key"))
+    parts = materialize(lookup_join(members, items, "key").drop("key").distinct(), "bundle-ranges")
+    wholes = parts.groupBy(by, "rank").agg(F.sum("products").alias("all_products"))
+    offered = offers.select(*STORE_DAY, F.explode(F.map_keys("offers")).alias("key"))
+    covered = lookup_join(offered.repartition(*STORE_DAY), members, "key")
     return (
-        centred.groupBy(*bundle, "store_id")
-        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
-        .withColumn("residual", F.pow(F.col("xy") - overall * F.col("xx"), 2))
-        .groupBy(bundle)
-        .agg(
-            *(F.sum(name).alias(name) for name in [*totals, "residual"]),
-            F.count("*").alias("stores"),
-        )
-        .select(
-            *bundle,
-            trips,
-            "promoted_trips",
-            ((F.col("margin") - added) / trips).alias("plain_margin_per_trip"),
-            slope.alias("uplift_per_trip"),
-            error.alias("standard_error"),
-            per_dose(F.col("xz")).alias("extra_lines_per_trip"),
-            added.alias("total_uplift"),
-        )
+        lookup_join(covered.select(*STORE_DAY, "range").distinct(), parts, "range")
+        .groupBy(by, "rank", *STORE_DAY)
+        .agg(F.sum("products").alias("products"))
+        .join(wholes, [by, "rank"])
+        .select(by, "rank", *STORE_DAY, F.expr("products / all_products").alias("exposure"))
     )

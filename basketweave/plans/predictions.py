@@ -4,8 +4,10 @@ import logging
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketweave.learning import (
+    customer_value,
     demand,
     least_squares,
     newcomers,
@@ -97,12 +99,14 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = stored(retail.baskets())
     segments = materialize(segmentation.segment_customers(baskets).segments, "segments")
     bundles = top_bundles(stored(segment_baskets(baskets, segments, SEGMENT), SEGMENT), SEGMENT)
-    pickups = materialize(_pickup_lines(retail), "pickups")
-    lines = materialize(lookup_join(pickups, segments, "customer_id"), "segment-pickups")
-    days = uplift.bundle_days(lines, bundles, retail.offers(), SEGMENT)
-    effects = uplift.promotion_uplift(days, SEGMENT)
-    named = with_text_items(bundles.select(SEGMENT, "rank", "items"))
-    return named.join(effects, [SEGMENT, "rank"], "left").fillna(0, ["trips", "promoted_trips"])
+    catalog, sales = retail.catalog(), retail.dated(retail.table("pickup_sales"))
+    pickups = materialize(lookup_join(sales, segments, "customer_id"), "segment-pickups")
+    lines = materialize(lookup_join(pickups, catalog, "product_id", "left"), "listed-pickups")
+    days = uplift.bundle_days(lines, bundles, catalog, retail.offers(), SEGMENT)
+    counts = [F.zeroifnull(name).alias(name) for name in ("trip_count", "exposed_trips")]
+    estimates = "uplift_per_trip", "extra_margin", "standard_error"
+    rows = bundles.join(uplift.promotion_uplift(days, SEGMENT), [SEGMENT, "rank"], "left")
+    return with_text_items(rows.select(SEGMENT, "rank", "items", *counts, *estimates))
 
 
 def promotion_demand_forecast(
@@ -113,3 +117,16 @@ def promotion_demand_forecast(
     forecast = demand.forecast_demand(_pickup_lines(retail), retail.offers(), FORECAST_START)
     _report(retail, "forecast", demand.forecast_errors(forecast))
     return forecast
+
+
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each customer's trips and margin in the last quarter, from the first three, for budgeting."""
+    retail = Retail(spark, data_dir, output)
+    baskets, horizon = retail.dated(retail.baskets()), NEXT_YEAR - LAST_QUARTER
+    forecast = customer_value.forecast_customer_value(
+        baskets, LAST_QUARTER, horizon, past_periods=3
+    )
+    _report(retail, "customer-value", customer_value.forecast_errors(forecast))
+    return forecast

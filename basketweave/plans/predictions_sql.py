@@ -1,64 +1,35 @@
-"""The one learned result that has a closed form, in DuckDB SQL."""
+"""What the uplift regression is fitted on, in DuckDB SQL. The learned results have no statement."""
 
 from basketweave.plans.inputs_sql import BASKETS, SEGMENT_BUNDLES, statement
 
-
-def _centred(name: str, source: str, effect: str) -> str:
-    columns = ", ".join(f"{v} - sum(n * {v}) OVER cell / sum(n) OVER cell AS {v}" for v in "xyz")
-    return f"""{name} AS (
-        SELECT * REPLACE ({columns}) FROM {source} WINDOW cell AS (PARTITION BY grp, rank, {effect})
-    )"""
-
-
-PROMOTION_UPLIFT = statement(
+BUNDLE_TRIPS = statement(
     BASKETS,
     SEGMENT_BUNDLES,
     """
-    pickups AS MATERIALIZED (
-        SELECT segment_id AS grp, store_id, the_date, customer_id, categories,
-               store_sales - store_cost AS margin
-        FROM pickup_sales JOIN catalog USING (product_id) JOIN days USING (time_id)
-        JOIN segments USING (customer_id)
+    goods AS MATERIALIZED (
+        SELECT grp, rank, product_id, categories, count(*) OVER (PARTITION BY grp, rank) AS products
+        FROM bundles JOIN catalog ON list_has_any(categories, ids)
     ),
-    cells AS (
-        SELECT grp, rank, ids, store_id, the_date, count(DISTINCT customer_id) AS n,
-               count(*) FILTER (list_has_any(categories, ids)) AS bought,
-               coalesce(sum(margin) FILTER (list_has_any(categories, ids)), 0) AS margin
-        FROM pickups JOIN bundles USING (grp) GROUP BY grp, rank, ids, store_id, the_date
+    trips AS (
+        SELECT grp, rank, customer_id, store_id, the_date,
+               coalesce(sum(store_sales - store_cost) FILTER (products > 0), 0) AS margin
+        FROM pickup_sales JOIN days USING (time_id) JOIN segments USING (customer_id)
+        JOIN bundles ON grp = segment_id LEFT JOIN goods USING (grp, rank, product_id)
+        GROUP BY ALL
     ),
-    rates AS (
-        SELECT *, margin / n AS y, bought / n AS z, (
-            SELECT count(DISTINCT category_id) FROM promotions p
-            WHERE p.store_id = cells.store_id AND list_contains(ids, category_id)
-              AND the_date BETWEEN first_day AND last_day
-              AND discount_pct IS NOT NULL AND promotion_id IS NOT NULL
-        ) / len(ids) AS dose
-        FROM cells
-    )""",
-    _centred("by_store", "(SELECT *, dose AS x FROM rates)", "store_id"),
-    _centred("centred", "by_store", "date_trunc('week', the_date)"),
-    """
-    fits AS (
-        SELECT grp, rank, sum(n)::BIGINT AS trips,
-               sum(n * (dose > 0)::INT)::BIGINT AS promoted_trips,
-               if(sum(n * x * x) > 1e-6, sum(n * x * x), NULL) AS spread,
-               sum(n * x * y) / spread AS uplift_per_trip,
-               sum(n * x * z) / spread AS extra_lines_per_trip,
-               uplift_per_trip * sum(n * dose) AS total_uplift,
-               (sum(margin) - total_uplift) / trips AS plain_margin_per_trip
-        FROM centred GROUP BY grp, rank
+    offered AS (
+        SELECT store_id, the_date, list(category_id) AS on_offer
+        FROM promotions JOIN days ON the_date BETWEEN first_day AND last_day
+        WHERE discount_pct IS NOT NULL AND promotion_id IS NOT NULL GROUP BY ALL
     ),
-    errors AS (
-        SELECT grp, rank, sqrt(sum(pull * pull) * count(*) / nullif(count(*) - 1, 0)) AS error
-        FROM (
-            SELECT grp, rank, sum(n * x * (y - uplift_per_trip * x)) AS pull
-            FROM centred JOIN fits USING (grp, rank) GROUP BY grp, rank, store_id
-        )
-        GROUP BY ALL
+    exposures AS (
+        SELECT grp, rank, store_id, the_date, count(*) / max(products) AS exposure
+        FROM (SELECT DISTINCT grp, store_id, the_date FROM trips)
+        JOIN offered USING (store_id, the_date) JOIN goods USING (grp)
+        WHERE list_has_any(categories, on_offer) GROUP BY ALL
     )""",
     """
-    SELECT grp AS segment_id, rank, items, coalesce(trips, 0) AS trips,
-           coalesce(promoted_trips, 0) AS promoted_trips, plain_margin_per_trip, uplift_per_trip,
-           error / spread AS standard_error, extra_lines_per_trip, total_uplift
-    FROM bundles LEFT JOIN fits USING (grp, rank) LEFT JOIN errors USING (grp, rank)""",
+    SELECT grp AS segment_id, rank, store_id, date_trunc('week', the_date) AS week, margin,
+           coalesce(exposure, 0) AS exposure
+    FROM trips LEFT JOIN exposures USING (grp, rank, store_id, the_date)""",
 )

@@ -3,14 +3,17 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from basketweave.kernels.dense import Matrix
 from basketweave.learning import (
+    customer_value,
     demand,
     least_squares,
     newcomers,
@@ -21,6 +24,7 @@ from basketweave.learning import (
 from basketweave.operators.baskets import enrich_lines
 from basketweave.operators.offers import daily_offers
 from basketweave.operators.segmentation import Fit, segment_customers
+from basketweave.plans import predictions, predictions_sql
 from basketweave.plans.inputs import (
     FORECAST_START,
     LAST_QUARTER,
@@ -32,7 +36,7 @@ from basketweave.plans.inputs import (
 )
 from basketweave.runtime.sizing import local_table
 from basketweave.sources.schemas import TABLES, ddl
-from tests.support import assert_rows, dense_profiles, packed_table, rows
+from tests.support import assert_rows, dense_profiles, packed_table, rows, run_sql
 
 QUARTER = NEXT_YEAR - LAST_QUARTER
 
@@ -170,14 +174,60 @@ def test_uplift_recovers_planted_purchases_that_a_plain_comparison_overstates(sp
     sales = local_table(spark, lines, schema)
     offers = daily_offers(local_table(spark, promotions, ddl(TABLES["promotions"])), sales)
     bundle = local_table(spark, [("a", 1, [1, 2])], "segment string, rank int, items array<bigint>")
-    days = uplift.bundle_days(sales, bundle, offers, "segment")
-    means = dict(rows(days.groupBy("dose").agg(F.sum("lines") / F.sum("trips"))))
+    listed = local_table(spark, [(1, [1]), (2, [2])], "product_id bigint, categories array<bigint>")
+    days = uplift.bundle_days(sales, bundle, listed, offers, "segment")
+    means = dict(rows(days.groupBy("exposure").agg(F.sum("lines") / F.sum("trips"))))
     assert means[1.0] - means[0.0] > extra_chance + 0.05
     found = uplift.promotion_uplift(days, "segment").first()
     assert found.extra_lines_per_trip == pytest.approx(extra_chance, abs=0.02)
     assert abs(found.uplift_per_trip - 2 * extra_chance) < 3 * found.standard_error < 0.06
 
 
+def dummy_regression(trips: pd.DataFrame, weights: np.ndarray | float = 1.0) -> float | None:
+    """Exposure's coefficient beside a column for every store and week, if it is determined."""
+    dummies = [pd.get_dummies(trips[name]) for name in ("store_id", "week")]
+    design = (np.column_stack([trips["exposure"], *dummies]).T * np.sqrt(weights)).T
+    if np.linalg.matrix_rank(design) == np.linalg.matrix_rank(design[:, 1:]):
+        return None
+    return float(np.linalg.lstsq(design, trips["margin"] * np.sqrt(weights))[0][0])
+
+
+@pytest.mark.parametrize(("effect", "noise"), [(0, 0), (1.5, 1)])
+@pytest.mark.parametrize("old_stores_close", [False, True])
+def test_uplift_is_least_squares_when_stores_open_late(spark, effect, noise, old_stores_close):
+    rng, records = random.Random(5), []
+    for store, day in np.ndindex(10, 280):
+        is_new, is_late, trips = store >= 5, day >= 140, rng.randint(1, 50)
+        if is_late == is_new or not (is_new or old_stores_close):
+            exposure = rng.choice([0.25, 1]) * (rng.random() < day / 280)
+            margin = store + day // 7 / 4 + effect * exposure + noise * rng.gauss(0, trips**-0.5)
+            records.append((store, date(2024, 1, 1) + timedelta(day), trips, exposure, margin))
+    panel = pd.DataFrame(records, columns=["store_id", "the_date", "trips", "exposure", "margin"])
+    totals = panel.assign(segment="a", rank=1, lines=0, margin=panel["margin"] * panel["trips"])
+    everywhere = totals.assign(rank=2, exposure=totals["store_id"] % 3 / 3)
+    days = spark.createDataFrame(pd.concat([totals, everywhere]))
+    found, undetermined = uplift.promotion_uplift(days, "segment").orderBy("rank").collect()
+    weeks = panel.assign(week=[day.isocalendar().week for day in panel["the_date"]])
+    expected = dummy_regression(weeks, panel["trips"].to_numpy())
+    assert found.uplift_per_trip == pytest.approx(expected, abs=1e-9)
+    assert abs(found.uplift_per_trip - effect) <= 3 * found.standard_error + 1e-9 < 0.1
+    assert {undetermined[name] for name in ("uplift_per_trip", "extra_margin")} == {None}
+
+
+@pytest.mark.parametrize("warehouse", ["small", "odd"])
+def test_uplift_matches_a_regression_over_single_trips(spark, request, warehouse):
+    folder = request.getfixturevalue(warehouse)
+    columns, records = run_sql(folder, predictions_sql.BUNDLE_TRIPS)
+    expected = []
+    for bundle, trips in pd.DataFrame(records, columns=columns).groupby(["segment_id", "rank"]):
+        slope, exposure = dummy_regression(trips), trips["exposure"]
+        extra = None if slope is None else slope * float(exposure.sum())
+        expected.append((*map(int, (*bundle, len(trips), sum(exposure > 0))), slope, extra))
+    found = predictions.promotion_uplift(spark, folder)
+    assert_rows(found.where("trip_count > 0").drop("items", "standard_error"), expected)
+    assert found.where("isnull(standard_error) <> isnull(uplift_per_trip)").isEmpty()
+
+
 def test_forecast_beats_the_baseline_and_is_blind_to_later_sales(spark, medium):
     retail = Retail(spark, medium)
     lines = retail.dated(enrich_lines(retail.table("pickup_sales"), retail.catalog()))
@@ -201,3 +251,40 @@ def test_forecast_beats_the_baseline_and_is_blind_to_later_sales(spark, medium):
     history = lines.where(F.col("the_date") < FORECAST_START)
     blind = demand.forecast_demand(history, retail.offers(), FORECAST_START)
     assert_rows(blind.drop("actual_units"), rows(forecast.drop("actual_units")))
+
+
+def test_value_forecast_beats_the_baseline_and_is_blind_to_the_quarter(spark, medium):
+    retail = Retail(spark, medium)
+    dated = stored(retail.dated(retail.baskets()), "the_date", "margin")
+    forecast = predictions.customer_value_forecast(spark, medium)
+    errors = customer_value.forecast_errors(forecast)
+    assert errors["forecast_baskets_error"] < 0.85 * errors["baseline_baskets_error"]
+    assert errors["forecast_margin_error"] < 0.95 * errors["baseline_margin_error"]
+
+    past, coming = defaultdict(list), defaultdict(list)
+    for customer, day, margin in rows(dated, "customer_id", "the_date", "margin"):
+        (past if day < LAST_QUARTER else coming)[customer].append(margin)
+    expected = [
+        (who, len(own) / 3, float(sum(own)) / 3, len(coming[who]), sum(coming[who], Decimal()))
+        for who, own in past.items()
+    ]
+    assert_rows(forecast.drop("forecast_baskets", "forecast_margin"), expected)
+    history = dated.where(F.col("the_date") < LAST_QUARTER)
+    blind = customer_value.forecast_customer_value(history, LAST_QUARTER, QUARTER, 3)
+    assert_rows(blind.select(blind.columns[:3]), rows(forecast, *blind.columns[:3]))
+
+
+def test_the_trip_model_recovers_simulated_customers(spark):
+    rng, customers, later = np.random.default_rng(1), [], 0
+    for first in rng.integers(30, 300, 8000).tolist():
+        rate, leaving = rng.gamma([2.0, 0.3], 1 / 50)
+        days = np.cumsum(rng.exponential(1 / rate, 400))
+        days = days[days * leaving < rng.exponential()]
+        seen = np.append(0, days[days < first])
+        customers.append((len(seen), first, round(first - seen[-1])))
+        later += np.count_nonzero((first <= days) & (days < first + 90))
+    table = local_table(spark, customers, "trips bigint, first int, last int")
+    model = customer_value.fit_trips(table)
+    assert model == pytest.approx((2.0, 0.3, 50), rel=0.25)
+    total = table.agg(F.sum(customer_value.expected_trips(model, 90))).first()[0]
+    assert total == pytest.approx(later, rel=0.1)
