@@ -1,6 +1,7 @@
 """The definitions, computed the slow and obvious way in exact fractions."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 
@@ -111,3 +112,32 @@ def basket_partners(sales: list[tuple]) -> list[tuple]:
         best = enumerate(sorted(scored)[:5], 1)
         found += [(one, rank, other, -freq, float(-score)) for rank, (score, freq, other) in best]
     return found
+
+
+def unstacked_returns(lines: list[tuple]) -> tuple[list[tuple], dict[tuple, Decimal]]:
+    """From lines of customer, product, date and units: the matches and the net purchases."""
+    left, returns, matches = Counter(), Counter(), []
+    for *key, units in lines:
+        if units and None not in key:
+            (left if units > 0 else returns)[tuple(key)] += abs(Decimal(str(units)))
+    for key, wanted in sorted(returns.items()):
+        takes = []
+        for purchase in sorted((one for one in left if key[:2] <= one <= key), reverse=True):
+            if taken := min(wanted, left[purchase]):
+                takes.append((purchase[2], taken))
+                left[purchase] -= taken
+                wanted -= taken
+        takes += [(None, wanted)] * bool(wanted)
+        matches += [(*key, number, *take) for number, take in enumerate(takes, 1)]
+    return matches, dict(left)
+
+
+def coupons_in_turn(candidates: list[tuple], per_customer: int) -> list[tuple]:
+    """The grants from visiting each customer, product, score and limit once, best first."""
+    received, given, grants = Counter(), Counter(), []
+    for customer, product, score, limit in sorted(candidates, key=lambda one: (-one[2], one)):
+        if received[customer] < per_customer and given[product] < limit:
+            received[customer] += 1
+            given[product] += 1
+            grants.append((customer, received[customer], product, score, limit))
+    return grants

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict, namedtuple
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from decimal import Decimal
 from fractions import Fraction
 from functools import cached_property
@@ -9,8 +10,12 @@ from hashlib import md5
 from itertools import combinations, pairwise, permutations, product
 from statistics import mean, median
 
+import numpy as np
 import pytest
 
+from basketweave import CatalogSettings
+from basketweave.jobs.catalog import RawFiles, inspect_catalog
+from basketweave.jobs.promotion import run_both_jobs
 from basketweave.plans import (
     baskets,
     bundles,
@@ -23,6 +28,7 @@ from basketweave.plans import (
     similarity,
 )
 from basketweave.plans.inputs import SECOND_HALF
+from basketweave.sources import csv_files
 from basketweave.sources.schemas import TABLES
 from tests import brute_force, warehouses
 from tests.support import assert_rows, run_ahead
@@ -74,10 +80,11 @@ def weakest(trips: list[Basket], items: tuple) -> Fraction | None:
     return Fraction(len(holders(trips, items)), peak) if peak else None
 
 
-def best_bundles(trips: list[Basket]) -> list[tuple[int, tuple, int, Fraction]]:
+def best_bundles(trips: list[Basket], related: set = frozenset()) -> list[tuple]:
     sets = frequent(trips, longest=4)
     population = rule_trips(trips, sets)
     scored = [(s, freq, weakest(population, s)) for s, freq in sets.items() if len(s) > 1]
+    scored = [row for row in scored if related.isdisjoint(combinations(row[0], 2))]
     scored.sort(key=lambda row: (-row[2], -row[1], len(row[0]), row[0]))
     return [(rank, *row) for rank, row in enumerate(scored[:8], 1)]
 
@@ -87,13 +94,21 @@ def profile(trips: list[Basket]) -> dict[int, Fraction]:
     return {item: Fraction(count, len(trips)) for item, count in counts.items()}
 
 
+def assigned(vectors: np.ndarray, centroids: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's most similar centroid, and that similarity."""
+    others = np.array(list(centroids.values()))
+    dots = vectors @ others.T
+    scores = dots / ((vectors**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - dots)
+    return np.array(list(centroids))[scores.round(12).argmax(axis=1)], scores.max(axis=1)
+
+
 class Shop:
-    """The odd warehouse as Python objects."""
+    """The odd warehouse as Python objects, with other rows for some of its tables if given."""
 
-    def __init__(self) -> None:
+    def __init__(self, **tables: list[tuple]) -> None:
         self.rows = {
             name: list(map(namedtuple(name, TABLES[name])._make, rows))
-            for name, rows in warehouses.odd_tables().items()
+            for name, rows in (warehouses.odd_tables() | tables).items()
         }
         self.prices = {row.product_id: row for row in self.rows["price_list"]}
         self.dates = dict(self.rows["calendar_days"])
@@ -162,6 +177,38 @@ class Shop:
     def segments(self) -> dict[int, list[list[Basket]]]:
         return grouped(self.customers.values(), self.segment)
 
+    def dense(self, groups: Iterable[list[Basket]]) -> np.ndarray:
+        axis = sorted(self.items(self.prices.values()))
+        return np.array([[one.get(at, 0) for at in axis] for one in map(profile, groups)], float)
+
+    def fit(self, count: int = 4, seed: int = 42) -> dict[int, np.ndarray]:
+        """Like ``centroids``, but in doubles, which is fast enough for many fits."""
+
+        def digest(trip):
+            return md5(f"{seed}:{trip.time_id}:{trip.customer_id}".encode()).digest()
+
+        trips = self.dense([trip] for trip in sorted(self.baskets, key=digest) if trip.items)
+        found = dict(enumerate(trips[:count]))
+        for vectors in [trips] + [self.dense(self.customers.values())] * 50:
+            chosen, _ = assigned(vectors, found)
+            sums = {segment: vectors[chosen == segment].sum(axis=0) for segment in found}
+            found = {segment: total / total.max() for segment, total in sums.items() if total.any()}
+        return found
+
+    def report(self, centroids: dict[int, np.ndarray]) -> dict[tuple, tuple]:
+        """The rank, freq and gross margin of each segment's bundles."""
+        chosen, _ = assigned(self.dense(self.customers.values()), centroids)
+        owner, found = dict(zip(self.customers, chosen.tolist())), {}
+        for segment, trips in grouped(self.baskets, lambda one: owner[one.customer_id]).items():
+            best = best_bundles(trips)
+            for rank, items, freq, _ in best:
+                value = sum(
+                    float(trip.margin) * freq / sum(n for _, s, n, _ in best if trip.items >= {*s})
+                    for trip in holders(self.baskets, items)
+                )
+                found[segment, text(items)] = rank, freq, value
+        return found
+
     def shares(self, tier: str, items: tuple, freq: int) -> list[tuple[Basket, float]]:
         rivals = [bundle[2:] for bundle in self.bundles if bundle[0] == tier]
         return [
@@ -494,6 +541,160 @@ def cycles():
             yield *key, len(days), days[-1], float(median((b - a).days for a, b in pairwise(days)))
 
 
+@defines(bundles.cross_branch_bundles, "card_tier rank items freq all_confidence")
+def unrelated_bundles():
+    lists = (sorted(SHOP.items([listed])) for listed in SHOP.prices.values())
+    related = {pair for items in lists for pair in combinations(items, 2)}
+    for tier, trips in SHOP.tiers.items():
+        for rank, items, freq, score in best_bundles(trips, related):
+            yield tier, rank, text(items), freq, float(score)
+
+
+def by_home_store(rows: Iterable, customer: Callable) -> dict:
+    homes = {row.customer_id: row.home_store_id for row in SHOP.rows["shoppers"]}
+    groups = grouped(rows, lambda row: homes.get(customer(row)))
+    return {store: group for store, group in groups.items() if store is not None}
+
+
+@defines(bundles.store_top_bundles, "home_store_id rank items freq all_confidence")
+def store_bundles():
+    for store, trips in by_home_store(SHOP.baskets, lambda trip: trip.customer_id).items():
+        for rank, items, freq, score in best_bundles(trips):
+            yield store, rank, text(items), freq, float(score)
+
+
+@defines(similarity.store_category_mix, "home_store_id category_id mean_weight peak_weight")
+def store_mixes():
+    for store, members in by_home_store(SHOP.customers, lambda customer: customer).items():
+        sums = sum((Counter(profile(SHOP.customers[member])) for member in members), Counter())
+        for item, total in sums.items():
+            yield store, item, float(total / len(members)), float(total / max(sums.values()))
+
+
+@defines(similarity.lookalike_audience, "customer_id model_customer_id similarity")
+def lookalikes():
+    worth = {who: sum(trip.margin for trip in trips) for who, trips in SHOP.customers.items()}
+    best_first = sorted(worth, key=lambda who: (-worth[who], who))
+    models = {who: profile(SHOP.customers[who]) for who in best_first[:100]}
+    for who in best_first[100:]:
+        model = brute_force.nearest(own := profile(SHOP.customers[who]), models)
+        yield who, model, float(brute_force.tanimoto(own, models[model]))
+
+
+@defines(
+    segments.segment_count_sweep, "k live_segments smallest_segment largest_segment mean_similarity"
+)
+def count_sweep():
+    for count in range(2, 9):
+        chosen, scores = assigned(SHOP.dense(SHOP.customers.values()), SHOP.fit(count))
+        sizes = Counter(chosen).values()
+        yield count, len(sizes), min(sizes), max(sizes), float(scores.mean())
+
+
+@defines(segments.segment_seed_stability, "seed live_segments mean_similarity agreement")
+def seed_stability():
+    profiles, together = SHOP.dense(SHOP.customers.values()), {}
+    for seed in range(42, 47):
+        chosen, scores = assigned(profiles, SHOP.fit(seed=seed))
+        together[seed] = np.array([a == b for a, b in combinations(chosen, 2)])
+        agreement = np.mean(together[seed] == together[42])
+        yield seed, len(set(chosen)), float(scores.mean()), float(agreement)
+
+
+@defines(
+    ingest.bundle_report_refresh,
+    "segment_id items old_rank old_freq old_gross_margin rank freq gross_margin",
+)
+def refreshed_report():
+    def parsed(line: str) -> tuple:
+        numbers = [Decimal(n) if (n := field.strip(' "\r')) else None for field in line.split(",")]
+        return *(None if n is None else int(n) for n in numbers[:5]), *numbers[5:], None
+
+    texts = [line for *_, line in set(SHOP.rows["sales_feed"]) if line]
+    late = [parsed(line) for line in texts if warehouses.ODD_FEED_LINES.get(line, "ok") == "ok"]
+    centroids, absent = SHOP.fit(), (None,) * 3
+    merged = Shop(sales_fact=SHOP.rows["sales_fact"] + late)
+    old, new = SHOP.report(centroids), merged.report(centroids)
+    for bundle in old.keys() | new.keys():
+        yield *bundle, *old.get(bundle, absent), *new.get(bundle, absent)
+
+
+@defines(ingest.return_matching, "customer_id product_id return_date match_no purchase_date units")
+def matched_returns():
+    lines = [
+        (line.customer_id, line.product_id, SHOP.dates.get(line.time_id), line.unit_sales)
+        for line in SHOP.rows["sales_fact"]
+    ]
+    return brute_force.unstacked_returns(lines)[0]
+
+
+@defines(campaigns.campaign_coupon_allocation, "customer_id rank product_id score coupon_limit")
+def mailing_list():
+    bought = [n for trip in SHOP.baskets for n in trip.lines if (n.unit_sales or 0) > 0]
+    scores = {
+        key: len({line.time_id for line in lines}) * margin
+        for key, lines in grouped(bought, lambda line: (line.customer_id, line.product_id)).items()
+        if (margin := SHOP.margin(lines[0]._replace(unit_sales=1)) or 0) > 0
+    }
+    buyers = Counter(item for _, item in scores)
+    candidates = [(*key, score, -(-buyers[key[1]] // 10)) for key, score in scores.items()]
+    return brute_force.coupons_in_turn(candidates, 3)
+
+
+def derived_catalog(settings: CatalogSettings) -> tuple[list[tuple], dict[str, int]]:
+    """The price list and the ids by name that follow from the raw tables."""
+    classes = {row[0]: row[1:] for row in SHOP.rows["product_classes"]}
+    labels = {item: classes[kind] for item, kind in SHOP.rows["products"] if kind in classes}
+    sold = grouped(SHOP.rows["sales_fact"], lambda line: line.product_id)
+    counts = Counter(labels[item][0] for item in labels for _ in sold.get(item, ()))
+    dominant = {name for name, n in counts.items() if name and n >= (settings.threshold or np.inf)}
+    names = {name for row in classes.values() for name in row[: settings.depth] if name} - dominant
+    ids = {name: at for at, name in enumerate(sorted(names), not settings.zero_index)}
+
+    def unit_median(lines: list, amount: str) -> float:
+        known = [n for n in lines if n.unit_sales and getattr(n, amount) is not None]
+        return median([getattr(n, amount) / n.unit_sales for n in known] or [np.nan])
+
+    rows = []
+    for item in labels.keys() & sold.keys():
+        own = set(labels[item][: settings.depth])
+        kept = set() if settings.skip_filtered and own & dominant else own & names
+        price, cost = (unit_median(sold[item], amount) for amount in ("store_sales", "store_cost"))
+        amounts = price, 0.8 * cost, cost - 0.8 * cost
+        cents = [None if np.isnan(x) else Decimal(round(x * 100)) / 100 for x in amounts]
+        rows.append((item, text(ids[name] for name in kept), *cents))
+    return rows, ids
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        CatalogSettings(depth=3),
+        CatalogSettings(depth=1, threshold=70),
+        CatalogSettings(depth=2, threshold=70, zero_index=True, skip_filtered=True),
+    ],
+)
+def test_both_jobs_on_csv_files(spark, odd, tmp_path, settings):
+    raw = RawFiles(*(f"{tmp_path}/{name}" for name in RawFiles._fields))
+    for table, path in zip(("product_classes", "products", "sales_fact"), raw):
+        csv_files.write_csv(spark.read.parquet(f"{odd}/{table}.parquet"), path)
+    report, _ = run_both_jobs(spark, raw, f"{tmp_path}/out", replace(settings, line_breaks=True))
+    prepared = [f"{tmp_path}/out/prepared/{name}" for name in ("catalog", "dictionary")]
+
+    price_list, ids = derived_catalog(settings)
+    assert_rows(csv_files.read_dictionary(spark, prepared[1]), [row[::-1] for row in ids.items()])
+    columns = "product_id items srp wholesale_price inventory_cost category_names".split()
+    named = [
+        (*row, "|".join(name for name, at in ids.items() if str(at) in row[1].split("-")))
+        for row in price_list
+    ]
+    assert_rows(inspect_catalog(spark, *prepared).select(columns), named)
+    shop = Shop(price_list=price_list)
+    expected = [(*bundle, *figures) for bundle, figures in shop.report(shop.fit()).items()]
+    assert expected
+    assert_rows(report.select("segment_id", "items", "rank", "freq", "gross_margin"), expected)
+
+
 def _run(spark, warehouse: str, analysis: Callable, columns: str, definition: Callable) -> int:
     expected = list(definition())
     assert_rows(analysis(spark, warehouse).select(columns.split()), expected)
