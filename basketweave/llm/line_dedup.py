@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.frames import bind, text_or_empty, texts_of
+from basketweave.llm.frames import WORD, bind, text_or_empty, texts_of
 from basketweave.llm.line_index import LineIndex
 from basketweave.operators.joins import lookup_join, salted_join
 from basketweave.runtime.scratch import keeps_only_result, materialize, scratch_path
@@ -45,11 +45,30 @@ def drop_repeated_lines(
     ``LineIndex`` in ``batches`` id ranges, from the top; their number doesn't affect the result.
 
     A null text stays null, and a text that loses every line becomes empty. Rows that share an id
-    count as one document and are all returned. A row without an id isn't counted or changed.
+    count as one document and are all returned. A row without an id isn't counted or changed. Texts
+    of any length are read whole, and an empty table stays empty.
+    """
+    return _documents(_cleaned(docs, min_chars, min_documents, batches, fanout))
+
+
+def drop_repeated_lines_and_husks(
+    docs: DataFrame,
+    min_words: int,
+    min_percent: int,
+    min_chars: int = 20,
+    min_documents: int = 3,
+    batches: int = 3,
+    fanout: int = 2,
+) -> DataFrame:
+    """Like ``drop_repeated_lines``, but without the scraps that this leaves of copied documents.
+
+    A *husk* has lost lines, and has under ``min_words`` or ``min_percent`` of its words left. A
+    document that lost no line always stays, even if its text is null or empty.
     """
     cleaned = _cleaned(docs, min_chars, min_documents, batches, fanout)
-    row = F.col("row").withField("text", F.col("text"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    before, after = (F.regexp_count(text, F.lit(WORD)) for text in ("row.text", "text"))
+    least = F.greatest(F.lit(min_words), before * (min_percent / 100))
+    return _documents(cleaned.where(F.when(F.col("n_dropped") > 0, after >= least).otherwise(True)))
 
 
 def repeated_line_report(
@@ -63,6 +82,11 @@ def repeated_line_report(
     return cleaned.drop("row")
 
 
+def _documents(cleaned: DataFrame) -> DataFrame:
+    row = F.col("row").withField("text", F.col("text"))
+    return cleaned.select(row.alias("row")).select("row.*")
+
+
 def _cleaned(
     docs: DataFrame, min_chars: int, min_documents: int, batches: int, fanout: int
 ) -> DataFrame:

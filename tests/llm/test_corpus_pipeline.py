@@ -1,8 +1,10 @@
 """Every stage's decisions reach the packed sequences. The personal data here is made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from basketweave.llm import queries
 from basketweave.runtime.scratch import materialize
 from basketweave.runtime.sizing import local_table
 from tests.llm import corpus
@@ -44,7 +46,48 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert corpus.in_order(starts.collect()) == corpus.in_order(zip(texts["pseudonyms"]))
 
 
-def test_command_line_writes_sequences(spark, tmp_path):
+@pytest.mark.parametrize("line_words", [12, 60])
+def test_exact_and_near_copies_of_many_lines_leave_one_whole_document(spark, tmp_path, line_words):
+    lines = [" ".join(corpus.prose(seed, line_words)) for seed in range(12)]
+    near = [[*lines[:at], f"{lines[at]} edited", *lines[at + 1 :]] for at in range(5)]
+    texts = dict(enumerate(map("\n".join, [lines] * 5 + near), 100))
+    docs = write_corpus(spark, tmp_path, list(texts.items()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+    assert docs.select("doc_id", "text").collect() == [(109, texts[109])]
+
+
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [
+        ("line_dedup", []),
+        ("near_duplicates", [6, 13, 2**63 - 1]),
+        ("pseudonyms", []),
+        ("packing", []),
+    ],
+)
+def test_later_stages_take_odd_rows_too(spark, tmp_path, name, lost):
+    documents = corpus.odd_documents()
+    docs = corpus.table(spark, documents)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, str(tmp_path))
+    kept = result.where("start = 0") if name == "packing" else result
+    assert corpus.in_order(kept.select("doc_id").collect() + list(zip(lost))) == corpus.in_order(
+        document[:1] for document in documents
+    )
+    assert name == "packing" or set(corpus.assert_columns_pass(docs, result)) <= set(documents)
+    assert stage(spark, corpus.table(spark, []), str(tmp_path)).isEmpty()
+
+
+def test_command_line_needs_a_secret(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert queries.SECRET_SETTING in capsys.readouterr().err
+
+
+def test_command_line_writes_sequences(spark, tmp_path, request):
+    spark.conf.set(queries.SECRET_SETTING, "made up for the test")
+    request.addfinalizer(lambda: spark.conf.unset(queries.SECRET_SETTING))
     write_corpus(spark, tmp_path, [(100 + n, " ".join(corpus.prose(n // 2, 60))) for n in range(6)])
     corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences", "--pad-id=-1"])
     (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
