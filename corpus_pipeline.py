@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences.
 
 Junk goes first, so that later stages have less to read. Shared lines go before near copies are
-sought, so that boilerplate neither makes nor hides a match. Pseudonyms come last before packing,
-and are only computed for what stays.
+sought, so that boilerplate neither makes nor hides a match. Of three or more copies, that leaves
+the last one whole and scraps of the others, which resemble nothing any more; so they go at once.
+Pseudonyms come last before packing, and are only computed for what stays.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the
+last pass on every other column, with its nulls and whatever its name.
 """
 
 import argparse
@@ -17,29 +21,51 @@ from basketweave.sources.tables import write_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# With less of its own, a document shares as much with others as a near copy does.
+_LEAST_OWN_PERCENT = 25
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, judged against the labelled good ones."""
+    """The documents that pass the quality rules, judged against the labelled good ones.
+
+    Null and empty texts go. Rows are judged one by one, also repeated ones and those without an id.
+    """
     return quality.keep_quality(docs, queries.labelled_quality_model(docs, sf_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with each line that three or more hold left only in the last of them."""
-    return _remeasured(line_dedup.drop_repeated_lines(docs))
+    """The documents, with each line that three or more hold left only in the last of them.
+
+    A document goes if that makes it too short for the quality rules, or takes over three quarters
+    of its words. Null and empty texts and rows without an id stay as they are. Repeated rows count
+    as one holder, and stay or go together.
+    """
+    kept = line_dedup.drop_repeated_lines_and_husks(docs, quality.MIN_WORDS, _LEAST_OWN_PERCENT)
+    return _remeasured(kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies.
+
+    Null and empty texts resemble nothing and stay, as do rows without an id. Of rows that share an
+    id, the first by text stays.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for their personal data."""
+    """All documents, with pseudonyms for their personal data.
+
+    Null and empty texts stay as they are. Every row is kept, also repeated or without an id.
+    """
     return _remeasured(pseudonyms.pseudonymize(docs, queries.session_secret(spark)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The place of every piece of every document in the training sequences.
+
+    A null or empty text is just the end token. Every row is packed, also repeated or without an id.
+    """
     return queries.training_pieces(docs)
 
 
@@ -85,6 +111,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--pad-id", type=int, default=0, help="token id that fills up sequences")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    if not spark.conf.get(queries.SECRET_SETTING, None):
+        parser.error(f"set {queries.SECRET_SETTING}, or anyone could undo the pseudonyms")
     write_table(training_sequences(spark, args.corpus, args.pad_id), args.output)
 
 
