@@ -30,7 +30,8 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = 5) -> Column:
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, width: int = 5) -> DataFrame:
     """Every row's ``doc_id``, ``sketch`` and estimated ``n_shingles``, without a shuffle.
 
-    Rows are sketched one by one, so repeated rows and null ids need no care.
+    A null or empty text has the empty sketch. Rows are sketched one by one and whole, however long,
+    so repeated rows and null ids need no care, and an empty table stays empty.
     """
     sketches = texts_of(docs).select("doc_id", sketch(F.col("text"), k, width).alias("sketch"))
     return sketches.withColumn("n_shingles", distinct_shingles(F.col("sketch"), k))

@@ -34,7 +34,8 @@ def pack_documents(
     shuffled, unless ``with_ids`` asks for their ``ids`` too.
 
     A null or empty text is just the end id. Every row is packed, repeated or without an id. Pieces
-    of equal length are placed in the order of their ids, so a run can be repeated.
+    of equal length are placed in the order of their ids, so a run can be repeated. A long text
+    takes as many pieces as it needs, and an empty table gives none.
 
     Args:
         tokenizer_path: A JSON file of the ``tokenizers`` library. Executors needn't see it.

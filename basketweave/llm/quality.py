@@ -65,6 +65,7 @@ def judge_quality(
 
     Rows are judged one by one, so repeated rows and null ids need no care. A null or empty text has
     all counts 0 and score 0, and fails for its length. A score equal to the threshold passes.
+    Texts of any length are measured whole, and an empty table stays empty.
 
     Returns:
         ``doc_id``; ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the

@@ -1,4 +1,4 @@
-"""What two of the text queries return, stated plainly in DuckDB SQL over a view ``documents``."""
+"""What some queries return, stated plainly in DuckDB SQL over ``documents`` and ``embeddings``."""
 
 _FOLDED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -53,3 +53,50 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+_FINITE_VECTORS = """
+vectors AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)"""
+
+# The graph search finds nearly all of these.
+EXACT_NEAREST_VECTORS = f"""
+WITH {_FINITE_VECTORS}, usable AS (FROM vectors WHERE len(list_filter(v, lambda x: x <> 0)) > 0)
+SELECT q.vec_id AS query_id,
+    (row_number() OVER (PARTITION BY q.vec_id ORDER BY list_distance(q.v, c.v), c.vec_id))::INT
+        AS rank,
+    c.vec_id, list_distance(q.v, c.v) AS score
+FROM usable q JOIN usable c ON q.vec_id <> c.vec_id AND len(q.v) = len(c.v)
+WHERE q.vec_id % 100 = 0
+QUALIFY rank <= 10
+"""
+
+_LLOYD_ROUND = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, p, c,
+        list_sum(list_transform(p, lambda x, i: (x - c[i]) * (x - c[i])))::BIGINT AS distance
+    FROM points, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+), centroids_{1} AS (
+    SELECT cluster, coalesce(list(mean ORDER BY i) FILTER (i > 0), any_value(c)) AS c
+    FROM centroids_{0} LEFT JOIN (
+        SELECT cluster, i, floor(sum(p[i]) / count(*))::BIGINT AS mean
+        FROM assigned_{0}, range(1, 65) places(i) GROUP BY ALL
+    ) USING (cluster)
+    GROUP BY cluster
+)"""
+
+VECTOR_CLUSTERS = f"""
+WITH {_FINITE_VECTORS}, points AS MATERIALIZED (
+    SELECT vec_id, list_transform(v, lambda x: floor(256 * x)::BIGINT) AS p
+    FROM vectors WHERE len(v) = 64
+), centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster, p AS c
+    FROM points QUALIFY cluster < 40
+), {",".join(_LLOYD_ROUND.format(number, number + 1) for number in range(6))}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM assigned_5
+"""

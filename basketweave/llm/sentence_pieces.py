@@ -52,8 +52,9 @@ def load_vocabulary(model_path: str) -> Vocabulary:
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """Every row's ``doc_id`` and ``ids``, without begin or end ids. Nothing is shuffled.
 
-    A null or empty text has no ids. Rows are encoded one by one, so repeated rows and null ids need
-    no care. ``decoded`` adds the ``text`` that ``decode_documents`` would give, in the same pass.
+    A null or empty text has no ids. Rows are encoded one by one and whole, however long, so
+    repeated rows and null ids need no care, and an empty table stays empty. ``decoded`` adds the
+    ``text`` that ``decode_documents`` would give, in the same pass.
     """
     encode = partial(pieces.encode_rows, vocabulary=vocabulary, decoded=decoded)
     schema = "doc_id bigint, ids array<int>" + (", text string" if decoded else "")

@@ -1,5 +1,7 @@
 """The text queries against their SQL, and the plans of those that must stay in the JVM."""
 
+import os
+
 import duckdb
 import pytest
 
@@ -7,12 +9,28 @@ from basketweave.llm import queries, queries_sql
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.repeated_lines])
-def test_query_matches_its_sql(spark, medium, query):
+def sql_rows(folder, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium}/documents.parquet").create_view("documents")
-        result = connection.sql(getattr(queries_sql, query.__name__.upper()))
-        columns, expected = result.columns, result.fetchall()
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
+
+
+def test_graph_search_finds_nearly_all_exact_neighbours(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    columns, exact = sql_rows(folder, queries_sql.EXACT_NEAREST_VECTORS)
+    found = queries.nearest_vectors(spark, folder)
+    assert found.dtypes == list(zip(columns, ["bigint", "int", "bigint", "double"]))
+    pairs = {row[::2] for row in found.collect()}
+    assert len(pairs) == len(exact) and sum(row[::2] in pairs for row in exact) >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicates, queries.repeated_lines, queries.vector_clusters]
+)
+def test_query_matches_its_sql(spark, medium, query):
+    columns, expected = sql_rows(medium, getattr(queries_sql, query.__name__.upper()))
     found = query(spark, medium)
     assert found.columns == columns
     assert_rows(found, expected)
