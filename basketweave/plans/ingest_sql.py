@@ -159,3 +159,43 @@ FROM (
     FROM sales_fact JOIN calendar_days USING (time_id) LEFT JOIN price_list USING (product_id)
 )
 GROUP BY store_id, month_start"""
+
+RETURN_MATCHING = statement(
+    """
+    moves AS MATERIALIZED (
+        SELECT customer_id, product_id, the_date, unit_sales > 0 AS is_purchase,
+               abs(sum(unit_sales::DECIMAL(18, 4))) AS units
+        FROM sales_fact JOIN calendar_days USING (time_id)
+        WHERE customer_id IS NOT NULL AND unit_sales <> 0 GROUP BY ALL
+    ),
+    balances AS MATERIALIZED (
+        SELECT *, sum(if(is_purchase, units, -units)) OVER (
+            PARTITION BY customer_id, product_id ORDER BY the_date, NOT is_purchase) AS balance
+        FROM moves
+    ),
+    remainders AS (
+        SELECT customer_id, product_id, r.the_date AS return_date, p.the_date AS purchase_date,
+               p.units AS bought, greatest(0, p.units + least(0, min(r.balance - p.balance) OVER (
+                   PARTITION BY customer_id, product_id, p.the_date ORDER BY r.the_date))) AS kept
+        FROM balances p JOIN balances r USING (customer_id, product_id)
+        WHERE p.is_purchase AND NOT r.is_purchase AND p.the_date <= r.the_date
+    ),
+    taken AS (
+        SELECT * EXCLUDE (bought, kept), lag(kept, 1, bought) OVER (
+            PARTITION BY customer_id, product_id, purchase_date ORDER BY return_date
+        ) - kept AS units
+        FROM remainders
+    ),
+    rests AS (
+        SELECT customer_id, product_id, return_date, NULL, sum(units) FROM (
+            SELECT customer_id, product_id, return_date, -units AS units FROM taken UNION ALL
+            SELECT customer_id, product_id, the_date, units FROM moves WHERE NOT is_purchase
+        )
+        GROUP BY customer_id, product_id, return_date
+    )""",
+    """
+    SELECT *, (row_number() OVER (
+        PARTITION BY customer_id, product_id, return_date ORDER BY purchase_date DESC NULLS LAST
+    ))::INT AS match_no
+    FROM (FROM taken UNION ALL FROM rests) WHERE units > 0""",
+)
