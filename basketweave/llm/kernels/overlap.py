@@ -1,7 +1,7 @@
 """Prefixes of shingle sets, and exact Jaccard links among a bounded number of sets."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from basketweave.llm.kernels.arrays import (
 from basketweave.llm.kernels.words import shingle_sets
 
 _SHORT_LIST = 16
+_SETS_AT_ONCE = 256
 _LISTS_PER_PRODUCT = 2048
 
 
@@ -121,25 +122,33 @@ def tile_link_counts(rows: pa.RecordBatch, percent: int) -> pa.RecordBatch:
     """For the sets of some whole tiles, the ``copies`` that only shared differences link them to.
 
     Two sets count only in the first venue that they share, and there in the tile of their blocks.
+    Rows come in the order of their blocks, which are compared a few hundred sets at a time.
     """
-    copies, slack, blocks, other_blocks = (
-        rows[name].to_numpy() for name in ("copies", "slack", "block", "other_block")
-    )
+    copies, blocks, opposite = (rows[one].to_numpy() for one in ("copies", "block", "other_block"))
     counts = np.zeros(len(rows), np.int64)
     for start, stop in pairwise(run_bounds(rows["tile"].to_numpy())):
-        tile = slice(start, stop)
-        differences, bounds = unpacked(rows["difference"][tile], np.int64)
-        shared = _overlaps(differences, owners_of(bounds), stop - start)
-        lacking = -slack[tile, None] - slack[tile]
-        linked = (lacking > 0) & (2 * (100 + percent) * shared >= lacking)
-        linked &= other_blocks[tile, None] == blocks[tile]
-        np.fill_diagonal(linked, False)
-        earlier = rows["earlier_venues"][tile]
-        venues, owners = earlier.flatten().to_numpy(), earlier.value_parent_indices().to_numpy()
-        counts[tile] = (linked & (_overlaps(venues, owners, stop - start) == 0)) @ copies[tile]
+        cuts = start + run_bounds(blocks[start:stop], np.arange(stop - start) // _SETS_AT_ONCE)
+        parts = [np.arange(*ends) for ends in pairwise(cuts)]
+        for some, others in combinations_with_replacement(parts, 2):
+            if opposite[some[0]] == blocks[others[0]]:
+                linked = _borderline_links(rows.take(np.union1d(some, others)), percent)
+                linked = linked[: len(some), -len(others) :] & (some[:, None] < others)
+                counts[some] += linked @ copies[others]
+                counts[others] += copies[some] @ linked
     return pa.record_batch({"digest": rows["digest"], "n_links": counts}).filter(counts > 0)
 
 
+def _borderline_links(sets: pa.RecordBatch, percent: int) -> np.ndarray:
+    """Whether any two sets link despite their slacks, and have met in no earlier venue."""
+    differences, bounds = unpacked(sets["difference"], np.int64)
+    shared, slack = _overlaps(differences, owners_of(bounds), len(sets)), sets["slack"].to_numpy()
+    lacking = -slack[:, None] - slack
+    linked = (lacking > 0) & (2 * (100 + percent) * shared >= lacking)
+    earlier = sets["earlier_venues"]
+    venues, owners = earlier.flatten().to_numpy(), earlier.value_parent_indices().to_numpy()
+    return linked & (_overlaps(venues, owners, len(sets)) == 0) if len(venues) else linked
+
+
 def _compared_tiles(
     rows: pa.RecordBatch, width: int
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -21,7 +21,7 @@ from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import keeps_only_result, materialize
 
 _PIVOT_VOTERS = 15
-_DIFFERENCES_PER_BLOCK = 1024
+_DIFFERENCES_PER_BLOCK = 8192
 _MEMBERS = (
     "component_id bigint, digest binary, copies bigint, venues array<bigint>, "
     "slack bigint, difference binary"
@@ -102,4 +102,4 @@ def _fringe_links(members: DataFrame, percent: int, block_shingles: int) -> Data
         .drop("component_id", "venue", "venues", "least", "fringe", "core")
     )
     schema = "digest binary, n_links bigint"
-    return map_groups(tiles, ["tile"], overlap.tile_link_counts, schema, percent=percent)
+    return map_groups(tiles, ["tile"], overlap.tile_link_counts, schema, ["block"], percent=percent)

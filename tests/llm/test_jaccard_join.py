@@ -87,6 +87,15 @@ def test_counting_links_among_near_copies_takes_linear_work(spark, monkeypatch):
     assert 0 < compared[1] <= 5 * compared[0]
 
 
+def test_link_counts_in_a_large_group_near_the_threshold(spark):
+    original = corpus.prose(0, 150)
+    documents = corpus.numbered([corpus.edited(original, at, 2 + at % 3) for at in range(900)])
+    sets = [set(map(hash, corpus.shingles(text))) for _, text in documents]
+    counts = [sum(7 * len(a & b) >= 3 * (len(a) + len(b)) for b in sets) - 1 for a in sets]
+    groups = jaccard_join.near_duplicate_groups(corpus.table(spark, documents), count_links=True)
+    assert sorted(groups.select("doc_id", "n_links").collect()) == list(enumerate(counts))
+
+
 def test_every_link_between_different_sets_is_listed(spark):
     documents, firsts, expected = families(15, 12), {}, []
     for doc_id, text in documents:
