@@ -16,7 +16,6 @@ from basketweave.llm.kernels import graph
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import keeps_only_result, materialize, scratch_scope, settle
-from basketweave.sources.tables import write_table
 
 _FOUND = "digest binary, first_id bigint, score double, query_id bigint"
 
@@ -63,16 +62,17 @@ class VectorIndex(NamedTuple):
 def build_index(
     vectors: DataFrame, path: str, settings: GraphSettings = GraphSettings()
 ) -> VectorIndex:
-    """Index every usable row of a vector table, into a folder.
+    """Index every usable row of a vector table, into a folder that holds no index yet.
 
     A row without an id, or whose vector is null, empty, zero, or has a null or non-finite
     component, takes no part. Of rows that share an id, one counts, chosen by a hash of its vector.
     Each dimension gets shards of its own. An empty table gives an index in which nothing is found.
     """
     options = {"degree": settings.degree, "width": settings.build_beam, "alpha": settings.alpha}
-    with scratch_scope(vectors.sparkSession):
-        usable = _usable(vectors)
-        members = write_table(_members(usable), f"{path}/members")
+    spark, usable = vectors.sparkSession, _usable(vectors)
+    with scratch_scope(spark):
+        _one_per_id(usable.drop("vector")).write.parquet(f"{path}/members")
+        members = spark.read.parquet(f"{path}/members")
         firsts = members.groupBy("digest", "dimension").agg(F.min("vec_id").alias("first_id"))
         firsts = _dealt(materialize(firsts, "distinct-vectors"), "shard", settings.shard_size)
         distinct = top_per_group(usable.select("digest", "vector"), ["digest"], ["digest"], 1)
@@ -82,7 +82,8 @@ def build_index(
             lambda shard: graph.index_shard(shard, **options),
             f"{schema}, edges array<int>, is_entry boolean",
         )
-        return VectorIndex(write_table(nodes, f"{path}/nodes"), members)
+        nodes.write.parquet(f"{path}/nodes")
+    return VectorIndex.load(spark, path)
 
 
 @keeps_only_result
@@ -110,9 +111,8 @@ def nearest_neighbours(
     """
     if min(count, beam, block_size) < 1:
         raise ValueError("count, beam and block_size must be positive")
-    usable, wanted = _usable(queries), count + skip_own
-    asking = materialize(top_per_group(usable, ["vec_id"], ["digest"], 1), "queries")
-    asking = _dealt(asking, "block", block_size, "vec_id")
+    usable, wanted = materialize(_one_per_id(_usable(queries)), "queries"), count + skip_own
+    asking = _dealt(usable, "block", block_size, "vec_id")
     shards = _in_tiles(index.nodes, asking, "block")
     blocks = _in_tiles(asking, index.nodes, "shard").select("tile", "vec_id", "vector")
     options = {"count": wanted, "width": max(beam, wanted)}
@@ -136,8 +136,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _members(usable: DataFrame) -> DataFrame:
-    return top_per_group(usable.drop("vector"), ["vec_id"], ["digest"], 1).drop("rank")
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    return top_per_group(usable, ["vec_id"], ["digest"], 1).drop("rank")
 
 
 def _dealt(rows: DataFrame, part: str, size: int, key: str = "digest") -> DataFrame:
