@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.jobs import feed, nightly
+from basketweave.jobs import feed, nightly, returns
 from basketweave.jobs.basket_table import store_baskets
 from basketweave.jobs.screening import quarantine_unlisted
-from basketweave.operators import offers, quality, returns
+from basketweave.operators import offers, quality
 from basketweave.plans.inputs import Retail, with_text_items
-from basketweave.runtime.scratch import keeps_only_result
 from basketweave.sources import schemas
 from basketweave.sources.tables import write_table
 
@@ -77,11 +76,8 @@ def promotion_line_audit(
     return offers.audit_totals(write_table(audited, retail.path("audited-lines")))
 
 
-@keeps_only_result
 def return_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The purchases that each return undoes; net purchases and unmatched returns are published."""
+    """The purchases that each return undoes; net purchases and unmatched returns are stored."""
     retail = Retail(spark, data_dir, output)
-    matched = returns.match_returns(retail.dated(retail.table("sales_fact"), "left"))
-    write_table(matched.purchases, retail.path("net-purchases"))
-    write_table(matched.set_aside, retail.path("unmatched-returns"))
-    return matched.matches
+    lines = retail.dated(retail.table("sales_fact"), "left")
+    return returns.net_out_returns(lines, retail.store("returns"))

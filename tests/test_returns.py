@@ -4,9 +4,11 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 
+from basketweave.jobs.returns import NET_PURCHASES, UNMATCHED_RETURNS
 from basketweave.operators.returns import match_returns
 from basketweave.plans import ingest
 from basketweave.runtime.sizing import local_table
+from basketweave.sources.table_store import TableStore
 from tests import brute_force
 from tests.support import assert_rows, rows
 
@@ -37,7 +39,8 @@ def test_long_histories_with_many_returns(spark):
 def test_the_job_replaces_its_tables(spark, odd, small, tmp_path):
     ingest.return_matching(spark, small, str(tmp_path))
     matches = ingest.return_matching(spark, odd, str(tmp_path))
-    rests = spark.read.parquet(f"{tmp_path}/unmatched-returns").where("reason = 'no_purchase'")
+    store = TableStore(spark, f"{tmp_path}/returns")
+    rests = store.read(UNMATCHED_RETURNS).where("reason = 'no_purchase'")
     assert rows(rests, "units") == rows(matches.where("purchase_date IS NULL"), "units")
-    returned = spark.read.parquet(f"{tmp_path}/net-purchases").groupBy().sum("returned_units")
+    returned = store.read(NET_PURCHASES).groupBy().sum("returned_units")
     assert rows(returned) == rows(matches.dropna().groupBy().sum("units"))
