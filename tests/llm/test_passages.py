@@ -174,6 +174,20 @@ def test_copies_of_two_well_known_lines_meet_in_several_tiles(spark, monkeypatch
     assert {one.doc_id for one in found} == set(range(7, 7 + len(copies)))
 
 
+def test_many_texts_that_join_two_short_lines_meet_only_a_few_holders(spark, monkeypatch):
+    holders, map_groups = [], passages.map_groups
+
+    def counting(table, keys, *args, **options):
+        holders.extend(table.where("NOT asks").collect() if keys == ["tile"] else [])
+        return map_groups(table, keys, *args, **options)
+
+    monkeypatch.setattr(passages, "map_groups", counting)
+    one, other = corpus.prose(9001, 30), corpus.prose(9002, 30)
+    texts = [one, other] * 2 + [one[8:] + other[:22]] * 600
+    assert checked_passages(spark, [embedded(*text) for text in enumerate(texts)]) == []
+    assert 0 < len(holders) < 100
+
+
 def aligns(a, b, min_words=50):
     """Whether some words of ``a`` align within ``b`` at 75% identity, from a match to a match."""
     a, b = np.array(a), np.array(b)
