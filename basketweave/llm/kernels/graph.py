@@ -148,37 +148,50 @@ def _link_back(
         sources, targets = sources[~fits], targets[~fits]
 
 
-def _entries(edges: np.ndarray, first: int) -> np.ndarray:
-    """A first node, and as many more as it takes to reach every node."""
-    is_reached, entries = np.zeros(len(edges) + 1, bool), []
+def _landmarks(points: np.ndarray) -> np.ndarray:
+    """The most central node and a few others, each likely to be far from those before it.
+
+    In a tight cluster all edges stay inside, so a search finds it only by starting there.
+    """
+    chosen, gaps = [_squares(points - points.mean(axis=0)).argmin()], np.inf
+    for draw in np.random.default_rng(0).random(int(2 * np.sqrt(len(points)))):
+        gaps = np.minimum(gaps, _squares(points - points[chosen[-1]]))
+        reach = np.cumsum(gaps, dtype=np.float64)
+        chosen.append(np.searchsorted(reach, draw * reach[-1]))
+    return np.array(list(dict.fromkeys(chosen)))
+
+
+def _entries(edges: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """The landmarks, and as many more nodes as it takes to reach every node."""
+    is_reached, entries, front = np.zeros(len(edges) + 1, bool), [], landmarks
     is_reached[NO_NODE] = True
-    while not is_reached[first]:
-        entries.append(first)
-        front = np.array([first])
+    while len(front):
+        entries.extend(front)
         while len(front):
             is_reached[front] = True
             front = np.unique(edges[front][~is_reached[edges[front]]])
-        first = is_reached.argmin()
+        front = np.flatnonzero(~is_reached)[:1]
     return np.array(entries)
 
 
 def build_graph(
     points: np.ndarray, degree: int, width: int, alpha: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The edges and entry nodes for points in random order. The first entry is the most central.
+    """The edges and entry nodes for points in random order.
 
     A node may gather half as many edges again as ``degree`` before it is pruned back to that.
     """
     edges = np.full((len(points), degree + degree // 2), NO_NODE, np.int32)
-    start = _squares(points - points.mean(axis=0)).argmin(keepdims=True)
-    waiting = np.delete(np.arange(len(points)), start)
-    while len(waiting):
-        added, waiting = np.split(waiting, [1 + int(_GROWTH * (len(points) - len(waiting)))])
-        for batch, _, visited in beam_search(points, edges, start, points[added], width):
+    landmarks, done = _landmarks(points), 1
+    order = np.append(landmarks, np.delete(np.arange(len(points)), landmarks))
+    while done < len(points):
+        added, starts = order[done:][: 1 + int(_GROWTH * done)], landmarks[:done]
+        for batch, _, visited in beam_search(points, edges, starts, points[added], width):
             new = added[batch]
             edges[new, :degree] = robust_prune(points, new, visited, degree, alpha)
         _link_back(points, edges, added, degree, alpha)
-    return edges, _entries(edges, start[0])
+        done += len(added)
+    return edges, _entries(edges, landmarks)
 
 
 def index_shard(rows: pa.Table, degree: int, width: int, alpha: float) -> pa.Table:
