@@ -9,7 +9,7 @@ from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.frames import finite_vectors
@@ -22,7 +22,7 @@ from basketweave.sources.tables import write_table
 MAX_CLUSTERS = 4096
 _ROUND = (
     "vec_id bigint, point binary, cluster int, second int, upper double, lower double, "
-    "totals array<bigint>"
+    "digit int, totals array<bigint>"
 )
 _ASSIGNMENTS = "vec_id bigint, cluster int, distance bigint"
 _EXACT = "decimal(38)"
@@ -34,6 +34,8 @@ class Clustering(NamedTuple):
     Attributes:
         assignments: Each ``vec_id`` with its ``cluster`` and squared ``distance`` to the centroid.
         clusters: Each ``cluster``'s ``centroid``, ``size`` and ``inertia``, its summed distances.
+            ``components`` spells the centroid out, joined by commas. It also has those that don't
+            fit a bigint, which are null in ``centroid``.
     """
 
     assignments: DataFrame
@@ -52,7 +54,8 @@ def cluster_vectors(
     A vector that is null, has another dimension, or has a null or non-finite component gets no
     row. All other rows count, also repeated ones and those without an id, which come last as
     starts. With fewer vectors than clusters each starts one, and an empty table gives empty ones.
-    Integers are held within 2^30 over the root of the dimension, so that distances fit a bigint.
+    Components of any size are exact. A distance that doesn't fit a bigint is null, and so is its
+    cluster's inertia.
     """
     if not 1 <= clusters <= MAX_CLUSTERS or rounds < 0 or min(dimension, scale) < 1:
         raise ValueError(f"needs 1 to {MAX_CLUSTERS} clusters, and a positive dimension and scale")
@@ -71,6 +74,11 @@ def cluster_vectors(
     return Clustering(assignments, _summary(assignments, places))
 
 
+def exact_sum(name: str) -> Column:
+    """Aggregate distances or inertias: their sum, or null if any of them is unknown."""
+    return F.when(F.every(F.isnotnull(name)), F.sum(F.col(name).cast(_EXACT)))
+
+
 def _fitted(
     points: DataFrame, centroids: shallot.Centroids, rounds: int, scale: int
 ) -> tuple[DataFrame, shallot.Centroids]:
@@ -88,17 +96,22 @@ def _fitted(
 
 
 def _means(rows: DataFrame, before: np.ndarray) -> np.ndarray:
-    parts = rows.select("cluster", F.posexplode("totals").alias("place", "total"))
-    sums = parts.groupBy("cluster", "place").agg(F.sum(F.col("total").cast(_EXACT))).toArrow()
+    parts = rows.select("cluster", "digit", F.posexplode("totals").alias("place", "total"))
+    sums = parts.groupBy("cluster", "place", "digit").agg(exact_sum("total")).toArrow()
+    clusters, places, digits, values = (column.to_pylist() for column in sums.columns)
+    shifted = [int(value) << shallot.DIGIT_BITS * digit for value, digit in zip(values, digits)]
     totals = np.zeros((len(before), before.shape[1] + 1), object)
-    totals[sums[0].to_numpy(), sums[1].to_numpy()] = list(map(int, sums[2].to_pylist()))
+    np.add.at(totals, (clusters, places), np.array(shifted, object))
     counts = totals[:, -1:]
-    return np.where(counts > 0, totals[:, :-1] // np.maximum(counts, 1), before).astype(np.int64)
+    return np.where(counts > 0, totals[:, :-1] // np.maximum(counts, 1), before)
 
 
 def _summary(assignments: DataFrame, places: np.ndarray) -> DataFrame:
-    sums = assignments.groupBy("cluster").agg(F.count("*"), F.sum(F.col("distance").cast(_EXACT)))
+    sums = assignments.groupBy("cluster").agg(F.count("*"), exact_sum("distance"))
     found = {cluster: (size, inertia) for cluster, size, inertia in sums.collect()}
-    rows = [(at, place, *found.get(at, (0, 0))) for at, place in enumerate(places.tolist())]
-    schema = f"cluster int, centroid array<bigint>, size bigint, inertia {_EXACT}"
-    return local_table(assignments.sparkSession, rows, schema)
+    spelled = (",".join(map(str, place)) for place in places.tolist())
+    rows = [(at, *found.get(at, (0, 0)), text) for at, text in enumerate(spelled)]
+    schema = f"cluster int, size bigint, inertia {_EXACT}, components string"
+    clusters = local_table(assignments.sparkSession, rows, schema)
+    centroid = F.transform(F.split("components", ","), lambda text: text.try_cast("bigint"))
+    return clusters.select("cluster", centroid.alias("centroid"), *clusters.columns[1:])

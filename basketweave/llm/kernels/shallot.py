@@ -3,16 +3,25 @@
 A point remembers its nearest and second-nearest centroid, an upper bound on its distance to the
 first and a lower bound on that to all others. Bounds are doubles, rounded outwards, and only ever
 rule centroids out. Those that remain are compared by squared distances in integers.
+
+A point or centroid is *wide* if a squared distance to it could overflow 64 bits. Wide ones go
+through the same search in Python's integers, so an outlier is exact and slows no other point.
 """
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from basketweave.llm.kernels.arrays import Batches, as_lists, packed, unpacked
+from basketweave.llm.kernels.arrays import Batches, as_lists, packed, run_bounds, unpacked
 
+# Sums of any size travel as digits of this many bits.
+DIGIT_BITS = 62
 _UP, _DOWN = 1 + 1e-12, 1 - 1e-12
+_LARGEST_SQUARE = 2**1000
 _ROWS = pa.schema(
     {
         "vec_id": pa.int64(),
@@ -21,6 +30,7 @@ _ROWS = pa.schema(
         "second": pa.int32(),
         "upper": pa.float64(),
         "lower": pa.float64(),
+        "digit": pa.int32(),
         "totals": pa.list_(pa.int64()),
     }
 )
@@ -41,31 +51,69 @@ class Bounds(NamedTuple):
         return cls(*guesses, np.full(points, np.inf), np.zeros(points))
 
 
+def _is_wide(rows: np.ndarray, scale: int = 1) -> np.ndarray:
+    return abs(rows).max(axis=1) > 2**30 / math.sqrt(rows.shape[1]) / scale
+
+
 def on_grid(vectors: np.ndarray, scale: int) -> np.ndarray:
-    """``floor(scale * x)``, held within the range in which any squared distance fits 63 bits."""
-    limit = int(2**30 / np.sqrt(vectors.shape[1]))
-    bounded = np.clip(vectors.astype(np.float64), -limit / scale, limit / scale)
-    return np.floor(bounded * scale).astype(np.int32)
+    """``floor(scale * x)`` in 32 bits, or in Python's integers if any vector is wide."""
+    vectors = vectors.astype(np.float64)
+    if not _is_wide(vectors, scale).any():
+        return np.floor(vectors * scale).astype(np.int32)
+
+    def exact(value: float) -> int:
+        return math.floor(scale * value) if math.isfinite(scale * value) else scale * int(value)
+
+    return np.frompyfunc(exact, 1, 1)(vectors)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Between corresponding rows, exactly."""
-    differences = np.subtract(points, others, dtype=np.int64)
+    differences = np.subtract(points, others, dtype=np.result_type(points, others, np.int64))
     return np.einsum("ij,ij->i", differences, differences)
 
 
+def _at_least(squares: np.ndarray) -> np.ndarray:
+    """Lower bounds on the roots of some integers."""
+    held = np.minimum(squares, _LARGEST_SQUARE) if squares.dtype == object else squares
+    return np.sqrt(held.astype(np.float64)) * _DOWN
+
+
+def _at_most(squares: np.ndarray) -> np.ndarray:
+    """Upper bounds on the roots of some integers."""
+    if squares.dtype == object:
+        squares = np.where(squares > _LARGEST_SQUARE, np.inf, squares)
+    return np.sqrt(squares.astype(np.float64)) * _UP
+
+
 class Centroids:
     """One round's centroids, how far each has moved, and each one's neighbours by distance."""
 
     def __init__(self, places: np.ndarray, before: np.ndarray) -> None:
-        self.places = places
-        self._moves = np.sqrt(squared_distances(places, before)) * _UP
+        self._is_wide = _is_wide(places)
+        self._narrow = np.where(self._is_wide[:, None], 0, places).astype(np.int64)
+        self.places = places.astype(object) if self._is_wide.any() else self._narrow
+        self._moves = _at_most(squared_distances(self.places, before))
         runner_up, largest = np.sort(np.append(self._moves, 0))[-2:]
         self._other_moves = np.where(self._moves == largest, runner_up, largest)
-        gaps = np.sqrt([squared_distances(places, place) for place in places]) * _DOWN
+        gaps = np.array([self._gaps_from(number) for number in range(len(places))])
         np.fill_diagonal(gaps, np.inf)
         self._neighbours, self._gaps = np.argsort(gaps, axis=1), np.sort(gaps, axis=1)
 
+    def _gaps_from(self, number: int) -> np.ndarray:
+        place = (self.places if self._is_wide[number] else self._narrow)[number]
+        copies = np.broadcast_to(place, self.places.shape)
+        return _at_least(self.distances(copies, np.arange(len(copies))))
+
+    def distances(self, points: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The exact squared distance from each point to the centroid with its number."""
+        if points.dtype == object:
+            return squared_distances(points, self.places[numbers])
+        found = squared_distances(points, self._narrow[numbers]).astype(self.places.dtype)
+        far = np.flatnonzero(self._is_wide[numbers])
+        found[far] = squared_distances(points[far], self.places[numbers[far]])
+        return found
+
     def assign(self, points: np.ndarray, bounds: Bounds) -> Bounds:
         """New bounds, with the nearest centroid as ``cluster``. A tie goes to the lower number."""
         cluster, second = bounds.cluster.copy(), bounds.second.copy()
@@ -73,14 +121,14 @@ class Centroids:
         lower = (bounds.lower - self._other_moves[cluster]) * _DOWN
         safe = np.maximum(lower, self._gaps[cluster, 0] / 2)
         doubtful = np.flatnonzero(upper >= safe)
-        own = squared_distances(points[doubtful], self.places[cluster[doubtful]])
-        upper[doubtful] = np.sqrt(own) * _UP
+        own = self.distances(points[doubtful], cluster[doubtful])
+        upper[doubtful] = _at_most(own)
         still = upper[doubtful] >= safe[doubtful]
         doubtful, own = doubtful[still], own[still]
         remembered = np.stack([cluster[doubtful], second[doubtful]])
         best, distances = self._search(points[doubtful], remembered, own)
         cluster[doubtful], second[doubtful] = best
-        upper[doubtful], lower[doubtful] = np.sqrt(distances) * [[_UP], [_DOWN]]
+        upper[doubtful], lower[doubtful] = _at_most(distances[0]), _at_least(distances[1])
         return Bounds(cluster, second, upper, lower)
 
     def _search(
@@ -91,7 +139,7 @@ class Centroids:
         They lie in a ball around the closer guess, whose radius is the point's distance to it plus
         that to the second best so far. Its neighbours are scanned outwards while the ball shrinks.
         """
-        distances = np.stack([own, squared_distances(points, self.places[best[1]])])
+        distances = np.stack([own, self.distances(points, best[1])])
 
         def put_in_order(rows: np.ndarray) -> None:
             leader, runner_up = zip(distances[:, rows], best[:, rows])
@@ -100,15 +148,15 @@ class Centroids:
 
         scanning = np.arange(len(points))
         put_in_order(scanning)
-        (centre, measured), to_centre = best.copy(), np.sqrt(distances[0])
+        (centre, measured), to_centre = best.copy(), _at_most(distances[0])
         for rank in range(len(self.places) - 1):
-            radius = (to_centre[scanning] + np.sqrt(distances[1, scanning])) * _UP
+            radius = to_centre[scanning] + _at_most(distances[1, scanning])
             scanning = scanning[self._gaps[centre[scanning], rank] <= radius]
             if not len(scanning):
                 break
             rows = scanning[self._neighbours[centre[scanning], rank] != measured[scanning]]
             rival = self._neighbours[centre[rows], rank]
-            to_rival = squared_distances(points[rows], self.places[rival])
+            to_rival = self.distances(points[rows], rival)
             wins = _beats(to_rival, rival, distances[1, rows], best[1, rows])
             best[1, rows[wins]], distances[1, rows[wins]] = rival[wins], to_rival[wins]
             put_in_order(rows[wins])
@@ -121,38 +169,75 @@ def _beats(
     return (distance < other_distance) | (distance == other_distance) & (number < other_number)
 
 
-def _assigned(rows: pa.RecordBatch, centroids: Centroids, scale: int) -> tuple[np.ndarray, Bounds]:
-    """The points and new bounds of rows that have a raw ``vector`` or come from a round before."""
+def _by_width(
+    batches: Batches, dimension: int, scale: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows with a raw ``vector`` or from a round before, and the form in which they are stored.
+
+    That is a point in 32 bits, or for the wide rows, which come apart, the vector's own doubles.
+    """
+    for rows in filter(len, batches):
+        if "vector" in rows.column_names:
+            vectors = rows["vector"].flatten().to_numpy().reshape(-1, dimension).astype(np.float64)
+            is_wide = _is_wide(vectors, scale)
+            for wide in np.unique(is_wide):
+                some = vectors[is_wide == wide]
+                yield rows.filter(is_wide == wide), some if wide else on_grid(some, scale)
+        else:
+            is_wide = pc.binary_length(rows["point"]).to_numpy() == 8 * dimension
+            for wide in np.unique(is_wide):
+                part = rows.filter(is_wide == wide)
+                values, _ = unpacked(part["point"], np.float64 if wide else np.int32)
+                yield part, values.reshape(-1, dimension)
+
+
+def _assigned(
+    rows: pa.RecordBatch, stored: np.ndarray, centroids: Centroids, scale: int
+) -> tuple[np.ndarray, Bounds]:
+    """The points and new bounds of some rows of one width."""
+    points = on_grid(stored, scale) if stored.dtype == np.float64 else stored
     if "vector" in rows.column_names:
-        points = on_grid(rows["vector"].flatten().to_numpy().reshape(len(rows), -1), scale)
         bounds = Bounds.unknown(len(rows), len(centroids.places))
     else:
-        points = unpacked(rows["point"], np.int32)[0].reshape(len(rows), -1)
         bounds = Bounds(*(rows[name].to_numpy() for name in Bounds._fields))
     return points, centroids.assign(points, bounds)
 
 
-def one_round(batches: Batches, centroids: Centroids, scale: int) -> Batches:
-    """Every point with its new bounds, and then each cluster's sum and count as ``totals``."""
-    count, dimension = centroids.places.shape
-    totals = np.zeros((count, dimension + 1), np.int64)
+def _round_rows(size: int, **columns: object) -> pa.RecordBatch:
+    return pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in _ROWS], _ROWS)
 
-    def batch(size: int, **columns: object) -> pa.RecordBatch:
-        return pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in _ROWS], _ROWS)
 
-    for rows in filter(len, batches):
-        points, bounds = _assigned(rows, centroids, scale)
-        np.add.at(totals, bounds.cluster, np.c_[points, np.ones(len(rows), np.int64)])
-        point = packed(points.ravel(), np.arange(len(rows) + 1) * dimension)
-        yield batch(len(rows), vec_id=rows["vec_id"], point=point, **bounds._asdict())
+def _in_digits(totals: np.ndarray) -> Batches:
+    """A row for each ``digit`` of each filled cluster's totals. Digits carry their total's sign."""
     filled = np.flatnonzero(totals[:, -1]).astype(np.int32)
-    sums = as_lists(totals[filled].ravel(), np.arange(len(filled) + 1) * (dimension + 1))
-    yield batch(len(filled), cluster=filled, totals=sums)
+    signs, sizes = np.sign(totals[filled]).ravel(), abs(totals[filled]).ravel()
+    bounds = np.arange(len(filled) + 1) * totals.shape[1]
+    for digit, shift in enumerate(range(0, max(sizes, default=0).bit_length(), DIGIT_BITS)):
+        values = as_lists((signs * ((sizes >> shift) % 2**DIGIT_BITS)).astype(np.int64), bounds)
+        digits = np.full(len(filled), digit, np.int32)
+        yield _round_rows(len(filled), cluster=filled, digit=digits, totals=values)
+
+
+def one_round(batches: Batches, centroids: Centroids, scale: int) -> Batches:
+    """Every point with its new bounds, and then each cluster's sum and count as ``totals``."""
+    count, dimension = centroids.places.shape
+    totals = np.zeros((count, dimension + 1), object)
+    for rows, stored in _by_width(batches, dimension, scale):
+        points, bounds = _assigned(rows, stored, centroids, scale)
+        order = np.argsort(bounds.cluster)
+        starts = run_bounds(bounds.cluster[order])[:-1]
+        counted = np.c_[points[order], np.ones(len(rows), np.int64)]
+        totals[bounds.cluster[order[starts]]] += np.add.reduceat(counted, starts)
+        point = packed(stored.ravel(), np.arange(len(rows) + 1) * dimension)
+        yield _round_rows(len(rows), vec_id=rows["vec_id"], point=point, **bounds._asdict())
+    yield from _in_digits(totals)
 
 
 def final_assignment(batches: Batches, centroids: Centroids, scale: int) -> Batches:
-    """Every point's ``cluster`` and squared ``distance`` to it."""
-    for rows in filter(len, batches):
-        points, (cluster, *_) = _assigned(rows, centroids, scale)
-        distance = squared_distances(points, centroids.places[cluster])
+    """Every point's ``cluster`` and squared ``distance`` to it, or null if that passes 63 bits."""
+    for rows, stored in _by_width(batches, centroids.places.shape[1], scale):
+        points, (cluster, *_) = _assigned(rows, stored, centroids, scale)
+        exact = centroids.distances(points, cluster)
+        overflows = exact > np.iinfo(np.int64).max
+        distance = pa.array(np.where(overflows, 0, exact).astype(np.int64), mask=overflows)
         yield pa.record_batch({"vec_id": rows["vec_id"], "cluster": cluster, "distance": distance})

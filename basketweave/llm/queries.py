@@ -141,13 +141,12 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     assignments, clusters = clustering.cluster_vectors(
         read_embeddings(spark, folder), dimension=64, clusters=40, rounds=5, seed=2
     )
-    inertia = clusters.agg(F.sum("inertia")).first()[0]
-    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    inertia = clusters.agg(clustering.exact_sum("inertia")).first()[0]
     described = clusters.select(
         "cluster",
         F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
         F.lit(inertia).try_cast("bigint").alias("inertia"),
-        F.sha2(components, 256).alias("centroid_sha256"),
+        F.sha2("components", 256).alias("centroid_sha256"),
     )
     rows = assignments.join(F.broadcast(described), "cluster")
     return rows.select(*assignments.columns, *described.columns[1:])

@@ -1,6 +1,7 @@
 """Shallot search against Lloyd's algorithm in plain integers."""
 
 import math
+from fractions import Fraction
 from hashlib import sha256
 
 import numpy as np
@@ -25,7 +26,7 @@ def lloyd(rows, clusters, rounds, seed=0):
     def draw(row):
         return row[0] is None, sha256(f"{seed}:{row[0]}".encode()).hexdigest(), row[1]
 
-    rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
+    rows = [(vec_id, [math.floor(256 * Fraction(x)) for x in vector]) for vec_id, vector in rows]
     centroids = [point for _, point in sorted(rows, key=draw)[:clusters]]
     for _ in range(rounds):
         members = {}
@@ -36,14 +37,21 @@ def lloyd(rows, clusters, rounds, seed=0):
     return [(vec_id, *nearest(point, centroids)[::-1]) for vec_id, point in rows], centroids
 
 
+def bigint(value):
+    return value if -(2**63) <= value < 2**63 else None
+
+
 def assert_like_lloyd(spark, rows, left_out, clusters, rounds):
     table = embeddings.table(spark, rows + left_out)
     found = clustering.cluster_vectors(table, 3, clusters, rounds)
-    assignments, centroids = lloyd(rows, clusters, rounds)
+    exact, centroids = lloyd(rows, clusters, rounds)
+    assignments = [(vec_id, at, bigint(distance)) for vec_id, at, distance in exact]
     assert corpus.in_order(found.assignments.collect()) == corpus.in_order(assignments)
     by_cluster = [[d for _, own, d in assignments if own == at] for at in range(len(centroids))]
+    sums = [(len(own), None if None in own else sum(own)) for own in by_cluster]
     assert sorted(found.clusters.collect()) == [
-        (at, centroids[at], len(own), sum(own)) for at, own in enumerate(by_cluster)
+        (at, list(map(bigint, centroid)), *sums[at], ",".join(map(str, centroid)))
+        for at, centroid in enumerate(centroids)
     ]
 
 
@@ -60,10 +68,29 @@ def test_fewer_vectors_than_clusters(spark, count):
     assert_like_lloyd(spark, embeddings.blobs(count, 3, 2, 1), [], 5, 2)
 
 
-def test_huge_components_are_held_within_range(spark):
-    table = embeddings.table(spark, [(1, [1e308]), (2, [-1e308])])
-    found = clustering.cluster_vectors(table, 1, 1, 0).assignments.collect()
-    assert sorted(row.distance for row in found) == [0, 2**62]
+@pytest.mark.parametrize(("clusters", "rounds"), [(1, 0), (2, 2), (25, 4)])
+def test_huge_components_are_exact(spark, clusters, rounds):
+    sizes = [3e6, -7e6, 1e7, 1e7 + 0.5, 2.0**55, -1e30, -1e30, 1e200, 1e308, -1e308]
+    outliers = [(500 + at, [size, 0.25, -size / 3]) for at, size in enumerate(sizes)]
+    assert_like_lloyd(spark, embeddings.blobs(60, 3, 4, 0.3) + outliers, [], clusters, rounds)
+
+
+@settings(deadline=None)
+@given(st.randoms(use_true_random=True), st.integers(1, 7))
+def test_bounds_hold_among_points_and_centroids_of_any_width(rng, count):
+    def scattered(rows, sizes):
+        reaches = rng.choices(sizes, k=rows)
+        return np.array([[rng.randint(-3, 3) * n, rng.randint(-3, 3)] for n in reaches], object)
+
+    sizes = [1, 2**27, 2**31, 2**70, 2**499, 2**600]
+    for points in (scattered(30, sizes), scattered(30, sizes[:2]).astype(np.int32)):
+        places = before = scattered(count, sizes)
+        bounds = shallot.Bounds.unknown(len(points), count)
+        for _ in range(5):
+            bounds = shallot.Centroids(places, before).assign(points, bounds)
+            expected = [nearest(point, places.tolist())[1] for point in points.tolist()]
+            assert bounds.cluster.tolist() == expected
+            places, before = places + scattered(count, [1] * 20 + sizes), places
 
 
 @settings(deadline=None)
