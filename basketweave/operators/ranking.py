@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketweave.runtime.scratch import materialize
 
+_MERGED_ROWS = 20_000
+
 
 def top_per_group(
     table: DataFrame, by: list[str], order: list[Column | str], top: int, name: str = "rank"
@@ -37,6 +39,16 @@ def number_rows(table: DataFrame, order: list[str], name: str = "position") -> D
     return pieces.withColumn(name, F.col("_id") + shift).drop("_piece", "_id")
 
 
+def first_rows(table: DataFrame, order: list[str], count: int) -> DataFrame:
+    """The first ``count`` rows, however many. ``order`` must tell any two rows apart.
+
+    A few are merged from each partition's first. More than one task should hold are numbered.
+    """
+    if count <= _MERGED_ROWS:
+        return table.orderBy(order).limit(count)
+    return number_rows(table, order, "_place").where(F.col("_place") < count).drop("_place")
+
+
 def totals_before(table: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
     """Give every row the sum of an integer column over all rows before it, by a distributed sort.
 
