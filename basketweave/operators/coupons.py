@@ -5,6 +5,9 @@ product's. Near the front of its customer's queue it is *wanted*: the customer w
 when its turn comes. Near the front of its product's it is *offered*. One that is both is granted,
 and one behind enough wanted candidates of its product, or offered ones of its customer, never will
 be. Settling all those at once moves the rest forward, and few rounds settle everything.
+
+A round shuffles the unsettled candidates once by customer and once by product. A queue that is too
+long for one task is cut into pieces, each of which learns only how many stand ahead of it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +16,10 @@ from pyspark.sql import functions as F
 from basketweave.functions import money
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
-from basketweave.runtime.scratch import keeps_only_result, materialize, settle
+from basketweave.runtime.scratch import keeps_only_result, materialize
+from basketweave.runtime.sizing import shuffle_width
+
+WHOLE_QUEUE = 100_000
 
 
 def coupon_candidates(lines: DataFrame, one_in: int = 10) -> DataFrame:
@@ -39,25 +45,33 @@ def coupon_candidates(lines: DataFrame, one_in: int = 10) -> DataFrame:
 
 
 @keeps_only_result
-def allocate_coupons(candidates: DataFrame, per_customer: int = 3) -> DataFrame:
+def allocate_coupons(
+    candidates: DataFrame, per_customer: int = 3, whole_queue: int = WHOLE_QUEUE
+) -> DataFrame:
     """The candidates that get a coupon, each with its ``rank`` among its customer's.
 
     The result is that of visiting candidates by higher score, then lower customer and product id,
     and granting a coupon whenever neither has reached its limit. Some coupons may stay unused.
+
+    Args:
+        whole_queue: A queue is cut if it is longer than this, and than a task's even share of all
+            candidates. It doesn't affect the result.
     """
     start = {
         "customer_id_room": F.lit(per_customer),
         "product_id_room": F.col("coupon_limit"),
         **dict.fromkeys(("wanted", "offered", "granted"), F.lit(False)),
     }
-    waiting = _in_pieces(_in_pieces(candidates, "customer_id"), "product_id").withColumns(start)
-    customers, products = (_long_queues(waiting, owner) for owner in ("customer_id", "product_id"))
+    longest = max(whole_queue, candidates.count() // shuffle_width(candidates.sparkSession))
+    waiting = _in_pieces(candidates, "customer_id", longest)
+    waiting = _in_pieces(waiting, "product_id", longest).withColumns(start)
     wanted, offered, granted = F.col("wanted"), F.col("offered"), F.col("granted")
     grants = waiting.limit(0)
     while not waiting.where(~granted).isEmpty():
-        asked = _advance(waiting, "customer_id", customers, "offered", "wanted")
-        asked = materialize(asked, "queues")
-        answered = _advance(asked, "product_id", products, "wanted", "offered")
+        asked = _advance(waiting, "customer_id", "offered", "wanted")
+        if "product_id_piece" in asked.columns:
+            asked = materialize(asked, "queues")
+        answered = _advance(asked, "product_id", "wanted", "offered")
         unsettled = answered.where(~granted).withColumn("granted", wanted & offered)
         waiting = materialize(unsettled, "queues")
         grants = grants.unionByName(waiting.where(granted))
@@ -73,46 +87,48 @@ def _ahead(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _in_pieces(candidates: DataFrame, owner: str) -> DataFrame:
-    """Cut all queues of one kind, end to end, into even pieces, so that no task gets a long one."""
-    ranged = candidates.repartitionByRange(owner, *_order())
-    return materialize(ranged.withColumn(f"{owner}_piece", F.spark_partition_id()), "queues")
-
+def _in_pieces(candidates: DataFrame, owner: str, longest: int) -> DataFrame:
+    """Cut the long queues of one kind, end to end, into even pieces.
 
-def _long_queues(waiting: DataFrame, owner: str) -> DataFrame:
-    """The owners whose queue was cut. There are fewer of them than shuffle partitions."""
-    piece = f"{owner}_piece"
-    is_cut = (F.min(piece) < F.max(piece)).alias("is_cut")
-    return settle(waiting.groupBy(owner).agg(is_cut).where("is_cut").select(owner), "long-queues")
+    If there are any, this adds ``<owner>_piece``, which is null in all other queues. Long queues
+    are fewer than the shuffle partitions, and their pieces fewer than twice as many.
+    """
+    lengths = candidates.groupBy(owner).count()
+    long = [row[0] for row in lengths.where(F.col("count") > longest).collect()]
+    if not long:
+        return candidates
+    is_long = F.col(owner).isin(long)
+    ranged = candidates.where(is_long).repartitionByRange(owner, *_order())
+    pieces = materialize(ranged.withColumn(f"{owner}_piece", F.spark_partition_id()), "queues")
+    return pieces.unionByName(candidates.where(~is_long), allowMissingColumns=True)
 
 
-def _advance(
-    waiting: DataFrame, owner: str, long: DataFrame, sure: str, has_room: str
-) -> DataFrame:
+def _advance(waiting: DataFrame, owner: str, sure: str, has_room: str) -> DataFrame:
     """Go down the queues of one kind, marking those who will find room and dropping who can't.
 
     A candidate's ``room`` is its owner's limit less the coupons granted ahead of it. ``sure`` marks
     those for whom the other side has room, so that each takes a place here if there is one.
     """
-    piece, room = [owner, f"{owner}_piece"], f"{owner}_room"
-    marks = {"all": F.lit(True), "sure": F.col(sure), "granted": F.col("granted")}
+    room = F.col(f"{owner}_room")
+    marks = {"all_ahead": F.lit(True), "sure_ahead": F.col(sure), "granted_ahead": F.col("granted")}
+    moved = {has_room: F.col("all_ahead") < room, f"{owner}_room": room - F.col("granted_ahead")}
+    counted = _count_ahead(waiting, owner, marks)
+    return counted.where(F.col("sure_ahead") < room).withColumns(moved).drop(*marks)
+
+
+def _count_ahead(waiting: DataFrame, owner: str, marks: dict[str, Column]) -> DataFrame:
+    """Add, under each name, how many candidates ahead in the owner's queue have that mark."""
+    piece = [name for name in (owner, f"{owner}_piece") if name in waiting.columns]
+    within = _ahead(Window.partitionBy(piece).orderBy(_order()))
+    counts = {name: F.count_if(mark).over(within) for name, mark in marks.items()}
+    if piece == [owner]:
+        return waiting.withColumns(counts)
     earlier = _ahead(Window.partitionBy(owner).orderBy(piece[1]))
     offsets = (
-        waiting.join(F.broadcast(long), owner, "semi")
+        waiting.dropna(subset=piece[1])
         .groupBy(piece)
         .agg(*(F.count_if(mark).alias(name) for name, mark in marks.items()))
-        .select(*piece, *(F.sum(name).over(earlier).alias(f"{name}_ahead") for name in marks))
-    )
-    within = _ahead(Window.partitionBy(piece).orderBy(_order()))
-    counts = {
-        f"{name}_ahead": F.zeroifnull(f"{name}_ahead") + F.count_if(mark).over(within)
-        for name, mark in marks.items()
-    }
-    left = F.col(room) - F.col("granted_ahead")
-    return (
-        waiting.join(F.broadcast(offsets), piece, "left")
-        .withColumns(counts)
-        .where(F.col("sure_ahead") < F.col(room))
-        .withColumns({has_room: F.col("all_ahead") < F.col(room), room: left})
-        .drop(*counts)
+        .select(*piece, *(F.sum(name).over(earlier).alias(name) for name in marks))
     )
+    placed = waiting.join(F.broadcast(offsets), piece, "left")
+    return placed.withColumns({name: F.zeroifnull(name) + own for name, own in counts.items()})

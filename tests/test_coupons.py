@@ -12,14 +12,14 @@ from tests.support import assert_rows
 CANDIDATES = "customer_id bigint, product_id bigint, score bigint, coupon_limit bigint"
 
 
-@pytest.mark.parametrize("per_customer", [1, 3])
-def test_queues_that_span_several_tasks(spark, configure, per_customer):
+@pytest.mark.parametrize(("per_customer", "whole_queue"), [(1, 1), (3, 1), (3, 1000)])
+def test_long_queues_cut_or_whole(spark, configure, per_customer, whole_queue):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(per_customer)
     pairs = {(rng.randrange(300), rng.randrange(120)) for _ in range(600)}
     pairs |= {(customer, 7) for customer in range(500)} | {(9, item) for item in range(500)}
     candidates = [(*pair, rng.randrange(6), 200 if pair[1] == 7 else pair[1] % 4) for pair in pairs]
-    found = allocate_coupons(local_table(spark, candidates, CANDIDATES), per_customer)
+    found = allocate_coupons(local_table(spark, candidates, CANDIDATES), per_customer, whole_queue)
     assert_rows(found, brute_force.coupons_in_turn(candidates, per_customer))
 
 
