@@ -3,6 +3,7 @@
 A customer's units of a product form a stack: purchases add to the top, and returns take from it.
 Its height follows from running sums, and what is left of a purchase is how far the lowest height
 since then reaches into it. Lines are summed by day first, so no group outgrows the calendar.
+Only the few purchases that lose units are joined to their returns.
 """
 
 from typing import NamedTuple
@@ -47,10 +48,10 @@ def match_returns(lines: DataFrame) -> MatchedReturns:
     )
     days = materialize(_with_heights(days), "unit-stacks")
     bought = days.where("bought > 0").select(
-        *_OWNER, F.col("the_date").alias("purchase_date"), "bought", "height_before"
+        *_OWNER, F.col("the_date").alias("purchase_date"), "bought", "height_before", "net_units"
     )
     returns = days.where("returned > 0").withColumnRenamed("the_date", "return_date")
-    taken = materialize(_taken(bought, returns), "taken-units")
+    taken = _taken(bought.where("net_units < bought"), returns)
     rests = returns.where("unfilled > 0").withColumnRenamed("unfilled", "units")
 
     latest_first = Window.partitionBy(*_OWNER, "return_date").orderBy(F.desc("purchase_date"))
@@ -66,21 +67,31 @@ def match_returns(lines: DataFrame) -> MatchedReturns:
     set_aside = unfilled.withColumn("reason", F.lit("no_purchase")).union(
         unusable.select(*_OWNER, "time_id", "the_date", -units, flaw)
     )
-    return MatchedReturns(matches, _net_purchases(bought, taken), set_aside)
+    purchases = bought.select(
+        *_OWNER,
+        "purchase_date",
+        F.col("bought").alias("units"),
+        (F.col("bought") - F.col("net_units")).cast(TILL_AMOUNT).alias("returned_units"),
+        "net_units",
+    )
+    return MatchedReturns(matches, purchases, set_aside)
 
 
 def _with_heights(days: DataFrame) -> DataFrame:
-    """Add each day's ``height_before``, its ``height`` after, and the ``unfilled`` rest."""
+    """Add each day's ``height_before``, ``height`` after, ``unfilled`` rest and ``net_units``."""
     by_date = Window.partitionBy(_OWNER).orderBy("the_date")
     change = F.col("bought") - F.col("returned")
     # Whatever the balance has ever been below zero was returned without having been bought.
     height = F.col("balance") - F.least(F.min("balance").over(by_date), F.lit(0))
     unfilled = F.col("height") - F.col("height_before") - change
+    lowest_since = F.min("height").over(Window.partitionBy(_OWNER).orderBy(F.desc("the_date")))
+    left = F.least(F.greatest(lowest_since - F.col("height_before"), F.lit(0)), "bought")
     return (
         days.withColumn("balance", F.sum(change).over(by_date).cast(TILL_AMOUNT))
         .withColumn("height", height.cast(TILL_AMOUNT))
         .withColumn("height_before", F.zeroifnull(F.lag("height").over(by_date)))
         .withColumn("unfilled", unfilled.cast(TILL_AMOUNT))
+        .withColumn("net_units", left.cast(TILL_AMOUNT))
         .drop("balance")
     )
 
@@ -97,15 +108,3 @@ def _taken(bought: DataFrame, returns: DataFrame) -> DataFrame:
         .select(*_OWNER, "return_date", "purchase_date", units.cast(TILL_AMOUNT).alias("units"))
         .where("units > 0")
     )
-
-
-def _net_purchases(bought: DataFrame, taken: DataFrame) -> DataFrame:
-    purchase = [*_OWNER, "purchase_date"]
-    sums = taken.groupBy(purchase).agg(F.sum("units").alias("taken"))
-    returned = F.zeroifnull("taken").cast(TILL_AMOUNT)
-    return bought.join(sums, purchase, "left").select(
-        *purchase,
-        F.col("bought").alias("units"),
-        returned.alias("returned_units"),
-        (F.col("bought") - returned).cast(TILL_AMOUNT).alias("net_units"),
-    )
