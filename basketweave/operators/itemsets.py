@@ -30,8 +30,8 @@ BLOCK_BASKETS = 20_000
 
 _COUNTED_SETS = "items array<bigint>, freq bigint"
 _CLOSED_SET = f"{_COUNTED_SETS}, extensions array<bigint>, extension_freqs array<bigint>"
-# The candidates of a segment are recounted in at least this many lots.
-_LOTS = 4
+# A segment's candidates are recounted in lots of about this many at most, each of which is one row.
+_LOT_SETS = 16_384
 
 
 def _blocks(baskets: DataFrame, by: str, block_baskets: int) -> tuple[DataFrame, Column]:
@@ -110,9 +110,11 @@ def _recounted(
     blocks: DataFrame, candidates: DataFrame, segment: list[str], shares: Column
 ) -> DataFrame:
     """Exact counts. Candidates go to the blocks by broadcast, unless there are too many."""
-    lot = F.pmod(F.xxhash64("items"), F.greatest(shares, F.lit(_LOTS)))
+    sizes = settle(candidates.groupBy(segment).count(), "candidate-counts")
+    lot = F.pmod(F.xxhash64("items"), shares * F.ceil(F.col("count") / shares / _LOT_SETS))
     lots = (
-        candidates.groupBy(*segment, lot.alias("lot"))
+        lookup_join(candidates, sizes, segment)
+        .groupBy(*segment, lot.alias("lot"))
         .agg(F.collect_list("items").alias("sets"))
         .withColumn("share", F.col("lot") % shares)
     )

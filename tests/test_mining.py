@@ -48,6 +48,23 @@ def test_frequent_itemsets_for_any_block_size(baskets, segments, block_baskets,
     assert_rows(itemsets.frequent_itemsets(baskets, BY, 0.07, max_size, block_baskets), expected)
 
 
+def test_many_candidates_are_recounted_in_many_lots(spark, monkeypatch):
+    rng, count_in_blocks = random.Random(5), itemsets.kernel.count_in_blocks
+    sets = [set(rng.sample(range(14), 7)) for _ in range(120)]
+
+    def count_small_lots(blocks, keep):
+        for batch in blocks:
+            if max(batch["sets"].value_lengths().to_pylist()) > 40:
+                raise ValueError("a lot is far larger than was asked for")
+            yield from count_in_blocks([batch], keep)
+
+    monkeypatch.setattr(itemsets, "_LOT_SETS", 10)
+    monkeypatch.setattr(itemsets.kernel, "count_in_blocks", count_small_lots)
+    found = itemsets.frequent_itemsets(basket_table(spark, {"one": sets}), BY, 0.07, None, 30)
+    expected = brute_force.frequent_sets(sets, "0.07")
+    assert_rows(found.select("items", "freq"), [(list(s), n) for s, n in expected.items()])
+
+
 @pytest.mark.parametrize("block_baskets", [10_000, 30])
 def test_closed_itemsets_for_any_block_size(baskets, segments, block_baskets):
     expected = [
