@@ -97,7 +97,7 @@ def _in_pieces(candidates: DataFrame, owner: str, longest: int) -> DataFrame:
     long = [row[0] for row in lengths.where(F.col("count") > longest).collect()]
     if not long:
         return candidates
-    is_long = F.col(owner).isin(long)
+    is_long = F.col(owner).isin(long).eqNullSafe(True)
     ranged = candidates.where(is_long).repartitionByRange(owner, *_order())
     pieces = materialize(ranged.withColumn(f"{owner}_piece", F.spark_partition_id()), "queues")
     return pieces.unionByName(candidates.where(~is_long), allowMissingColumns=True)

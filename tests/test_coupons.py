@@ -27,3 +27,9 @@ def test_a_chain_in_which_each_grant_decides_the_next(spark):
     candidates = [(step // 2, (step + 1) // 2, 100 - step, 1) for step in range(9)]
     found = allocate_coupons(local_table(spark, candidates, CANDIDATES), 1)
     assert_rows(found, brute_force.coupons_in_turn(candidates, 1))
+
+
+def test_a_candidate_without_an_id_survives_the_cut_of_another_queue(spark):
+    candidates = [(None, 0, 9, 1), *((5, product, product, 1) for product in range(1, 4))]
+    found = allocate_coupons(local_table(spark, candidates, CANDIDATES), 1, whole_queue=1)
+    assert_rows(found, [(None, 1, 0, 9, 1), (5, 1, 3, 3, 1)])
