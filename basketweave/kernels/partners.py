@@ -1,170 +1,300 @@
 """Tiles of the product-by-product overlap matrix, built in strips that are never kept."""
 
+import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Denominator = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-# A member is an array of these numbers, followed by its signature and then the key of its group.
-MEMBER_FIELDS = ("item", "weight", "norm", "side", "busy", "offered")
-OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "listed_dot", "giant_dot")
+# A parcel is a few packed columns about one side. Those of members are labelled with the key of
+# their first group. The one without a label is the side's roster, which describes its items.
+PARCEL_SCHEMA = "destination int, side int, label string, packed array<binary>"
+OVERLAP_COLUMNS = ("item", "norm", "partner", "partner_norm", "dot")
 
-_GOLDEN_RATIO = 0x61C8864680B583EB
+_PARCEL_TYPES = {
+    "destination": pa.int32(),
+    "side": pa.int32(),
+    "label": pa.string(),
+    "packed": pa.list_(pa.binary()),
+}
+_HEADER = "<IB"
 _BATCHES_PER_DEAL = 64
-_PAIRS_PER_STRIP = 1 << 17
+_PAIRS_PER_STRIP = 1 << 16
+_PAIRS_PER_LOT = 1 << 19
 
 
-def _run_starts(*keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.any([np.diff(key, prepend=~key[:1]) for key in keys], axis=0))
+class Ranking(NamedTuple):
+    """The ``top`` partners by ``dot / denominator``, of those with at least ``min_dot``."""
+
+    denominator: Denominator
+    top: int
+    min_dot: int
+
+
+class _Side(NamedTuple):
+    """One side of a tile: its items in ascending order, and its members in group order."""
+
+    number: int
+    items: np.ndarray
+    norms: np.ndarray
+    signatures: list[np.ndarray]
+    groups: int
+    group_of: np.ndarray
+    codes: np.ndarray
+    weights: np.ndarray
+    offered: np.ndarray
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of equal keys."""
+    is_first = np.ones(len(keys[0]), bool)
+    is_first[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(is_first))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (starts + sizes - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
 
 
-def _parcels(members: np.ndarray, tiles: np.ndarray) -> pa.RecordBatch:
-    """The members of each tile as one value. Like bytes are put together, which packs them well."""
-    order = np.argsort(tiles, kind="stable")
-    starts, octets = _run_starts(tiles[order]), members[order].view(np.uint8)
-    parts = [octets[first:last].T.tobytes() for first, last in pairwise([*starts, len(order)])]
-    return pa.record_batch(
-        {
-            "tile": tiles[order[starts]].astype(np.int32),
-            "members": np.diff(starts, append=len(order)),
-            "packed": pa.array([pa.compress(part, "zstd", True) for part in parts], pa.binary()),
-        }
-    )
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in the narrowest type. Like bytes are put together, which packs them well."""
+    bits = max(int(values.max()), ~int(values.min())).bit_length()
+    width = next(width for width in (1, 2, 4, 8) if bits < 8 * width)
+    octets = values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    return struct.pack(_HEADER, len(values), width) + pa.compress(octets, "zstd", True)
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    content = packed.as_buffer()
+    count, width = struct.unpack_from(_HEADER, content)
+    octets = pa.decompress(content[struct.calcsize(_HEADER) :], count * width, "zstd")
+    planes = np.frombuffer(octets, np.uint8).reshape(width, count)
+    return np.stack(planes, axis=1).view(f"<i{width}").ravel()
+
 
+def _parcel_table(parcels: Iterable[tuple]) -> pa.Table:
+    records = [dict(zip(_PARCEL_TYPES, parcel)) for parcel in parcels]
+    return pa.Table.from_pylist(records, pa.schema(_PARCEL_TYPES))
 
-def deal_members(
-    batches: Iterable[pa.RecordBatch], giants: int, sides: int, busy_tasks: int
-) -> Iterator[pa.RecordBatch]:
-    """Parcels for the tiles, from members that are sorted by group.
 
-    A member goes to its side's tile with each side on which its group has members. Groups with a
-    busy member also go to a task of the busy items, which has a negative number.
+def _tile_number(side: int, other: int, sides: int) -> int:
+    # Tiles are numbered by the distance of their sides; at distance 0 they are half as big.
+    level = sides - 1 - abs(side - other)
+    return level * (level + 1) // 2 + min(side, other)
+
+
+def _member_parcels(members: list[np.ndarray], sides: int, is_whole: bool) -> Iterator[tuple]:
+    """The parcels of some whole groups, or of one that may have any members elsewhere."""
+    items, weights, side_of, *key = members
+    label, side_of = str([int(part[0]) for part in key]), side_of.astype(np.min_scalar_type(sides))
+    starts, sizes = _runs(*key)
+    group_of = np.arange(len(starts), dtype=np.int32).repeat(sizes)
+    for other in range(sides):
+        present = np.bincount(group_of[side_of == other], minlength=len(starts))
+        groups = np.flatnonzero(present) if is_whole else [0]
+        rows = _ranges(starts[groups], sizes[groups])
+        rows = rows[side_of[rows].argsort(kind="stable")]
+        for first, count in zip(*_runs(side_of[rows])):
+            side, sent = int(side_of[rows[first]]), rows[first : first + count]
+            if is_whole and side == other:
+                sent = sent[present[group_of[sent]] > 1]
+            if len(sent):
+                columns = _runs(group_of[sent])[1], items[sent], weights[sent]
+                yield _tile_number(side, other, sides), side, label, [*map(_packed, columns)]
+
+
+def deal_members(batches: Iterable[pa.RecordBatch], sides: int) -> Iterator[pa.RecordBatch]:
+    """Parcels for the tiles, from item, weight, side and a group key, sorted by that key.
+
+    A member goes to its side's tile with each side on which its group has other members. So the two
+    parcels that a tile gets under one label list the same groups in the same order.
     """
     for some in batched(filter(len, batches), _BATCHES_PER_DEAL):
-        members = np.vstack([one[0].flatten().to_numpy().reshape(len(one), -1) for one in some])
-        _, _, _, side, busy, offered, *rest = members.T
-        starts = _run_starts(*rest[giants:])
-        sizes = np.diff(starts, append=len(members))
-        group_of = np.arange(len(starts)).repeat(sizes)
-
-        def beside(chosen: np.ndarray) -> np.ndarray:
-            # The first and last group may go on elsewhere, and so may have any members.
-            groups = np.unique(np.r_[0, group_of[chosen], group_of[-1]])
-            return _ranges(starts[groups], sizes[groups])
-
-        for other in range(sides):
-            rows = beside(side == other)
-            # Tiles are numbered by the distance of their sides; at distance 0 they are half as big.
-            level = sides - 1 - np.abs(side[rows] - other)
-            yield _parcels(members[rows], level * (level + 1) // 2 + np.minimum(side[rows], other))
-        if busy_tasks:
-            rows = beside(busy > 0)
-            rows = rows[busy[rows] | offered[rows] > 0]
-            draws = sum(key[rows] for key in rest[giants:]) * _GOLDEN_RATIO >> 32
-            yield _parcels(members[rows], -1 - draws % busy_tasks)
-
-
-def _unpacked(tile: pa.Table, width: int) -> np.ndarray:
-    parts = [
-        np.frombuffer(pa.decompress(packed, 8 * width * count, "zstd"), np.uint8).reshape(-1, count)
-        for count, packed in zip(tile["members"].to_pylist(), tile["packed"].to_pylist())
+        members = [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+        (starts, sizes), count = _runs(*members[3:]), len(members[0])
+        # The first and last group may go on elsewhere, and so travel under labels of their own.
+        for first, last in pairwise(sorted({0, sizes[0], starts[-1], count})):
+            part = [column[first:last] for column in members]
+            parcels = _member_parcels(part, sides, is_whole=first > 0 and last < count)
+            yield from _parcel_table(parcels).to_batches()
+
+
+def deal_roster(roster: pa.Table, sides: int) -> pa.Table:
+    """The items of one side, with norm, could_win and signature, for each of the side's tiles."""
+    roster = roster.sort_by("item")
+    columns = [
+        np.diff(roster["item"].to_numpy(), prepend=0),
+        roster["norm"].to_numpy(),
+        roster["could_win"].to_numpy(),
+        *pc.list_flatten(roster["signature"]).to_numpy().reshape(len(roster), -1).T,
     ]
-    return np.hstack(parts).T.copy().view(np.int64)
+    side, packed = roster["side"][0].as_py(), [*map(_packed, columns)]
+    return _parcel_table(
+        (_tile_number(side, other, sides), side, None, packed) for other in range(sides)
+    )
+
+
+def _read_side(number: int, parcels: dict[str | None, list], labels: list[str]) -> _Side:
+    """Unpack a side's parcels with these labels. Members that the roster lacks are left out."""
+    steps, norms, could_win, *signatures = (
+        _unpacked(column).astype(np.int64) for column in parcels[None][0]
+    )
+    items = steps.cumsum()
+    sizes = np.concatenate(
+        [sum(_unpacked(part[0]).astype(np.int32) for part in parcels[label]) for label in labels]
+    )
 
+    def column(at: int) -> np.ndarray:
+        return np.concatenate([_unpacked(part[at]) for label in labels for part in parcels[label]])
 
-def _listed_dots(
-    group_of: np.ndarray, codes: np.ndarray, weights: np.ndarray, own: np.ndarray, met: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Strips of own items: the codes of the pairs that share a group, and their dot products.
+    codes = pc.index_in(pa.array(column(1)), pa.array(items)).fill_null(-1).to_numpy()
+    known = codes >= 0
+    codes, weights = codes[known], column(2)[known]
+    group_of = np.arange(len(sizes), dtype=np.int32).repeat(sizes)[known]
+    # A weight of 0 marks the member of a giant.
+    offered = (weights > 0) | (could_win > 0)[codes]
+    return _Side(number, items, norms, signatures, len(sizes), group_of, codes, weights, offered)
 
-    The arguments have one value per member, in group order: its group, item, weight and two flags.
-    """
-    met_codes, met_weights = codes[met], weights[met]
-    lengths = np.bincount(group_of[met], minlength=group_of[-1] + 1)
-    ends, span = np.cumsum(lengths), codes.max() + 1
-    entries = np.flatnonzero(own & (lengths[group_of] > 0))
-    entries = entries[np.argsort(codes[entries], kind="stable")]
-    items = _run_starts(codes[entries])
-    strips = items[_run_starts(np.cumsum(lengths[group_of[entries]])[items] // _PAIRS_PER_STRIP)]
-    for first, last in pairwise([*strips, len(entries)]):
-        strip = entries[first:last]
-        sizes = lengths[group_of[strip]]
-        positions = _ranges(ends[group_of[strip]] - sizes, sizes)
-        # Hashing keeps the order of first appearance, so each item's pairs stay together.
-        keys = (codes[strip] * span).repeat(sizes) + met_codes[positions]
-        pairs = pa.array(keys).dictionary_encode()
-        dots = np.zeros(len(pairs.dictionary), np.int64)
-        np.add.at(
-            dots, pairs.indices.to_numpy(), met_weights[positions] * weights[strip].repeat(sizes)
-        )
-        yield *np.divmod(pairs.dictionary.to_numpy(), span), dots
-
-
-def _among_best(own: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
-    """The pairs with a positive score that fewer than ``top`` pairs of the same item exceed."""
-    starts, scores = _run_starts(own), scores.copy()
-    sizes, wanted, chosen = np.diff(starts, append=len(own)), np.full(len(starts), top), []
-    for _ in range(top):
-        best = np.maximum.reduceat(scores, starts)
-        found = np.flatnonzero(
-            scores == np.where((wanted > 0) & (best > 0), best, -1).repeat(sizes)
-        )
-        wanted -= np.diff(found.searchsorted(starts), append=len(found))
-        scores[found] = 0
-        chosen.append(found)
-    return np.concatenate(chosen)
-
-
-def _first_of_equals(keys: tuple[np.ndarray, ...], partners: np.ndarray, top: int) -> np.ndarray:
-    """Of the pairs that agree in all keys, the ``top`` with the lowest partners."""
-    order = np.lexsort((partners, *keys))
-    starts = _run_starts(*(key[order] for key in keys))
-    return order[np.arange(len(order)) - starts.repeat(np.diff(starts, append=len(order))) < top]
-
-
-def tile_overlaps(
-    tile: pa.Table, giants: int, width: int, denominator: Denominator, top: int, min_dot: int
-) -> pa.Table:
-    """The dot products of a tile's own items with the partners that share a group with them.
-
-    An ordinary tile has all that its one or two sides share, so it returns only the pairs that
-    could be among an item's best. A task of the busy items has some of their groups, and returns
-    all its partial sums.
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of the values of each."""
+    shift = int(values.max()).bit_length()
+    if int(keys.max()).bit_length() + shift < 64:
+        # Sorting plain numbers is several times as fast as finding their order.
+        both = np.sort(keys << shift | values)
+        keys, values = both >> shift, both & (1 << shift) - 1
+    else:
+        order = keys.argsort()
+        keys, values = keys[order], values[order]
+    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    return keys[ends], np.diff(values.cumsum()[ends], prepend=0)
+
+
+def _listed_dots(own: _Side, met: _Side) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strips of own items: the codes of the pairs that share a group, and their dot products."""
+    met_codes, met_weights = met.codes[met.offered], met.weights[met.offered]
+    lengths = np.bincount(met.group_of[met.offered], minlength=met.groups).astype(np.int32)
+    starts = lengths.cumsum(dtype=np.int32) - lengths
+    members = np.flatnonzero((lengths > 0)[own.group_of])
+    for first in range(0, len(members), _PAIRS_PER_LOT):
+        some = members[first : first + _PAIRS_PER_LOT]
+        some |= own.codes[some].astype(np.int64) << 32
+    members.sort()
+
+    shift = len(met.items).bit_length()
+    mask = (1 << shift) - 1
+    pairs = dots = np.zeros(0, np.int64)
+    for first in range(0, len(members), _PAIRS_PER_LOT):
+        some = members[first : first + _PAIRS_PER_LOT]
+        keys, rows = some >> 32 << shift, some & 0xFFFFFFFF
+        groups, weights = own.group_of[rows], own.weights[rows].astype(np.int64)
+        sizes = lengths[groups].astype(np.int64)
+        for start, count in zip(*_runs(sizes.cumsum() // _PAIRS_PER_STRIP)):
+            strip = slice(start, start + count)
+            positions = _ranges(starts[groups[strip]], sizes[strip])
+            pairs, dots = _summed(
+                np.append(pairs, keys[strip].repeat(sizes[strip]) | met_codes[positions]),
+                np.append(dots, weights[strip].repeat(sizes[strip]) * met_weights[positions]),
+            )
+            # The last item may have more groups, so its sums go on into the next strip.
+            done = pairs.searchsorted(keys[strip][-1])
+            yield pairs[:done] >> shift, pairs[:done] & mask, dots[:done]
+            pairs, dots = pairs[done:], dots[done:]
+    yield pairs >> shift, pairs & mask, dots
+
+
+def _among_best(
+    own: np.ndarray,
+    norms: np.ndarray,
+    partners: np.ndarray,
+    partner_norms: np.ndarray,
+    dots: np.ndarray,
+    ranking: Ranking,
+) -> np.ndarray:
+    """The pairs that could be among their item's best. ``own`` has the items' codes, ascending.
+
+    Scores are rounded, which can make them equal but never reverses them. Pairs that tie for the
+    last place all stay, unless ``top`` lower partners have the same norm and dot product.
     """
-    members, fields = _unpacked(tile, width), len(MEMBER_FIELDS)
-    members = members[np.lexsort(members.T[fields + giants :])]
-    item_of, weights, norm_of, side, busy, offered, *rest = members.T
-    starts = _run_starts(*rest[giants:])
-    group_of = np.arange(len(starts)).repeat(np.diff(starts, append=len(members)))
-    codes = pa.array(item_of).dictionary_encode().indices.to_numpy().astype(np.int64)
-    entry_of = np.empty(codes.max() + 1, np.int64)
-    entry_of[codes] = np.arange(len(codes))
-    items, norms = item_of[entry_of], norm_of[entry_of]
-    signatures = members[entry_of, fields : fields + giants]
-
-    is_complete, busy, offered = tile["tile"][0].as_py() >= 0, busy > 0, offered > 0
-    facing = {(side.min(), side.max()), (side.max(), side.min())}
-    roles = [(~busy & (side == a), offered & (side == b)) for a, b in facing]
-    found = [np.zeros((4, 0), np.int64)]
-    for role in roles if is_complete else [(busy, offered)]:
-        for own, other, listed in _listed_dots(group_of, codes, weights, *role):
-            dots = listed + (signatures[own] * signatures[other]).sum(axis=1) if giants else listed
-            kept = own != other
-            if is_complete:
-                kept &= dots >= min_dot
-                scores = dots * kept / denominator(dots, norms[own], norms[other])
-                kept = _among_best(own, scores, top)
-                keys = dots[kept], norms[other[kept]], own[kept]
-                kept = kept[_first_of_equals(keys, items[other[kept]], top)]
-            found.append(np.stack([own[kept], other[kept], listed[kept], dots[kept]]))
-
-    own, other, listed, dots = np.hstack(found)
-    columns = items[own], norms[own], items[other], norms[other], listed, dots - listed
-    return pa.table(dict(zip(OVERLAP_COLUMNS, columns)))
+    scores = (dots / ranking.denominator(dots, norms, partner_norms)).astype(np.float32)
+    keys = (own << 32) - scores.view(np.int32)
+    starts, sizes = _runs(own)
+    last_place = np.sort(keys)[starts + np.minimum(sizes, ranking.top) - 1].repeat(sizes)
+    kept, tied = keys < last_place, np.flatnonzero(keys == last_place)
+    tied = tied[np.lexsort((partners[tied], dots[tied], partner_norms[tied], own[tied]))]
+    starts, sizes = _runs(dots[tied], partner_norms[tied], own[tied])
+    kept[tied[_ranges(starts, np.minimum(sizes, ranking.top))]] = True
+    return np.flatnonzero(kept)
+
+
+def _candidates(own: _Side, met: _Side, ranking: Ranking) -> Iterator[np.ndarray]:
+    """Strips of the best pairs of own items, as rows of code, partner's code and dot product."""
+    for codes, others, dots in _listed_dots(own, met):
+        for own_weights, met_weights in zip(own.signatures, met.signatures):
+            dots = dots + own_weights[codes] * met_weights[others]
+        wanted = dots >= ranking.min_dot
+        if own is met:
+            wanted &= codes != others
+        if not wanted.all():
+            codes, others, dots = codes[wanted], others[wanted], dots[wanted]
+        best = _among_best(codes, own.norms[codes], others, met.norms[others], dots, ranking)
+        yield np.stack([codes[best], others[best], dots[best]])
+
+
+def _lots(strips: Iterable[np.ndarray], items: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Regroup strips of pairs into numbered lots of so many consecutive codes."""
+    number, parts = 0, []
+    for strip in strips:
+        lot_of = strip[0] // items
+        for start, count in zip(*_runs(lot_of)):
+            if parts and lot_of[start] != number:
+                yield number, np.hstack(parts)
+                parts = []
+            number = int(lot_of[start])
+            parts.append(strip[:, start : start + count])
+    if parts:
+        yield number, np.hstack(parts)
+
+
+def tile_candidates(tile: pa.Table, sides: int, ranking: Ranking) -> pa.Table:
+    """Each item's best partners on the tile's other side, in one parcel per lot of items."""
+    parcels = defaultdict(lambda: defaultdict(list))
+    for side, label, packed in zip(tile["side"], tile["label"], tile["packed"]):
+        parcels[side.as_py()][label.as_py()].append(packed)
+    low, high = min(parcels), max(parcels)
+    shared = parcels[low].keys() & parcels[high].keys()
+    has_both_sides = _tile_number(low, high, sides) == tile["destination"][0].as_py()
+    if not (has_both_sides and shared > {None}):
+        return _parcel_table([])
+    facing = [_read_side(side, parcels[side], sorted(shared - {None})) for side in parcels]
+
+    found, lot_items = [], 1 + _PAIRS_PER_LOT // (sides * (1 + ranking.top))
+    for own, met in zip(facing, reversed(facing)):
+        for lot, (codes, others, dots) in _lots(_candidates(own, met, ranking), lot_items):
+            starts, sizes = _runs(codes)
+            codes = codes[starts]
+            items = own.items[codes], own.norms[codes], sizes
+            columns = *items, met.items[others], met.norms[others], dots
+            found.append((lot * sides + own.number, own.number, None, [*map(_packed, columns)]))
+    return _parcel_table(found)
+
+
+def merge_candidates(lot: pa.Table, ranking: Ranking) -> pa.Table:
+    """The pairs that could be among an item's best, from what all its tiles found."""
+    item_of, norm_of, sizes, partners, partner_norms, dots = (
+        np.concatenate([*map(_unpacked, parts)], dtype=np.int64) for parts in zip(*lot["packed"])
+    )
+    order = item_of.argsort()
+    rows = _ranges((sizes.cumsum() - sizes)[order], sizes[order])
+    run_of = order.repeat(sizes[order])
+    codes = np.unique(item_of, return_inverse=True)[1][run_of]
+    columns = item_of[run_of], norm_of[run_of], partners[rows], partner_norms[rows], dots[rows]
+    best = _among_best(codes, *columns[1:], ranking)
+    return pa.table({name: column[best] for name, column in zip(OVERLAP_COLUMNS, columns)})

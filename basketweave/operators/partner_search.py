@@ -4,7 +4,9 @@ Products are vectors over *groups*, which are customers or baskets, and partners
 their dot product. No row is made for a pair of members. Instead, products are dealt into *sides*,
 and any two sides meet in a *tile*, which builds their dot products and returns only the best. A
 member travels, in a compressed parcel, only to meet the sides on which its group has members too.
-So it is copied at most as often as the square root of twice the number of tiles.
+So it is copied at most once per side, and at most as often as its group has members. It carries
+just its id and weight; all else about a product reaches a tile once, in the *roster* of its side.
+The tiles' candidates travel in parcels too, and are merged in *lots* of a few thousand products.
 
 The result is exact, and three kinds of skew are handled:
 
@@ -12,7 +14,7 @@ The result is exact, and three kinds of skew are handled:
 * A long group that dwarfs the others is a *giant*. Each product carries its weights in the giants
   as a signature, from which their part of a dot product follows directly. Of the products with one
   signature, only the few that could win are offered as partners, so the cost isn't quadratic.
-* A *busy* product's groups are spread over tasks of their own, whose partial sums Spark adds up.
+* A *busy* product, whose groups alone would crowd a tile, meets their members in a join instead.
 """
 
 import math
@@ -25,16 +27,24 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.ratios import ratio_key
 from basketweave.kernels.partners import (
-    MEMBER_FIELDS,
     OVERLAP_COLUMNS,
+    PARCEL_SCHEMA,
     Denominator,
+    Ranking,
     deal_members,
-    tile_overlaps,
+    deal_roster,
+    merge_candidates,
+    tile_candidates,
 )
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import lookup_join, salted_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import keeps_only_result, materialize
-from basketweave.runtime.sizing import shuffle_width
+from basketweave.runtime.sizing import shuffle_width, sized_width
+
+# All but small tables start from the same grid, so the copies of a member don't multiply as a
+# table grows. Only once the tiles are full does it get more sides.
+_GRID_SIDES = 24
+_SMALL_TABLE_ENTRIES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -45,13 +55,13 @@ class TaskBounds:
         list_length: Members above which a group is long.
         giants: The most groups that are carried as signatures.
         busy_groups: Groups above which a product is busy.
-        tile_entries: Members that one tile should receive.
+        tile_entries: Members that one tile should receive at most. Each takes about 20 bytes.
     """
 
     list_length: int = 2_000
     giants: int = 8
-    busy_groups: int = 50_000
-    tile_entries: int = 6_000_000
+    busy_groups: int = 8_000_000
+    tile_entries: int = 18_000_000
 
 
 @dataclass(frozen=True)
@@ -101,26 +111,70 @@ def _describe_items(
     return materialize(marked, "items")
 
 
-def _side_count(lengths: DataFrame, sides: int, tile_entries: int) -> int:
+def _side_count(lengths: DataFrame, sides: int, items: int, tile_entries: int) -> int:
     """Raise ``sides``, which costs more copies, until a tile receives at most ``tile_entries``."""
     bands = lengths.groupBy(F.ceil(F.log2("count"))).agg(F.avg("count"), F.sum("count")).collect()
-    while sum(rows * min(size, sides) for _, size, rows in bands) > tile_entries * sides**2 / 2:
+
+    def per_tile(sides: int) -> float:
+        meeting = sum(rows * (1 - (1 - 1 / sides) ** (size - 1)) for _, size, rows in bands)
+        return 2 * (meeting + items) / sides
+
+    while per_tile(sides) > tile_entries:
         sides += 1 + sides // 8
     return sides
 
 
-def _by_group(members: DataFrame, group: list[str], has_long_groups: bool) -> DataFrame:
-    """Each member as one array, with a group's members next to each other."""
-    width, keys = shuffle_width(members.sparkSession), [*group, "item"]
-    rows = members.select(*MEMBER_FIELDS, "signature", *group)
+def _by_group(members: DataFrame, group: list[str], width: int, has_long_groups: bool) -> DataFrame:
+    """The members in so many partitions, with those of a group next to each other."""
     if has_long_groups:
-        rows = materialize(rows, "members").repartitionByRange(width, *keys)
-    else:
-        rows = rows.repartition(width, *group)
-    fields, key = (
-        F.array([F.col(name).cast("bigint") for name in names]) for names in (MEMBER_FIELDS, group)
+        return members.repartitionByRange(width, *group, "item").sortWithinPartitions(group)
+    return members.repartition(width, *group).sortWithinPartitions(group)
+
+
+def _tile_overlaps(members: DataFrame, items: DataFrame, sides: int, ranking: Ranking) -> DataFrame:
+    """The pairs that could be among an item's best, from members that are sorted by group."""
+    side = F.pmod(F.hash("item"), F.lit(sides)).alias("side")
+    group = [name for name in members.columns if name not in ("item", "weight")]
+    rosters = (
+        items.withColumn("side", side)
+        .repartitionById(sides, "side")
+        .groupBy("side")
+        .applyInArrow(lambda roster: deal_roster(roster, sides), PARCEL_SCHEMA)
+    )
+    parcels = members.select("item", "weight", side, *group).mapInArrow(
+        partial(deal_members, sides=sides), PARCEL_SCHEMA
+    )
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, sized_width(members) * sides // 4), math.comb(sides + 1, 2))
+    return (
+        parcels.union(rosters)
+        .repartitionById(tasks, "destination")
+        .groupBy("destination")
+        .applyInArrow(lambda tile: tile_candidates(tile, sides, ranking), PARCEL_SCHEMA)
+        .repartitionById(tasks, "destination")
+        .groupBy("destination")
+        .applyInArrow(
+            lambda lot: merge_candidates(lot, ranking),
+            ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS),
+        )
     )
-    return rows.sortWithinPartitions(group).select(F.concat(fields, "signature", key))
+
+
+def _busy_overlaps(entries: DataFrame, group: list[str], items: DataFrame) -> DataFrame:
+    """All pairs that share a group and have an item that is marked ``busy``, both ways round."""
+    busy = materialize(items.where("busy").select("item", "norm"), "busy")
+    others = entries.withColumnsRenamed({"item": "partner", "weight": "partner_weight"})
+    partners = items.select("item", "norm", "busy").toDF("partner", "partner_norm", "both_busy")
+    pairs = (
+        salted_join(others, lookup_join(entries, busy, "item"), group)
+        .where(F.col("item") != F.col("partner"))
+        .groupBy("item", "norm", "partner")
+        .agg(F.sum(F.col("weight") * F.col("partner_weight")).alias("dot"))
+        .join(partners, "partner")
+    )
+    pairs = materialize(pairs, "busy-pairs")
+    turned = pairs.where("NOT both_busy").select("partner", "partner_norm", "item", "norm", "dot")
+    return pairs.select(*OVERLAP_COLUMNS).union(turned)
 
 
 @keeps_only_result
@@ -144,42 +198,33 @@ def top_partners(
     long_groups = materialize(lengths.where(F.col("count") > bounds.list_length), "long-groups")
     has_long_groups = not long_groups.isEmpty()
     giants = _find_giants(long_groups, group, bounds.giants) if has_long_groups else []
-    in_giant = reduce(or_, giants, F.lit(False))
     items = _describe_items(entries, giants, measure, top, min_dot)
-    members = lookup_join(entries, items, "item").where(F.col("groups") >= min_dot)
+    items = items.where(F.col("item").isNotNull() & (F.col("groups") >= min_dot))
+    totals = items.agg(F.count("*"), F.sum("groups"), F.max("groups")).fillna(0)
+    item_count, entry_count, most_groups = totals.first()
+    items = items.withColumn("busy", F.col("groups") > bounds.busy_groups)
+
     # A tile receives each entry at most once, so about one per core will do for a small table.
     spark = entries.sparkSession
-    sides, tasks = math.isqrt(2 * spark.sparkContext.defaultParallelism), shuffle_width(spark)
-    entry_count, most_groups = items.agg(F.sum("groups"), F.max("groups")).fillna(0).first()
-    if entry_count > bounds.tile_entries:
-        sides = _side_count(lengths, sides, bounds.tile_entries)
-    busy_tasks = (tasks + entry_count // bounds.tile_entries) * (most_groups > bounds.busy_groups)
+    sides = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+    if entry_count > _SMALL_TABLE_ENTRIES:
+        sides = max(sides, _GRID_SIDES)
+    if 2 * (entry_count + item_count) > sides * bounds.tile_entries:
+        sides = _side_count(lengths, sides, item_count, bounds.tile_entries)
+
     # A giant only introduces partners. Its weights are counted through the signatures.
-    roles = {
-        "side": F.pmod(F.hash("item"), F.lit(sides)),
-        "busy": F.col("groups") > bounds.busy_groups,
-        "offered": ~in_giant | F.col("could_win"),
-        "weight": F.when(in_giant, 0).otherwise(F.col("weight")),
-    }
-    deal = partial(deal_members, giants=len(giants), sides=sides, busy_tasks=busy_tasks)
-    width = len(MEMBER_FIELDS) + len(giants) + len(group)
-    settings = len(giants), width, measure.tile_denominator, top, min_dot
-    overlaps = (
-        _by_group(members.withColumns(roles), group, has_long_groups)
-        .mapInArrow(deal, "tile int, members bigint, packed binary")
-        .repartitionById(tasks, "tile")
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: tile_overlaps(tile, *settings),
-            ", ".join(f"{name} bigint" for name in OVERLAP_COLUMNS),
-        )
-    )
-    if busy_tasks:
-        sums = overlaps.groupBy(*OVERLAP_COLUMNS[:4]).agg(F.sum("listed_dot"), F.max("giant_dot"))
-        overlaps = sums.toDF(*OVERLAP_COLUMNS)
+    weight = F.when(reduce(or_, giants, F.lit(False)), 0).otherwise(F.col("weight"))
+    members = entries.dropna(subset="item").select("item", weight.alias("weight"), *group)
+    if most_groups > bounds.busy_groups:
+        members = members.join(F.broadcast(items.where("busy")), "item", "anti")
+    width = max(shuffle_width(spark), sized_width(entries))
+    members = _by_group(members, group, width, has_long_groups)
+    ranking = Ranking(measure.tile_denominator, top, min_dot)
+    overlaps = _tile_overlaps(members, items.where(~F.col("busy")), sides, ranking)
+    if most_groups > bounds.busy_groups:
+        overlaps = overlaps.union(_busy_overlaps(entries, group, items))
 
     dot, denominator = F.col("dot"), F.expr(measure.denominator)
-    overlaps = overlaps.withColumn("dot", F.col("listed_dot") + F.col("giant_dot"))
     order = [ratio_key(dot, denominator).desc(), *map(F.expr, measure.tie_order), "partner"]
     ranked = top_per_group(overlaps.where(dot >= min_dot), ["item"], order, top)
     return ranked.select("item", "rank", "partner", dot, (dot / denominator).alias("score"))

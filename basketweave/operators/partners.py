@@ -12,6 +12,7 @@ from basketweave.operators.counting import EVERYONE, as_one_segment, pair_counts
 from basketweave.operators.joins import lookup_join
 from basketweave.operators.partner_search import Measure, TaskBounds, top_partners
 from basketweave.runtime.scratch import materialize
+from basketweave.runtime.sizing import sized_width
 
 _TANIMOTO = Measure(
     denominator="norm + partner_norm - dot",
@@ -31,6 +32,15 @@ def _basket_products(sales: DataFrame) -> DataFrame:
     return sales.dropna(subset="customer_id").select(*BASKET_KEY, "product_id").distinct()
 
 
+def _products_by_group(sales: DataFrame, group: list[str]) -> DataFrame:
+    """Like ``_basket_products``, in partitions of bounded size that each hold a range of groups."""
+    lines = sales.dropna(subset="customer_id").select(*BASKET_KEY, "product_id")
+    if (width := sized_width(lines)) > 1:
+        cores = sales.sparkSession.sparkContext.defaultParallelism
+        lines = lines.repartitionByRange(max(width, cores), *group, "product_id")
+    return lines.distinct()
+
+
 def audience_similarity(
     sales: DataFrame, top: int = 5, bounds: TaskBounds = TaskBounds()
 ) -> DataFrame:
@@ -52,7 +62,7 @@ def pair_affinity(
     sales: DataFrame, top: int = 5, min_baskets: int = 3, bounds: TaskBounds = TaskBounds()
 ) -> DataFrame:
     """For each product, the partners with the highest all-confidence in ``min_baskets`` or more."""
-    entries = _basket_products(sales).select(
+    entries = _products_by_group(sales, BASKET_KEY).select(
         *BASKET_KEY, F.col("product_id").alias("item"), F.lit(1).cast("bigint").alias("weight")
     )
     ranked = top_partners(entries, BASKET_KEY, _ALL_CONFIDENCE, top, min_baskets, bounds)

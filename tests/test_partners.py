@@ -1,9 +1,14 @@
 """The product partner search stays exact on each of its paths for skewed data."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from basketweave.kernels import partners as kernel
 from basketweave.operators import partners
 from basketweave.operators.partner_search import TaskBounds
 from basketweave.runtime.sizing import local_table
@@ -44,3 +49,43 @@ def test_audience_similarity(spark, skewed, bounds):
 def test_pair_affinity(spark, skewed, bounds):
     found = partners.pair_affinity(local_table(spark, skewed, SCHEMA), bounds=bounds)
     assert_rows(found, brute_force.basket_partners(skewed))
+
+
+def test_sums_carry_over_between_strips_and_ids_may_be_of_any_size(spark, skewed, monkeypatch):
+    monkeypatch.setattr(kernel, "_PAIRS_PER_STRIP", 40)
+    monkeypatch.setattr(kernel, "_PAIRS_PER_LOT", 100)
+    lines = [((one - 100) * (2**63 // 101), day, -customer) for one, day, customer in skewed]
+    sales = local_table(spark, lines, SCHEMA)
+    assert_rows(partners.pair_affinity(sales), brute_force.basket_partners(lines))
+    assert_rows(partners.audience_similarity(sales), brute_force.audience_partners(lines))
+
+
+def test_a_tile_needs_few_bytes_per_member_even_with_a_best_seller():
+    count, products = 3_000_000, 20_000
+    items = np.random.default_rng(3).integers(1, products // 4, count) * 4 + np.arange(count) % 4
+    items[::4] = 0
+    ones, ids = np.ones(count, np.int64), np.arange(products)
+    members = pa.record_batch([items, ones, items % 2, np.arange(count) // 4], list("iwsg"))
+    roster = pa.table(
+        {
+            "item": ids,
+            "side": ids % 2,
+            "norm": np.bincount(items, minlength=products),
+            "could_win": ids < 0,
+            "signature": pa.array([[]] * products, pa.list_(pa.int64())),
+        }
+    )
+    parcels = pa.concat_tables(
+        [pa.Table.from_batches(kernel.deal_members([members], 2))]
+        + [kernel.deal_roster(roster.filter(pc.field("side") == side), 2) for side in (0, 1)]
+    )
+    assert parcels.nbytes < 5 * count
+    ranking = kernel.Ranking(lambda dot, own, other: np.maximum(own, other), 5, 3)
+    tracemalloc.start()
+    try:
+        found = kernel.tile_candidates(parcels.filter(pc.field("destination") == 0), 2, ranking)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(found["side"].to_pylist()) == {0, 1}
+    assert peak < 45 * count
