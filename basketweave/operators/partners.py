@@ -50,7 +50,7 @@ def audience_similarity(
     compared by Tanimoto similarity.
     """
     entries = (
-        _basket_products(sales)
+        _products_by_group(sales, ["customer_id"])
         .groupBy("customer_id", F.col("product_id").alias("item"))
         .agg(F.count("*").alias("weight"))
     )

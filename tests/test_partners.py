@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 import pytest
 
 from basketweave.kernels import partners as kernel
-from basketweave.operators import partners
+from basketweave.operators import partner_search, partners
 from basketweave.operators.partner_search import TaskBounds
+from basketweave.runtime import sizing
 from basketweave.runtime.sizing import local_table
 from tests import brute_force
 from tests.support import assert_rows
@@ -89,3 +90,19 @@ def test_a_tile_needs_few_bytes_per_member_even_with_a_best_seller():
         tracemalloc.stop()
     assert set(found["side"].to_pylist()) == {0, 1}
     assert peak < 45 * count
+
+
+def test_a_large_table_ranks_few_rows_per_product(spark, skewed, tmp_path, monkeypatch):
+    ranked, rank = [], partner_search.top_per_group
+
+    def counting_rank(table, *args):
+        ranked.append(table.count())
+        return rank(table, *args)
+
+    monkeypatch.setattr(partner_search, "top_per_group", counting_rank)
+    monkeypatch.setattr(partner_search, "_SMALL_TABLE_ENTRIES", 0)
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", 4_000)
+    local_table(spark, skewed * 2, SCHEMA).write.parquet(path := str(tmp_path / "sales"))
+    expected = brute_force.audience_partners(skewed)
+    assert_rows(partners.audience_similarity(spark.read.parquet(path)), expected)
+    assert ranked[-1] < 1.2 * len(expected)
