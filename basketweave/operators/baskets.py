@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions import money
-from basketweave.functions.itemsets import each_id_and_total, union_of
+from basketweave.functions.itemsets import union_of
 from basketweave.operators.joins import lookup_join
+from basketweave.runtime.sizing import spread_by
 
 BASKET_KEY = ["time_id", "customer_id"]
 
@@ -139,12 +140,28 @@ def customer_profiles(baskets: DataFrame, keys: Sequence[str] = ("customer_id",)
     For each of a customer's ``items``, ``counts`` has the baskets that hold it and ``weights``
     their share of ``basket_count``.
     """
-    # With one basket per day at most, no customer is a hot key here. Moving whole baskets once
-    # serves both groupings, and shuffles a fraction of what exploded rows would.
-    tallies = baskets.repartition(*keys).select(
-        *keys, each_id_and_total("items").alias("category_id"), F.lit(1).alias("baskets")
+    # With one basket per day at most, no customer is a hot key here, and their baskets fit a row.
+    # Counting the runs in that row needs no table with an entry per customer and category.
+    held, ends = F.col("held"), F.col("ends")
+    places = F.when(F.size(held) > 0, F.sequence(F.lit(1), F.size(held))).otherwise(F.array())
+    run_ends = F.filter(places, lambda at: ~F.get(held, at).eqNullSafe(F.get(held, at - 1)))
+    counts = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+    return (
+        spread_by(baskets.select(*keys, "items"), *keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("basket_count"),
+            F.sort_array(F.flatten(F.collect_list("items"))).alias("held"),
+        )
+        .withColumn("ends", run_ends)
+        .select(
+            *keys,
+            "basket_count",
+            F.transform(ends, lambda end: F.get(held, end - 1)).alias("items"),
+            counts.cast("array<bigint>").alias("counts"),
+        )
+        .withColumn("weights", F.transform("counts", lambda n: n / F.col("basket_count")))
     )
-    return profiles_from_tallies(tallies, keys)
 
 
 def profiles_from_tallies(tallies: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
