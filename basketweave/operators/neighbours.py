@@ -16,7 +16,7 @@ from basketweave.kernels.neighbours import block_neighbours, sort_keys
 from basketweave.operators.ranking import number_rows
 from basketweave.operators.vectors import best_matches, vector_columns
 from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import shuffle_width
+from basketweave.runtime.sizing import shuffle_width, sized_width
 
 
 def approx_similar_customers(
@@ -46,12 +46,16 @@ def approx_similar_customers(
     def compare(members: pa.Table) -> pa.Table:
         return block_neighbours(members, "customer_id", top)
 
+    # Every order takes a copy of all profiles.
+    width = max(shuffle_width(profiles.sparkSession), orders * sized_width(vectors) // 2)
     found = (
         placed.select("customer_id", "order_no", block.alias("block"))
-        .join(vectors, "customer_id")
-        .repartition(shuffle_width(profiles.sparkSession), "order_no", "block")
+        .repartition(width, "customer_id")
+        .join(vectors.repartition(width, "customer_id"), "customer_id")
+        .repartition(width, "order_no", "block")
         .groupBy("order_no", "block")
         .applyInArrow(compare, "customer_id bigint, target_id bigint, similarity double")
+        .repartition(width, "customer_id")
         .groupBy("customer_id", "target_id")
         .agg(F.max("similarity").alias("similarity"))
     )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.operators import baskets
+from basketweave.operators import baskets, neighbours
 from basketweave.operators.joins import salted_join
 from basketweave.runtime import sizing
 from basketweave.runtime.scratch import materialize
@@ -64,3 +64,8 @@ def test_join_to_a_catalog_that_is_not_broadcast(sales, catalog, product):
     joined = salted_join(sales, catalog, "product_id")
     assert rows(joined) == rows(sales.join(catalog, "product_id"))
     assert largest_share(joined) < 0.25
+
+
+def test_neighbours(sales, catalog):
+    profiles = baskets.customer_profiles(baskets.sales_baskets(sales, catalog))
+    assert largest_share(neighbours.approx_similar_customers(profiles, effort=0.05)) < 0.15
