@@ -15,6 +15,7 @@ from basketweave.kernels.dense import (
 )
 
 Score = Callable[[DenseBatch, Matrix], np.ndarray]
+Run = tuple[Matrix, Matrix | None, Score]
 
 # Scores are compared at this precision, so that the order of a sum never decides a tie.
 TIE_DECIMALS = 12
@@ -46,10 +47,17 @@ def closeness(vectors: DenseBatch, targets: Matrix) -> np.ndarray:
     return 2 * dots - norms
 
 
-def _nearest(vectors: DenseBatch, targets: Matrix, score: Score) -> tuple[np.ndarray, np.ndarray]:
-    scores = score(vectors, targets)
-    best = scores.round(TIE_DECIMALS).argmax(axis=1)
-    return targets.ids[best], scores[np.arange(len(scores)), best]
+def _nearest(
+    vectors: DenseBatch, models: Sequence[Matrix], score: Score
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each model, every vector's best id and its score. One matrix product serves them all."""
+    categories = np.unique(np.concatenate([model.categories for model in models]))
+    weights = np.vstack([model.aligned(categories) for model in models])
+    every_score = score(vectors, Matrix(np.arange(len(weights)), categories, weights))
+    ends = np.cumsum([len(model.ids) for model in models])
+    for model, scores in zip(models, np.hsplit(every_score, ends[:-1])):
+        best = scores.round(TIE_DECIMALS).argmax(axis=1)
+        yield model.ids[best], scores[np.arange(len(scores)), best]
 
 
 def top_matches(
@@ -75,8 +83,7 @@ def assignments(
     """Each vector's nearest centroid in every model: segment_id_<n> and similarity_<n>."""
     for vectors in dense_batches(batches):
         columns = {}
-        for run, centroids in enumerate(models):
-            segments, similarity = _nearest(vectors, centroids, score)
+        for run, (segments, similarity) in enumerate(_nearest(vectors, models, score)):
             columns[f"segment_id_{run}"] = segments.astype(np.int32)
             columns[f"similarity_{run}"] = similarity
         yield with_columns(vectors.rows.select(keep), **columns)
@@ -87,7 +94,7 @@ def distances_to_means(
 ) -> Iterator[pa.RecordBatch]:
     """Each vector's closest centroid as segment_id, and its squared_distance to that one's mean."""
     for vectors in dense_batches(batches):
-        segments, _ = _nearest(vectors, centroids, closeness)
+        segments, _ = next(_nearest(vectors, [centroids], closeness))
         own_mean = np.arange(len(segments)), np.searchsorted(means.ids, segments)
         yield with_columns(
             vectors.rows.select(keep),
@@ -144,38 +151,46 @@ def add_up(totals: pa.Table) -> pa.Table:
     return sums.rename_columns({f"{name}_sum": name for name in TOTALS_SUMS})
 
 
-def _batch_totals(
-    vectors: DenseBatch, run: int, centroids: Matrix, earlier: Matrix | None, score: Score
-) -> pa.Table:
-    segments, similarity = _nearest(vectors, centroids, score)
-    before = segments if earlier is None else _nearest(vectors, earlier, score)[0]
-    ids = np.unique(segments)
-    is_member = (segments == ids[:, None]).astype(np.float64)
-    totals = np.column_stack([is_member @ similarity, is_member @ vectors.weights])
+def _batch_totals(vectors: DenseBatch, runs: dict[int, Run], score: Score) -> pa.Table:
+    """The totals of the numbered runs that have this score."""
+    models = [model for run in runs.values() for model in run[:2] if model is not None]
+    nearest, parts = _nearest(vectors, models, score), []
+    for number, (_, earlier, _) in runs.items():
+        segments, similarity = next(nearest)
+        before = segments if earlier is None else next(nearest)[0]
+        ids = np.unique(segments)
+        is_member = (segments == ids[:, None]).astype(np.float64)
+        sums = is_member @ similarity, is_member @ (segments != before)
+        parts.append((np.full(len(ids), number), ids, is_member, *sums))
+    run_of, ids, is_member, scores, joined = map(np.concatenate, zip(*parts))
+    totals = np.column_stack([scores, is_member @ vectors.weights])
     segment, column = np.indices(totals.shape).reshape(2, -1)
     return pa.table(
         {
-            "run": np.full(totals.size, run),
+            "run": run_of[segment],
             "segment_id": ids[segment],
             "category_id": pa.array(np.r_[0, vectors.categories][column], mask=column == 0),
             "total": totals.ravel(),
             "members": is_member.sum(axis=1).astype(np.int64)[segment],
-            "joined": (is_member @ (segments != before)).astype(np.int64)[segment],
+            "joined": joined.astype(np.int64)[segment],
         }
     )
 
 
 def segment_totals(
-    batches: Iterable[pa.RecordBatch], runs: Sequence[tuple[Matrix, Matrix | None, Score]]
+    batches: Iterable[pa.RecordBatch], runs: Sequence[Run]
 ) -> Iterator[pa.RecordBatch]:
     """Assign a partition's vectors to centroids and sum them per segment and category.
 
     Each run is its current centroids, those of its previous pass and its score. A segment's row
     without a category holds its summed scores, its members and how many of them have just joined.
     """
+    alike: dict[Score, dict[int, Run]] = {}
+    for number, run in enumerate(runs):
+        alike.setdefault(run[2], {})[number] = run
     totals: list[pa.Table] = []
     for vectors in dense_batches(unseal_batches(batches)):
-        added = [_batch_totals(vectors, number, *run) for number, run in enumerate(runs)]
+        added = [_batch_totals(vectors, some, score) for score, some in alike.items()]
         totals = [add_up(pa.concat_tables(totals + added))] if totals else added
     for table in totals:
         yield from table.to_batches()

@@ -105,12 +105,14 @@ def category_baskets(enriched: DataFrame, **measures: Column) -> DataFrame:
     Args:
         measures: Further aggregates over a basket's lines, by column name.
     """
-    return enriched.groupBy(BASKET_KEY).agg(
+    # Gathering sets sorts the lines, which is far quicker if the first key tells most apart.
+    baskets = enriched.groupBy("customer_id", "time_id").agg(
         F.count("*").alias("line_count"),
         union_of("categories").alias("items"),
         money.total(money.list_margin()).alias("margin"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
+    return baskets.select(*BASKET_KEY, "line_count", "items", "margin", *measures)
 
 
 def sales_baskets(sales: DataFrame, catalog: DataFrame, **measures: Column) -> DataFrame:

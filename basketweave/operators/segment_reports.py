@@ -84,10 +84,7 @@ def seed_stability(
     draws = [segmentation.sample_seeds(baskets, settings.segments, seed) for seed in seeds]
     starts = [segmentation.seed_centroids(draw) for draw in draws]
     profiles, models = _fit_each(baskets, starts, settings)
-    first = segmentation.nearest_centroid(profiles, models[0], ["items", "weights"])
-    assigned = segmentation.nearest_centroids(
-        first.withColumnRenamed("segment_id", "first_segment"), models, ["first_segment"]
-    )
+    assigned = segmentation.nearest_centroids(profiles, models, [], beside_first=True)
     overlap = F.col("customers").cast("double")
     with_first, with_own = (
         F.sum(overlap).over(Window.partitionBy("run", side))

@@ -108,12 +108,14 @@ def nearest_centroids(
     models: Sequence[Matrix],
     keep: list[str],
     score: kernel.Score = kernel.tanimoto,
+    beside_first: bool = False,
 ) -> DataFrame:
     """Score packed vectors against several sets of centroids in one scan, without a shuffle.
 
     Returns:
         One row per vector and model: the ``keep`` columns, the model's index as ``run``, and the
         best segment_id with its similarity. The lowest id wins ties. No rows without centroids.
+        With ``beside_first``, also ``first_segment``: the vector's segment in the first model.
     """
     runs = range(len(models))
     added = ", ".join(f"segment_id_{run} int, similarity_{run} double" for run in runs)
@@ -128,7 +130,8 @@ def nearest_centroids(
     )
     cells = chain(*((F.lit(run), f"segment_id_{run}", f"similarity_{run}") for run in runs))
     stacked = F.stack(F.lit(len(models)), *cells).alias("run", "segment_id", "similarity")
-    return scored.select(*keep, stacked)
+    first = [F.col("segment_id_0").alias("first_segment")] if beside_first else []
+    return scored.select(*keep, *first, stacked)
 
 
 def nearest_centroid(

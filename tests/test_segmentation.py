@@ -3,8 +3,10 @@
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
+from basketweave.kernels import similarity
 from basketweave.kernels.dense import Matrix
 from basketweave.operators import segmentation
 from basketweave.operators.segmentation import Fit
@@ -106,3 +108,23 @@ def test_segments_ignore_row_order_and_partitioning(spark, odd):
     layouts = baskets.coalesce(1), baskets.repartition(13, "margin").sortWithinPartitions("items")
     first, second = (segmentation.segment_customers(stored(layout)).segments for layout in layouts)
     assert_rows(first, rows(second))
+
+
+def test_runs_share_one_scoring_of_a_batch_and_keep_their_own_totals(profiles):
+    weights = [[float(weight) for weight in profile.values()] for profile in profiles]
+    batch = pa.record_batch({"items": [list(profile) for profile in profiles], "weights": weights})
+    scorings = []
+
+    def score(vectors, targets):
+        scorings.append(targets)
+        return similarity.tanimoto(vectors, targets)
+
+    def totals(runs):
+        return pa.Table.from_batches(similarity.segment_totals([batch], runs)).to_pylist()
+
+    first, second = (Matrix.from_entries(entries(s)) for s in (SEEDS, {1: {4: 1}, 3: {20: 1}}))
+    runs = [(first, second, score), (second, None, score), (second, first, score)]
+    together = totals(runs)
+    assert len(scorings) == 1
+    alone = [{**row, "run": number} for number, run in enumerate(runs) for row in totals([run])]
+    assert together == [pytest.approx(row, abs=1e-12) for row in alone]
