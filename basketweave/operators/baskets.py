@@ -84,11 +84,11 @@ def build_baskets(lines: DataFrame) -> DataFrame:
 
 def basket_quantities(enriched: DataFrame) -> DataFrame:
     """The ``units`` of each basket and category. A line counts fully for each of its categories."""
-    return (
-        enriched.withColumn("category_id", F.explode("categories"))
-        .groupBy(*BASKET_KEY, "category_id")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    # There are nearly as many sums as terms, so summing before the shuffle would only fill memory.
+    # The category is part of the key, so a huge basket is shared among tasks.
+    keys = [*BASKET_KEY, "category_id"]
+    terms = enriched.select(*BASKET_KEY, F.explode("categories").alias("category_id"), "quantity")
+    return spread_by(terms, *keys).groupBy(keys).agg(F.sum("quantity").alias("units"))
 
 
 def basket_presence(quantities: DataFrame) -> DataFrame:

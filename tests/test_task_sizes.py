@@ -69,3 +69,9 @@ def test_join_to_a_catalog_that_is_not_broadcast(sales, catalog, product):
 def test_neighbours(sales, catalog):
     profiles = baskets.customer_profiles(baskets.sales_baskets(sales, catalog))
     assert largest_share(neighbours.approx_similar_customers(profiles, effort=0.05)) < 0.15
+
+
+def test_basket_quantities(sales, catalog):
+    units = baskets.basket_quantities(baskets.enrich_lines(baskets.sales_lines(sales), catalog))
+    assert units.agg(F.sum("units")).first()[0] == 24_000 * 2 * 2
+    assert largest_share(units) < 0.15
