@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.functions.itemsets import each_id_and_total, no_ids
+from basketweave.functions.itemsets import no_ids
 from basketweave.jobs.basket_table import add_sales, signed_baskets
 from basketweave.kernels.dense import Matrix
 from basketweave.kernels.similarity import TIE_DECIMALS, tanimoto
@@ -20,7 +20,7 @@ from basketweave.operators.baskets import (
 )
 from basketweave.operators.vectors import sum_vectors
 from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import collect_model
+from basketweave.runtime.sizing import collect_model, spread_by
 from basketweave.settings import SegmentSettings
 from basketweave.sources.table_store import Commit, Table
 from basketweave.streaming.runner import Update
@@ -55,16 +55,19 @@ CENTROIDS = Table(
 def _update_profiles(commit: Commit, changes: DataFrame) -> None:
     """Correct the profiles of the customers with changed baskets."""
     corrections = signed_baskets(changes).select(
-        "customer_id",
-        each_id_and_total("items").alias("category_id"),
-        F.col("sign").alias("baskets"),
+        "customer_id", F.col("sign").alias("basket_count"), "items"
     )
     stored = commit.store.lookup(PROFILES, changes.select("customer_id").distinct())
+    # Baskets and profiles move whole, and are only taken apart in the task that sums them.
+    parts = corrections.unionByName(stored.drop("weights"), allowMissingColumns=True)
+    counts = F.coalesce("counts", F.array_repeat("basket_count", F.size("items")))
     entries = F.arrays_zip(
         F.array_append("items", F.lit(None).cast("bigint")),
-        F.array_append("counts", F.col("basket_count")),
+        F.array_append(counts, F.col("basket_count")),
+    )
+    tallies = spread_by(parts, "customer_id").select(
+        "customer_id", F.inline(entries).alias("category_id", "baskets")
     )
-    tallies = corrections.union(stored.select("customer_id", F.inline(entries)))
     commit.upsert(PROFILES, profiles_from_tallies(tallies))
 
 

@@ -8,6 +8,8 @@ from basketweave.operators.joins import salted_join
 from basketweave.runtime import sizing
 from basketweave.runtime.scratch import materialize
 from basketweave.sources.schemas import PRICES
+from basketweave.sources.table_store import TableStore
+from basketweave.streaming import customers
 from tests.support import rows
 
 
@@ -71,6 +73,14 @@ def test_neighbours(sales, catalog):
     assert largest_share(neighbours.approx_similar_customers(profiles, effort=0.05)) < 0.15
 
 
+def test_streamed_profiles(spark, sales, catalog, tmp_path):
+    with TableStore(spark, str(tmp_path)).commit() as commit:
+        written = {}
+        commit.upsert = lambda table, changed: written.update({table.name: changed})
+        customers.profile_update(catalog)(commit, sales)
+        assert largest_share(written[customers.PROFILES.name]) < 0.15
+
+
 def test_basket_quantities(sales, catalog):
     units = baskets.basket_quantities(baskets.enrich_lines(baskets.sales_lines(sales), catalog))
     assert units.agg(F.sum("units")).first()[0] == 24_000 * 2 * 2
