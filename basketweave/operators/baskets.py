@@ -106,7 +106,10 @@ def category_baskets(enriched: DataFrame, **measures: Column) -> DataFrame:
         measures: Further aggregates over a basket's lines, by column name.
     """
     # Gathering sets sorts the lines, which is far quicker if the first key tells most apart.
-    baskets = enriched.groupBy("customer_id", "time_id").agg(
+    keys = ["customer_id", "time_id"]
+    # A join by product scatters a basket's lines, so gathering before the shuffle saves little.
+    grouped = spread_by(enriched, *keys).groupBy(keys)
+    baskets = grouped.agg(
         F.count("*").alias("line_count"),
         union_of("categories").alias("items"),
         money.total(money.list_margin()).alias("margin"),

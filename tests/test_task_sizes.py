@@ -1,12 +1,16 @@
 """More input means more tasks, not larger ones, however few shuffle partitions a session has."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from basketweave.operators import baskets, neighbours
 from basketweave.operators.joins import salted_join
-from basketweave.runtime import sizing
+from basketweave.plans import segments
+from basketweave.runtime import scratch, sizing
 from basketweave.runtime.scratch import materialize
+from basketweave.sources.csv_files import encode_catalog
 from basketweave.sources.schemas import PRICES
 from basketweave.sources.table_store import TableStore
 from basketweave.streaming import customers
@@ -41,6 +45,26 @@ def catalog(spark):
     return materialize(products, "catalog")
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark, sales, catalog, tmp_path_factory):
+    """The same customers, each with one of four tastes, so that a fit settles at once."""
+    folder = tmp_path_factory.mktemp("warehouse")
+    tables = {
+        "sales_fact": sales.withColumn("product_id", F.pmod("customer_id", F.lit(4))),
+        "price_list": encode_catalog(catalog),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def customer_shuffles(table):
+    """The number of partitions of each shuffle by customer in a table's plan."""
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    shuffle = r"Exchange hashpartitioning\([^)]*customer_id[^)]*, (\d+)\)"
+    return [int(width) for width in re.findall(shuffle, plan)]
+
+
 def largest_share(table):
     loads = [count for (count,) in rows(table.groupBy(F.spark_partition_id()).count(), "count")]
     return max(loads) / sum(loads)
@@ -85,3 +109,34 @@ def test_basket_quantities(sales, catalog):
     units = baskets.basket_quantities(baskets.enrich_lines(baskets.sales_lines(sales), catalog))
     assert units.agg(F.sum("units")).first()[0] == 24_000 * 2 * 2
     assert largest_share(units) < 0.15
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_baskets(sales, catalog, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    held = {}
+    for day, customer, product in rows(sales, *baskets.BASKET_KEY, "product_id"):
+        held.setdefault((day, customer), set()).update([product % 7, 7 + product % 11])
+    trips = baskets.sales_baskets(sales, catalog)
+    assert sorted(rows(trips)) == sorted((*key, 2, sorted(items), 0) for key, items in held.items())
+    assert largest_share(trips) < 0.15
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        segments.customer_segments,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_shuffles_by_customer_follow_the_input(spark, warehouse, configure, monkeypatch, query):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    widths, store = [], scratch._stored
+
+    def watched(table, *where):
+        widths.extend(customer_shuffles(table))
+        return store(table, *where)
+
+    monkeypatch.setattr(scratch, "_stored", watched)
+    query(spark, warehouse)
+    assert min(widths) > 8
