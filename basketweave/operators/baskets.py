@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions import money
 from basketweave.functions.itemsets import union_of
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import lookup_join, spread_join
 from basketweave.runtime.sizing import spread_by
 
 BASKET_KEY = ["time_id", "customer_id"]
@@ -130,7 +130,7 @@ def basket_margin(enriched: DataFrame) -> DataFrame:
 
 def segment_baskets(baskets: DataFrame, segments: DataFrame, by: str) -> DataFrame:
     """Give each basket its customer's segment, from column ``by``; null if there is none."""
-    return baskets.join(segments.select("customer_id", by), "customer_id", "left")
+    return spread_join(baskets, segments.select("customer_id", by), "customer_id", "left")
 
 
 def with_dates(table: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:

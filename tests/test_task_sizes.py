@@ -126,6 +126,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
     "query",
     [
         segments.customer_segments,
+        segments.segment_baskets,
     ],
     ids=lambda query: query.__name__,
 )
@@ -140,3 +141,13 @@ def test_shuffles_by_customer_follow_the_input(spark, warehouse, configure, monk
     monkeypatch.setattr(scratch, "_stored", watched)
     query(spark, warehouse)
     assert min(widths) > 8
+
+
+def test_join_to_segments_that_are_not_broadcast(sales, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    trips = sales.withColumn("customer_id", F.expr("IF(product_id = 0, NULL, customer_id)"))
+    # Some customers have no segment and some have several; some segments have no customer.
+    given = trips.where("product_id < 100").selectExpr("customer_id", "product_id % 4 AS tier")
+    joined = baskets.segment_baskets(trips, given, "tier")
+    assert rows(joined) == rows(trips.join(given, "customer_id", "left"))
+    assert largest_share(joined) < 0.15
