@@ -52,6 +52,7 @@ def warehouse(spark, sales, catalog, tmp_path_factory):
     tables = {
         "sales_fact": sales.withColumn("product_id", F.pmod("customer_id", F.lit(4))),
         "price_list": encode_catalog(catalog),
+        "category_list": spark.range(18).selectExpr("id category_id", "string(id) category_name"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -127,6 +128,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
     [
         segments.customer_segments,
         segments.segment_baskets,
+        segments.segment_signature_categories,
     ],
     ids=lambda query: query.__name__,
 )
