@@ -129,6 +129,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         segments.customer_segments,
         segments.segment_baskets,
         segments.segment_signature_categories,
+        segments.basket_nearest_segment,
     ],
     ids=lambda query: query.__name__,
 )
