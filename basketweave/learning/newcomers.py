@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.counting import item_counts
+from basketweave.operators.joins import spread_join
 from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import collect_model
+from basketweave.runtime.sizing import collect_model, spread_by
 
 
 def _with_tokens(baskets: DataFrame) -> DataFrame:
@@ -53,14 +54,14 @@ def place_and_test(
     """
     first = F.min_by("items", F.struct("the_date", "time_id")).alias("items")
     customers = materialize(
-        baskets.where(F.col("the_date").isNotNull())
+        spread_by(baskets.where(F.col("the_date").isNotNull()), "customer_id")
         .groupBy("customer_id")
         .agg((F.min("the_date") >= split).alias("is_new"), first)
-        .join(segments.select("customer_id", "segment_id"), "customer_id"),
+        .transform(spread_join, segments.select("customer_id", "segment_id"), "customer_id"),
         "first-baskets",
     )
     established = customers.where(~F.col("is_new")).select("customer_id", "segment_id")
-    model = fit_basket_classifier(baskets.join(established, "customer_id"))
+    model = fit_basket_classifier(spread_join(baskets, established, "customer_id"))
     newcomers = customers.where("is_new").withColumnRenamed("segment_id", "true_segment")
     if model is None:
         placed = newcomers.withColumn("predicted_segment", F.lit(None).cast("int")).where("false")

@@ -1,13 +1,15 @@
 """More input means more tasks, not larger ones, however few shuffle partitions a session has."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketweave.learning import newcomers
 from basketweave.operators import baskets, neighbours
 from basketweave.operators.joins import salted_join
-from basketweave.plans import segments
+from basketweave.plans import predictions, segments
 from basketweave.runtime import scratch, sizing
 from basketweave.runtime.scratch import materialize
 from basketweave.sources.csv_files import encode_catalog
@@ -53,6 +55,7 @@ def warehouse(spark, sales, catalog, tmp_path_factory):
         "sales_fact": sales.withColumn("product_id", F.pmod("customer_id", F.lit(4))),
         "price_list": encode_catalog(catalog),
         "category_list": spark.range(18).selectExpr("id category_id", "string(id) category_name"),
+        "calendar_days": spark.range(2).selectExpr("id time_id", "DATE'2024-01-01' the_date"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -130,6 +133,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         segments.segment_baskets,
         segments.segment_signature_categories,
         segments.basket_nearest_segment,
+        predictions.segment_from_first_basket,
     ],
     ids=lambda query: query.__name__,
 )
@@ -154,3 +158,15 @@ def test_join_to_segments_that_are_not_broadcast(sales, configure):
     joined = baskets.segment_baskets(trips, given, "tier")
     assert rows(joined) == rows(trips.join(given, "customer_id", "left"))
     assert largest_share(joined) < 0.15
+
+
+def test_baskets_that_place_newcomers(sales, catalog, configure, monkeypatch, tmp_path):
+    trips = materialize(baskets.sales_baskets(sales, catalog), "baskets")
+    dated = trips.withColumn("the_date", F.lit(date(2024, 1, 1)))
+    given = trips.where("time_id = 0").selectExpr("customer_id", "0 AS segment_id")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    taught = []
+    monkeypatch.setattr(newcomers, "fit_basket_classifier", taught.append)
+    newcomers.place_and_test(dated, given, date(2024, 7, 1), str(tmp_path / "model"))
+    assert taught[0].count() == 12_000
+    assert largest_share(taught[0]) < 0.15
