@@ -13,9 +13,10 @@ from basketweave.kernels.dense import Matrix
 from basketweave.operators import segmentation
 from basketweave.operators.baskets import customer_profiles
 from basketweave.operators.counting import item_counts
+from basketweave.operators.joins import spread_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.runtime.scratch import materialize
-from basketweave.runtime.sizing import local_table
+from basketweave.runtime.sizing import local_table, spread_by
 from basketweave.settings import SegmentSettings
 
 NO_SEGMENT = -1
@@ -105,11 +106,13 @@ def seed_stability(
 
 def segment_summary(baskets: DataFrame, segments: DataFrame) -> DataFrame:
     """Customers, baskets, margin and mean similarity of each segment."""
-    per_customer = baskets.groupBy("customer_id").agg(
-        F.count("*").alias("baskets"), money.total("margin").alias("margin")
+    per_customer = (
+        spread_by(baskets, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("baskets"), money.total("margin").alias("margin"))
     )
     return (
-        per_customer.join(segments, "customer_id")
+        spread_join(per_customer, segments, "customer_id")
         .groupBy("segment_id")
         .agg(
             F.count("*").alias("customer_count"),

@@ -134,6 +134,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         segments.segment_signature_categories,
         segments.basket_nearest_segment,
         predictions.segment_from_first_basket,
+        segments.segment_summary,
     ],
     ids=lambda query: query.__name__,
 )
