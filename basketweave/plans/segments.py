@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.jobs import segments as segment_jobs
 from basketweave.operators import baskets, segment_reports, segmentation
+from basketweave.operators.joins import spread_join
 from basketweave.plans.inputs import SECOND_HALF, SEGMENT, TIER, Retail, stored, with_text_items
 from basketweave.runtime.scratch import keeps_only_result
 from basketweave.settings import SegmentSettings
@@ -144,6 +145,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid that each card tier would have as a segment, to compare with the fitted ones."""
     retail = Retail(spark, data_dir)
-    members = retail.profiles().join(retail.table("shoppers").dropna(subset=TIER), "customer_id")
+    tiers = retail.table("shoppers").dropna(subset=TIER)
+    members = spread_join(retail.profiles(), tiers, "customer_id")
     centroids = segmentation.update_centroids(members, TIER).dropna(subset="category_id")
     return centroids.select(TIER, "category_id", "weight")

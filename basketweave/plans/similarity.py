@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from basketweave.operators import campaigns, neighbours, partners, segmentation, vectors
 from basketweave.operators.baskets import customer_profiles
+from basketweave.operators.joins import spread_join
 from basketweave.plans.inputs import HOME_STORE, Retail, stored
 from basketweave.runtime.scratch import keeps_only_result, materialize
 
 
 def _store_members(retail: Retail, profiles: DataFrame) -> DataFrame:
-    return profiles.join(retail.table("shoppers").dropna(subset=HOME_STORE), "customer_id")
+    return spread_join(profiles, retail.table("shoppers").dropna(subset=HOME_STORE), "customer_id")
 
 
 def store_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketweave.learning import newcomers
 from basketweave.operators import baskets, neighbours
 from basketweave.operators.joins import salted_join
-from basketweave.plans import predictions, segments
+from basketweave.plans import predictions, segments, similarity
 from basketweave.runtime import scratch, sizing
 from basketweave.runtime.scratch import materialize
 from basketweave.sources.csv_files import encode_catalog
@@ -56,6 +56,7 @@ def warehouse(spark, sales, catalog, tmp_path_factory):
         "price_list": encode_catalog(catalog),
         "category_list": spark.range(18).selectExpr("id category_id", "string(id) category_name"),
         "calendar_days": spark.range(2).selectExpr("id time_id", "DATE'2024-01-01' the_date"),
+        "shoppers": spark.range(6_000).selectExpr("xxhash64(id) customer_id", "1L home_store_id"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -135,6 +136,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         segments.basket_nearest_segment,
         predictions.segment_from_first_basket,
         segments.segment_summary,
+        similarity.customer_store_similarity,
     ],
     ids=lambda query: query.__name__,
 )
