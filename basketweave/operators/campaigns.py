@@ -13,7 +13,7 @@ from basketweave.operators.joins import lookup_join
 from basketweave.operators.ranking import top_per_group
 from basketweave.operators.vectors import dot_join, tanimoto_join, unpack_vectors
 from basketweave.runtime.scratch import materialize, scratch_scope
-from basketweave.runtime.sizing import local_table
+from basketweave.runtime.sizing import local_table, spread_by
 
 _PLAN_COLUMNS = (
     "round_no int, items array<bigint>, new_baskets bigint,"
@@ -29,7 +29,8 @@ def bundle_affinity(profiles: DataFrame, bundles: DataFrame) -> DataFrame:
 
 def lookalike_audience(baskets: DataFrame, profiles: DataFrame, models: int = 100) -> DataFrame:
     """Match every other customer with the most similar of the ``models`` most profitable ones."""
-    margins = baskets.groupBy("customer_id").agg(money.total("margin").alias("margin"))
+    by_customer = spread_by(baskets, "customer_id").groupBy("customer_id")
+    margins = by_customer.agg(money.total("margin").alias("margin"))
     best = margins.orderBy(F.desc("margin"), "customer_id").limit(models).select("customer_id")
     best = materialize(best, "model-customers")
     targets = profiles.join(best, "customer_id").withColumnRenamed("customer_id", "target_id")

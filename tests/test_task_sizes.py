@@ -137,6 +137,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         predictions.segment_from_first_basket,
         segments.segment_summary,
         similarity.customer_store_similarity,
+        similarity.lookalike_audience,
     ],
     ids=lambda query: query.__name__,
 )
