@@ -138,6 +138,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         segments.segment_summary,
         similarity.customer_store_similarity,
         similarity.lookalike_audience,
+        segments.customer_segments_mean,
     ],
     ids=lambda query: query.__name__,
 )
