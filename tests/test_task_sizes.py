@@ -139,6 +139,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         similarity.customer_store_similarity,
         similarity.lookalike_audience,
         segments.customer_segments_mean,
+        predictions.learned_customer_segments,
     ],
     ids=lambda query: query.__name__,
 )
