@@ -140,6 +140,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         similarity.lookalike_audience,
         segments.customer_segments_mean,
         predictions.learned_customer_segments,
+        segments.segment_centroids,
     ],
     ids=lambda query: query.__name__,
 )
