@@ -141,6 +141,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         segments.customer_segments_mean,
         predictions.learned_customer_segments,
         segments.segment_centroids,
+        segments.segment_count_sweep,
     ],
     ids=lambda query: query.__name__,
 )
