@@ -142,6 +142,7 @@ def test_baskets(sales, catalog, configure, broadcast_threshold):
         predictions.learned_customer_segments,
         segments.segment_centroids,
         segments.segment_count_sweep,
+        segments.segment_fit_trace,
     ],
     ids=lambda query: query.__name__,
 )
