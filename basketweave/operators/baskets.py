@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions import money
 from basketweave.functions.itemsets import union_of
-from basketweave.operators.joins import lookup_join, spread_join
+from basketweave.operators.joins import catalog_join, lookup_join, spread_join
 from basketweave.runtime.sizing import spread_by
 
 BASKET_KEY = ["time_id", "customer_id"]
@@ -28,7 +28,7 @@ def sales_lines(sales: DataFrame) -> DataFrame:
 
 def unlisted_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lines, unchanged, whose product the catalog doesn't have."""
-    unlisted = lookup_join(sales, catalog.select("product_id"), "product_id", "anti")
+    unlisted = catalog_join(sales, catalog.select("product_id"), "anti")
     return unlisted.select(sales.columns)
 
 
@@ -41,7 +41,7 @@ def screen_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("is_listed"), "unlisted_product").when(
         F.isnull("customer_id"), "no_customer"
     )
-    screened = lookup_join(sales, listed, "product_id", "left").withColumn("reason", reason)
+    screened = catalog_join(sales, listed, "left").withColumn("reason", reason)
     return screened.drop("is_listed")
 
 
@@ -58,7 +58,7 @@ def enrich_lines(lines: DataFrame, catalog: DataFrame, strict: bool = False) ->
     """Add each line's categories and prices. Unlisted products are left out, or fail if strict."""
     if strict:
         require_listed(lines, catalog)
-    return lookup_join(lines, catalog, "product_id")
+    return catalog_join(lines, catalog)
 
 
 def build_baskets(lines: DataFrame) -> DataFrame:

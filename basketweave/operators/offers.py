@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions import money
 from basketweave.operators.baskets import with_dates
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import catalog_join, lookup_join
 from basketweave.runtime.scratch import materialize
 
 STORE_DAY = ["store_id", "the_date"]
@@ -48,7 +48,7 @@ def audit_lines(
     ``not_due`` if no offer was due and the till gave none or one; and otherwise ``applied``,
     ``missed`` or ``other_offer`` if it gave the due one, none or another.
     """
-    listed = lookup_join(sales, catalog.select("product_id", "categories"), "product_id", "left")
+    listed = catalog_join(sales, catalog.select("product_id", "categories"), "left")
     dated = with_dates(listed, calendar, "left")
     given, due = F.col("promotion_id"), F.col("due")
     is_checked = F.col("the_date").isNotNull() & given.isNotNull() & (F.size("categories") > 0)

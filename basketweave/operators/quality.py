@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions import money
 from basketweave.operators.baskets import BASKET_KEY
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import catalog_join, lookup_join
 
 
 def _line_checks() -> dict[str, Column]:
@@ -92,7 +92,7 @@ def margin_reconciliation(dated_sales: DataFrame, catalog: DataFrame) -> DataFra
     as_listed = F.when(compared, money.list_margin())
     at_till = F.when(compared, money.till_margin())
     return (
-        lookup_join(dated_sales, catalog.drop("categories"), "product_id", "left")
+        catalog_join(dated_sales, catalog.drop("categories"), "left")
         .groupBy("store_id", "month_start")
         .agg(
             F.count("*").alias("line_count"),

@@ -18,7 +18,7 @@ from basketweave.learning import (
 from basketweave.operators import segmentation
 from basketweave.operators.baskets import enrich_lines, segment_baskets
 from basketweave.operators.bundles import top_bundles
-from basketweave.operators.joins import lookup_join
+from basketweave.operators.joins import catalog_join, lookup_join
 from basketweave.plans.inputs import (
     FORECAST_START,
     LAST_QUARTER,
@@ -101,7 +101,7 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     bundles = top_bundles(stored(segment_baskets(baskets, segments, SEGMENT), SEGMENT), SEGMENT)
     catalog, sales = retail.catalog(), retail.dated(retail.table("pickup_sales"))
     pickups = materialize(lookup_join(sales, segments, "customer_id"), "segment-pickups")
-    lines = materialize(lookup_join(pickups, catalog, "product_id", "left"), "listed-pickups")
+    lines = materialize(catalog_join(pickups, catalog, "left"), "listed-pickups")
     days = uplift.bundle_days(lines, bundles, catalog, retail.offers(), SEGMENT)
     counts = [F.zeroifnull(name).alias(name) for name in ("trip_count", "exposed_trips")]
     estimates = "uplift_per_trip", "extra_margin", "standard_error"

@@ -179,3 +179,54 @@ def test_baskets_that_place_newcomers(sales, catalog, configure, monkeypatch, tm
     newcomers.place_and_test(dated, given, date(2024, 7, 1), str(tmp_path / "model"))
     assert taught[0].count() == 12_000
     assert largest_share(taught[0]) < 0.15
+
+
+def sorts_by_product(table):
+    return "Sort [product_id" in table._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("best_seller_share", [0, 0.3])
+@pytest.mark.parametrize(
+    ("step", "how"),
+    [
+        (baskets.enrich_lines, "inner"),
+        (baskets.screen_lines, "left"),
+        (baskets.unlisted_lines, "anti"),
+    ],
+)
+def test_large_catalog_with_many_shuffle_partitions(
+    sales, catalog, configure, step, how, best_seller_share
+):
+    product = F.expr(f"IF(product_id < {500 * best_seller_share}, 1, nullif(product_id, 499))")
+    lines = materialize(sales.withColumn("product_id", product).repartition(8), "lines")
+    # A third of the products are missing from the catalog, and a few are in it twice.
+    listed = catalog.union(catalog.where("product_id % 50 = 1")).where("product_id % 3 > 0")
+    configure("spark.sql.shuffle.partitions", "200")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined, expected = step(lines, listed), lines.join(listed, "product_id", how)
+    assert rows(joined, *expected.columns) == rows(expected)
+    assert largest_share(joined) < 0.25
+    assert not sorts_by_product(joined)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        segments.segment_fit_trace,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_sales_pass_a_large_catalog_unsorted(spark, warehouse, configure, monkeypatch, query):
+    expected = rows(query(spark, warehouse))
+    configure("spark.sql.shuffle.partitions", "200")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sorts, store = [], scratch._stored
+
+    def watched(table, *where):
+        sorts.append(sorts_by_product(table))
+        return store(table, *where)
+
+    monkeypatch.setattr(scratch, "_stored", watched)
+    assert rows(query(spark, warehouse)) == [pytest.approx(row, abs=1e-12) for row in expected]
+    assert expected and sorts
+    assert not any(sorts)
